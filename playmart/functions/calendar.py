@@ -74,9 +74,9 @@ def utc_hour(ts: ColumnOrName) -> Column:
 
 
 def utc_timestamp(ts: ColumnOrName) -> Column:
-    """UTC wall-clock time without a zone, cut toward zero to whole seconds."""
-    second = F.expr("INTERVAL 1 SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + second * epoch_seconds(ts)
+    """UTC wall-clock time without a zone, cut toward zero to whole seconds; null out of range."""
+    elapsed = F.try_multiply(F.expr("INTERVAL 1 SECOND"), epoch_seconds(ts))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
 
 
 def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:

@@ -26,7 +26,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def truncating_div(value: ColumnOrName, divisor: Column | int) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from playmart.functions.columns import present
 from playmart.functions.events import is_play
 from playmart.maintenance.ledger import EventLedger, as_entries
-from playmart.operators.joins import lookup
 from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.plans import star
 from playmart.schemas import SONGPLAY, Table, quarantine_of
@@ -44,16 +43,16 @@ class PlayFact:
 
     def append(self, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
         """Match every play among ``events`` to the catalogue, and add the pairs."""
-        plays = star.logged_plays(events)
-        matched = star.match_plays(plays, catalogue)
-        run_together(
-            self.spark,
-            [
-                lambda: self._append_with_ids(load_no, matched.rows),
-                lambda: self.quarantine.append(load_no, matched.rejects),
-                lambda: self._unmatched.append(load_no, _waiting(plays, catalogue)),
-            ],
-        )
+        with cached(star.match_plays(star.logged_plays(events), catalogue)) as matches:
+            rows, rejects = star.fact_rows(matches)
+            run_together(
+                self.spark,
+                [
+                    lambda: self._append_with_ids(load_no, rows),
+                    lambda: self.quarantine.append(load_no, rejects),
+                    lambda: self._unmatched.append(load_no, _waiting(matches)),
+                ],
+            )
 
     def append_new(self, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
         """Like :meth:`append`, but skip the events that this method was given in earlier loads."""
@@ -72,9 +71,9 @@ class PlayFact:
         """Add the waiting plays that a catalogue delivery matches, without reading old events."""
         if load_no in self._left_by_backfill.loads():
             return
-        waiting = self.waiting()
-        self._append_with_ids(load_no, star.match_plays(waiting, new_catalogue).rows)
-        self._left_by_backfill.replace(load_no, _waiting(waiting, new_catalogue))
+        with cached(star.match_plays(self.waiting(), new_catalogue)) as matches:
+            self._append_with_ids(load_no, star.fact_rows(matches).rows)
+            self._left_by_backfill.replace(load_no, _waiting(matches))
 
     def waiting(self) -> DataFrame:
         """The plays that the last backfill left over, and those that found no song since."""
@@ -91,7 +90,6 @@ class PlayFact:
         self.rows.append(load_no, with_surrogate_key(rows, SONGPLAY.key, first))
 
 
-def _waiting(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The plays that match nothing in this catalogue but could enter the fact with another."""
-    complete = plays.where(present("start_time", "user_id", *star.MATCH_KEY))
-    return lookup(complete, star.matchable_songs(catalogue), star.MATCH_KEY, "left_anti")
+def _waiting(matches: DataFrame) -> DataFrame:
+    """The plays that matched nothing but could enter the fact with another catalogue."""
+    return matches.where(~present("song_id") & present("start_time", "user_id", *star.MATCH_KEY))

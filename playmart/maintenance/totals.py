@@ -43,4 +43,4 @@ def refresh_daily_totals(store: Store, load_no: int, events: DataFrame) -> None:
             F.sum(seconds_played()).alias("seconds"),
         )
     )
-    DailyTable(store, DAILY_TOTALS).replace(load_no, days, totals)
+    DailyTable(store, DAILY_TOTALS, folder_per_day=True).replace(load_no, days, totals)

@@ -34,12 +34,14 @@ from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+BUILD_RUNS = Table("star_build_runs", {"run_no": "int"})
 BUILD_LOG = Table("star_build_log", {"table_name": "string", "finished_in_run": "int"})
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop the seven tables and create them again, empty. Unrelated tables are left alone."""
     warehouse.drop(BUILD_LOG)
+    warehouse.drop(BUILD_RUNS)
     warehouse.reset(WAREHOUSE_TABLES)
 
 
@@ -103,14 +105,16 @@ class StarBuild:
         Whatever an unfinished table holds is discarded first. A finished table is never touched
         again until the warehouse is reset.
         """
-        finished = dict(self.warehouse.read(BUILD_LOG).collect())
-        run_no = max(finished.values(), default=0) + 1
-        for table in tables:
-            if table.name not in finished:
-                self.warehouse.reset([table])
-                self._insert(table)
-                entry = small_table(self.warehouse.spark, [(table.name, run_no)], BUILD_LOG.ddl)
-                self.warehouse.append(BUILD_LOG, entry)
+        finished = {row.table_name for row in self.warehouse.read(BUILD_LOG).collect()}
+        missing = [table for table in tables if table.name not in finished]
+        if not missing:
+            return
+        run_no = self.warehouse.read(BUILD_RUNS).count() + 1
+        self._record(BUILD_RUNS, run_no)
+        for table in missing:
+            self.warehouse.reset([table])
+            self._insert(table)
+            self._record(BUILD_LOG, table.name, run_no)
 
     def derive(self, table: Table) -> Checked:
         """The rows and rejects of one star table."""
@@ -126,6 +130,9 @@ class StarBuild:
     def _insert(self, table: Table) -> None:
         insert(self.warehouse, table, self.derive(table))
 
+    def _record(self, journal: Table, *entry: object) -> None:
+        self.warehouse.append(journal, small_table(self.warehouse.spark, [entry], journal.ddl))
+
     def _insert_strictly(self, table: Table) -> tuple[str, str, int | None, int]:
         status, bad_rows = "failed", None
         try:

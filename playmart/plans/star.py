@@ -46,20 +46,24 @@ def logged_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def match_plays(plays: DataFrame, catalogue: DataFrame) -> Checked:
-    """Pair :func:`logged_plays` with every catalogue row that has exactly their match key.
+def match_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Give :func:`logged_plays` the ids of every catalogue row with their match key, or null ids.
 
     Lengths are compared as 32-bit floats. Nothing is deduplicated: a song that the catalogue
-    lists twice gives two fact rows per play.
+    lists twice gives two rows per play.
     """
-    pairs = lookup(plays, matchable_songs(catalogue), MATCH_KEY)
+    return lookup(plays, matchable_songs(catalogue), MATCH_KEY, "left")
+
+
+def fact_rows(matches: DataFrame) -> Checked:
+    """The fact rows among :func:`match_plays`, without the id that they get when stored."""
     columns = [name for name in SONGPLAY.columns if name != SONGPLAY.key]
-    return check(pairs.select(*columns), required_rules(SONGPLAY))
+    return check(matches.where(present("song_id")).select(*columns), required_rules(SONGPLAY))
 
 
 def songplay(events: DataFrame, catalogue: DataFrame) -> Checked:
-    """The play fact, without the id that a row gets when it is stored."""
-    return match_plays(logged_plays(events), catalogue)
+    """The play fact: one row per play and catalogue row that it matches exactly."""
+    return fact_rows(match_plays(logged_plays(events), catalogue))
 
 
 def state_age() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.ranking import count_by
 from playmart.schemas import Table
-from playmart.sources.json_records import is_bad, parse_records, with_members
+from playmart.sources.json_records import is_bad, parse_records, with_values
 
 
 def load_errors(raw: DataFrame, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def key_drift(raw: DataFrame, expected_keys: Collection[str]) -> DataFrame:
 
     A load silently ignores an unknown or wrongly cased key, so this is where one shows up.
     """
-    objects = with_members(raw).where(F.col("members").isNotNull())
+    objects = with_values(raw, {}).where("is_object")
     parsed = objects.select("file_path", F.try_parse_json("record").alias("object"))
     members = parsed.lateralJoin(raw.sparkSession.tvf.variant_explode(F.col("object").outer()))
     keys = [F.col("key").alias("json_key"), _json_type("value").alias("json_type")]

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Greatest length of staged text, in UTF-8 bytes.
 TEXT_WIDTH = 1024
@@ -45,7 +44,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from ``rows`` by name, in declared order and type."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts)
 
 
 def _text_widths(columns: Mapping[str, str]) -> dict[str, int]:

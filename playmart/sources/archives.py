@@ -18,6 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import spread
 from playmart.sources import files
 
 # A path that would leave the target folder, or that Spark would not read back.
@@ -59,10 +60,9 @@ def restore_files(records: DataFrame, folder: str) -> str:
     file_path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("cannot restore a record of "), file_path))
     unsafe = file_path.rlike(_UNSAFE_PATH) | (F.col("line_no") < 1)
+    checked = records.withColumn("file_path", F.when(unsafe, refusal).otherwise(file_path))
     (count,) = (
-        records.withColumn("file_path", F.when(unsafe, refusal).otherwise(file_path))
-        .select("file_path", "line_no", "record")
-        .repartition("file_path")
+        spread(checked.select("file_path", "line_no", "record"), "file_path")
         .sortWithinPartitions("file_path", "line_no")
         .mapInArrow(write, "files bigint")
         .agg(F.sum("files"))

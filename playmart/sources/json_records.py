@@ -8,12 +8,13 @@ are read as text, parsed once into strings, and typed and checked column by colu
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from playmart.functions.columns import present
 from playmart.functions.text import is_blank, parse_as
 from playmart.operators.constraints import Rule, first_fault, width_rule
 from playmart.schemas import Table
@@ -29,45 +30,20 @@ _STRICT_JSON = {
 _KEY_PATH = re.compile(r"\$(?:\['([^']+)'\]|\.(\w+))(.*)")
 
 
-def with_members(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``members``: a struct of the top-level ``keys`` of each ``record``, as text.
-
-    It is null unless the record is exactly one JSON object. To tell, the record is parsed as the
-    first of two array items. The second holds a hash of the record, so it ends up in second place
-    only if the record left nothing open and had nothing after it.
-    """
-    seal = F.xxhash64("record").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "record", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
-    item = StructType([StructField(key, StringType()) for key in dict.fromkeys([*keys, _SEAL])])
-    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
-    # A generator keeps later filters from being pushed down, each with its own copy of the parse.
-    parsed = raw.withColumn("_json", F.explode(F.array(F.from_json(sealed, schema, _STRICT_JSON))))
-    items = F.col("_json.items")
-    is_one_object = (
-        F.col("_json.corrupt").isNull()
-        & (F.get(items, 1)[_SEAL] == seal)
-        & F.is_valid_utf8("record")
-    )
-    return parsed.withColumn("members", F.when(is_one_object, F.get(items, 0))).drop("_json")
-
-
-def with_values(raw: DataFrame, paths: dict[str, str]) -> DataFrame:
-    """Add ``is_object`` and, under each name, the text that a record has at that key path.
+def with_values(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add ``is_object`` and, under each name, the text that a ``record`` has at that key path.
 
     A path is written ``$['key']`` or ``$.key`` and may go on into nested values. Keys match
     case-sensitively. A missing key or a JSON null gives null, and a number gives its digits.
     """
     steps = {name: _first_key_and_rest(path) for name, path in paths.items()}
-    members = F.col("members")
-    values = {
-        name: F.get_json_object(members[key], f"${rest}") if rest else members[key]
-        for name, (key, rest) in steps.items()
-    }
-    return (
-        with_members(raw, [key for key, _ in steps.values()])
-        .withColumns({"is_object": members.isNotNull(), **values})
-        .drop("members")
-    )
+    keys = list(dict.fromkeys([_SEAL, *(key for key, _ in steps.values())]))
+    values = {}
+    for name, (key, rest) in steps.items():
+        member = F.col(f"_members.m{keys.index(key)}")
+        values[name] = F.get_json_object(member, f"${rest}") if rest else member
+    parsed = _with_members(raw, keys)
+    return parsed.withColumns({"is_object": present("_members"), **values}).drop("_members")
 
 
 def parse_records(raw: DataFrame, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
@@ -112,6 +88,31 @@ def is_bad() -> Column:
     return F.col("reason").isNotNull() & (F.col("reason") != BLANK)
 
 
+def _with_members(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_members``: the text under each top-level key, as the fields m0, m1, ... of a struct.
+
+    It is null unless the record is exactly one JSON object. To tell, the record is parsed as the
+    first of two array items. The second holds a hash of the record, so it ends up in second place
+    only if the record left nothing open and had nothing after it.
+    """
+    seal = F.xxhash64("record").cast("string")
+    sealed = F.concat(F.lit('{"items":['), "record", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    item = StructType([StructField(key, StringType()) for key in keys])
+    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
+    # A generator keeps later filters from being pushed down, each with its own copy of the parse.
+    parsed = raw.withColumn("_json", F.explode(F.array(F.from_json(sealed, schema, _STRICT_JSON))))
+    items = F.col("_json.items")
+    is_one_object = (
+        F.col("_json.corrupt").isNull()
+        & (F.get(items, 1)[_SEAL] == seal)
+        & F.is_valid_utf8("record")
+    )
+    # Field names ignore case, unlike JSON keys, so the fields go by number from here on.
+    numbered = StructType([StructField(f"m{n}", StringType()) for n in range(len(keys))])
+    members = F.when(is_one_object, F.get(items, 0)).cast(numbered)
+    return parsed.withColumn("_members", members).drop("_json")
+
+
 def _first_key_and_rest(path: str) -> tuple[str, str]:
     match = _KEY_PATH.fullmatch(path)
     if not match:

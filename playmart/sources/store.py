@@ -13,14 +13,14 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playmart.schemas import Table
-from playmart.session import scratch_folder, small_table
+from playmart.session import scratch_folder, small_table, spread
 from playmart.sources import files
 
 _FINISHED = "_FINISHED"
@@ -53,6 +53,10 @@ class LoadedTable:
         numbers = (int(re.findall(r"/load_no=(\d+)/", marker)[-1]) for marker in markers)
         return dict(sorted(zip(numbers, map(posixpath.dirname, markers))))
 
+    def read_load(self, load_no: int) -> DataFrame:
+        """The rows that one finished load wrote."""
+        return self._read([self.loads()[load_no]])
+
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader needs any more: unfinished attempts and replaced loads."""
         attempts = files.find(self.spark, self.folder, "load_no=*/attempt=*")
@@ -62,7 +66,7 @@ class LoadedTable:
     def _needed_folders(self) -> list[str]:
         return list(self.loads().values())
 
-    def _store(self, load_no: int, rows: DataFrame, days: Iterable[date] | None = None) -> None:
+    def _store(self, load_no: int, writer: DataFrameWriter, note: str = "") -> None:
         if load_no < 0:
             raise ValueError(f"load numbers start at 0, got {load_no}")
         finished = self.loads()
@@ -71,9 +75,8 @@ class LoadedTable:
         if finished and load_no < max(finished):
             raise ValueError(f"{self.table.name} is at load {max(finished)}, past load {load_no}")
         attempt = f"{self.folder}/load_no={load_no}/attempt=a{uuid.uuid4().hex}"
-        rows.write.parquet(attempt, partitionBy=None if days is None else "day")
-        covered = "\n".join(day.isoformat() for day in sorted(days or ()))
-        files.write_text(self.spark, f"{attempt}/{_FINISHED}", covered)
+        writer.parquet(attempt)
+        files.write_text(self.spark, f"{attempt}/{_FINISHED}", note)
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         stored = self.table.with_columns(load_no="int")
@@ -87,20 +90,17 @@ class AppendTable(LoadedTable):
     """Each load adds rows."""
 
     def append(self, load_no: int, rows: DataFrame) -> None:
-        self._store(load_no, self.table.conform(rows))
+        self._store(load_no, self.table.conform(rows).write)
 
     def read(self) -> DataFrame:
         return self._read(self.loads().values())
 
-    def read_load(self, load_no: int) -> DataFrame:
-        return self._read([self.loads()[load_no]])
-
 
 class SnapshotTable(LoadedTable):
     """Each load replaces all rows."""
 
     def replace(self, load_no: int, rows: DataFrame) -> None:
-        self._store(load_no, self.table.conform(rows))
+        self._store(load_no, self.table.conform(rows).write)
 
     def read(self) -> DataFrame:
         return self._read(self._needed_folders())
@@ -109,53 +109,72 @@ class SnapshotTable(LoadedTable):
         return list(self.loads().values())[-1:]
 
 
-class _DayPartitionedTable(LoadedTable):
-    """Has a ``day`` column and a folder per load and day; the marker lists the load's days."""
+class _TableByDay(LoadedTable):
+    """Has a ``day`` column. A load's marker lists its days, so readers open only relevant loads.
+
+    Within a load the files are clustered by day, and their statistics let a reader skip the other
+    days. ``folder_per_day`` gives each day a file of its own instead, which suits a small table.
+    """
 
-    def _days_of(self, folder: str) -> list[date]:
-        covered = files.read_text(self.spark, f"{folder}/{_FINISHED}")
-        return [date.fromisoformat(day) for day in covered.split()]
+    def __init__(self, store: Store, table: Table, folder_per_day: bool = False):
+        super().__init__(store, table)
+        self.folder_per_day = folder_per_day
 
-    def _read_days(self, parts: Iterable[tuple[str, date]]) -> DataFrame:
-        wanted = (f"{folder}/day={day.isoformat()}" for folder, day in parts)
-        return self._read([folder for folder in wanted if files.exists(self.spark, folder)])
+    def _store_days(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
+        rows = self.table.conform(rows)
+        if self.folder_per_day:
+            writer = spread(rows, "day").write.partitionBy("day")
+        else:
+            writer = rows.hint("rebalance", "day").sortWithinPartitions("day").write
+        self._store(load_no, writer, "\n".join(day.isoformat() for day in sorted(days)))
 
+    def _days_of(self, folder: str) -> set[date]:
+        listed = files.read_text(self.spark, f"{folder}/{_FINISHED}")
+        return set(map(date.fromisoformat, listed.split()))
 
-class DailyAppendTable(_DayPartitionedTable):
-    """Each load adds rows, and a reader opens only the days that it asks for."""
+    def _read_days(self, folders: Collection[str], days: Collection[date]) -> DataFrame:
+        return self._read(folders).where(_is_among("day", [f"DATE '{day}'" for day in days]))
+
+
+class DailyAppendTable(_TableByDay):
+    """Each load adds rows to some days."""
 
     def append(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
         """Add ``rows``, all of which lie on ``days``."""
-        self._store(load_no, self.table.conform(rows).hint("rebalance", "day"), days)
+        self._store_days(load_no, days, rows)
 
     def read(self, days: Collection[date]) -> DataFrame:
-        parts = ((folder, day) for folder in self.loads().values() for day in self._days_of(folder))
-        return self._read_days(part for part in parts if part[1] in days)
+        relevant = [at for at in self.loads().values() if not self._days_of(at).isdisjoint(days)]
+        return self._read_days(relevant, days)
 
-    def read_load(self, load_no: int) -> DataFrame:
-        return self._read([self.loads()[load_no]])
 
-
-class DailyTable(_DayPartitionedTable):
+class DailyTable(_TableByDay):
     """Each load replaces some days and leaves the files of the others alone."""
 
     def replace(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
         """Replace ``days`` with ``rows``, all of which lie on them. A day may become empty."""
-        self._store(load_no, self.table.conform(rows).hint("rebalance", "day"), days)
+        self._store_days(load_no, days, rows)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        current = self._current().items()
-        return self._read_days((at, day) for day, at in current if days is None or day in days)
+        """The rows of ``days``, or of all days, each from the last load that covered it."""
+        wanted = {day: load for day, load in self._last_loads().items() if days is None or day in days}
+        versions = [f"'{day}/{load_no}'" for day, (load_no, _) in wanted.items()]
+        rows = self._read_days({folder for _, folder in wanted.values()}, wanted)
+        return rows.where(_is_among("concat(day, '/', load_no)", versions))
 
     def days(self) -> list[date]:
         """Every day that was ever written."""
-        return sorted(self._current())
+        return sorted(self._last_loads())
 
-    def _current(self) -> dict[date, str]:
-        return {day: folder for folder in self.loads().values() for day in self._days_of(folder)}
+    def _last_loads(self) -> dict[date, tuple[int, str]]:
+        return {day: load for load in self.loads().items() for day in self._days_of(load[1])}
 
     def _needed_folders(self) -> list[str]:
-        return list(self._current().values())
+        return [folder for _, folder in self._last_loads().values()]
+
+
+def _is_among(expression: str, literals: Collection[str]) -> str:
+    return f"{expression} IN ({', '.join(literals)})" if literals else "false"
 
 
 def days_in(rows: DataFrame) -> set[date]:
