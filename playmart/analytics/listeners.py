@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import date_of_day, date_of_week, epoch_day, epoch_week
-from playmart.functions.columns import present
+from playmart.functions.columns import present, sum_where
 from playmart.functions.events import PLAY_PAGE, SUBSCRIBE_PAGE, is_listener, is_play
 from playmart.operators.aggregates import value_counts
 from playmart.operators.joins import lookup, union_labelled
 from playmart.operators.ranking import count_by, top_k_per_group
 from playmart.operators.sequences import exact_median, fill_gaps
 from playmart.operators.similarity import similar_sets
-from playmart.session import materialize_with_totals, small_table
+from playmart.session import materialize, materialize_with_totals, small_table
 
 FUNNEL_PAGES = (PLAY_PAGE, "Advert", "Upgrade", SUBSCRIBE_PAGE)
 ACTIVITY_SPANS_DAYS = (1, 7, 28)
@@ -37,7 +37,7 @@ def taste_profiles(songplay: DataFrame) -> DataFrame:
         F.count("song_id").alias("songs"),
         F.count("artist_id").alias("artists"),
         F.count("day").alias("active_days"),
-        (F.sum(F.when(F.col("paid"), F.col("n")).otherwise(0)) / plays).alias("paid_share"),
+        (sum_where(F.col("paid"), "n") / plays).alias("paid_share"),
         F.min_by("artist_id", most_played).alias("top_artist_id"),
         (F.pow(plays, 2) / F.sum(F.pow(artist_plays, 2))).alias("effective_artists"),
     )
@@ -81,19 +81,15 @@ def active_listeners(events: DataFrame) -> DataFrame:
         }
     )
     groups, seen = materialize_with_totals(
-        count_by(described, ["day", "stands_for", "is_first"], "listeners"), last_day=F.max("day")
+        count_by(described, ["day", "stands_for", "is_first"], "n"), last_day=F.max("day")
     )
     age = F.col("age")
-
-    def listeners_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("listeners")))
-
     daily = (
         groups.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
         .groupBy((F.col("day") + age).alias("day"))
         .agg(
-            listeners_where(F.col("is_first") & (age == 0)).alias("new_listeners"),
-            *(listeners_where(age < n).alias(f"active_{n}d") for n in ACTIVITY_SPANS_DAYS),
+            sum_where(F.col("is_first") & (age == 0), "n").alias("new_listeners"),
+            *(sum_where(age < span, "n").alias(f"active_{span}d") for span in ACTIVITY_SPANS_DAYS),
         )
         .where(F.col("day") <= F.lit(seen["last_day"]))
     )
@@ -132,12 +128,18 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """How many free listeners take each step toward a subscription, in order, and how quickly."""
-    timed = events.where(is_listener() & present("ts"))
+    # Of a listener's many free plays, only the first can matter.
+    in_funnel = F.col("page").isin(*FUNNEL_PAGES) & (~is_play() | (F.col("level") == "free"))
+    timed = materialize(
+        events.where(is_listener() & present("ts") & in_funnel)
+        .groupBy("userid", "page", F.when(~is_play(), F.col("ts")).alias("moment"))
+        .agg(F.min("ts").alias("ts"))
+    )
     steps, waits, reached = [], {}, None
     for step_no, page in enumerate(FUNNEL_PAGES, 1):
         visits = timed.where(F.col("page") == page)
         if reached is None:
-            visits = visits.where(F.col("level") == "free").withColumn("since", F.lit(None))
+            visits = visits.withColumn("since", F.lit(None))
         else:
             visits = lookup(visits, reached, ["userid"]).where(F.col("ts") >= F.col("since"))
         wait = F.min(F.col("ts") - F.col("since"))

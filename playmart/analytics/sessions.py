@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day, epoch_hour
-from playmart.functions.columns import present
+from playmart.functions.columns import present, sum_where
 from playmart.functions.events import SUBSCRIBE_PAGE, is_listener, is_play, seconds_played
 from playmart.functions.text import non_empty
 from playmart.operators.aggregates import with_group_total
@@ -44,7 +44,7 @@ def session_summary(events: DataFrame) -> DataFrame:
             F.max("ts").alias("end_time"),
             F.count("*").alias("events"),
             F.count_if(is_play()).alias("plays"),
-            F.sum(F.when(is_play(), seconds_played()).otherwise(0.0)).alias("song_seconds"),
+            sum_where(is_play(), seconds_played()).alias("song_seconds"),
             F.min(place)["page"].alias("entry_page"),
             F.max(place)["page"].alias("exit_page"),
         )

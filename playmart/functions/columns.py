@@ -29,6 +29,20 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def sum_where(condition: Column, value: ColumnOrName | int) -> Column:
+    """The sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for use in ``withColumn``, fenced off from the filters that follow.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, however
+    costly they are. It does not do so for the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def truncating_div(value: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division toward zero, exact over the whole 64-bit range."""
     return F.call_function("div", as_column(value), F.lit(divisor))

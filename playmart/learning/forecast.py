@@ -76,12 +76,17 @@ def _forecast(
 def _setting(totals: dict[int, int], origin: int, half_life: int) -> Column:
     """The seven ``weights`` that turn a location's faded sum of plays into daily forecasts."""
     days = range(min(totals, default=origin), origin)
-    overall = sum(totals.get(day, 0) for day in days) / max(len(days), 1)
-    rhythm = [overall] * WEEK
-    for first in days[:WEEK]:
-        alike = range(first, origin, WEEK)
-        rhythm[first % WEEK] = sum(totals.get(day, 0) for day in alike) / len(alike)
-    faded = sum(rhythm[day % WEEK] * 0.5 ** ((origin - day) / half_life) for day in days)
+    sums = [0] * WEEK
+    for day, plays in totals.items():
+        if day < origin:
+            sums[day % WEEK] += plays
+    rhythm, faded = [sum(sums) / max(len(days), 1)] * WEEK, 0.0
+    weekly_fade = 0.5 ** (WEEK / half_life)
+    for day in days[-WEEK:]:
+        weeks = (day - days[0]) // WEEK + 1
+        rhythm[day % WEEK] = sums[day % WEEK] / weeks
+        fades = 0.5 ** ((origin - day) / half_life) * (1 - weekly_fade**weeks) / (1 - weekly_fade)
+        faded += rhythm[day % WEEK] * fades
     weights = [rhythm[(origin + ahead) % WEEK] / faded if faded else 0.0 for ahead in range(WEEK)]
     values = {"origin": origin, "half_life": half_life, "weights": weights}
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_number, epoch_day
-from playmart.functions.columns import present
+from playmart.functions.columns import present, sum_where
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE, PLAY_PAGE, SUBSCRIBE_PAGE, is_listener
 from playmart.session import materialize, materialize_with_totals
 
@@ -91,10 +91,7 @@ def _daily_activity(events: DataFrame) -> DataFrame:
 
 def _later_activity() -> list[Column]:
     within = (F.col("day") - F.col("as_of")).between(0, HORIZON_DAYS - 1)
-    return [
-        F.sum(F.when(within, F.col(name)).otherwise(0)).alias(f"later_{name}")
-        for name in ("events", "subscriptions")
-    ]
+    return [sum_where(within, name).alias(f"later_{name}") for name in ("events", "subscriptions")]
 
 
 def _snapshots(activity: DataFrame, dates: list[int]) -> DataFrame:
@@ -102,7 +99,7 @@ def _snapshots(activity: DataFrame, dates: list[int]) -> DataFrame:
     age = F.when(F.col("day") < F.col("as_of"), F.col("as_of") - F.col("day"))
 
     def recent(name: str) -> Column:
-        return F.sum(F.when(age <= HORIZON_DAYS, F.col(name)).otherwise(0))
+        return sum_where(age <= HORIZON_DAYS, name)
 
     def ever(name: str) -> Column:
         return F.bool_or(age.isNotNull() & (F.col(name) > 0))

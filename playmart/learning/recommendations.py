@@ -64,10 +64,10 @@ def recommend_songs(history: DataFrame, k: int = 10) -> DataFrame:
 
 def _ranked_songs(heard: DataFrame) -> DataFrame:
     """Each song's and artist's share of all listeners, and the song's ranks by that share."""
-    songs, totals = materialize_with_totals(
-        heard.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"), F.count("*").alias("n")),
-        n=F.sum("n"),
+    listeners = heard.groupBy("song_id").agg(
+        F.min("artist_id").alias("artist_id"), F.count("*").alias("n")
     )
+    songs, totals = materialize_with_totals(listeners, n=F.sum("n"))
     order, place = [-F.col("n"), "song_id"], RunningSum(1)
     within_artist = global_window(songs, ["artist_id"], order, artist_rank=place)
     overall = global_window(songs, [], order, rank=place).select("song_id", "rank")
@@ -85,7 +85,7 @@ def _down_to(rows: DataFrame, k: int, rank: str) -> DataFrame:
     depth, first = F.col("songs") + k, F.col("_first")
     parts = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
-    return spread(parts, "user_id", "_first").withColumn(rank, F.explode(ranks)).drop("_first")
+    return spread(parts, *parts.columns).withColumn(rank, F.explode(ranks)).drop("_first")
 
 
 def _best_crowd_weight(tastes: DataFrame, weights: Sequence[int] = CROWD_WEIGHTS) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +59,10 @@ def listener_segments(events: DataFrame, segments: int = 4, max_iterations: int
 
 
 def _centres(profiles: DataFrame, segment: Column) -> dict[int, list[float]]:
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
+    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
     return dict(profiles.withColumn("segment", segment).groupBy("segment").agg(mean).collect())
 
 
 def _distance_to(centre: list[float]) -> Column:
-    squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
+    squares = F.zip_with("profile", F.lit(np.array(centre)), lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

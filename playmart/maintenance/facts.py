@@ -69,7 +69,7 @@ class PlayFact:
 
     def backfill(self, load_no: int, new_catalogue: DataFrame) -> None:
         """Add the waiting plays that a catalogue delivery matches, without reading old events."""
-        if load_no in self._left_by_backfill.loads():
+        if self._left_by_backfill.is_finished(load_no):
             return
         with cached(star.match_plays(self.waiting(), new_catalogue)) as matches:
             self._append_with_ids(load_no, star.fact_rows(matches).rows)
@@ -77,14 +77,14 @@ class PlayFact:
 
     def waiting(self) -> DataFrame:
         """The plays that the last backfill left over, and those that found no song since."""
-        last_backfill = max(self._left_by_backfill.loads(), default=-1)
+        last_backfill = max((load.number for load in self._left_by_backfill.loads()), default=-1)
         unmatched = self._unmatched.read()
         since = unmatched.where(unmatched.load_no > last_backfill)
         return self._left_by_backfill.read().unionByName(since).drop("load_no")
 
     def _append_with_ids(self, load_no: int, rows: DataFrame) -> None:
         # Ids rise from load to load, so the newest load with any rows holds the greatest.
-        newest_first = map(self.rows.read_load, reversed(self.rows.loads()))
+        newest_first = (self.rows.read_load(load.number) for load in reversed(self.rows.loads()))
         unused = (next_surrogate_key(load, SONGPLAY.key) for load in newest_first)
         first = next(filter(None, unused), 0)
         self.rows.append(load_no, with_surrogate_key(rows, SONGPLAY.key, first))

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import utc_date
+from playmart.functions.calendar import epoch_day
 from playmart.functions.events import fingerprint
 from playmart.operators.joins import lookup
 from playmart.schemas import Table
-from playmart.sources.store import DailyAppendTable, Store
+from playmart.sources.store import DailyTable, Store
 
 
-class EventLedger(DailyAppendTable):
+class EventLedger(DailyTable):
     """One row per distinct event, under the load that first delivered it.
 
     A resent event has the time of the original, so a batch is compared only with the days that
@@ -26,21 +25,22 @@ class EventLedger(DailyAppendTable):
     """
 
     def __init__(self, store: Store, name: str, **columns: str):
-        super().__init__(store, Table(name, {"fingerprint": "binary", **columns, "day": "date"}))
+        columns = {"fingerprint": "binary", **columns, "epoch_day": "bigint"}
+        super().__init__(store, Table(name, columns))
 
-    def admit(self, load_no: int, days: Collection[date], entries: DataFrame) -> DataFrame:
+    def admit(self, load_no: int, days: Collection[int], entries: DataFrame) -> DataFrame:
         """Record those ``entries`` that are new, once each, and return them."""
         distinct = self.table.conform(entries).distinct()
         self.append(load_no, days, self.unseen_before(load_no, days, distinct))
         return self.read_load(load_no)
 
-    def unseen_before(self, load_no: int, days: Collection[date], entries: DataFrame) -> DataFrame:
+    def unseen_before(self, load_no: int, days: Collection[int], entries: DataFrame) -> DataFrame:
         """Those ``entries`` that no earlier load delivered, with their own repeats kept."""
         earlier = self.read(days).where(F.col("load_no") < load_no).select("fingerprint")
         return lookup(entries, earlier, ["fingerprint"], "left_anti")
 
 
 def as_entries(events: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` and ``day`` to events. Those without a time are filed at the epoch."""
-    day = utc_date(F.coalesce("ts", F.lit(0)))
-    return events.withColumns({"fingerprint": fingerprint(), "day": day})
+    """Add ``fingerprint`` and ``epoch_day`` to events. Those without a time get day 0."""
+    day = epoch_day(F.coalesce("ts", F.lit(0)))
+    return events.withColumns({"fingerprint": fingerprint(), "epoch_day": day})

@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE, is_listener
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import count_by
-from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS, Table
+from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS, Table, quarantine_of
 from playmart.session import materialize, run_together, small_table
 from playmart.sources.warehouse import Warehouse
 
+# A quarantined record need not be valid JSON, so its user id is found by pattern.
+_USER_ID = r'"(?:userId|user_id)"\s*:\s*"?([^",}]*)'
+
 
 def purge_closed_accounts(warehouse: Warehouse) -> DataFrame:
     """Delete every row of a closed account from the stored events, plays and users.
 
     Returns ``table_name``, ``rows_before``, ``rows_after`` and the number of ``accounts`` found
     in the table. The events go last because they say who left: after a stop, run the purge again.
+    Quarantined events and plays go too, as far as a user id can still be read in them.
     """
     spark = warehouse.spark
-    for table in (SONGPLAY, USERS, STAGING_EVENTS):
+    quarantines = [quarantine_of(STAGING_EVENTS), quarantine_of(SONGPLAY)]
+    for table in (SONGPLAY, USERS, STAGING_EVENTS, *quarantines):
         warehouse.finish_rewrite(table)
     closed = materialize(
         warehouse.read(STAGING_EVENTS)
@@ -30,15 +35,24 @@ def purge_closed_accounts(warehouse: Warehouse) -> DataFrame:
         .select(F.col("userid").alias("closed_id"))
         .distinct()
     )
-    purge = partial(_purge, warehouse, closed)
-    derived = run_together(spark, [partial(purge, t, "user_id") for t in (SONGPLAY, USERS)])
+    songplay, users, *_ = run_together(
+        spark,
+        [partial(_purge, warehouse, closed, table, "user_id") for table in (SONGPLAY, USERS)]
+        + [partial(_purge_quarantine, warehouse, closed, table) for table in quarantines],
+    )
     return small_table(
         spark,
-        [purge(STAGING_EVENTS, "userid"), *derived],
+        [_purge(warehouse, closed, STAGING_EVENTS, "userid"), songplay, users],
         "table_name string, rows_before bigint, rows_after bigint, accounts bigint",
     )
 
 
+def _purge_quarantine(warehouse: Warehouse, closed: DataFrame, table: Table) -> None:
+    records = warehouse.read(table).withColumn("closed_id", F.regexp_extract("record", _USER_ID, 1))
+    if not lookup(records, closed, ["closed_id"], "left_semi").isEmpty():
+        warehouse.rewrite(table, lookup(records, closed, ["closed_id"], "left_anti"))
+
+
 def _purge(
     warehouse: Warehouse, closed: DataFrame, table: Table, user: str
 ) -> tuple[str, int, int, int]:

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.maintenance import dimensions, exports, history, privacy, totals
+from playmart.maintenance.deliveries import apply_delivery
 from playmart.maintenance.facts import PlayFact
 from playmart.operators.keys import with_surrogate_key
 from playmart.plans.build import StarBuild
 from playmart.plans.inputs import play_fact
+from playmart.plans.reports import top_users
 from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
 from playmart.session import run_together, scratch_folder
 from playmart.sources.datasets import Dataset
-from playmart.sources.store import DailyTable, Store
+from playmart.sources.store import DailyTable, SnapshotTable, Store
 from playmart.sources.warehouse import Warehouse
 
 
@@ -71,7 +73,16 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.refresh_daily_totals(store, 1, data.events)
     totals.refresh_daily_totals(store, 2, data.new_events)
     stored = DailyTable(store, totals.DAILY_TOTALS).read()
-    return stored.withColumn("refreshed", F.col("load_no") == 2).drop("load_no")
+    return stored.withColumn("refreshed", F.col("load_no") == 2).drop("epoch_day", "load_no")
+
+
+def incremental_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five users of a star that was kept up by applying both deliveries in turn."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    apply_delivery(store, 0, data.events, data.catalogue)
+    apply_delivery(store, 1, data.new_events, data.new_catalogue)
+    users = SnapshotTable(store, dimensions.MERGED_USERS).read()
+    return top_users(PlayFact(store).rows.read(), users)
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,4 @@
 -- The play fact after the second load, without its surrogate key.
 SELECT *, 1 AS load_no FROM {{play_fact}}
 UNION ALL
-SELECT *, 2 FROM (
-    WITH staging_events AS (
-        FROM new_events AS delivered
-        WHERE NOT EXISTS (FROM main.staging_events AS earlier WHERE earlier IS NOT DISTINCT FROM delivered)
-    )
-    FROM {{play_fact}}
-)
+SELECT *, 2 FROM (WITH staging_events AS {{unseen_events}} FROM {{play_fact}})

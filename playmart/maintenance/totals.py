@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import date_of_day
 from playmart.functions.columns import present
 from playmart.functions.events import is_play, seconds_played
 from playmart.functions.text import non_empty
@@ -20,6 +21,7 @@ DAILY_TOTALS = Table(
         "plays": "bigint",
         "listeners": "bigint",
         "seconds": "double",
+        "epoch_day": "bigint",
     },
 )
 
@@ -36,11 +38,12 @@ def refresh_daily_totals(store: Store, load_no: int, events: DataFrame) -> None:
     ledger.admit(load_no, days, entries)
     totals = (
         ledger.read(days)
-        .groupBy("day", "level")
+        .groupBy("epoch_day", "level")
         .agg(
             F.count("*").alias("plays"),
             F.count_distinct(non_empty("userid")).alias("listeners"),
             F.sum(seconds_played()).alias("seconds"),
         )
+        .withColumn("day", date_of_day("epoch_day"))
     )
     DailyTable(store, DAILY_TOTALS, folder_per_day=True).replace(load_no, days, totals)

@@ -31,16 +31,17 @@ def frequent_itemsets(
     Sets grow one item at a time, and only frequent sets are grown (Zaki, "Scalable Algorithms for
     Association Mining", 2000). Long baskets are tamed in two ways, neither of which loses a set:
 
-    * A frequent set must lie in some basket besides the ``min_support - 1`` longest. So those are
-      never expanded into combinations. Each item only carries one bit per such basket, and a set
-      gains the baskets whose bit all its items have.
-    * Any other basket is cut into tiles of about ``tile_items``, which go to different tasks.
+    * The 63 longest are counted rather than expanded. Each item carries one bit per such basket,
+      and a set gains the baskets whose bit all its items have. A frequent set that lies in no other
+      basket shows up in the shortest of them, so only items that are also in ``min_support - 1``
+      longer ones are combined there.
+    * What is left of a basket is cut into tiles of about ``tile_items`` for different tasks.
     """
     memberships = memberships.select(*basket, F.col(item).alias("item_1"))
     long_baskets = materialize(
         count_by(memberships, basket, "items").where(F.col("items") > tile_items)
     )
-    longest = top_k(long_baskets, [F.desc("items"), *basket], min(min_support - 1, _MASK_BITS))
+    longest = top_k(long_baskets, [F.desc("items"), *basket], _MASK_BITS)
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") - 1)
     marked = memberships.join(
         F.broadcast(longest.select(*basket, own_bit.alias("bit"))), list(basket), "left"
@@ -51,8 +52,9 @@ def frequent_itemsets(
         .where(F.col("support") >= min_support)
     )
     tiles = long_baskets.select(*basket, F.ceil(F.col("items") / tile_items).alias("tiles"))
-    expanded = marked.where(F.isnull("bit")).drop("bit")
-    found = lookup(expanded, singles.drop("support"), ["item_1"])
+    longer_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    found = lookup(marked, singles.drop("support"), ["item_1"])
+    found = found.where(F.isnull("bit") | (longer_baskets >= min_support - 1))
     found = lookup(found, tiles, basket, "left").fillna(1, ["tiles"])
 
     levels = [singles.drop("mask")]
@@ -61,7 +63,7 @@ def frequent_itemsets(
         grown = _grow(materialize(found), basket, items)
         frequent = materialize(
             grown.groupBy(*items)
-            .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))
+            .agg((F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("support"))
             .where(F.col("support") >= min_support)
         )
         levels.append(frequent)
@@ -82,5 +84,5 @@ def _grow(found: DataFrame, basket: Sequence[str], items: Sequence[str]) -> Data
         .join(in_own_tile, keys)
         .where(F.col(last) < F.col(new))
         .withColumn("mask", F.col("mask").bitwiseAND(F.col("new_mask")))
-        .select(*basket, *items, "mask", "tiles")
+        .select(*basket, *items, "mask", "bit", "tiles")
     )

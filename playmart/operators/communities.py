@@ -15,8 +15,8 @@ from playmart.operators.joins import lookup
 from playmart.session import materialize, materialize_with_totals
 
 # If all nodes moved at once, neighbours would keep swapping places.
-_MOVING_PERCENT = 70
-_SETTLED_SHARE = 0.02
+_MOVING_PERCENT = 90
+_SETTLED_SHARE = 0.03
 
 
 def louvain(links: DataFrame, levels: int = 3, sweeps: int = 8) -> DataFrame:
@@ -38,33 +38,18 @@ def louvain(links: DataFrame, levels: int = 3, sweeps: int = 8) -> DataFrame:
 
 def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int) -> tuple[DataFrame, bool]:
     """Start with a community per node and let nodes move until almost none wants to."""
-    community, degree = F.col("community"), F.col("degree")
     nodes = materialize(
         graph.groupBy(F.col("source").alias("node"))
         .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("community", F.col("node"))
+        .withColumn("community", F.col("node")),
+        as_table=True,
     )
-    others = graph.where("source != target").withColumnRenamed("source", "node")
     moved = False
     for sweep in range(sweeps):
-        offers = lookup(others, nodes.select(F.col("node").alias("target"), community), ["target"])
-        ties = (
-            offers.select("node", community, "weight")
-            .union(nodes.select("node", community, F.lit(0)))
-            .groupBy("node", community)
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = nodes.groupBy(community).agg(F.sum(degree).alias("volume"))
-        ties = lookup(ties, nodes.withColumnRenamed("community", "current"), ["node"])
-        is_current = community == F.col("current")
-        volume_of_others = F.col("volume") - F.when(is_current, degree).otherwise(0.0)
-        gain = F.col("weight") - degree * volume_of_others / F.lit(total_weight)
-        may_move = F.pmod(F.xxhash64("node", F.lit([sweep])), F.lit(100)) < _MOVING_PERCENT
+        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+        chosen = F.when(may_move, F.col("best")).otherwise(F.col("current"))
         nodes, counts = materialize_with_totals(
-            lookup(ties, volumes, ["community"])
-            .groupBy("node", "degree", "current")
-            .agg(F.max_by(community, F.struct(gain, is_current, community)).alias("best"))
-            .withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("current"))),
+            _best_communities(graph, nodes, total_weight).withColumn("community", chosen),
             as_table=True,
             all=F.count("*"),
             restless=F.count_if(F.col("best") != F.col("current")),
@@ -76,6 +61,31 @@ def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int) -> tuple[Dat
     return nodes.select("node", "community"), moved
 
 
+def _best_communities(graph: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's ``current`` community, and the ``best`` for modularity if it alone moved."""
+    links = graph.where("source != target").withColumnRenamed("source", "node")
+    offers = lookup(links, nodes.selectExpr("node AS target", "community"), ["target"])
+    ties = (
+        offers.select("node", "community", "weight")
+        .union(nodes.select("node", "community", F.lit(0)))
+        .groupBy("node", "community")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    ties = lookup(ties, nodes.withColumnRenamed("community", "current"), ["node"])
+    degree, is_current = F.col("degree"), F.col("community") == F.col("current")
+    volume_of_others = F.col("volume") - F.when(is_current, degree).otherwise(0.0)
+    gain = F.col("weight") - degree * volume_of_others / F.lit(total_weight)
+    # Two heavy nodes that both joined a light community would be merged by accident.
+    is_heavier = F.struct("volume", "community") > F.struct("degree", "node")
+    return (
+        lookup(ties, volumes, ["community"])
+        .where(is_current | is_heavier)
+        .groupBy("node", "degree", "current")
+        .agg(F.max_by("community", F.struct(gain, is_current, "community")).alias("best"))
+    )
+
+
 def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph between communities. Links within one become a link to itself."""
     merged = _relabel(_relabel(graph, labels, "source"), labels, "target")

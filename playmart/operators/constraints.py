@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import any_of
+from playmart.functions.columns import any_of, sum_where
 from playmart.functions.text import parse_year
 from playmart.schemas import Table
 
@@ -91,16 +91,12 @@ def count_violations(
 
     ``weight`` is the number of rows that each given row stands for.
     """
-
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
-
     findings = [
         F.struct(
             F.lit(rule.column_name).alias("column_name"),
             F.lit(rule.reason).alias("rule"),
-            total(F.lit(True)).alias("checked_rows"),
-            total(rule.broken).alias("violations"),
+            sum_where(F.lit(True), weight).alias("checked_rows"),
+            sum_where(rule.broken, weight).alias("violations"),
         )
         for rule in rules
     ]

@@ -1,58 +1,49 @@
-"""An exact join of texts that are at most one edit apart, without comparing all pairs."""
+"""Finding all texts that are at most one edit apart, without comparing all pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import all_of, truncating_div
+from playmart.functions.columns import truncating_div
 
 # More segments give more signatures per text and fewer false candidates per signature.
-SEGMENTS = 4
+MAX_SEGMENTS = 16
 
 
-def join_within_one_edit(
+def texts_within_one_edit(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair the rows that agree ``on`` some columns and whose texts need 0 or 1 ``edits``.
+    """The distinct pairs of texts, from rows that agree ``on`` some columns, with 0 or 1 ``edits``.
 
     An edit inserts, deletes or replaces one code point. It falls into one segment of the right
     text and leaves everything before and after that segment alone, so the two texts share the
-    signature that blanks this segment. The number of signatures does not grow with the length
-    of a text. Each pair is returned once.
+    signature that blanks this segment. However long a text is, it has few signatures.
     """
-    left_length, right_length = F.length(left_text), F.length(right_text)
-    probes = [
-        signature
-        for change in (-1, 0, 1)
-        for signature in _signatures(left_text, left_length + change, on)
-    ]
-    offers = F.array(*_signatures(right_text, right_length, on))
-    theirs = {name: f"_right_{name}" for name in on}
-    pairs = left.withColumn("_signature", F.explode(F.array(*probes))).join(
-        right.select("*", F.posexplode(offers).alias("_segment", "_signature")).withColumnsRenamed(
-            theirs
-        ),
-        "_signature",
-    )
-    # Texts can share several signatures; only the first of them yields the pair.
-    shared = zip(_signatures(left_text, right_length), _signatures(right_text, right_length))
-    first_shared = F.coalesce(*(F.when(a == b, segment) for segment, (a, b) in enumerate(shared)))
+    probes = _signatures(left, left_text, on, length_changes=[-1, 0, 1])
+    offers = _signatures(right, right_text, on, length_changes=[0])
     return (
-        pairs.where(all_of(F.col(name) == F.col(alias) for name, alias in theirs.items()))
-        .where(F.col("_segment") == first_shared)
-        .withColumn("edits", F.levenshtein(left_text, right_text, 1))
+        probes.join(offers, ["signature", *on])
+        .select(*on, left_text, right_text, F.levenshtein(left_text, right_text, 1).alias("edits"))
         .where(F.col("edits") >= 0)
-        .drop("_signature", "_segment", *theirs.values())
+        .distinct()
     )
 
 
-def _signatures(text: str, length: Column, block: Sequence[str] = ()) -> list[Column]:
-    """Per segment of a text of ``length``, a hash of as much head and tail as lies around it."""
-    borders = [truncating_div(length * n, SEGMENTS).cast("int") for n in range(SEGMENTS + 1)]
-    return [
-        F.xxhash64(*block, length, F.lit(segment), F.left(text, start), F.right(text, length - end))
-        for segment, (start, end) in enumerate(zip(borders, borders[1:]))
-    ]
+def _signatures(
+    rows: DataFrame, text: str, on: Sequence[str], length_changes: list[int]
+) -> DataFrame:
+    """For each segment of a right text that is so much longer, a hash of the head and the tail."""
+    length, segment = F.length(text) + F.col("change"), F.col("segment")
+    segments = F.least(F.greatest(length, F.lit(1)), F.lit(MAX_SEGMENTS))
+    start, end = (truncating_div(length * n, segments).cast("int") for n in (segment, segment + 1))
+    signature = F.xxhash64(length, segment, F.left(text, start), F.right(text, length - end))
+    return (
+        rows.select(*on, text)
+        .distinct()
+        .withColumn("change", F.explode(F.lit(length_changes)))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
+        .select(*on, text, signature.alias("signature"))
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import sum_where
 from playmart.operators.joins import lookup
 from playmart.session import cached, materialize, materialize_with_totals, spread
 
@@ -49,8 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lowest = downward.groupBy("source").agg(F.min(target).alias("lowest"))
         moved = F.when(target == F.col("lowest"), source).otherwise(target)
-        links = lookup(downward, lowest, ["source"]).select(moved, "lowest").toDF("source", "target")
-        links = materialize(links.distinct(), as_table=True)
+        rehung = lookup(downward, lowest, ["source"]).select(moved, "lowest")
+        links = materialize(rehung.toDF("source", "target").distinct(), as_table=True)
 
 
 def page_rank(
@@ -83,17 +84,22 @@ def page_rank(
     stranded = counts["dead_ends"] * even_share
     with cached(spread(materialize(shares), "node", "tile")) as placed:
         for _ in range(iterations):
-            offers = scores.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            received = placed.join(offers, ["node", "tile"]).select(
-                F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("score")
-            )
-            base = (1 - damping + damping * stranded) * even_share
+            score = (1 - damping + damping * stranded) * even_share + damping * F.col("received")
             scores, totals = materialize_with_totals(
-                nodes.select("node", "tiles", F.lit(0.0).alias("score"))
-                .unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("tiles").alias("tiles"), (base + damping * F.sum("score")).alias("score")),
-                stranded=F.sum(F.when(is_dead_end, F.col("score"))),
+                _hand_out(scores, placed, nodes).select("node", "tiles", score.alias("score")),
+                stranded=sum_where(is_dead_end, "score"),
             )
-            stranded = totals["stranded"] or 0.0
+            stranded = totals["stranded"]
     return scores.select("node", "score")
+
+
+def _hand_out(scores: DataFrame, shares: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What each of the ``nodes`` has ``received`` once all scores have moved along the links."""
+    offers = scores.selectExpr("node", "explode(sequence(0, tiles - 1)) AS tile", "score")
+    moved = shares.join(offers, ["node", "tile"]).selectExpr("target", "NULL", "share * score")
+    return (
+        nodes.selectExpr("node", "tiles", "0D AS received")
+        .union(moved)
+        .groupBy("node")
+        .agg(F.max("tiles").alias("tiles"), F.sum("received").alias("received"))
+    )

@@ -11,8 +11,9 @@ from playmart.operators.ranking import count_by
 def with_surrogate_key(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     """Put a unique id of at least ``first`` in front of each row.
 
-    Each task numbers its rows in a range of its own, which needs no shuffle and stays unique when
-    a task is run again. The ids have gaps and are fixed only once they are stored.
+    Each task numbers its rows in a range of its own, so the ids have gaps. A task that is run again
+    may number them differently: store the rows next, with no shuffle between that could mix the
+    output of two attempts.
     """
     return rows.select((F.monotonically_increasing_id() + first).alias(name), "*")
 

@@ -63,7 +63,8 @@ def _solve_by_iteration(moves: DataFrame, goal: str) -> DataFrame:
     ).distinct()
     still_going = 1.0
     while still_going > TOLERANCE:
-        onward = lookup(moves, walks.withColumnRenamed("state", "next_state"), ["next_state"], "left")
+        from_there = walks.withColumnRenamed("state", "next_state")
+        onward = lookup(moves, from_there, ["next_state"], "left")
         chance, going = (F.sum(F.col("share") * F.col(name)) for name in ("chance", "going"))
         walks, totals = materialize_with_totals(
             onward.fillna(0.0)

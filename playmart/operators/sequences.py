@@ -123,13 +123,17 @@ def with_successors(
     """
 
     def leads(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(value, ahead).over(window) for ahead, name in enumerate(names, 1)}
+        return {name: F.lead("_value", ahead).over(window) for ahead, name in enumerate(names, 1)}
 
-    within = Window.partitionBy(*keys, slice_no).orderBy(*order)
-    is_early, is_late = (near(F.lit(1), len(names)).over(within).isNull() for near in (F.lag, F.lead))
+    rows = rows.withColumns({"_slice": slice_no, "_value": as_column(value)})
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
+    is_early = F.lag(F.lit(1), len(names)).over(within).isNull()
+    is_late = F.lead(F.lit(1), len(names)).over(within).isNull()
     local = rows.withColumns({**leads(within), "_early": is_early, "_late": is_late})
-    ends = local.where("_early OR _late").withColumns(leads(Window.partitionBy(*keys).orderBy(*order)))
-    return local.where("NOT _late").union(ends.where("_late")).drop("_early", "_late")
+    ends = local.where("_early OR _late").withColumns(leads(across))
+    finished = local.where("NOT _late").union(ends.where("_late"))
+    return finished.drop("_slice", "_value", "_early", "_late")
 
 
 def global_window(

@@ -58,11 +58,11 @@ def similar_sets(
     searched = lookup(members, distinct_sets.select("id", "size"), ["id"])
     candidates = _candidates(searched, item, threshold, *banding(totals["sets"], threshold, recall))
     twins = distinct_sets.where(F.col("owners") > 1).select("id", "id", "size", F.lit(1.0))
-    pairs = _verified(candidates, members, item).where(F.col("similarity") >= threshold).union(twins)
+    pairs = _verified(candidates, members, item).where(F.col("similarity") >= threshold)
 
     owners = lookup(sets.withColumnRenamed("id", "owner"), distinct_sets, same_set)
     owners = owners.select("id", "owner")
-    pairs = lookup(owners.toDF("small", "x"), pairs, ["small"])
+    pairs = lookup(owners.toDF("small", "x"), pairs.union(twins), ["small"])
     pairs = lookup(spread(pairs, "x"), owners.toDF("large", "y"), ["large"])
     return pairs.where((F.col("small") != F.col("large")) | (F.col("x") < F.col("y"))).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "shared", "similarity"

@@ -12,9 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from playmart.functions.columns import present
-from playmart.operators.constraints import Checked, enforce, required_rules
+from playmart.operators.constraints import Checked
 from playmart.operators.joins import lookup
-from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -45,20 +44,12 @@ def reset_warehouse(warehouse: Warehouse) -> None:
     warehouse.reset(WAREHOUSE_TABLES)
 
 
-def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append rows under the table's required columns. Rows without a key get unused ids."""
-    if table.key not in rows.columns:
-        first = next_surrogate_key(warehouse.read(table), table.key)
-        rows = with_surrogate_key(rows, table.key, first)
-    warehouse.append(table, enforce(rows, required_rules(table)))
-
-
 def insert(warehouse: Warehouse, table: Table, checked: Checked) -> None:
     """Append the good rows to ``table`` and the rejected ones to its quarantine."""
     run_together(
         warehouse.spark,
         [
-            lambda: insert_rows(warehouse, table, checked.rows),
+            lambda: warehouse.append(table, checked.rows),
             lambda: warehouse.append(quarantine_of(table), checked.rejects),
         ],
     )
@@ -140,7 +131,7 @@ class StarBuild:
             if bad_rows:
                 log.warning("%s was not filled: %d input rows are at fault", table.name, bad_rows)
             else:
-                insert_rows(self.warehouse, table, self.derive(table).rows)
+                self.warehouse.append(table, self.derive(table).rows)
                 status = "done"
         except (PySparkException, Py4JJavaError):
             log.exception("%s was not filled", table.name)
@@ -156,4 +147,5 @@ class StarBuild:
         if table == TIME:
             return plays.where(~present("start_time"))
         incomplete = plays.where(~present("start_time", "user_id"))
-        return lookup(incomplete, star.matchable_songs(self.catalogue), star.MATCH_KEY, "left_semi")
+        listed = star.matchable_songs(self.catalogue).select(*star.MATCH_KEY).distinct()
+        return lookup(incomplete, listed, star.MATCH_KEY, "left_semi")

@@ -16,8 +16,8 @@ from playmart.operators.constraints import check, enforce, width_rules, year_rul
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import count_by
 from playmart.operators.sampling import random_rows
-from playmart.operators.sequences import RunningSum, sliced_window
-from playmart.plans import build, inspection, reports, staging, star
+from playmart.operators.sequences import RunningSum, global_window
+from playmart.plans import inspection, reports, staging, star
 from playmart.plans.inputs import bucketed_scratch_warehouse, play_fact
 from playmart.schemas import (
     ARTISTS,
@@ -78,7 +78,7 @@ def append_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension after two deliveries were appended to it without any merging."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     for catalogue in (data.catalogue, data.new_catalogue):
-        build.insert_rows(warehouse, ARTISTS, star.artists(catalogue).rows)
+        warehouse.append(ARTISTS, star.artists(catalogue).rows)
     return warehouse.read(ARTISTS)
 
 
@@ -86,7 +86,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the plays of two batches to the fact, and count its rows and distinct ids."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     for events in (data.events, data.new_events):
-        build.insert_rows(warehouse, SONGPLAY, star.songplay(events, data.catalogue).rows)
+        warehouse.append(SONGPLAY, star.songplay(events, data.catalogue).rows)
     return inspection.key_counts(warehouse, [SONGPLAY])
 
 
@@ -165,7 +165,7 @@ def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with the ids that it matches, or with null ids if it matches nothing."""
     data = Dataset(spark, data_dir)
     plays = star.logged_plays(data.events).select("start_time", "user_id", *star.MATCH_KEY)
-    return lookup(plays, star.matchable_songs(data.catalogue), star.MATCH_KEY, "left")
+    return star.match_plays(plays, data.catalogue)
 
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +188,10 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's events numbered from 1, newest first, with a missing time newest of all."""
     events = Dataset(spark, data_dir).events.select(F.col("userid").alias("user_id"), "ts")
-    age = F.bitwise_not("ts")
-    return sliced_window(
-        events, ["user_id"], [age], calendar.epoch_hour(age), row_num=RunningSum(1)
-    )
+    # Telling equal rows apart lets even a flood of copies be divided among tasks.
+    told_apart = events.withColumn("row", F.monotonically_increasing_id())
+    order = [F.bitwise_not("ts"), "row"]
+    return global_window(told_apart, ["user_id"], order, row_num=RunningSum(1)).drop("row")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

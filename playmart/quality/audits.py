@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import present
+from playmart.functions.columns import present, sum_where
 from playmart.functions.text import parse_year
 from playmart.operators.constraints import Rule, count_violations, width_rules, year_rule
 from playmart.operators.joins import lookup, union_labelled
@@ -96,15 +96,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     text, number = F.col("string"), F.coalesce("double", F.col("bigint").cast("double"))
     is_null = text.isNull() & number.isNull()
     is_text = F.col("column_name").isin([c for c, kind in families.items() if kind == "string"])
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
     return values.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
-        rows_where(is_null).alias("null_count"),
+        sum_where(is_null, "n").alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
-        F.when(is_text, rows_where(text == "")).alias("empty_count"),
+        F.when(is_text, sum_where(text == "", "n")).alias("empty_count"),
         F.max(F.octet_length(text)).alias("max_bytes"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
-from playmart.functions.columns import present
+from playmart.functions.columns import present, sum_where
 from playmart.functions.text import fold, non_empty
-from playmart.operators.fuzzy import join_within_one_edit
+from playmart.operators.fuzzy import texts_within_one_edit
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import count_by, first_per_group
+from playmart.operators.sequences import Next, Previous, sliced_window
 from playmart.plans.star import MATCH_KEY, logged_plays, matchable_songs
+from playmart.session import materialize
 
 DURATION_TOLERANCE_SECONDS = 2.0
 
@@ -23,20 +25,16 @@ def play_reconciliation(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     plays = count_by(logged_plays(events), keys, "n")
     listed = count_by(matchable_songs(catalogue), MATCH_KEY, "matches")
     matches, kept = F.coalesce("matches", F.lit(0)), F.col("storable")
-
-    def plays_where(condition: Column, each: Column | int = 1) -> Column:
-        return F.sum(F.when(condition, F.col("n") * each).otherwise(0))
-
     return (
         plays.join(listed, list(MATCH_KEY), "left")
         .groupBy("day")
         .agg(
             F.sum("n").alias("plays"),
-            plays_where(matches == 0).alias("unmatched"),
-            plays_where((matches > 0) & ~kept).alias("rejected"),
-            plays_where((matches == 1) & kept).alias("matched_once"),
-            plays_where((matches > 1) & kept).alias("matched_many"),
-            plays_where(kept, each=matches).alias("fact_rows"),
+            sum_where(matches == 0, "n").alias("unmatched"),
+            sum_where((matches > 0) & ~kept, "n").alias("rejected"),
+            sum_where((matches == 1) & kept, "n").alias("matched_once"),
+            sum_where((matches > 1) & kept, "n").alias("matched_many"),
+            sum_where(kept, F.col("n") * matches).alias("fact_rows"),
         )
         .withColumn("match_rate", (F.col("plays") - F.col("unmatched")) / F.col("plays"))
     )
@@ -46,7 +44,7 @@ def unmatched_tracks(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each played track that the catalogue lacks, with the reason and the demand for it."""
     listed = matchable_songs(catalogue)
     missing = (
-        lookup(logged_plays(events), listed, MATCH_KEY, "left_anti")
+        _unlisted(logged_plays(events), listed)
         .groupBy(*MATCH_KEY)
         .agg(F.count("*").alias("plays"), F.count_distinct(non_empty("user_id")).alias("listeners"))
     )
@@ -103,25 +101,45 @@ def relaxed_song_match(
     """
     listed = matchable_songs(catalogue).where(present(*MATCH_KEY))
     played = count_by(logged_plays(events).where(present(*MATCH_KEY)), MATCH_KEY, "plays")
+    tracks = _unlisted(played, listed).withColumns({"act": fold("artist"), "heard": fold("song")})
+    tracks = materialize(tracks)
+    songs = listed.withColumns({"act": fold("artist"), "title": fold("song")})
+    titles = texts_within_one_edit(tracks, "heard", songs, "title", ["act"])
+    candidates = _with_nearest_recording(lookup(tracks, titles, ["act", "heard"]), songs)
+    close = candidates.where(F.col("difference") <= tolerance)
+    best = first_per_group(close, MATCH_KEY, ["edits", "difference", "song_id"])
+    return best.select(*MATCH_KEY, "song_id", F.col("edits").alias("title_edits"), "plays")
 
-    def band(seconds: Column) -> Column:
-        return F.floor(seconds / (2 * tolerance + 1))
-
-    length, duration = F.col("length").cast("double"), F.col("duration")
-    tracks = lookup(played, listed.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
-    tracks = tracks.withColumns({"act": fold("artist"), "heard": fold("song"), "band": band(length)})
-    # A band is wider than the tolerated range, so that range touches at most two bands.
-    bands = F.array_distinct(F.array(band(duration - tolerance), band(duration + tolerance)))
-    songs = (
-        listed.groupBy(
-            fold("artist").alias("act"), fold("song").alias("title"), length.alias("duration")
-        )
-        .agg(F.min("song_id").alias("song_id"))
-        .withColumn("band", F.explode(bands))
+
+def _unlisted(plays: DataFrame, listed: DataFrame) -> DataFrame:
+    return lookup(plays, listed.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
+
+
+def _with_nearest_recording(tracks: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add the ``song_id`` of that act and title whose length is closest, and the ``difference``.
+
+    Tracks and recordings are sorted together by length, so a title with very many of both, such
+    as an unknown artist's first track, costs no more than its rows.
+    """
+    title = ["act", "title"]
+    recordings = songs.groupBy(*title, "length").agg(
+        F.struct("length", F.min("song_id").alias("song_id")).alias("recording")
     )
-    difference = F.abs(length - duration)
-    candidates = join_within_one_edit(tracks, "heard", songs, "title", ["act", "band"])
-    best = first_per_group(
-        candidates.where(difference <= tolerance), MATCH_KEY, ["edits", difference, "song_id"]
+    neighbours = sliced_window(
+        materialize(tracks.unionByName(recordings, allowMissingColumns=True)),
+        title,
+        ["length", present("recording")],
+        F.floor("length"),
+        shorter=Previous("recording"),
+        longer=Next("recording"),
+    )
+
+    def offer(side: str) -> Column:
+        difference = F.abs(F.col("length").cast("double") - F.col(f"{side}.length"))
+        return F.when(present(side), F.struct(difference.alias("difference"), f"{side}.song_id"))
+
+    return (
+        neighbours.where(~present("recording"))
+        .withColumn("nearest", F.least(offer("shorter"), offer("longer")))
+        .select(*tracks.columns, "nearest.*")
     )
-    return best.select(*MATCH_KEY, "song_id", F.col("edits").alias("title_edits"), "plays")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.joins import union_labelled
-from playmart.quality import audits, log_gaps, matching, raw_records
-from playmart.schemas import EVENT_KEYS, EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS
+from playmart.plans.build import StarBuild
+from playmart.plans.inputs import play_fact, raw_folders
+from playmart.plans.staging import load_staging
+from playmart.quality import audits, log_gaps, matching, raw_records, stored_tables
+from playmart.schemas import EVENT_KEYS, EVENT_PATHS, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.datasets import Dataset
+from playmart.sources.warehouse import Warehouse
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,35 @@ def ambiguous_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose item numbers show lost or doubly delivered records."""
     return log_gaps.session_log_gaps(Dataset(spark, data_dir).events)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's log files, how many events arrived how many days late."""
+    return raw_records.arrival_delays(Dataset(spark, data_dir).log_lines)
+
+
+def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, and count the plays that a join to each dimension would lose or repeat."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    StarBuild(warehouse, data.events, data.catalogue).run()
+    return stored_tables.foreign_key_audit(warehouse)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw files and build the star, and count what each table turned away and why."""
+    warehouse = Warehouse.scratch(spark)
+    load_staging(warehouse, *raw_folders(spark, data_dir))
+    StarBuild.from_staging(warehouse).run()
+    return stored_tables.quarantine_summary(warehouse)
+
+
+def placement_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three heaviest values of the column by which each large table would be bucketed."""
+    data = Dataset(spark, data_dir)
+    tables = [
+        (STAGING_EVENTS, data.events),
+        (STAGING_SONGS, data.catalogue),
+        (SONGPLAY, play_fact(spark, data_dir)),
+    ]
+    heaviest = {t.name: stored_tables.heaviest_keys(rows, t.placed_by) for t, rows in tables}
+    return union_labelled("table_name", heaviest)

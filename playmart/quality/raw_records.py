@@ -7,6 +7,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import utc_date
+from playmart.functions.columns import present
+from playmart.functions.text import parse_as
 from playmart.operators.ranking import count_by
 from playmart.schemas import Table
 from playmart.sources.json_records import is_bad, parse_records, with_values
@@ -36,6 +39,21 @@ def key_drift(raw: DataFrame, expected_keys: Collection[str]) -> DataFrame:
     )
 
 
+def arrival_delays(log_lines: DataFrame) -> DataFrame:
+    """How many ``events`` of each ``arrival_day`` came how many ``days_late``.
+
+    The day of arrival is the date in the name of the log file. The result says how far back a
+    batch reaches, and so how long a day's totals keep changing.
+    """
+    timed = with_values(log_lines, {"ts": "$.ts"}).withColumn("ts", parse_as("ts", "bigint"))
+    arrival = F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
+    return (
+        count_by(timed.where(present("ts")), ["file_path", utc_date("ts").alias("day")], "events")
+        .groupBy(arrival.alias("arrival_day"), F.datediff(arrival, "day").alias("days_late"))
+        .agg(F.sum("events").alias("events"))
+    )
+
+
 def _json_type(value: str) -> Column:
     kind = F.substring_index(F.schema_of_variant(F.col(value)), "<", 1)
     names = {

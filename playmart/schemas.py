@@ -19,6 +19,7 @@ class Table:
     Attributes:
         columns: Spark SQL type by column name, in stored order.
         key: Identifies a row. Uniqueness is audited, not enforced.
+        key_is_generated: Rows that come without the key get an unused number when stored.
         required: Columns that may not be null.
         widths: Greatest UTF-8 length by text column.
         placed_by: In a bucketed warehouse, rows that agree on this column share a bucket.
@@ -28,6 +29,7 @@ class Table:
     name: str
     columns: Mapping[str, str]
     key: str | None = None
+    key_is_generated: bool = False
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
     placed_by: str | None = None
@@ -115,6 +117,7 @@ SONGPLAY = Table(
         "user_agent": "string",
     },
     key="songplay_id",
+    key_is_generated=True,
     required=("start_time", "user_id", "song_id", "artist_id"),
     placed_by="user_id",
     sorted_by="location",

@@ -20,6 +20,7 @@ T = TypeVar("T")
 # These only affect speed and disk use. No result depends on a session setting.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",

@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, hadoop_path = _resolve(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(hadoop_path) or ()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, hadoop_path = _resolve(spark, path)
@@ -25,9 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths below ``folder`` that match a glob ``pattern``, sorted."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, hadoop_path = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(found.getPath().toString() for found in system.globStatus(hadoop_path) or ())
+    return [found.getPath().toString() for found in _glob(spark, folder, pattern)]
+
+
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path of :func:`find`, without fetching the others from the JVM."""
+    found = _glob(spark, folder, pattern)
+    return found[-1].getPath().toString() if found else None
 
 
 def count(spark: SparkSession, folder: str) -> int:
@@ -66,3 +76,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         system.mkdirs(target_path.getParent())
     if not system.rename(_resolve(spark, source)[1], target_path):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    system, hadoop_path = _resolve(spark, folder)
+    system.delete(hadoop_path, True)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from playmart.functions.columns import present
+from playmart.functions.columns import computed_once, present
 from playmart.functions.text import is_blank, parse_as
 from playmart.operators.constraints import Rule, first_fault, width_rule
 from playmart.schemas import Table
@@ -72,7 +72,7 @@ def parse_records(raw: DataFrame, table: Table, paths: Sequence[str] | None = No
     return (
         with_values(raw, dict(zip(texts.values(), paths)))
         .withColumns({name: parse_as(texts[name], kind) for name, kind in table.columns.items()})
-        .withColumn("_fault", first_fault(rules))
+        .withColumn("_fault", computed_once(first_fault(rules)))
         .withColumn("record", F.when(fault.isNotNull(), F.make_valid_utf8("record")))
         .select(*raw.columns, *table.columns, "_fault.reason", "_fault.column_name")
     )
@@ -99,8 +99,7 @@ def _with_members(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     sealed = F.concat(F.lit('{"items":['), "record", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
     item = StructType([StructField(key, StringType()) for key in keys])
     schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
-    # A generator keeps later filters from being pushed down, each with its own copy of the parse.
-    parsed = raw.withColumn("_json", F.explode(F.array(F.from_json(sealed, schema, _STRICT_JSON))))
+    parsed = raw.withColumn("_json", computed_once(F.from_json(sealed, schema, _STRICT_JSON)))
     items = F.col("_json.items")
     is_one_object = (
         F.col("_json.corrupt").isNull()

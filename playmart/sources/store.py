@@ -1,21 +1,19 @@
 """Parquet tables that change in numbered loads, each of which happens whole and only once.
 
-A load writes into a new folder, ``<table>/load_no=<n>/attempt=<id>``, and then marks it finished.
-Readers see only marked folders, and writing a finished load again does nothing. So a job may stop
-anywhere and simply be run again with the same load number. Loads must come in ascending order,
-from one writer at a time.
-
-Nothing is ever overwritten or deleted; ``obsolete_folders`` tells a retention job what may go.
+A load writes its rows into a new folder, ``<table>/load_no=<n>/attempt=<id>``, and then a small
+manifest, ``<table>/_loads/<n>.json``, of the folders that make up the table from then on. Readers
+follow the newest manifest, and writing a load that has one does nothing. So a job may stop anywhere
+and simply be run again with the same load number. Loads must come in ascending order, from one
+writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
+import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date
+from collections import defaultdict, deque
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -23,160 +21,170 @@ from playmart.schemas import Table
 from playmart.session import scratch_folder, small_table, spread
 from playmart.sources import files
 
-_FINISHED = "_FINISHED"
-
 
-@dataclass(frozen=True)
 class Store:
-    """The folder that holds such tables."""
+    """The folder that holds such tables.
+
+    Args:
+        grace_loads: A folder that this object wrote and later replaced is removed after this many
+            further loads of its table, which gives running readers time to finish. What earlier
+            runs left behind is never removed; see :meth:`LoadedTable.obsolete_folders`.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str, grace_loads: int = 10):
+        self.spark = spark
+        self.folder = files.qualified(spark, folder)
+        self.grace_loads = grace_loads
+        self._in_use: dict[str, set[str]] = defaultdict(set)
+        self._replaced: dict[str, deque[set[str]]] = defaultdict(deque)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
+    def tidy_up(self, table: str, written: str, live: Collection[str]) -> None:
+        """Note the folder that a load has just ``written``, and remove own ones that are due."""
+        own = self._in_use[table] | {written}
+        self._in_use[table] = own.intersection(live)
+        self._replaced[table].append(own.difference(live))
+        if len(self._replaced[table]) > self.grace_loads:
+            for folder in self._replaced[table].popleft():
+                files.remove(self.spark, folder)
+
+
+class Load(NamedTuple):
+    """A manifest entry. In a table by day, ``days`` are those for which the load's rows count."""
+
+    number: int
+    attempt: str
+    days: Sequence[int]
+
 
 class LoadedTable:
     """What all kinds of table share. Rows are read with the ``load_no`` that wrote them."""
 
     def __init__(self, store: Store, table: Table):
+        self.store = store
         self.spark = store.spark
         self.table = table
         self.folder = f"{store.folder}/{table.name}"
 
-    def loads(self) -> dict[int, str]:
-        """The folder of each finished load, oldest first."""
-        markers = files.find(self.spark, self.folder, f"load_no=*/attempt=*/{_FINISHED}")
-        numbers = (int(re.findall(r"/load_no=(\d+)/", marker)[-1]) for marker in markers)
-        return dict(sorted(zip(numbers, map(posixpath.dirname, markers))))
+    def is_finished(self, load_no: int) -> bool:
+        return files.exists(self.spark, self._manifest(load_no))
+
+    def loads(self) -> list[Load]:
+        """The loads that make up the table, oldest first."""
+        newest = files.find_last(self.spark, self.folder, "_loads/*.json")
+        entries = json.loads(files.read_text(self.spark, newest)) if newest else []
+        return [Load(**entry) for entry in entries]
 
     def read_load(self, load_no: int) -> DataFrame:
-        """The rows that one finished load wrote."""
-        return self._read([self.loads()[load_no]])
+        """The rows that one of those loads wrote."""
+        return self._read([load for load in self.loads() if load.number == load_no])
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that no reader needs any more: unfinished attempts and replaced loads."""
+        """Unfinished attempts and replaced loads, which may be removed while no job is running."""
+        live = set(map(self._folder_of, self.loads()))
         attempts = files.find(self.spark, self.folder, "load_no=*/attempt=*")
-        needed = {*self._needed_folders(), *list(self.loads().values())[-1:]}
-        return [folder for folder in attempts if folder not in needed]
+        return [folder for folder in attempts if folder not in live]
 
-    def _needed_folders(self) -> list[str]:
-        return list(self.loads().values())
-
-    def _store(self, load_no: int, writer: DataFrameWriter, note: str = "") -> None:
-        if load_no < 0:
-            raise ValueError(f"load numbers start at 0, got {load_no}")
-        finished = self.loads()
-        if load_no in finished:
+    def _commit(
+        self, load_no: int, rows: DataFrame, kept: Sequence[Load], days: Collection[int] = ()
+    ) -> None:
+        if self.is_finished(load_no):
             return
-        if finished and load_no < max(finished):
-            raise ValueError(f"{self.table.name} is at load {max(finished)}, past load {load_no}")
-        attempt = f"{self.folder}/load_no={load_no}/attempt=a{uuid.uuid4().hex}"
-        writer.parquet(attempt)
-        files.write_text(self.spark, f"{attempt}/{_FINISHED}", note)
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
+        newest = max((load.number for load in self.loads()), default=-1)
+        if load_no <= newest:
+            raise ValueError(f"{self.table.name} is at load {newest}, past load {load_no}")
+        new = Load(load_no, f"a{uuid.uuid4().hex}", sorted(days))
+        self._writer(self.table.conform(rows)).parquet(self._folder_of(new))
+        live = [*kept, new]
+        manifest = json.dumps([load._asdict() for load in live])
+        files.write_text(self.spark, self._manifest(load_no), manifest)
+        self.store.tidy_up(self.table.name, self._folder_of(new), set(map(self._folder_of, live)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _read(self, loads: Sequence[Load]) -> DataFrame:
         stored = self.table.with_columns(load_no="int")
-        if not folders:
+        if not loads:
             return small_table(self.spark, [], stored.ddl)
         reader = self.spark.read.schema(stored.ddl).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*stored.columns)
+        return reader.parquet(*map(self._folder_of, loads)).selectExpr(*stored.columns)
+
+    def _folder_of(self, load: Load) -> str:
+        return f"{self.folder}/load_no={load.number}/attempt={load.attempt}"
+
+    def _manifest(self, load_no: int) -> str:
+        return f"{self.folder}/_loads/{load_no:010}.json"
 
 
 class AppendTable(LoadedTable):
     """Each load adds rows."""
 
     def append(self, load_no: int, rows: DataFrame) -> None:
-        self._store(load_no, self.table.conform(rows).write)
+        self._commit(load_no, rows, kept=self.loads())
 
     def read(self) -> DataFrame:
-        return self._read(self.loads().values())
+        return self._read(self.loads())
 
 
 class SnapshotTable(LoadedTable):
     """Each load replaces all rows."""
 
     def replace(self, load_no: int, rows: DataFrame) -> None:
-        self._store(load_no, self.table.conform(rows).write)
+        self._commit(load_no, rows, kept=[])
 
     def read(self) -> DataFrame:
-        return self._read(self._needed_folders())
-
-    def _needed_folders(self) -> list[str]:
-        return list(self.loads().values())[-1:]
+        return self._read(self.loads())
 
 
-class _TableByDay(LoadedTable):
-    """Has a ``day`` column. A load's marker lists its days, so readers open only relevant loads.
+class DailyTable(LoadedTable):
+    """Has an ``epoch_day`` column. A load adds to or replaces some days and leaves the rest alone.
 
-    Within a load the files are clustered by day, and their statistics let a reader skip the other
-    days. ``folder_per_day`` gives each day a file of its own instead, which suits a small table.
+    A reader opens only the loads that have its days. Within a load the files are clustered by day,
+    and their statistics let it skip the others. ``folder_per_day`` gives each day a folder and a
+    file of its own instead, which suits a small table.
     """
 
     def __init__(self, store: Store, table: Table, folder_per_day: bool = False):
         super().__init__(store, table)
         self.folder_per_day = folder_per_day
 
-    def _store_days(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
-        rows = self.table.conform(rows)
-        if self.folder_per_day:
-            writer = spread(rows, "day").write.partitionBy("day")
-        else:
-            writer = rows.hint("rebalance", "day").sortWithinPartitions("day").write
-        self._store(load_no, writer, "\n".join(day.isoformat() for day in sorted(days)))
-
-    def _days_of(self, folder: str) -> set[date]:
-        listed = files.read_text(self.spark, f"{folder}/{_FINISHED}")
-        return set(map(date.fromisoformat, listed.split()))
-
-    def _read_days(self, folders: Collection[str], days: Collection[date]) -> DataFrame:
-        return self._read(folders).where(_is_among("day", [f"DATE '{day}'" for day in days]))
-
-
-class DailyAppendTable(_TableByDay):
-    """Each load adds rows to some days."""
-
-    def append(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
+    def append(self, load_no: int, days: Collection[int], rows: DataFrame) -> None:
         """Add ``rows``, all of which lie on ``days``."""
-        self._store_days(load_no, days, rows)
-
-    def read(self, days: Collection[date]) -> DataFrame:
-        relevant = [at for at in self.loads().values() if not self._days_of(at).isdisjoint(days)]
-        return self._read_days(relevant, days)
+        self._commit(load_no, rows, self.loads(), days)
 
-
-class DailyTable(_TableByDay):
-    """Each load replaces some days and leaves the files of the others alone."""
-
-    def replace(self, load_no: int, days: Collection[date], rows: DataFrame) -> None:
+    def replace(self, load_no: int, days: Collection[int], rows: DataFrame) -> None:
         """Replace ``days`` with ``rows``, all of which lie on them. A day may become empty."""
-        self._store_days(load_no, days, rows)
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days, each from the last load that covered it."""
-        wanted = {day: load for day, load in self._last_loads().items() if days is None or day in days}
-        versions = [f"'{day}/{load_no}'" for day, (load_no, _) in wanted.items()]
-        rows = self._read_days({folder for _, folder in wanted.values()}, wanted)
-        return rows.where(_is_among("concat(day, '/', load_no)", versions))
-
-    def days(self) -> list[date]:
+        self._commit(load_no, rows, self._loads_on(self.days().difference(days)), days)
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``days``, or of all days."""
+        loads = self.loads() if days is None else self._loads_on(days)
+        if not any(load.days for load in loads):
+            return self._read([])
+        wanted = ", ".join({str(day) for load in loads for day in load.days})
+        live = ", ".join(f"'{load.number}/{day}'" for load in loads for day in load.days)
+        is_live = f"concat(load_no, '/', epoch_day) IN ({live})"
+        return self._read(loads).where(f"epoch_day IN ({wanted}) AND {is_live}")
+
+    def days(self) -> set[int]:
         """Every day that was ever written."""
-        return sorted(self._last_loads())
+        return {day for load in self.loads() for day in load.days}
 
-    def _last_loads(self) -> dict[date, tuple[int, str]]:
-        return {day: load for load in self.loads().items() for day in self._days_of(load[1])}
+    def _loads_on(self, days: Collection[int]) -> list[Load]:
+        cut = (load._replace(days=[d for d in load.days if d in days]) for load in self.loads())
+        return [load for load in cut if load.days]
 
-    def _needed_folders(self) -> list[str]:
-        return [folder for _, folder in self._last_loads().values()]
-
-
-def _is_among(expression: str, literals: Collection[str]) -> str:
-    return f"{expression} IN ({', '.join(literals)})" if literals else "false"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.folder_per_day:
+            return spread(rows, "epoch_day").write.partitionBy("epoch_day")
+        return rows.hint("rebalance", "epoch_day").sortWithinPartitions("epoch_day").write
 
 
-def days_in(rows: DataFrame) -> set[date]:
-    """The distinct non-null values of ``day``: as many as the calendar allows, not the traffic."""
-    return {row.day for row in rows.select("day").dropna().distinct().collect()}
+def days_in(rows: DataFrame) -> set[int]:
+    """The distinct values of ``epoch_day``: as many as the calendar allows, not the traffic."""
+    return {day for (day,) in rows.select("epoch_day").distinct().collect()}

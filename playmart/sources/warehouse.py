@@ -11,6 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.constraints import enforce, required_rules
+from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.schemas import Table, quarantine_of
 from playmart.session import scratch_folder, small_table
 from playmart.sources import files
@@ -106,7 +108,10 @@ class Warehouse:
         return self.spark.table(self.name_of(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. If computing them fails, nothing is added."""
+        """Add rows, matching columns by name.
+
+        If computing them fails, or one has a null in a required column, nothing is added.
+        """
         self._insert(table, rows, overwrite=False)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -137,12 +142,16 @@ class Warehouse:
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.create(table)
-        rows = table.conform(rows)
+        if table.required:
+            rows = enforce(rows, required_rules(table))
         if self._is_bucketed(table):
             # Few files per bucket, yet a hot bucket is written by as many tasks as it needs.
             bucket = F.pmod(F.hash(table.placed_by), F.lit(self.buckets))
             rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        rows.write.insertInto(self.name_of(table), overwrite)
+        if table.key_is_generated and table.key not in rows.columns:
+            first = next_surrogate_key(self.read(table), table.key)
+            rows = with_surrogate_key(rows, table.key, first)
+        table.conform(rows).write.insertInto(self.name_of(table), overwrite)
 
     def _is_bucketed(self, table: Table) -> bool:
         return bool(self.buckets and table.placed_by)

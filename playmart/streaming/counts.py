@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS, HOUR_MS, utc_date
+from playmart.functions.calendar import DAY_MS, HOUR_MS, epoch_day
 from playmart.functions.columns import floor_to, present
 from playmart.functions.events import is_error, is_play
 from playmart.maintenance.ledger import EventLedger, as_entries
@@ -27,10 +26,10 @@ HOURLY_TRAFFIC = Table(
         "events": "bigint",
         "plays": "bigint",
         "errors": "bigint",
-        "day": "date",
+        "epoch_day": "bigint",
     },
 )
-_TRACK_PLAYS = {"artist": "string", "song": "string", "plays": "bigint", "day": "date"}
+_TRACK_PLAYS = {"artist": "string", "song": "string", "plays": "bigint", "epoch_day": "bigint"}
 TRACK_COUNTS = Table("track_counts", {"step_start": "bigint", **_TRACK_PLAYS})
 TRENDING_TRACKS = Table(
     "trending_tracks", {"period_start": "bigint", "position": "int", **_TRACK_PLAYS}
@@ -60,22 +59,26 @@ def chart_trending_tracks(store: Store, load_no: int, events: DataFrame) -> None
     Plays are counted per track and six hours, so each is counted once although it lies in four
     periods.
     """
-    plays = events.where(is_play() & present("ts", "artist", "song")).withColumns(
-        {"step_start": floor_to("ts", CHART_STEP_MS), "day": utc_date("ts"), "plays": F.lit(1)}
+    plays = events.where(is_play() & present("ts", "artist", "song")).select(
+        floor_to("ts", CHART_STEP_MS).alias("step_start"),
+        "artist",
+        "song",
+        F.lit(1).alias("plays"),
+        epoch_day("ts").alias("epoch_day"),
     )
     days = days_in(plays)
     counts = DailyTable(store, TRACK_COUNTS)
     _add_up(counts, load_no, days, plays, ["plays"])
 
-    chart_days = days | {day - timedelta(1) for day in days}
-    covered_days = chart_days | {day + timedelta(1) for day in days}
+    chart_days = days | {day - 1 for day in days}
+    covered_days = chart_days | {day + 1 for day in days}
     starts = [F.col("step_start") - earlier for earlier in range(0, DAY_MS, CHART_STEP_MS)]
     periods = (
         counts.read(covered_days)
         .withColumn("period_start", F.explode(F.array(*starts)))
-        .withColumn("day", utc_date("period_start"))
-        .where(F.col("day").isin(chart_days))
-        .groupBy("day", "period_start", "artist", "song")
+        .withColumn("epoch_day", epoch_day("period_start"))
+        .where(F.col("epoch_day").isin(chart_days))
+        .groupBy("epoch_day", "period_start", "artist", "song")
         .agg(F.sum("plays").alias("plays"))
     )
     order = [F.desc("plays"), "artist", "song"]
@@ -84,7 +87,7 @@ def chart_trending_tracks(store: Store, load_no: int, events: DataFrame) -> None
 
 
 def _add_up(
-    stored: DailyTable, load_no: int, days: Collection[date], added: DataFrame, sums: Sequence[str]
+    stored: DailyTable, load_no: int, days: Collection[int], added: DataFrame, sums: Sequence[str]
 ) -> None:
     table = stored.table
     totals = (

@@ -38,25 +38,25 @@ def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, plays and errors per hour and level, with resent records counted once."""
     store = _replay(spark, data_dir, counts.count_hourly_traffic)
-    return DailyTable(store, counts.HOURLY_TRAFFIC).read().drop("day", "load_no")
+    return DailyTable(store, counts.HOURLY_TRAFFIC).read().drop("epoch_day", "load_no")
 
 
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten tracks of every 24-hour period that starts at a multiple of six hours."""
     store = _replay(spark, data_dir, counts.chart_trending_tracks)
-    return DailyTable(store, counts.TRENDING_TRACKS).read().drop("day", "load_no")
+    return DailyTable(store, counts.TRENDING_TRACKS).read().drop("epoch_day", "load_no")
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's visits, which end after more than 30 minutes of silence."""
     store = _replay(spark, data_dir, visits.track_visits)
-    return DailyTable(store, visits.VISITS).read().drop("day", "load_no")
+    return DailyTable(store, visits.VISITS).read().drop("epoch_day", "load_no")
 
 
 def stream_play_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every like, dislike and playlist addition with the play that it reacts to."""
     store = _replay(spark, data_dir, reactions.link_reactions)
-    return DailyTable(store, reactions.PLAY_REACTIONS).read().drop("day", "load_no")
+    return DailyTable(store, reactions.PLAY_REACTIONS).read().drop("epoch_day", "load_no")
 
 
 def _replay(spark: SparkSession, data_dir: str, job: runner.Job) -> Store:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import MINUTE_MS, epoch_hour, utc_date
+from playmart.functions.calendar import MINUTE_MS, epoch_day, epoch_hour
 from playmart.functions.columns import present
 from playmart.functions.events import is_listener, is_play
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.sequences import Previous, sliced_window
 from playmart.schemas import Table
 from playmart.session import materialize, run_together
-from playmart.sources.store import DailyAppendTable, DailyTable, Store, days_in
+from playmart.sources.store import DailyTable, Store, days_in
 
 REACTION_PAGES = ("Like", "Dislike", "AddToPlaylist")
 REACTION_TIME_MS = 15 * MINUTE_MS
@@ -23,9 +21,10 @@ _SESSION = ("user_id", "session_id")
 _MOMENT = {"user_id": "string", "session_id": "bigint", "ts": "bigint"}
 _TRACK = {"artist": "string", "song": "string"}
 
-SESSION_PLAYS = Table("session_plays", {**_MOMENT, **_TRACK, "day": "date"})
+SESSION_PLAYS = Table("session_plays", {**_MOMENT, **_TRACK, "epoch_day": "bigint"})
 PLAY_REACTIONS = Table(
-    "play_reactions", {**_MOMENT, "page": "string", "play_time": "bigint", **_TRACK, "day": "date"}
+    "play_reactions",
+    {**_MOMENT, "page": "string", "play_time": "bigint", **_TRACK, "epoch_day": "bigint"},
 )
 
 
@@ -35,21 +34,21 @@ def link_reactions(store: Store, load_no: int, events: DataFrame) -> None:
     A stored link remembers the best play so far, so older plays are looked up only for the
     sessions that have a new reaction.
     """
-    links, history = DailyTable(store, PLAY_REACTIONS), DailyAppendTable(store, SESSION_PLAYS)
+    links, history = DailyTable(store, PLAY_REACTIONS), DailyTable(store, SESSION_PLAYS)
     rows = (
         events.where(is_listener() & present("ts", "sessionid"))
         .withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
-        .withColumn("day", utc_date("ts"))
+        .withColumn("epoch_day", epoch_day("ts"))
     )
     plays = rows.where(is_play() & present(*_TRACK))
     reactions = rows.where(F.col("page").isin(*REACTION_PAGES))
-    reach = F.array("day", utc_date(F.col("ts") + REACTION_TIME_MS))
-    days = days_in(rows.select(F.explode(reach).alias("day")))
+    reach = F.array("epoch_day", epoch_day(F.col("ts") + REACTION_TIME_MS))
+    days = days_in(rows.select(F.explode(reach).alias("epoch_day")))
 
     stored = links.read(days)
     linked_plays = stored.where(present("play_time")).withColumn("ts", F.col("play_time"))
     earlier_plays = lookup(
-        history.read(days | {day - timedelta(1) for day in days}),
+        history.read(days | {day - 1 for day in days}),
         reactions.select(*_SESSION).distinct(),
         _SESSION,
         "left_semi",
@@ -57,11 +56,11 @@ def link_reactions(store: Store, load_no: int, events: DataFrame) -> None:
     relinked = latest_play_before(
         union_all(part.select(*_MOMENT, "page") for part in (reactions, stored)),
         union_all(part.select(*_MOMENT, *_TRACK) for part in (plays, linked_plays, earlier_plays)),
-    )
+    ).withColumn("epoch_day", epoch_day("ts"))
     run_together(
         store.spark,
         [
-            lambda: links.replace(load_no, days, relinked.withColumn("day", utc_date("ts"))),
+            lambda: links.replace(load_no, days, relinked),
             lambda: history.append(load_no, days, plays),
         ],
     )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import MINUTE_MS, utc_date
+from playmart.functions.calendar import MINUTE_MS, epoch_day
 from playmart.functions.columns import floor_div, present
 from playmart.functions.events import is_listener, is_play
 from playmart.schemas import Table
@@ -24,7 +22,7 @@ VISITS = Table(
         "end_time": "bigint",
         "events": "bigint",
         "plays": "bigint",
-        "day": "date",
+        "epoch_day": "bigint",
     },
 )
 
@@ -43,12 +41,12 @@ def track_visits(store: Store, load_no: int, events: DataFrame) -> None:
         F.when(is_play(), 1).otherwise(0).alias("plays"),
     )
     pieces, seen = materialize_with_totals(
-        _pooled(moments, floor_div("start_time", SILENCE_MS)), days=F.collect_set("day")
+        _pooled(moments, floor_div("start_time", SILENCE_MS)), days=F.collect_set("epoch_day")
     )
     table, days = DailyTable(store, VISITS), set(seen["days"])
-    in_reach = [day for day in table.days() if days and day >= min(days) - timedelta(1)]
-    if not days.issuperset(in_reach):
-        days |= days_in(_near(table.read(set(in_reach) - days), pieces))
+    other_days = {day for day in table.days() - days if days and day >= min(days) - 1}
+    if other_days:
+        days |= days_in(_near(table.read(other_days), pieces))
     table.replace(load_no, days, _joined_up(pieces.unionByName(VISITS.conform(table.read(days)))))
 
 
@@ -59,7 +57,7 @@ def _pooled(parts: DataFrame, pool: Column) -> DataFrame:
         F.max("end_time").alias("end_time"),
         F.sum("events").alias("events"),
         F.sum("plays").alias("plays"),
-        utc_date(F.max("end_time")).alias("day"),
+        epoch_day(F.max("end_time")).alias("epoch_day"),
     ).drop("pool")
 
 

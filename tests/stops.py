@@ -12,7 +12,9 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(owner: object, name: str, when: Callable[..., bool] | None = None) -> Iterator[None]:
+def stopping_at(
+    owner: object, name: str, when: Callable[..., bool] | None = None
+) -> Iterator[None]:
     """Raise :class:`Stop` instead of calling ``owner.name``, if ``when`` accepts the arguments."""
     original = getattr(owner, name)
 
@@ -27,4 +29,4 @@ def stopping_at(owner: object, name: str, when: Callable[..., bool] | None = Non
 
 def marking(table: str, load_no: int) -> Callable[..., bool]:
     """Accepts the call of ``files.write_text`` that would mark this load of a table finished."""
-    return lambda spark, path, *rest: f"/{table}/load_no={load_no}/" in path
+    return lambda spark, path, *rest: path.endswith(f"/{table}/_loads/{load_no:010}.json")

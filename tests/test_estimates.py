@@ -56,7 +56,8 @@ def test_heavy_tracks_are_found_among_more_tracks_than_the_summary_holds(spark):
     found = sketches.heavy_tracks(plays).collect()
     assert {row.song for row in found} == {title for title, n in exact.items() if n > 300}
     assert len(found) == 3
-    assert all(row.total_plays == 300_000 and abs(row.plays - exact[row.song]) <= 150 for row in found)
+    for row in found:
+        assert row.total_plays == 300_000 and abs(row.plays - exact[row.song]) <= 150
 
 
 def test_scripted_listeners_are_found_with_exact_figures(spark, data_root):

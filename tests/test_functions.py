@@ -67,7 +67,8 @@ def test_year_is_a_plain_32_bit_integer(spark):
 
 
 def test_platform_is_the_first_entry_in_parentheses(spark):
-    expected = {"A/1 (Os; phone)": "Os", "A ( os ) (b)": " os ", "A (cut": "cut", "(": "", "A": None}
+    expected = {"A/1 (Os; phone)": "Os", "A ( os ) (b)": " os ", "A (cut": "cut", "(": ""}
+    expected |= {"A": None, "": None, None: None}
     assert evaluate(spark, "string", expected, text.platform_of("x")) == list(expected.values())
 
 

@@ -70,8 +70,11 @@ def test_who_is_scored_and_what_counts_as_the_outcome(spark):
 def test_rows_from_the_cutoff_on_change_no_prediction(spark, data_root, model, columns):
     events, cutoff = Dataset(spark, str(data_root / "sf0.01")).events, date(2021, 1, 4)
     earlier = events.where(F.col("ts") < midnight_ms(cutoff))
-    whole, cut = (model(rows, cutoff).select(columns).sort(columns[:-1]) for rows in (events, earlier))
-    pd.testing.assert_frame_equal(whole.toPandas(), cut.toPandas(), rtol=1e-8)
+    whole, cut = (
+        model(rows, cutoff).select(columns).sort(columns[:-1]).toPandas()
+        for rows in (events, earlier)
+    )
+    pd.testing.assert_frame_equal(whole, cut, rtol=1e-8)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
@@ -189,7 +192,8 @@ def three_genres(spark):
             name = f"{user % 3 if rng.random() < 0.9 else rng.randrange(3)}-{rng.randrange(15)}"
             place = {"user_id": str(user), "session_id": 1, "start_time": moment * HOUR_MS // 5}
             plays.append({**place, "song_id": name, "artist_id": name})
-    return fact_of(spark, [*plays, {"user_id": "", "start_time": 0, "song_id": "x", "artist_id": "x"}])
+    plays.append({"user_id": "", "start_time": 0, "song_id": "x", "artist_id": "x"})
+    return fact_of(spark, plays)
 
 
 def test_communities_recover_planted_genres(three_genres):

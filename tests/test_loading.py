@@ -51,7 +51,8 @@ def test_odd_but_good_values(spark):
 
 def test_paths_fill_columns_by_position_and_reach_into_nested_values(spark):
     table = Table("t", {"a": "int", "b": "string", "c": "string"})
-    raw = small_table(spark, [('{"b": 1, "B": "upper", "x.y": {"z": [0, "deep"]}}',)], "record string")
+    record = '{"b": 1, "B": "upper", "x.y": {"z": [0, "deep"]}}'
+    raw = small_table(spark, [(record,)], "record string")
     parsed = parse_records(raw, table, ["$.b", "$['B']", "$['x.y'].z[1]"])
     assert parsed.select("a", "b", "c").collect() == [(1, "upper", "deep")]
     with pytest.raises(ValueError, match="3 columns"):
@@ -63,10 +64,11 @@ def test_paths_fill_columns_by_position_and_reach_into_nested_values(spark):
 def test_logs_survive_a_trip_through_nested_files(spark, warehouse, tmp_path):
     events = [event(ts=n, song=f'"\\é\U0001f319{n}', registration=1.5e12) for n in range(4)]
     lines = [log_line(row, ensure_ascii=row["ts"] % 2) for row in events]
-    folder = write_files(
-        tmp_path / "raw logs",
-        {"2021/01/a.json": f"{lines[0]}\r\n\r\n{lines[1]}\r\n", "day=2/b.json": f"oops\n{lines[2]}"},
-    )
+    texts = {
+        "2021/01/a.json": f"{lines[0]}\r\n\r\n{lines[1]}\r\n",
+        "day=2/b.json": f"oops\n{lines[2]}",
+    }
+    folder = write_files(tmp_path / "raw logs", texts)
     (tmp_path / "raw logs" / "c.json.gz").write_bytes(gzip.compress(lines[3].encode()))
     (tmp_path / "raw logs" / "d.json").write_bytes(b'{"song": "\xff"}')
     staging.load_event_logs(warehouse, folder)
@@ -83,13 +85,15 @@ def test_song_files_are_read_whole_and_appended(warehouse, tmp_path):
     texts = {"A/B/1.json": record, "A/2.json": record * 2, "A/3.json": "", "4.json": " \n"}
     for _ in range(2):
         staging.load_song_files(warehouse, write_files(tmp_path, texts))
-    assert warehouse.read(STAGING_SONGS).select("song_id", "year").collect() == [("SO1", "2001")] * 2
+    good = warehouse.read(STAGING_SONGS).select("song_id", "year")
+    assert good.collect() == [("SO1", "2001")] * 2
     bad = warehouse.read(quarantine_of(STAGING_SONGS)).select("file_path", "record")
     assert bad.collect() == [("A/2.json", record * 2)] * 2
 
 
 def test_a_strict_load_stores_all_of_a_file_or_nothing(warehouse, tmp_path):
-    logs = {"good.json": log_line(event(ts=1)), "bad.json": log_line(event(ts=2)) + "\n{", "no": "\n"}
+    first, second = log_line(event(ts=1)), log_line(event(ts=2))
+    logs = {"good.json": first, "bad.json": second + "\n{", "no": "\n"}
     songs = {"a/1.json": json.dumps(song()), "a/2.json": "[]", "a/b/3.json": "{}"}
     report = staging.load_staging_strictly(
         warehouse, write_files(tmp_path / "logs", logs), write_files(tmp_path / "songs", songs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -14,7 +16,7 @@ from playmart.maintenance.privacy import purge_closed_accounts
 from playmart.maintenance.totals import DAILY_TOTALS, refresh_daily_totals
 from playmart.plans import staging
 from playmart.plans.build import StarBuild
-from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
+from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS, quarantine_of
 from playmart.sources import files
 from playmart.sources.store import DailyTable, SnapshotTable
 from playmart.sources.warehouse import Warehouse
@@ -52,7 +54,8 @@ def test_a_waiting_play_is_backfilled_once(spark, store):
     fact, late = PlayFact(store), catalogue_of(spark, song(), song(song_id="SO2", title="Beta"))
     events = events_of(spark, event(ts=1), event(ts=2, song="Beta"), event(ts=3, song="Gamma"))
     fact.append(1, events, catalogue_of(spark, song()))
-    with stopping_at(files, "write_text", marking("plays_left_by_backfill", 2)), pytest.raises(Stop):
+    between_its_writes = marking("plays_left_by_backfill", 2)
+    with stopping_at(files, "write_text", between_its_writes), pytest.raises(Stop):
         fact.backfill(2, late)
     for load_no in (2, 2, 3):
         fact.backfill(load_no, late)
@@ -82,22 +85,24 @@ def test_a_delivered_song_replaces_all_its_versions_unless_rejected(spark, store
     dimensions.merge_songs(store, 1, first)
     delivery = catalogue_of(spark, song(year="4"), song(song_id="SO2", year="soon"))
     for load_no in (2, 3):
-        merged = dimensions.merge_songs(store, load_no, delivery).select("song_id", "year", "outcome")
-        assert sorted(merged.collect()) == [("SO1", 4, "replaced"), ("SO2", 3, "kept")]
+        merged = dimensions.merge_songs(store, load_no, delivery)
+        versions = merged.select("song_id", "year", "outcome").collect()
+        assert sorted(versions) == [("SO1", 4, "replaced"), ("SO2", 3, "kept")]
 
 
 def test_a_missing_artist_detail_erases_nothing(spark, store):
     known = song(artist_location="Oslo", artist_latitude=1.5, artist_longitude=2.5)
     dimensions.merge_artists(store, 1, catalogue_of(spark, known))
-    delivery = catalogue_of(spark, song(artist_name="Anne", artist_location="", artist_latitude=9.0))
-    merged = dimensions.merge_artists(store, 2, delivery)
+    patchy = song(artist_name="Anne", artist_location="", artist_latitude=9.0)
+    merged = dimensions.merge_artists(store, 2, catalogue_of(spark, patchy))
     assert merged.collect() == [("AR1", "Anne", "Oslo", 1.5, 2.5, "updated", 2)]
 
 
 def test_the_time_dimension_never_repeats_a_key(spark, store):
     for load_no, moments in enumerate([[5, 9], [1, 5, 7, None], [1, 7], []], 1):
-        stored = dimensions.extend_time(store, load_no, events_of(spark, *(event(ts=t) for t in moments)))
-    assert sorted(stored.select("start_time", "load_no").collect()) == [(1, 2), (5, 1), (7, 2), (9, 1)]
+        batch = events_of(spark, *(event(ts=moment) for moment in moments))
+        stored = dimensions.extend_time(store, load_no, batch).select("start_time", "load_no")
+    assert sorted(stored.collect()) == [(1, 2), (5, 1), (7, 2), (9, 1)]
 
 
 def test_daily_totals_replace_only_the_touched_days(spark, store):
@@ -108,7 +113,7 @@ def test_daily_totals_replace_only_the_touched_days(spark, store):
         refresh_daily_totals(store, 2, batch)
     for load_no in (2, 3):
         refresh_daily_totals(store, load_no, batch)
-        assert sorted(DailyTable(store, DAILY_TOTALS).read().collect()) == [
+        assert sorted(DailyTable(store, DAILY_TOTALS).read().drop("epoch_day").collect()) == [
             (date(1970, 1, 1), "free", 1, 1, 5.0, 1),
             (date(1970, 1, 2), "free", 2, 1, 10.0, load_no),
         ]
@@ -128,7 +133,7 @@ def test_a_delivery_updates_the_whole_star_once(spark, store):
 
 
 def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
-    plays = [event(userid=user, ts=ts) for user in ("1", "2", "", None) for ts in (1, 9)]
+    plays = [event(userid=user, ts=ts) for user in ("1", "2", "", None) for ts in (1, 9, None)]
     closings = [event(userid=user, ts=5, page="CloseAccount") for user in ("1", "3", "", None)]
     staging.stage_typed(warehouse, events_of(spark, *plays, *closings), catalogue_of(spark, song()))
     StarBuild.from_staging(warehouse).run([SONGPLAY, USERS])
@@ -137,21 +142,27 @@ def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
     with stopping_at(Warehouse, "rewrite", lambda _, t, rows: t == USERS), pytest.raises(Stop):
         purge_closed_accounts(warehouse)
     assert purge_closed_accounts(warehouse).collect() == [
-        ("staging_events", 12, 8, 2),
+        ("staging_events", 16, 11, 2),
         ("songplay", 4, 4, 0),
         ("users", 4, 2, 2),
     ]
     assert_same_rows(warehouse.read(SONGPLAY).collect(), others)
     assert {row.userid for row in warehouse.read(STAGING_EVENTS).collect()} == {"2", "", None}
-    assert all(row.rows_before == row.rows_after for row in purge_closed_accounts(warehouse).collect())
+    quarantined = warehouse.read(quarantine_of(SONGPLAY)).collect()
+    left = Counter(json.loads(row.record)["user_id"] for row in quarantined)
+    assert left == {"": 1, "2": 1, None: 3}
+    again = purge_closed_accounts(warehouse).collect()
+    assert all(row.rows_before == row.rows_after for row in again)
 
 
 def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
-    january, february = {"start_time": 0, "user_id": "1"}, {"start_time": 31 * DAY_MS, "user_id": ""}
+    january = {"start_time": 0, "user_id": "1"}
+    february = {"start_time": 31 * DAY_MS, "user_id": ""}
     exports.export_plays_by_month(fact_of(spark, [january, february]), str(tmp_path))
     january_files = sorted(tmp_path.glob("*/year=1970/month=1/*.parquet"))
     manifest = exports.export_plays_by_month(fact_of(spark, [february] * 3), str(tmp_path))
-    assert sorted(manifest.select("month", "row_count", "users").collect()) == [(1, 1, 1), (2, 3, 1)]
+    listed = manifest.select("month", "row_count", "users").collect()
+    assert sorted(listed) == [(1, 1, 1), (2, 3, 1)]
     assert sorted(tmp_path.glob("*/year=1970/month=1/*.parquet")) == january_files != []
     assert spark.read.parquet(str(tmp_path / "plays")).count() == 4
 

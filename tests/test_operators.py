@@ -17,8 +17,8 @@ from playmart.operators import graphs, sequences
 from playmart.operators.aggregates import value_counts, with_group_total
 from playmart.operators.baskets import frequent_itemsets
 from playmart.operators.communities import louvain
-from playmart.operators.fuzzy import join_within_one_edit
-from playmart.operators.joins import lookup
+from playmart.operators.fuzzy import texts_within_one_edit
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.operators.markov import reaching_chances
 from playmart.operators.ranking import most_frequent, top_k
@@ -70,21 +70,24 @@ def test_global_window_equals_the_plain_window(series, configure):
 @pytest.mark.parametrize("width", [1, 13, 60])
 def test_successors_are_found_across_slices(series, width):
     names, window = ["first", "second", "third"], Window.partitionBy("key").orderBy("at")
-    found = sequences.with_successors(series, ["key"], ["at"], floor_div("at", width), "value", names)
+    slice_no = floor_div("at", width)
+    found = sequences.with_successors(series, ["key"], ["at"], slice_no, "value", names)
     expected = series.select("*", *(F.lead("value", n).over(window) for n in (1, 2, 3)))
     assert_same_rows(found.collect(), expected.collect())
 
 
 def test_exact_median(spark):
-    groups = {"one": [5], "even": [1, 2, 90, 91], "odd": [-9, 3, 40], "ties": [2, 7, 7, 7], None: [1, 4]}
+    groups = {"one": [5], "even": [1, 2, 90, 91], "odd": [-9, 3, 40], "ties": [2, 7, 7, 7]}
+    groups[None] = [1, 4]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = sequences.exact_median(small_table(spark, rows, "k string, v bigint"), ["k"], "v", 5)
-    expected = [(key, len(values), float(statistics.median(values))) for key, values in groups.items()]
+    expected = [(k, len(values), float(statistics.median(values))) for k, values in groups.items()]
     assert_same_rows(medians.collect(), expected)
 
 
 def test_gaps_are_filled_with_zeros(spark):
-    filled = sequences.fill_gaps(small_table(spark, [(-1, 4), (2, 6)], "day bigint, n bigint"), "day")
+    counts = small_table(spark, [(-1, 4), (2, 6)], "day bigint, n bigint")
+    filled = sequences.fill_gaps(counts, "day")
     assert sorted(filled.collect()) == [(-1, 4), (0, 0), (1, 0), (2, 6)]
 
 
@@ -140,7 +143,8 @@ def test_random_rows_come_evenly_from_uneven_partitions(spark):
 
 def test_random_keys_do_not_depend_on_the_other_rows(spark):
     def chosen(count: int, seed: int) -> set[int]:
-        return {row.id for row in rows_of_random_keys(spark.range(count), "id", 0.1, seed).collect()}
+        sample = rows_of_random_keys(spark.range(count), "id", 0.1, seed)
+        return {row.id for row in sample.collect()}
 
     assert abs(len(chosen(10_000, 1)) - 1000) <= 120
     assert chosen(500, 1) == {key for key in chosen(10_000, 1) if key < 500} != chosen(500, 2)
@@ -149,17 +153,20 @@ def test_random_keys_do_not_depend_on_the_other_rows(spark):
 def test_one_edit_join_finds_each_pair_once(spark):
     texts = ["".join(p) for n in range(7) for p in itertools.product("a\U0001f319", repeat=n)]
     texts += ["x" * 5000, "x" * 2500 + "y" + "x" * 2500, "y" + "x" * 4998 + "y"]
+    for edit in ("q", "qz", "qq"):
+        texts += ["z" * n + edit + "z" * (39 - n) for n in range(0, 40, 3)]
     left = small_table(spark, [(1, text) for text in texts], "block int, a string")
     right = small_table(spark, [(n, t) for t in texts for n in (1, 2)], "block int, b string")
     expected = left.join(right, "block").withColumn("edits", F.levenshtein("a", "b"))
-    found = join_within_one_edit(left, "a", right, "b", ["block"])
+    found = texts_within_one_edit(left, "a", right, "b", ["block"])
     assert_same_rows(found.collect(), expected.where("edits <= 1").collect())
 
 
 @pytest.mark.parametrize("min_support, tile_items", [(3, 2), (4, 100), (1, 3)])
 def test_frequent_itemsets_equal_a_full_count(spark, min_support, tile_items):
     rng = random.Random(2)
-    baskets = [sorted(rng.sample(range(12), size)) for size in (12, 10, 9, 7, 5, 5, 4, 3, 2, 1)]
+    sizes = [12, 10, 9, 7, 5, 5, 4, 2, 1] + [3] * 70
+    baskets = [sorted(rng.sample(range(12), size)) for size in sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     memberships = small_table(spark, rows, "basket int, item int")
     levels = frequent_itemsets(memberships, ["basket"], "item", min_support, 4, tile_items)
@@ -168,12 +175,15 @@ def test_frequent_itemsets_equal_a_full_count(spark, min_support, tile_items):
         assert_same_rows(level.collect(), [(*c, n) for c, n in counts.items() if n >= min_support])
 
 
-def test_a_basket_of_everything_is_counted_but_never_expanded(spark):
-    everything = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
-    others = small_table(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket int, item bigint")
-    singles = spark.range(400_000).select((F.col("id") + 3).cast("int"), F.col("id") % 200_000)
-    _, pairs = frequent_itemsets(everything.union(others).union(singles), ["basket"], "item", 3, 2)
-    assert pairs.collect() == [(5, 6, 3)]
+def test_huge_baskets_are_counted_but_never_expanded(spark):
+    def basket(number: int, first: int, end: int):
+        return spark.range(first, end).select(F.lit(number).alias("basket"), "id")
+
+    huge = [basket(0, 0, 200_000), *(basket(n + 1, n * 50_000, (n + 1) * 50_000) for n in range(4))]
+    alone = spark.range(200_000).select((F.col("id") + 10).alias("basket"), "id")
+    memberships = union_all([*huge, basket(5, 7, 9), basket(6, 49_999, 50_001), alone])
+    _, pairs = frequent_itemsets(memberships, ["basket"], "id", 3, 2)
+    assert pairs.collect() == [(7, 8, 3)]
 
 
 def test_components_of_long_chains_and_hubs(spark):
@@ -181,7 +191,8 @@ def test_components_of_long_chains_and_hubs(spark):
     chain, star, ring = nodes[:250], nodes[250:390], nodes[390:]
     links = [*zip(chain, chain[1:]), *((n, star[0]) for n in star), *zip(ring, ring[1:] + ring[:1])]
     found = graphs.connected_components(small_table(spark, links * 2, "source int, target int"))
-    assert_same_rows(found.collect(), [(n, min(part)) for part in (chain, star, ring) for n in part])
+    expected = [(node, min(part)) for part in (chain, star, ring) for node in part]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_page_rank_equals_the_matrix_iteration(spark):

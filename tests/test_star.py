@@ -79,7 +79,8 @@ def test_the_stored_star(warehouse, staged):
 
 def test_reports_are_ordered_and_skip_a_leader_without_a_user_row(staged):
     songplay, users = star.songplay(*staged).rows, star.users(staged[0]).rows
-    assert reports.top_users(songplay, users).collect() == [(1, "Ada", "Lee", 3), (2, "Ben", "Kim", 1)]
+    leaders = [(1, "Ada", "Lee", 3), (2, "Ben", "Kim", 1)]
+    assert reports.top_users(songplay, users).collect() == leaders
     assert reports.top_locations(songplay).collect() == [(1, "X", 3), (2, None, 1)]
     assert reports.top_users(songplay, users.where("user_id != '1'"), k=1).collect() == []
 
@@ -169,7 +170,8 @@ def test_samples_are_rows_of_their_tables(spark, warehouse):
     StarBuild.from_staging(warehouse).run()
     samples = inspection.sample_tables(warehouse).collect()
     for table in WAREHOUSE_TABLES:
-        stored = Counter(r[0] for r in warehouse.read(table).select(F.to_json(F.struct("*"))).collect())
+        as_json = warehouse.read(table).select(F.to_json(F.struct("*")))
+        stored = Counter(text for (text,) in as_json.collect())
         drawn = [row for row in samples if row.table_name == table.name]
         assert sorted(r.sample_no for r in drawn) == list(range(1, min(10, stored.total()) + 1))
         assert all(row.table_rows == stored.total() for row in drawn)

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,14 +14,14 @@ from playmart.operators.constraints import enforce, width_rules
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.session import checkpoint_root, scratch_folder, small_table
 from playmart.sources import files
-from playmart.sources.store import AppendTable, DailyAppendTable, DailyTable, SnapshotTable
+from playmart.sources.store import AppendTable, DailyTable, SnapshotTable, Store
 from playmart.sources.warehouse import Warehouse
 from tests.rows import catalogue_of, event, events_of, song
 from tests.stops import Stop, stopping_at
 
 NUMBERS = Table("numbers", {"id": "bigint"})
-DATED = Table("dated", {"value": "string", "day": "date"})
-MONDAY, TUESDAY, WEDNESDAY = (date(2021, 1, day) for day in (4, 5, 6))
+DATED = Table("dated", {"value": "string", "epoch_day": "bigint"})
+MONDAY, TUESDAY, WEDNESDAY = -3, -2, -1
 
 
 def ids(rows) -> list[int]:
@@ -76,9 +75,9 @@ def test_a_database_cannot_change_its_place_or_layout(spark, warehouse, tmp_path
 
 def test_a_failed_append_adds_nothing(spark, warehouse):
     warehouse.append(STAGING_EVENTS, events_of(spark, event()))
-    delivery = events_of(spark, event(), event(), event(artist="é" * 513))
+    delivery = events_of(spark, event(), event(), event(artist="é" * 513)).repartition(3)
     with pytest.raises(PySparkException, match="width.*artist"):
-        warehouse.append(STAGING_EVENTS, enforce(delivery.repartition(3), width_rules(STAGING_EVENTS)))
+        warehouse.append(STAGING_EVENTS, enforce(delivery, width_rules(STAGING_EVENTS)))
     assert warehouse.read(STAGING_EVENTS).count() == 1
 
 
@@ -141,7 +140,17 @@ def test_an_unfinished_load_is_invisible_and_listed_as_obsolete(spark, store):
     assert ids(table.read()) == [0]
     table.replace(2, spark.range(2))
     assert ids(table.read()) == [0, 1]
-    assert len(table.obsolete_folders()) == 2 and table.loads()[2] not in table.obsolete_folders()
+    obsolete = table.obsolete_folders()
+    assert len(obsolete) == 2 and not any(table.loads()[0].attempt in path for path in obsolete)
+
+
+def test_a_run_removes_only_the_replaced_folders_that_it_wrote(spark, tmp_path):
+    SnapshotTable(Store(spark, str(tmp_path)), NUMBERS).replace(0, spark.range(1))
+    store = Store(spark, str(tmp_path), grace_loads=1)
+    for load_no in range(1, 5):
+        SnapshotTable(store, NUMBERS).replace(load_no, spark.range(load_no))
+    left = sorted(path.parent.name for path in tmp_path.glob("numbers/*/attempt=*"))
+    assert left == ["load_no=0", "load_no=3", "load_no=4"]
 
 
 @pytest.mark.parametrize("folder_per_day", [False, True])
@@ -156,7 +165,7 @@ def test_a_load_replaces_only_its_days(spark, store, folder_per_day):
 
 
 def test_reading_some_days_opens_only_the_loads_that_have_them(spark, store):
-    table = DailyAppendTable(store, DATED)
+    table = DailyTable(store, DATED)
     for load_no, days in enumerate([[MONDAY], [MONDAY, TUESDAY], [TUESDAY]]):
         table.append(load_no, days, small_table(spark, [("x", day) for day in days], DATED.ddl))
     assert sorted(table.read([TUESDAY]).collect()) == [("x", TUESDAY, 1), ("x", TUESDAY, 2)]

@@ -62,10 +62,12 @@ def test_a_late_event_unites_visits_that_ended_on_other_days(spark, store):
         batch = events_of(spark, *(event(ts=minute * MINUTE_MS) for minute in minutes))
         visits.track_visits(store, load_no, batch)
         stored = DailyTable(store, visits.VISITS).read().collect()
-        return sorted((v.start_time // MINUTE_MS, v.end_time // MINUTE_MS, v.events) for v in stored)
+        spans = ((v.start_time // MINUTE_MS, v.end_time // MINUTE_MS, v.events) for v in stored)
+        return sorted(spans)
 
     days_long = range(1480, 6000, 30)
-    assert deliver(0, [1430, *days_long, 9000]) == [(1430, 1430, 1), (1480, 5980, 151), (9000, 9000, 1)]
+    apart = [(1430, 1430, 1), (1480, 5980, 151), (9000, 9000, 1)]
+    assert deliver(0, [1430, *days_long, 9000]) == apart
     for _ in range(2):
         assert deliver(1, [1455]) == [(1430, 5980, 153), (9000, 9000, 1)]
     untouched = DailyTable(store, visits.VISITS).read().where("events = 1")
