@@ -20,6 +20,8 @@ from playmart.session import materialize, materialize_with_totals, spread
 
 # Candidates for how many of a listener's own plays the crowd's taste is worth.
 CROWD_WEIGHTS = (1, 3, 10, 30, 100, 300)
+# Plays moved from each of a listener's artists to the crowd's taste, as one play may be chance.
+DISCOUNT = 0.75
 _RANKS_PER_ROW = 1024
 
 
@@ -37,26 +39,20 @@ def recommend_songs(history: DataFrame, k: int = 10) -> DataFrame:
     )
     songs = _ranked_songs(heard)
     heard = materialize(lookup(heard.drop("artist_id"), songs, ["song_id"]))
-    per_artist = heard.groupBy("user_id", "artist_id").agg(
-        F.sum("plays").alias("plays"),
-        F.count("*").alias("songs"),
-        F.max("artist_share").alias("artist_share"),
-    )
-    tastes = materialize(with_group_total(per_artist, ["user_id"], "plays", "user_plays"))
-    users = tastes.groupBy("user_id", "user_plays").agg(F.sum("songs").alias("songs"))
+    tastes = _tastes(heard)
+    users = tastes.groupBy("user_id", "user_plays", "artists").agg(F.sum("songs").alias("songs"))
 
     own_artists = _down_to(tastes.drop("artist_share"), k, "artist_rank")
     everyone = _down_to(users.withColumn("plays", F.lit(0)), k, "rank")
     candidates = lookup(own_artists, songs, ["artist_id", "artist_rank"]).unionByName(
         lookup(everyone, songs, ["rank"])
     )
-    crowd = _best_crowd_weight(tastes)
-    appeal = F.col("share") * (F.col("plays") / F.col("artist_share") + crowd)
+    artist_chance = _artist_chance(_best_crowd_weight(tastes))
     # A song that came by both routes keeps the score that knows the listener's own plays.
     scored = (
         lookup(candidates, heard, ["user_id", "song_id"], "left_anti")
         .groupBy("user_id", "song_id")
-        .agg(F.max(appeal / (F.col("user_plays") + crowd)).alias("score"))
+        .agg(F.max(artist_chance * F.col("share") / F.col("artist_share")).alias("score"))
     )
     best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
     return best.select("user_id", "position", "song_id", "score")
@@ -80,6 +76,26 @@ def _ranked_songs(heard: DataFrame) -> DataFrame:
     )
 
 
+def _tastes(heard: DataFrame) -> DataFrame:
+    """Per user and artist the ``plays`` and ``songs``, with all ``user_plays`` and ``artists``."""
+    per_artist = heard.groupBy("user_id", "artist_id").agg(
+        F.sum("plays").alias("plays"),
+        F.count("*").alias("songs"),
+        F.max("artist_share").alias("artist_share"),
+    )
+    per_user = per_artist.groupBy("user_id").agg(
+        F.sum("plays").alias("user_plays"), F.count("*").alias("artists")
+    )
+    return materialize(lookup(per_artist, per_user, ["user_id"]))
+
+
+def _artist_chance(crowd_weight: int) -> Column:
+    """The chance that the user picks the artist next."""
+    own = F.greatest(F.col("plays") - DISCOUNT, F.lit(0.0))
+    borrowed = (crowd_weight + DISCOUNT * F.col("artists")) * F.col("artist_share")
+    return (own + borrowed) / (F.col("user_plays") + crowd_weight)
+
+
 def _down_to(rows: DataFrame, k: int, rank: str) -> DataFrame:
     """Repeat each row for the ranks that must hold ``k`` unheard songs: ``songs`` + ``k``."""
     depth, first = F.col("songs") + k, F.col("_first")
@@ -90,11 +106,15 @@ def _down_to(rows: DataFrame, k: int, rank: str) -> DataFrame:
 
 def _best_crowd_weight(tastes: DataFrame, weights: Sequence[int] = CROWD_WEIGHTS) -> int:
     """The weight under which each play is best predicted from the listener's other plays."""
-    plays, user_plays = F.col("plays"), F.col("user_plays")
-    likelihoods = tastes.agg(
-        *(
-            F.sum(plays * F.log((plays - 1 + w * F.col("artist_share")) / (user_plays - 1 + w)))
-            for w in weights
-        )
+    one_left_out = tastes.withColumns(
+        {
+            "cases": F.col("plays"),
+            "plays": F.col("plays") - 1,
+            "user_plays": F.col("user_plays") - 1,
+            "artists": F.col("artists") - (F.col("plays") == 1).cast("int"),
+        }
+    )
+    likelihoods = one_left_out.agg(
+        *(F.sum(F.col("cases") * F.log(_artist_chance(weight))) for weight in weights)
     ).first()
     return max(zip(weights, likelihoods), key=lambda trial: trial[1] or 0.0)[0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.aggregates import with_group_total
 from playmart.operators.graphs import both_directions
 from playmart.operators.joins import lookup
 from playmart.session import materialize, materialize_with_totals
@@ -24,32 +25,33 @@ def louvain(links: DataFrame, levels: int = 3, sweeps: int = 8) -> DataFrame:
 
     ``links`` has each undirected link once: ``source``, ``target`` and a positive ``weight``.
     """
-    graph, totals = materialize_with_totals(both_directions(links), weight=F.sum("weight"))
-    labels, moved = _move_nodes(graph, totals["weight"], sweeps)
+    graph = materialize(both_directions(links))
+    labels, moved = _move_nodes(graph, sweeps)
     membership = labels
     for _ in range(levels - 1):
         if not moved:
             break
         graph = materialize(_contract(graph, labels))
-        labels, moved = _move_nodes(graph, totals["weight"], sweeps)
+        labels, moved = _move_nodes(graph, sweeps)
         membership = _relabel(membership, labels, "community")
     return membership
 
 
-def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int) -> tuple[DataFrame, bool]:
+def _move_nodes(graph: DataFrame, sweeps: int) -> tuple[DataFrame, bool]:
     """Start with a community per node and let nodes move until almost none wants to."""
-    nodes = materialize(
-        graph.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("community", F.col("node")),
+    graph = graph.withColumnRenamed("source", "node")
+    nodes, totals = materialize_with_totals(
+        graph.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")),
         as_table=True,
+        weight=F.sum("degree"),
     )
-    moved = False
+    links = materialize(lookup(graph.where("node != target"), nodes, ["node"]))
+    nodes, moved = nodes.withColumn("community", F.col("node")), False
     for sweep in range(sweeps):
         may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("current"))
         nodes, counts = materialize_with_totals(
-            _best_communities(graph, nodes, total_weight).withColumn("community", chosen),
+            _best_communities(links, nodes, totals["weight"]).withColumn("community", chosen),
             as_table=True,
             all=F.count("*"),
             restless=F.count_if(F.col("best") != F.col("current")),
@@ -61,28 +63,33 @@ def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int) -> tuple[Dat
     return nodes.select("node", "community"), moved
 
 
-def _best_communities(graph: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
+def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
     """Each node's ``current`` community, and the ``best`` for modularity if it alone moved."""
-    links = graph.where("source != target").withColumnRenamed("source", "node")
-    offers = lookup(links, nodes.selectExpr("node AS target", "community"), ["target"])
+    members = with_group_total(nodes, ["community"], "degree", "volume")
+    offers = lookup(links, members.selectExpr("node AS target", "community", "volume"), ["target"])
+    staying = members.selectExpr("*", "0 AS weight", "community AS current")
     ties = (
-        offers.select("node", "community", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
+        offers.unionByName(staying, allowMissingColumns=True)
         .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("degree").alias("degree"),
+            F.max("volume").alias("volume"),
+            (F.count("current") > 0).alias("is_current"),
+        )
     )
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    ties = lookup(ties, nodes.withColumnRenamed("community", "current"), ["node"])
-    degree, is_current = F.col("degree"), F.col("community") == F.col("current")
+    degree, is_current = F.col("degree"), F.col("is_current")
     volume_of_others = F.col("volume") - F.when(is_current, degree).otherwise(0.0)
     gain = F.col("weight") - degree * volume_of_others / F.lit(total_weight)
     # Two heavy nodes that both joined a light community would be merged by accident.
     is_heavier = F.struct("volume", "community") > F.struct("degree", "node")
     return (
-        lookup(ties, volumes, ["community"])
-        .where(is_current | is_heavier)
-        .groupBy("node", "degree", "current")
-        .agg(F.max_by("community", F.struct(gain, is_current, "community")).alias("best"))
+        ties.where(is_current | is_heavier)
+        .groupBy("node", "degree")
+        .agg(
+            F.max_by("community", is_current).alias("current"),
+            F.max_by("community", F.struct(gain, is_current, "community")).alias("best"),
+        )
     )
 
 

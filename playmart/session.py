@@ -20,6 +20,8 @@ T = TypeVar("T")
 # These only affect speed and disk use. No result depends on a session setting.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2000 partitions Spark otherwise averages block sizes, which hides a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",

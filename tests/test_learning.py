@@ -172,8 +172,9 @@ def test_recommendations_equal_scoring_every_song(spark, monkeypatch):
 
     def score(songs: set[int], n: int) -> float:
         artist_share = sum(value for other, value in share.items() if other % 6 == n % 6)
-        own = sum(other % 6 == n % 6 for other in songs)
-        return (own + 3 * artist_share) / (len(songs) + 3) * share[n] / artist_share
+        own = max(sum(other % 6 == n % 6 for other in songs) - 0.75, 0)
+        crowd = 3 + 0.75 * len({other % 6 for other in songs})
+        return (own + crowd * artist_share) / (len(songs) + 3) * share[n] / artist_share
 
     found = recommendations.recommend_songs(fact_of(spark, plays * 2), k=3).collect()
     for user, songs in heard.items():
