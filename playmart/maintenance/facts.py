@@ -56,16 +56,16 @@ class PlayFact:
 
     def append_new(self, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
         """Like :meth:`append`, but skip the events that this method was given in earlier loads."""
-        with cached(as_entries(events.where(is_play()))) as entries:
-            days = days_in(entries)
-            unseen = self._delivered.unseen_before(load_no, days, entries)
-            run_together(
-                self.spark,
-                [
-                    lambda: self.append(load_no, unseen, catalogue),
-                    lambda: self._delivered.admit(load_no, days, entries),
-                ],
-            )
+        entries = as_entries(events.where(is_play()))
+        days = days_in(entries)
+        unseen = self._delivered.unseen_before(load_no, days, entries)
+        run_together(
+            self.spark,
+            [
+                lambda: self.append(load_no, unseen, catalogue),
+                lambda: self._delivered.admit(load_no, days, entries),
+            ],
+        )
 
     def backfill(self, load_no: int, new_catalogue: DataFrame) -> None:
         """Add the waiting plays that a catalogue delivery matches, without reading old events."""

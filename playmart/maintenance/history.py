@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import epoch_day
+from playmart.functions.calendar import epoch_hour
 from playmart.functions.columns import present
 from playmart.functions.events import is_listener
 from playmart.operators.sequences import Next, RunningSum, sliced_window, with_successors
@@ -36,11 +36,11 @@ def level_periods(events: DataFrame) -> DataFrame:
         .groupBy(F.col("userid").alias("user_id"), F.col("ts").alias("valid_from"))
         .agg(F.min("level").alias("level"))
     )
-    user, day = ["user_id"], epoch_day("valid_from")
-    compared = with_successors(moments, user, [F.desc("valid_from")], day, "level", ["before"])
+    user, hour = ["user_id"], epoch_hour("valid_from")
+    compared = with_successors(moments, user, [F.desc("valid_from")], hour, "level", ["before"])
     changes = materialize(compared.where(~F.equal_null("level", "before")).drop("before"))
     periods = sliced_window(
-        changes, user, ["valid_from"], day, period_no=RunningSum(1), valid_to=Next("valid_from")
+        changes, user, ["valid_from"], hour, period_no=RunningSum(1), valid_to=Next("valid_from")
     )
     return LEVEL_HISTORY.conform(periods)
 

@@ -18,19 +18,24 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import floor_to
 from playmart.session import spread
 from playmart.sources import files
+from playmart.sources.raw_files import PART_SUFFIX
 
-# A path that would leave the target folder, or that Spark would not read back.
-_UNSAFE_PATH = r"(^|/)([._/]|\z)"
+LINES_PER_PART = 100_000
+
+# A path that would leave the target folder, or that would not be read back as it is.
+_UNSAFE_PATH = rf"(^|/)([._/]|\z)|\Q{PART_SUFFIX}\E"
 _WRITE_BUFFER_BYTES = 1 << 16
 
 
-def restore_files(records: DataFrame, folder: str) -> str:
+def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write records (``file_path``, ``line_no``, ``record``) as files below a new ``folder``.
 
-    Missing line numbers become blank lines. Executors stream the lines into a hidden draft and
-    then rename it, so no file is held in memory and a task that runs twice does no harm.
+    Missing line numbers become blank lines. A long file is written in parts by several tasks, which
+    the readers of :mod:`~playmart.sources.raw_files` put together again. Each part is streamed into
+    a hidden draft and then renamed, so a task that runs twice does no harm.
     """
     spark = records.sparkSession
     if files.exists(spark, folder):
@@ -60,9 +65,15 @@ def restore_files(records: DataFrame, folder: str) -> str:
     file_path = F.col("file_path")
     refusal = F.raise_error(F.concat(F.lit("cannot restore a record of "), file_path))
     unsafe = file_path.rlike(_UNSAFE_PATH) | (F.col("line_no") < 1)
-    checked = records.withColumn("file_path", F.when(unsafe, refusal).otherwise(file_path))
+    after_line = floor_to(F.col("line_no") - 1, lines_per_part)
+    suffix = F.when(after_line > 0, F.concat(F.lit(PART_SUFFIX), after_line)).otherwise("")
+    parts = records.select(
+        F.when(unsafe, refusal).otherwise(F.concat(file_path, suffix)).alias("file_path"),
+        (F.col("line_no") - after_line).alias("line_no"),
+        "record",
+    )
     (count,) = (
-        spread(checked.select("file_path", "line_no", "record"), "file_path")
+        spread(parts, "file_path")
         .sortWithinPartitions("file_path", "line_no")
         .mapInArrow(write, "files bigint")
         .agg(F.sum("files"))

@@ -1,6 +1,9 @@
 """Folders of raw files, read as records: ``file_path`` below the folder and ``record`` text.
 
 As everywhere in Spark, files of zero bytes and names starting with ``_`` or ``.`` are skipped.
+
+A long log may be stored in parts. ``<name>.after-line-<n>`` then counts as the file ``<name>`` from
+line n + 1 on.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from playmart.operators.sequences import RunningSum, sliced_window
 from playmart.session import materialize
 from playmart.sources import files
 
+PART_SUFFIX = ".after-line-"
+
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One record per line of every file below ``folder``.
 
-    A large file is read in pieces by several tasks; ``piece`` is the byte at which one starts.
+    A large file is read in pieces by several tasks, and ``piece`` says where one starts.
     """
     return _as_lines(spark.read.options(**_LINE_OPTIONS).text(folder), folder)
 
@@ -40,19 +45,29 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
     ``lines`` must still be complete and in the order in which they were read.
     """
-    in_order = materialize(lines.withColumn("_read", F.monotonically_increasing_id()))
-    numbered = sliced_window(
-        in_order, ["file_path"], ["_read"], F.col("piece"), line_no=RunningSum(1)
+    in_order = lines.select("*", "piece.*", F.monotonically_increasing_id().alias("_read"))
+    part = ["file_path", "after_line"]
+    return (
+        sliced_window(materialize(in_order), part, ["_read"], F.col("byte"), line_no=RunningSum(1))
+        .withColumn("line_no", F.col("after_line") + F.col("line_no"))
+        .drop("piece", "after_line", "byte", "_read")
     )
-    return numbered.drop("_read", "piece")
 
 
 def _as_lines(text: DataFrame, folder: str) -> DataFrame:
-    return text.select(
+    stored = text.select(
         _path_below(text.sparkSession, folder),
-        F.col("_metadata.file_block_start").alias("piece"),
+        F.col("_metadata.file_block_start").alias("byte"),
         F.col("value").alias("record"),
     )
+    path = F.col("file_path")
+    part_start = F.substring_index(path, PART_SUFFIX, -1).cast("bigint")
+    after_line = F.when(path.contains(PART_SUFFIX), part_start).otherwise(0)
+    return stored.select(
+        F.substring_index(path, PART_SUFFIX, 1).alias("file_path"),
+        F.struct(after_line.alias("after_line"), "byte").alias("piece"),
+        "record",
+    )
 
 
 def _path_below(spark: SparkSession, folder: str) -> Column:

@@ -10,11 +10,14 @@ from playmart.sources.store import Store
 from playmart.sources.warehouse import Warehouse
 from tests import rows
 
+# Thousands of tiny jobs never run long enough to repay the optimizing compiler.
+SHORT_JOB_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
             "spark.log.level": "OFF",
         },
     )

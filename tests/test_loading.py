@@ -130,6 +130,14 @@ def test_restored_files_keep_their_line_numbers(spark, tmp_path):
         restore_files(archive, str(folder))
 
 
+def test_a_long_file_is_restored_in_parts_and_read_back_as_one(spark, tmp_path):
+    lines = [("x/a.json", n, f"line {n}") for n in (2, 3, 4, 5, 6, 7, 10**12)]
+    folder = restore_files(small_table(spark, lines, ARCHIVE), str(tmp_path / "out"), 3)
+    assert len(list(tmp_path.glob("out/x/*"))) == 4
+    numbered = with_line_numbers(read_lines(spark, folder)).where("record != ''")
+    assert_same_rows(numbered.select("file_path", "line_no", "record").collect(), lines)
+
+
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a/_hidden", ""])
 def test_a_path_that_leaves_the_folder_or_hides_is_refused(spark, tmp_path, path):
     with pytest.raises(PySparkException, match="cannot restore"):

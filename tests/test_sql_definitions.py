@@ -47,7 +47,7 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
         for item in request.session.items
         if item.originalname == test_query_matches_its_definition.__name__
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {
         (name, dataset): pool.submit(check_query, spark, name, folders[dataset])
         for name, dataset in selected
