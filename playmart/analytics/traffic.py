@@ -56,7 +56,7 @@ def error_rate_by_platform(events: DataFrame) -> DataFrame:
 
 
 def hourly_anomalies(events: DataFrame, tolerance: float = 5) -> DataFrame:
-    """Active sessions for every hour, judged against the same hour of all weeks.
+    """Active sessions for every hour, compared with the same hour of all weeks.
 
     ``typical`` and ``spread`` are medians, so an outage does not hide itself by shifting them. An
     hour is ``unusual`` if it is more than ``tolerance`` spreads, of at least 1, from typical.

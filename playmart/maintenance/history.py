@@ -47,5 +47,6 @@ def level_periods(events: DataFrame) -> DataFrame:
 
 def rebuild_level_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace the stored history with that of ``events``, and return it."""
+    warehouse.finish_rewrite(LEVEL_HISTORY)
     warehouse.rewrite(LEVEL_HISTORY, level_periods(events))
     return warehouse.read(LEVEL_HISTORY)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, tiled_join
 from playmart.operators.ranking import count_by, top_k
-from playmart.session import materialize, spread
+from playmart.session import materialize
 
 TILE_ITEMS = 128
 _MASK_BITS = 63
@@ -38,6 +38,28 @@ def frequent_itemsets(
     * What is left of a basket is cut into tiles of about ``tile_items`` for different tasks.
     """
     memberships = memberships.select(*basket, F.col(item).alias("item_1"))
+    singles, found = _frequent_items(memberships, basket, min_support, tile_items)
+    levels = [singles]
+    for size in range(2, max_size + 1):
+        items = [f"item_{n}" for n in range(1, size + 1)]
+        grown = _grow(materialize(found), basket, items)
+        frequent = materialize(
+            grown.groupBy(*items)
+            .agg((F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("support"))
+            .where(F.col("support") >= min_support)
+        )
+        levels.append(frequent)
+        found = lookup(grown, frequent, items, "left_semi")
+    return levels
+
+
+def _frequent_items(
+    memberships: DataFrame, basket: Sequence[str], min_support: int, tile_items: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent items, and those of their memberships that have to be combined.
+
+    A membership has the ``mask`` of its item, and the ``bit`` and the ``tiles`` of its basket.
+    """
     long_baskets = materialize(
         count_by(memberships, basket, "items").where(F.col("items") > tile_items)
     )
@@ -55,33 +77,16 @@ def frequent_itemsets(
     longer_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
     found = lookup(marked, singles.drop("support"), ["item_1"])
     found = found.where(F.isnull("bit") | (longer_baskets >= min_support - 1))
-    found = lookup(found, tiles, basket, "left").fillna(1, ["tiles"])
-
-    levels = [singles.drop("mask")]
-    for size in range(2, max_size + 1):
-        items = [f"item_{n}" for n in range(1, size + 1)]
-        grown = _grow(materialize(found), basket, items)
-        frequent = materialize(
-            grown.groupBy(*items)
-            .agg((F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        levels.append(frequent)
-        found = lookup(grown, frequent, items, "left_semi")
-    return levels
+    return singles.drop("mask"), lookup(found, tiles, basket, "left").fillna(1, ["tiles"])
 
 
 def _grow(found: DataFrame, basket: Sequence[str], items: Sequence[str]) -> DataFrame:
     """Unite the frequent sets of a basket that differ only in their last item."""
     *stem, last, new = items
-    keys = [*basket, *stem, "tile"]
-    in_every_tile = found.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    in_own_tile = found.withColumn("tile", F.pmod(F.xxhash64(last), "tiles")).select(
-        *keys, F.col(last).alias(new), F.col("mask").alias("new_mask")
-    )
+    keys = [*basket, *stem]
+    others = found.select(*keys, "tiles", F.col(last).alias(new), F.col("mask").alias("new_mask"))
     return (
-        spread(in_every_tile, *keys)
-        .join(in_own_tile, keys)
+        tiled_join(found, others, keys, new)
         .where(F.col(last) < F.col(new))
         .withColumn("mask", F.col("mask").bitwiseAND(F.col("new_mask")))
         .select(*basket, *items, "mask", "bit", "tiles")

@@ -31,7 +31,7 @@ def louvain(links: DataFrame, levels: int = 3, sweeps: int = 8) -> DataFrame:
     for _ in range(levels - 1):
         if not moved:
             break
-        graph = materialize(_contract(graph, labels))
+        graph = materialize(_coarsen(graph, labels))
         labels, moved = _move_nodes(graph, sweeps)
         membership = _relabel(membership, labels, "community")
     return membership
@@ -93,7 +93,7 @@ def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -
     )
 
 
-def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
+def _coarsen(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph between communities. Links within one become a link to itself."""
     merged = _relabel(_relabel(graph, labels, "source"), labels, "target")
     return merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

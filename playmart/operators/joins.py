@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import all_of
+from playmart.session import spread
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -45,3 +46,15 @@ def lookup(
     same_hash = F.xxhash64(*on) == F.xxhash64(*their_key)
     joined = rows.join(details.withColumnsRenamed(theirs), same_hash & same_key, how)
     return joined.drop(*theirs.values())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], right_id: str) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose output dwarfs their input.
+
+    Spark cannot foresee that from the input's size. So both sides say in a column ``tiles`` among
+    how many tasks their key is to be divided: each right row goes to one, each left row to all.
+    """
+    keys = [*on, "_tile"]
+    in_all = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    in_one = right.withColumn("_tile", F.pmod(F.xxhash64(right_id), "tiles")).drop("tiles")
+    return spread(in_all, *keys).join(in_one, keys).drop("_tile")

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, tiled_join
 from playmart.operators.ranking import count_by
-from playmart.session import materialize, materialize_with_totals, spread
+from playmart.session import materialize, materialize_with_totals
 
 # The similarity that two unrelated sets are taken to have through popular items alone.
 BACKGROUND_SIMILARITY = 0.05
 _BANDS_PER_PASS = 8
+_OWNERS_PER_TILE = 256
 
 
 def banding(sets: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -59,14 +60,12 @@ def similar_sets(
     candidates = _candidates(searched, item, threshold, *banding(totals["sets"], threshold, recall))
     twins = distinct_sets.where(F.col("owners") > 1).select("id", "id", "size", F.lit(1.0))
     pairs = _verified(candidates, members, item).where(F.col("similarity") >= threshold)
-
     owners = lookup(sets.withColumnRenamed("id", "owner"), distinct_sets, same_set)
-    owners = owners.select("id", "owner")
-    pairs = lookup(owners.toDF("small", "x"), pairs.union(twins), ["small"])
-    pairs = lookup(spread(pairs, "x"), owners.toDF("large", "y"), ["large"])
-    return pairs.where((F.col("small") != F.col("large")) | (F.col("x") < F.col("y"))).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "shared", "similarity"
-    )
+    return _for_all_owners(pairs.union(twins), owners, distinct_sets)
+
+
+def _tiles() -> Column:
+    return F.ceil(F.col("owners") / _OWNERS_PER_TILE).alias("tiles")
 
 
 def _candidates(
@@ -82,14 +81,16 @@ def _candidates(
     ]
     band_keys = [F.xxhash64(*minima[n : n + hashes]) for n in range(0, len(minima), hashes)]
     signatures = hashed.groupBy("id", "size", "pass_no").agg(F.array(*band_keys).alias("bands"))
-    buckets = materialize(signatures).select(F.explode("bands"), "id", "size")
-    small = buckets.toDF("band", "small", "small_size")
-    large = buckets.toDF("band", "large", "large_size")
+    buckets = materialize(signatures).select(F.explode("bands").alias("band"), "id", "size")
+    shared_bands = count_by(buckets, ["band"], "owners").where(F.col("owners") > 1)
+    buckets = materialize(lookup(buckets, shared_bands.select("band", _tiles()), ["band"]))
+    small = buckets.toDF("band", "small", "small_size", "tiles")
+    large = buckets.toDF("band", "large", "large_size", "tiles")
     return (
-        small.join(large, "band")
+        tiled_join(small, large, ["band"], "large")
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.col("small_size") / F.col("large_size") >= threshold)
-        .drop("band")
+        .drop("band", "tiles")
         .distinct()
     )
 
@@ -102,3 +103,15 @@ def _verified(candidates: DataFrame, members: DataFrame, item: Sequence[str]) ->
     return count_by(found, candidates.columns, "shared").select(
         "small", "large", "shared", (F.col("shared") / either).alias("similarity")
     )
+
+
+def _for_all_owners(pairs: DataFrame, owners: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    """Turn each pair of representatives into the pairs of all who own those two sets."""
+    pairs = lookup(pairs, distinct_sets.select(F.col("id").alias("large"), _tiles()), ["large"])
+    of_small = lookup(owners.selectExpr("id AS small", "owner AS x"), pairs, ["small"])
+    of_large = owners.select("id", "owner", _tiles()).toDF("large", "y", "tiles")
+    return (
+        tiled_join(of_small, of_large, ["large"], "y")
+        .where("small != large OR x < y")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "shared", "similarity")
+    )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import star
-from playmart.session import run_together, scratch_folder
+from playmart.session import run_together
 from playmart.sources.archives import restore_files
 from playmart.sources.datasets import Dataset
+from playmart.sources.files import temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 
@@ -19,11 +22,18 @@ def play_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.songplay(data.events, data.catalogue).rows
 
 
-def raw_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """Restore the archived log files and song files, and return their two folders."""
+@contextmanager
+def raw_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
+    """The archived log files and song files, restored into two temporary folders."""
     data = Dataset(spark, data_dir)
-    archives = (data.log_lines, data.song_files)
-    return run_together(spark, [partial(restore_files, a, scratch_folder(spark)) for a in archives])
+    with temporary_folder(spark) as logs, temporary_folder(spark) as songs:
+        yield run_together(
+            spark,
+            [
+                partial(restore_files, data.log_lines, logs),
+                partial(restore_files, data.song_files, songs),
+            ],
+        )
 
 
 def bucketed_scratch_warehouse(spark: SparkSession) -> Warehouse:

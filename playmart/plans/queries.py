@@ -25,15 +25,17 @@ from playmart.schemas import (
     Table,
     quarantine_of,
 )
-from playmart.session import materialize, scratch_folder
+from playmart.session import materialize
 from playmart.sources.archives import restore_files
 from playmart.sources.datasets import Dataset
+from playmart.sources.files import temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the raw files: table sizes, top users and top locations."""
-    return etl.run_etl(Warehouse.scratch(spark), *raw_folders(spark, data_dir))
+    with raw_folders(spark, data_dir) as (logs, songs):
+        return etl.run_etl(Warehouse.scratch(spark), logs, songs)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +48,33 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event staging table, loaded from JSON-lines files with bad lines set aside."""
     warehouse = Warehouse.scratch(spark)
-    folder = restore_files(Dataset(spark, data_dir).log_lines, scratch_folder(spark))
-    staging.load_event_logs(warehouse, folder)
+    with temporary_folder(spark) as folder:
+        restore_files(Dataset(spark, data_dir).log_lines, folder)
+        staging.load_event_logs(warehouse, folder)
     return warehouse.read(STAGING_EVENTS)
 
 
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song staging table, loaded from a tree of JSON files with bad files set aside."""
     warehouse = Warehouse.scratch(spark)
-    folder = restore_files(Dataset(spark, data_dir).song_files, scratch_folder(spark))
-    staging.load_song_files(warehouse, folder)
+    with temporary_folder(spark) as folder:
+        restore_files(Dataset(spark, data_dir).song_files, folder)
+        staging.load_song_files(warehouse, folder)
     return warehouse.read(STAGING_SONGS)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both staging tables, and count the rows in them and in their quarantines."""
     warehouse = Warehouse.scratch(spark)
-    staging.load_staging(warehouse, *raw_folders(spark, data_dir))
+    with raw_folders(spark, data_dir) as (logs, songs):
+        staging.load_staging(warehouse, logs, songs)
     return inspection.row_counts(warehouse, [*STAGING_TABLES, *map(quarantine_of, STAGING_TABLES)])
 
 
 def load_staging_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log file and song folder whole or not at all, and report on every load."""
-    return staging.load_staging_strictly(Warehouse.scratch(spark), *raw_folders(spark, data_dir))
+    with raw_folders(spark, data_dir) as (logs, songs):
+        return staging.load_staging_strictly(Warehouse.scratch(spark), logs, songs)
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:

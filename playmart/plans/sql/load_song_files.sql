@@ -9,5 +9,5 @@ SELECT
     body ->> 'title' AS title,
     try_cast(body ->> 'duration' AS FLOAT) AS duration,
     body ->> 'year' AS year
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE source = 'songs' AND reason IS NULL

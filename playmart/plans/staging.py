@@ -72,7 +72,7 @@ def load_whole_or_not_at_all(
 ) -> DataFrame:
     """Treat the records of each ``prefix`` as one load, and store only loads with no bad record.
 
-    All loads are judged in one pass and the clean ones are appended by one write, however many
+    All loads are checked in one pass and the clean ones are appended by one write, however many
     there are. The bad records go to the quarantine. Returns one row per load: ``prefix``,
     ``records``, ``bad_records``, ``status`` and ``rows_stored``.
     """

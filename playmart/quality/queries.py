@@ -100,7 +100,8 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw files and build the star, and count what each table turned away and why."""
     warehouse = Warehouse.scratch(spark)
-    load_staging(warehouse, *raw_folders(spark, data_dir))
+    with raw_folders(spark, data_dir) as (logs, songs):
+        load_staging(warehouse, logs, songs)
     StarBuild.from_staging(warehouse).run()
     return stored_tables.quarantine_summary(warehouse)
 

@@ -1 +1 @@
-SELECT * EXCLUDE (body) FROM {{judged_records}} WHERE reason IS NOT NULL
+SELECT * EXCLUDE (body) FROM {{checked_records}} WHERE reason IS NOT NULL

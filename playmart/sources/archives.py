@@ -62,18 +62,8 @@ def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_P
             written += 1
         yield pa.record_batch({"files": pa.array([written], pa.int64())})
 
-    file_path = F.col("file_path")
-    refusal = F.raise_error(F.concat(F.lit("cannot restore a record of "), file_path))
-    unsafe = file_path.rlike(_UNSAFE_PATH) | (F.col("line_no") < 1)
-    after_line = floor_to(F.col("line_no") - 1, lines_per_part)
-    suffix = F.when(after_line > 0, F.concat(F.lit(PART_SUFFIX), after_line)).otherwise("")
-    parts = records.select(
-        F.when(unsafe, refusal).otherwise(F.concat(file_path, suffix)).alias("file_path"),
-        (F.col("line_no") - after_line).alias("line_no"),
-        "record",
-    )
     (count,) = (
-        spread(parts, "file_path")
+        spread(_in_parts(records, lines_per_part), "file_path")
         .sortWithinPartitions("file_path", "line_no")
         .mapInArrow(write, "files bigint")
         .agg(F.sum("files"))
@@ -81,3 +71,17 @@ def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
     files.write_text(spark, f"{folder}/_RESTORED", f"{count or 0} files\n")
     return folder
+
+
+def _in_parts(records: DataFrame, lines_per_part: int) -> DataFrame:
+    """The records under the path of their part and their line number within it."""
+    file_path, line_no = F.col("file_path"), F.col("line_no")
+    unsafe = file_path.rlike(_UNSAFE_PATH) | (line_no < 1)
+    refusal = F.raise_error(F.concat(F.lit("cannot restore a record of "), file_path))
+    after_line = floor_to(line_no - 1, lines_per_part)
+    suffix = F.when(after_line > 0, F.concat(F.lit(PART_SUFFIX), after_line)).otherwise("")
+    return records.select(
+        F.when(unsafe, refusal).otherwise(F.concat(file_path, suffix)).alias("file_path"),
+        (line_no - after_line).alias("line_no"),
+        "record",
+    )

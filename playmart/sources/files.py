@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from playmart.session import scratch_folder
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -82,3 +86,13 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller has made itself."""
     system, hadoop_path = _resolve(spark, folder)
     system.delete(hadoop_path, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared checkpoint folder, removed with its content on leaving."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        remove(spark, folder)

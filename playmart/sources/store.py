@@ -10,6 +10,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import defaultdict, deque
 from collections.abc import Collection, Sequence
@@ -21,6 +22,8 @@ from playmart.schemas import Table
 from playmart.session import scratch_folder, small_table, spread
 from playmart.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """The folder that holds such tables.
@@ -93,6 +96,7 @@ class LoadedTable:
         self, load_no: int, rows: DataFrame, kept: Sequence[Load], days: Collection[int] = ()
     ) -> None:
         if self.is_finished(load_no):
+            log.info("%s already has load %d", self.table.name, load_no)
             return
         newest = max((load.number for load in self.loads()), default=-1)
         if load_no <= newest:

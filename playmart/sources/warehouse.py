@@ -94,16 +94,17 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, divided among tasks by size."""
-        self.create(table)
+        rows = self.read_by_bucket(table)
         if self._is_bucketed(table):
-            return self.spark.read.schema(table.ddl).parquet(self.folder_of(table))
-        return self.spark.table(self.name_of(table))
+            return self.spark.read.schema(rows.schema).parquet(self.folder_of(table))
+        return rows
 
     def read_by_bucket(self, table: Table) -> DataFrame:
         """The stored rows, ready to be joined or grouped by their placing column with no shuffle.
 
         One task then reads a whole bucket, so prefer :meth:`read` if a key may be hot.
         """
+        self._refuse_during_rewrite(table)
         self.create(table)
         return self.spark.table(self.name_of(table))
 
@@ -112,14 +113,16 @@ class Warehouse:
 
         If computing them fails, or one has a null in a required column, nothing is added.
         """
+        self._refuse_during_rewrite(table)
         self._insert(table, rows, overwrite=False)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table with ``rows``, which may be derived from it.
 
-        The new rows are stored in full before the old ones go. After a stop, call
-        :meth:`finish_rewrite` before reading the table.
+        The new rows are stored in full before the old ones go. If the job stops after that point,
+        the table refuses to be used until :meth:`finish_rewrite` is called.
         """
+        self._refuse_during_rewrite(table)
         draft = _draft_of(table)
         self._insert(draft, rows, overwrite=True)
         files.write_text(self.spark, self._ready_marker(draft))
@@ -136,7 +139,7 @@ class Warehouse:
         if managed and not self._has_folder(table):
             self.spark.sql(f"ALTER TABLE {self.name_of(draft)} RENAME TO {self.name_of(table)}")
         else:
-            self.append(table, self.read(draft))
+            self._insert(table, self.read(draft), overwrite=False)
             files.move(self.spark, self._ready_marker(draft), f"{self.folder_of(draft)}/_APPLIED")
             self.drop(draft)
 
@@ -153,6 +156,10 @@ class Warehouse:
             rows = with_surrogate_key(rows, table.key, first)
         table.conform(rows).write.insertInto(self.name_of(table), overwrite)
 
+    def _refuse_during_rewrite(self, table: Table) -> None:
+        if files.exists(self.spark, self._ready_marker(_draft_of(table))):
+            raise RuntimeError(f"a rewrite of {table.name} is unfinished; run its job again")
+
     def _is_bucketed(self, table: Table) -> bool:
         return bool(self.buckets and table.placed_by)
 

@@ -18,8 +18,8 @@ from playmart.streaming import counts, loads, reactions, runner, visits
 
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event staging table, loaded file by file as the JSON logs arrive."""
-    lines = runner.replay_log_files(Dataset(spark, data_dir).log_lines)
-    store = _drain(lines, loads.stage_log_lines)
+    with runner.replay_log_files(Dataset(spark, data_dir).log_lines) as lines:
+        store = _drain(lines, loads.stage_log_lines)
     return AppendTable(store, loads.STREAMED_EVENTS).read().drop("load_no")
 
 
@@ -60,7 +60,8 @@ def stream_play_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, job: runner.Job) -> Store:
-    return _drain(runner.replay_events(Dataset(spark, data_dir).events), job)
+    with runner.replay_events(Dataset(spark, data_dir).events) as events:
+        return _drain(events, job)
 
 
 def _drain(stream: DataFrame, job: runner.Job) -> Store:

@@ -11,13 +11,13 @@ executors for ever. This way a batch pays only for the days that it mentions.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import STAGING_EVENTS
-from playmart.session import scratch_folder
 from playmart.sources import files
 from playmart.sources.archives import restore_files
 from playmart.sources.raw_files import stream_lines
@@ -60,20 +60,24 @@ def stream_events(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return reader.schema(STAGING_EVENTS.ddl).parquet(folder)
 
 
-def replay_events(events: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored log as a stream of about ``batches`` batches, to backfill a streaming job."""
-    spark, folder = events.sparkSession, scratch_folder(events.sparkSession)
+@contextmanager
+def replay_events(events: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+    """A stored log as a stream of about ``batches`` batches, read from a temporary copy."""
+    spark = events.sparkSession
     least_files = batches * spark.sparkContext.defaultParallelism
     rows_per_file = math.ceil(events.count() / least_files)
-    events.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return stream_events(spark, folder, _files_per_batch(spark, folder, batches))
+    with files.temporary_folder(spark) as folder:
+        events.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        yield stream_events(spark, folder, _files_per_batch(spark, folder, batches))
 
 
-def replay_log_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Archived log lines as a stream of their original files, in about ``batches`` batches."""
+@contextmanager
+def replay_log_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+    """Archived log lines as a stream of their restored files, in about ``batches`` batches."""
     spark = lines.sparkSession
-    folder = restore_files(lines, scratch_folder(spark))
-    return stream_lines(spark, folder, _files_per_batch(spark, folder, batches))
+    with files.temporary_folder(spark) as folder:
+        restore_files(lines, folder)
+        yield stream_lines(spark, folder, _files_per_batch(spark, folder, batches))
 
 
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:

@@ -19,5 +19,5 @@ SELECT
     try_cast(body ->> 'ts' AS BIGINT) AS ts,
     body ->> 'userAgent' AS useragent,
     body ->> 'userId' AS userid
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE source = 'events' AND reason IS NULL

@@ -10,8 +10,13 @@ from playmart.sources.store import Store
 from playmart.sources.warehouse import Warehouse
 from tests import rows
 
-# Thousands of tiny jobs never run long enough to repay the optimizing compiler.
-SHORT_JOB_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--all-datasets",
+        action="store_true",
+        help="compare every query with its SQL on sample data and empty tables as well",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +31,9 @@ def spark(tmp_path_factory):
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "OFF",
         },
     )

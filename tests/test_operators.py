@@ -236,7 +236,8 @@ def test_reaching_chances_by_both_methods(spark, direct_solve_moves):
     )
 
 
-def test_similar_sets_are_exact_and_nearly_complete(spark):
+def test_similar_sets_are_exact_and_nearly_complete(spark, monkeypatch):
+    monkeypatch.setattr("playmart.operators.similarity._OWNERS_PER_TILE", 2)
     rng = random.Random(6)
     sets = {f"loose{n}": set(rng.sample(range(300), 15)) for n in range(40)}
     sets |= {f"close{n}": set(rng.sample(range(24), 16)) for n in range(20)}

@@ -1,4 +1,8 @@
-"""Every query equals its plain SQL definition on sample data, awkward rows and empty tables."""
+"""Every query equals its plain SQL definition.
+
+All are compared on awkward rows, and the core jobs on sample data too. ``--all-datasets`` compares
+all of them on both, and on empty tables.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from playmart.plans import queries as core
 from playmart.registry import all_queries, has_sql, sql_of
 from tests.compare import assert_matches_sql
 from tests.rows import write_dataset
@@ -21,6 +26,15 @@ WITH_SURROGATE_KEY = {
 }
 
 
+def pytest_generate_tests(metafunc):
+    if "dataset" in metafunc.fixturenames:
+        core_jobs = [name for name, query in QUERIES.items() if query.__module__ == core.__name__]
+        names = {"awkward": QUERIES, "sample": core_jobs}
+        if metafunc.config.getoption("all_datasets", default=False):
+            names |= {"sample": QUERIES, "empty": QUERIES}
+        metafunc.parametrize("dataset, name", [(d, name) for d in names for name in names[d]])
+
+
 def check_query(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     if name in WITH_SURROGATE_KEY:
@@ -47,7 +61,7 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
         for item in request.session.items
         if item.originalname == test_query_matches_its_definition.__name__
     ]
-    pool = ThreadPoolExecutor(8)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, dataset): pool.submit(check_query, spark, name, folders[dataset])
         for name, dataset in selected
@@ -55,8 +69,6 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("dataset", ["awkward", "empty", "sample"])
 def test_query_matches_its_definition(outcomes, dataset, name):
     outcomes[name, dataset].result()
 

@@ -122,6 +122,21 @@ def test_a_stopped_rewrite_leaves_the_old_or_the_new_rows(
     assert ids(warehouse.read(NUMBERS)) == [2]
 
 
+def test_a_half_rewritten_table_is_not_mistaken_for_an_empty_one(spark, warehouse):
+    with stopping_at(Warehouse, "drop"), pytest.raises(Stop):
+        warehouse.rewrite(NUMBERS, spark.range(3))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        warehouse.read(NUMBERS)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        warehouse.append(NUMBERS, spark.range(1))
+
+
+def test_a_temporary_folder_is_removed_after_use(spark):
+    with files.temporary_folder(spark) as folder:
+        spark.range(1).write.parquet(folder)
+    assert not files.exists(spark, folder)
+
+
 def test_a_load_is_stored_once_and_in_order(spark, store):
     table = AppendTable(store, NUMBERS)
     assert ids(table.read()) == []
