@@ -42,7 +42,7 @@ def frequent_itemsets(
     levels = [singles]
     for size in range(2, max_size + 1):
         items = [f"item_{n}" for n in range(1, size + 1)]
-        grown = _grow(materialize(found), basket, items)
+        grown = _grow(materialize(found, as_table=True), basket, items)
         frequent = materialize(
             grown.groupBy(*items)
             .agg((F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("support"))

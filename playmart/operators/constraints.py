@@ -75,7 +75,8 @@ def check(rows: DataFrame, rules: Sequence[Rule]) -> Checked:
         fault["column_name"].alias("column_name"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
     )
-    return Checked(rows.where(~breaks_any(rules)), rejects)
+    # Every task finds a few rejects, and would otherwise write a tiny file of them.
+    return Checked(rows.where(~breaks_any(rules)), rejects.hint("rebalance"))
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -53,6 +53,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], right_id: s
 
     Spark cannot foresee that from the input's size. So both sides say in a column ``tiles`` among
     how many tasks their key is to be divided: each right row goes to one, each left row to all.
+    Both should be stored tables, as ``left`` is read twice and a small ``right`` is broadcast.
     """
     keys = [*on, "_tile"]
     in_all = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

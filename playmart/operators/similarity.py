@@ -83,7 +83,8 @@ def _candidates(
     signatures = hashed.groupBy("id", "size", "pass_no").agg(F.array(*band_keys).alias("bands"))
     buckets = materialize(signatures).select(F.explode("bands").alias("band"), "id", "size")
     shared_bands = count_by(buckets, ["band"], "owners").where(F.col("owners") > 1)
-    buckets = materialize(lookup(buckets, shared_bands.select("band", _tiles()), ["band"]))
+    buckets = lookup(buckets, shared_bands.select("band", _tiles()), ["band"])
+    buckets = materialize(buckets, as_table=True)
     small = buckets.toDF("band", "small", "small_size", "tiles")
     large = buckets.toDF("band", "large", "large_size", "tiles")
     return (
@@ -110,6 +111,7 @@ def _for_all_owners(pairs: DataFrame, owners: DataFrame, distinct_sets: DataFram
     pairs = lookup(pairs, distinct_sets.select(F.col("id").alias("large"), _tiles()), ["large"])
     of_small = lookup(owners.selectExpr("id AS small", "owner AS x"), pairs, ["small"])
     of_large = owners.select("id", "owner", _tiles()).toDF("large", "y", "tiles")
+    of_small, of_large = (materialize(side, as_table=True) for side in (of_small, of_large))
     return (
         tiled_join(of_small, of_large, ["large"], "y")
         .where("small != large OR x < y")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup, union_labelled
 from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS, Table, quarantine_of
 from playmart.session import cached, materialize, run_together
-from playmart.sources.json_records import is_bad, is_good, parse_records
+from playmart.sources.json_records import bad_records, is_bad, is_good, parse_records
 from playmart.sources.raw_files import read_lines, read_whole_files
 from playmart.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def load_records(
 ) -> None:
     """Parse raw records once; append the good ones to ``table`` and quarantine the bad ones."""
     with cached(parse_records(raw, table, paths)) as parsed:
-        warehouse.append(quarantine_of(table), parsed.where(is_bad()))
+        warehouse.append(quarantine_of(table), bad_records(parsed))
         warehouse.append(table, parsed.where(is_good()))
 
 
@@ -85,7 +85,7 @@ def load_whole_or_not_at_all(
         )
         failed = F.col("bad_records") > 0
         clean = lookup(parsed.where(is_good()), loads.where(failed), ["prefix"], "left_anti")
-        warehouse.append(quarantine_of(table), parsed.where(is_bad()))
+        warehouse.append(quarantine_of(table), bad_records(parsed))
         warehouse.append(table, clean)
     return loads.withColumns(
         {

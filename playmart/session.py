@@ -32,6 +32,8 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SPREAD_ROWS_PER_TASK = 50_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,7 +68,7 @@ def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     A checkpoint inherits the planner's guess of its size, and in a loop of joins that guess grows
-    until planning stalls. Such loops need ``as_table``: Parquet files, whose size is measured.
+    until planning stalls. ``as_table`` writes Parquet files instead, whose size is measured.
     """
     spark = rows.sparkSession
     if not as_table:
@@ -87,13 +89,15 @@ def materialize_with_totals(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over the full width of the cluster, ahead of a step that fans out.
+    """Partition by ``keys`` over at least all cores, ahead of a step that does much per row.
 
-    Left alone, Spark sizes tasks by their input and would give few rows to a single task.
+    Left alone, Spark sizes tasks by their input and would give few rows to a single task. The rows
+    are counted first, so they should be stored or materialized.
     """
     spark = rows.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *keys)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(rows.count() // _SPREAD_ROWS_PER_TASK, most)
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
 
 
 @contextmanager

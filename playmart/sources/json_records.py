@@ -88,6 +88,11 @@ def is_bad() -> Column:
     return F.col("reason").isNotNull() & (F.col("reason") != BLANK)
 
 
+def bad_records(parsed: DataFrame) -> DataFrame:
+    """The bad records, regrouped so that not every task writes a tiny file of them."""
+    return parsed.where(is_bad()).hint("rebalance")
+
+
 def _with_members(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_members``: the text under each top-level key, as the fields m0, m1, ... of a struct.
 

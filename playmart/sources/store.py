@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playmart.schemas import Table
-from playmart.session import scratch_folder, small_table, spread
+from playmart.session import scratch_folder, small_table
 from playmart.sources import files
 
 log = logging.getLogger(__name__)
@@ -185,7 +185,8 @@ class DailyTable(LoadedTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.folder_per_day:
-            return spread(rows, "epoch_day").write.partitionBy("epoch_day")
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, "epoch_day").write.partitionBy("epoch_day")
         return rows.hint("rebalance", "epoch_day").sortWithinPartitions("epoch_day").write
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from playmart.maintenance.facts import PlayFact
 from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, Table, quarantine_of
 from playmart.session import cached
-from playmart.sources.json_records import is_bad, is_good, parse_records
+from playmart.sources.json_records import bad_records, is_good, parse_records
 from playmart.sources.raw_files import with_line_numbers
 from playmart.sources.store import AppendTable, Store
 
@@ -24,7 +24,7 @@ def stage_log_lines(
 ) -> None:
     """Append the good lines of a batch of files, and quarantine the bad, each with its place."""
     with cached(with_line_numbers(parse_records(lines, STAGING_EVENTS, paths))) as parsed:
-        AppendTable(store, BAD_LINES).append(load_no, parsed.where(is_bad()))
+        AppendTable(store, BAD_LINES).append(load_no, bad_records(parsed))
         AppendTable(store, STREAMED_EVENTS).append(load_no, parsed.where(is_good()))
 
 

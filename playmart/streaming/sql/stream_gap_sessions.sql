@@ -3,7 +3,7 @@ WITH marked AS (
     FROM staging_events WHERE userid <> '' AND ts IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY userid ORDER BY ts) AS visit_no FROM marked
+    SELECT *, sum(if(after_silence, 1, 0)) OVER (PARTITION BY userid ORDER BY ts) AS visit_no FROM marked
 )
 SELECT
     userid AS user_id, min(ts) AS start_time, max(ts) AS end_time, count(*) AS events,

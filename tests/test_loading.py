@@ -91,6 +91,14 @@ def test_song_files_are_read_whole_and_appended(warehouse, tmp_path):
     assert bad.collect() == [("A/2.json", record * 2)] * 2
 
 
+def test_many_tiny_song_files_make_one_stored_file(warehouse, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "64m"})
+    texts = {f"{n % 3}/{n}.json": json.dumps(song(song_id=str(n))) for n in range(20)}
+    staging.load_song_files(warehouse, write_files(tmp_path, texts))
+    stored = warehouse.read(STAGING_SONGS)
+    assert stored.count() == 20 and len(stored.inputFiles()) == 1
+
+
 def test_a_strict_load_stores_all_of_a_file_or_nothing(warehouse, tmp_path):
     first, second = log_line(event(ts=1)), log_line(event(ts=2))
     logs = {"good.json": first, "bad.json": second + "\n{", "no": "\n"}
