@@ -37,12 +37,12 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One record per file below ``folder``, however many lines it has.
 
-    A task opens only a few dozen files, however tiny. The records are regrouped by size, so that
-    a table loaded from them is not scattered over tiny files in turn.
+    A task opens only a few dozen files, however tiny. The records are regrouped by size and
+    checkpointed, so that no file is opened twice and a table loaded from them has few files.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     record = F.col("content").cast("string").alias("record")
-    return found.select(_path_below(spark, folder), record).hint("rebalance")
+    return materialize(found.select(_path_below(spark, folder), record).hint("rebalance"))
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
