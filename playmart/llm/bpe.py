@@ -63,6 +63,17 @@ def decode(rows: DataFrame, tokenizer: str, token_ids: str = "token_ids") -> Dat
     return with_computed(rows, F.col(token_ids), "decoded string", prepare)
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+    definition = read_definition(tokenizer)
+
+    def prepare():
+        encoder, decoder = _encoder(definition), _decoder(definition)
+        return lambda value: (ids := encoder.encode(value), decoder.decode(ids))
+
+    return with_computed(docs, text_of(text), "token_ids binary, decoded string", prepare)
+
+
 def token_count(token_ids: str = "token_ids") -> Column:
     return truncating_div(F.octet_length(token_ids), ID_BYTES)
 

@@ -82,8 +82,8 @@ def with_computed(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for values in batches:
-            parts = [pa.array(map(compute, part.to_pylist()), kind) for part in _slices(values)]
-            yield pa.chunked_array(parts, kind).combine_chunks()
+            for part in _slices(values):
+                yield pa.array(map(compute, part.to_pylist()), kind)
 
     _share_library(rows.sparkSession)
     return with_fields(rows, F.arrow_udf(apply, schema)(source), schema.names)

@@ -25,8 +25,7 @@ from playmart.llm.sharding import assign_shards
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count and the digests of ids and decoded text."""
     docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
-    encoded = bpe.encode(docs, WORD_TOKENIZER).drop("text")
-    return bpe.decode(encoded, WORD_TOKENIZER).select(
+    return bpe.round_trip(docs, WORD_TOKENIZER).select(
         "doc_id",
         bpe.token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
