@@ -127,10 +127,10 @@ def _repeated_starts(
 
 def _passages(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """One row for each distinct passage of ``runs``, with its digest as the ``id``."""
-    # All values of any_value come from one row. Beyond two, the number of copies does not matter.
+    # Beyond two, the number of copies does not matter. A retried task must pick the same place.
     distinct = runs.groupBy("digest", "bucket", "crowded", "count").agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
-        F.any_value(F.struct("id", "first")).alias("place"),
+        F.min(F.struct("id", "first")).alias("place"),
     )
     request = F.struct("bucket", "crowded", "digest", "copies", "place.first", "count")
     requests = distinct.groupBy("place.id").agg(F.collect_list(request).alias("requests"))
