@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, tiled_join
-from playmart.operators.ranking import count_by, top_k
+from playmart.operators.keys import with_surrogate_key
+from playmart.operators.ranking import count_by, top_k_per_group
 from playmart.session import materialize
 
 TILE_ITEMS = 128
-_MASK_BITS = 63
 
 
 def frequent_itemsets(
@@ -29,65 +29,74 @@ def frequent_itemsets(
     The n-th result has the ascending items ``item_1`` to ``item_n`` and their ``support``.
 
     Sets grow one item at a time, and only frequent sets are grown (Zaki, "Scalable Algorithms for
-    Association Mining", 2000). Long baskets are tamed in two ways, neither of which loses a set:
+    Association Mining", 2000). Baskets of over ``tile_items``, however many there are, are tamed
+    in two ways, neither of which loses a set:
 
-    * The 63 longest are counted rather than expanded. Each item carries one bit per such basket,
-      and a set gains the baskets whose bit all its items have. A frequent set that lies in no other
-      basket shows up in the shortest of them, so only items that are also in ``min_support - 1``
-      longer ones are combined there.
+    * They are counted rather than expanded: an item has a bit for each, in rows of 64, and a set
+      gains the baskets whose bit all its items have. A frequent set that lies in no short basket
+      shows up in the shortest long one, so only items that are also in ``min_support - 1`` longer
+      ones are combined there.
     * What is left of a basket is cut into tiles of about ``tile_items`` for different tasks.
     """
     memberships = memberships.select(*basket, F.col(item).alias("item_1"))
-    singles, found = _frequent_items(memberships, basket, min_support, tile_items)
-    levels = [singles]
+    long_baskets = count_by(memberships, basket, "items").where(F.col("items") > tile_items)
+    long_baskets = materialize(with_surrogate_key(long_baskets, "long_no"), as_table=True)
+    marked = lookup(memberships, long_baskets, basket, "left")
+    singles = materialize(
+        marked.groupBy("item_1")
+        .agg(F.count("*").alias("support"), F.count("long_no").alias("in_long"))
+        .where(F.col("support") >= min_support),
+        as_table=True,
+    )
+    marked = lookup(marked, singles.drop("support"), ["item_1"])
+    in_long = marked.where(F.isnotnull("long_no"))
+    masks = in_long.groupBy("item_1", F.shiftright("long_no", 6).alias("word"))
+    masks = materialize(masks.agg(F.expr("bit_or(1L << int(long_no % 64)) AS bits")), as_table=True)
+
+    longest = top_k_per_group(in_long, ["item_1"], [F.desc("items"), "long_no"], min_support - 1)
+    found = lookup(marked, longest, [*basket, "item_1"], "left_anti").select(
+        *basket,
+        "item_1",
+        F.struct("in_long", F.col("item_1").alias("item")).alias("rarest"),
+        F.isnull("long_no").alias("short"),
+        F.coalesce(F.ceil(F.col("items") / tile_items), F.lit(1)).alias("tiles"),
+    )
+    levels = [singles.drop("in_long")]
     for size in range(2, max_size + 1):
         items = [f"item_{n}" for n in range(1, size + 1)]
         grown = _grow(materialize(found, as_table=True), basket, items)
-        frequent = materialize(
-            grown.groupBy(*items)
-            .agg((F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        levels.append(frequent)
-        found = lookup(grown, frequent, items, "left_semi")
+        levels.append(materialize(_frequent(grown, masks, items, min_support)))
+        found = lookup(grown, levels[-1], items, "left_semi")
     return levels
 
 
-def _frequent_items(
-    memberships: DataFrame, basket: Sequence[str], min_support: int, tile_items: int
-) -> tuple[DataFrame, DataFrame]:
-    """The frequent items, and those of their memberships that have to be combined.
-
-    A membership has the ``mask`` of its item, and the ``bit`` and the ``tiles`` of its basket.
-    """
-    long_baskets = materialize(
-        count_by(memberships, basket, "items").where(F.col("items") > tile_items)
-    )
-    longest = top_k(long_baskets, [F.desc("items"), *basket], _MASK_BITS)
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") - 1)
-    marked = memberships.join(
-        F.broadcast(longest.select(*basket, own_bit.alias("bit"))), list(basket), "left"
-    )
-    singles = materialize(
-        marked.groupBy("item_1")
-        .agg(F.count("*").alias("support"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("support") >= min_support)
-    )
-    tiles = long_baskets.select(*basket, F.ceil(F.col("items") / tile_items).alias("tiles"))
-    longer_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    found = lookup(marked, singles.drop("support"), ["item_1"])
-    found = found.where(F.isnull("bit") | (longer_baskets >= min_support - 1))
-    return singles.drop("mask"), lookup(found, tiles, basket, "left").fillna(1, ["tiles"])
-
-
 def _grow(found: DataFrame, basket: Sequence[str], items: Sequence[str]) -> DataFrame:
     """Unite the frequent sets of a basket that differ only in their last item."""
     *stem, last, new = items
     keys = [*basket, *stem]
-    others = found.select(*keys, "tiles", F.col(last).alias(new), F.col("mask").alias("new_mask"))
+    others = found.select(*keys, "tiles", F.col(last).alias(new), F.col("rarest").alias("other"))
     return (
         tiled_join(found, others, keys, new)
         .where(F.col(last) < F.col(new))
-        .withColumn("mask", F.col("mask").bitwiseAND(F.col("new_mask")))
-        .select(*basket, *items, "mask", "bit", "tiles")
+        .select(*basket, *items, F.least("rarest", "other").alias("rarest"), "short", "tiles")
+    )
+
+
+def _frequent(
+    grown: DataFrame, masks: DataFrame, items: Sequence[str], min_support: int
+) -> DataFrame:
+    """Count each set's short baskets, and look for long ones among those of its rarest item."""
+    sets = grown.groupBy(*items, "rarest").agg(F.count_if("short").alias("support"))
+    sets = materialize(sets.where(F.col("support") + F.col("rarest.in_long") >= min_support))
+    shared = sets.where("rarest.in_long > 0").select(*items, "rarest.item")
+    shared = lookup(shared, masks.toDF("item", "word", "bits"), ["item"])
+    for name in items:
+        shared = lookup(shared, masks.toDF(name, "word", "own"), [name, "word"])
+        shared = shared.withColumn("bits", F.expr("bits & own")).drop("own").where("bits != 0")
+    return (
+        sets.drop("rarest")
+        .union(shared.select(*items, F.bit_count("bits")))
+        .groupBy(*items)
+        .agg(F.sum("support").alias("support"))
+        .where(F.col("support") >= min_support)
     )

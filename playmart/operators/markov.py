@@ -2,75 +2,44 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import sum_where
 from playmart.operators.joins import lookup
-from playmart.session import materialize_with_totals, small_table
+from playmart.session import materialize_with_totals
 
-# Up to this many moves, the equations fit a dense matrix of at most 128 MB.
-DIRECT_SOLVE_MOVES = 4000
 TOLERANCE = 1e-13
 
 
-def reaching_chances(
-    moves: DataFrame, goal: str, direct_solve_moves: int = DIRECT_SOLVE_MOVES
-) -> DataFrame:
+def reaching_chances(moves: DataFrame, goal: str) -> DataFrame:
     """For each ``state``, the ``chance`` that a walk from there reaches ``goal`` before it ends.
 
     ``moves`` has ``state``, ``next_state`` (null ends the walk) and ``share``, and every walk must
-    be able to end. A chain with few moves is solved in one step; a larger one by iterating joins.
+    be able to end. Joining the table to itself doubles the length of the walks that it describes,
+    so twenty joins cover a million moves. That goes on until the chance that any walk is still
+    under way is negligible. A state that cannot lead to the goal gets exactly 0.
     """
-    state, following = F.col("state"), F.col("next_state")
-    # The goal's own moves do not matter: a walk that is there has arrived.
-    moves, totals = materialize_with_totals(
-        moves.select("state", F.when(state != goal, following).alias("next_state"), "share"),
-        moves=F.count("*"),
-    )
-    solve = _solve_directly if totals["moves"] <= direct_solve_moves else _solve_by_iteration
-    return solve(moves, goal)
-
-
-def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:
-    rows = moves.collect()
-    index = {state: n for n, state in enumerate(sorted({row.state for row in rows}))}
-    step = np.zeros((len(index), len(index)))
-    for state, next_state, share in rows:
-        if next_state in index:
-            step[index[state], index[next_state]] = share
-    at_goal = np.array([state == goal for state in index], dtype=bool)
-
-    # Solving only for the states that lead to the goal leaves the others at exactly 0.
-    leads, newly = at_goal.copy(), at_goal
-    while newly.any():
-        newly = step[:, newly].any(axis=1) & ~leads
-        leads |= newly
-    unknown = leads & ~at_goal
-    chances = at_goal.astype(float)
-    chances[unknown] = np.linalg.solve(
-        np.eye(unknown.sum()) - step[np.ix_(unknown, unknown)], step[unknown] @ chances
-    )
-    solved = list(zip(index, chances.tolist()))
-    return small_table(moves.sparkSession, solved, "state string, chance double")
-
-
-def _solve_by_iteration(moves: DataFrame, goal: str) -> DataFrame:
-    """Lengthen the walks move by move, until the chance that one is still going is negligible."""
-    at_goal = F.col("state") == goal
-    walks = moves.select(
-        "state", at_goal.cast("double").alias("chance"), (~at_goal).cast("double").alias("going")
-    ).distinct()
-    still_going = 1.0
-    while still_going > TOLERANCE:
-        from_there = walks.withColumnRenamed("state", "next_state")
-        onward = lookup(moves, from_there, ["next_state"], "left")
-        chance, going = (F.sum(F.col("share") * F.col(name)) for name in ("chance", "going"))
+    state, arrived = F.col("state"), F.col("next_state") == goal
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    walks = moves.where(state != goal).select("state", "next_state", "share").dropna()
+    while True:
         walks, totals = materialize_with_totals(
-            onward.fillna(0.0)
-            .groupBy("state")
-            .agg(F.when(at_goal, 1.0).otherwise(chance).alias("chance"), going.alias("going")),
-            going=F.max("going"),
+            walks, as_table=True, under_way=sum_where(~arrived, "share")
         )
-        still_going = totals["going"]
-    return walks.select("state", "chance")
+        if totals["under_way"] <= TOLERANCE:
+            break
+        halfway = walks.where(~arrived).toDF("state", "via", "so_far").repartition(cores, "state")
+        onward = lookup(halfway, walks.withColumnRenamed("state", "via"), ["via"])
+        walks = (
+            walks.where(arrived)
+            .union(onward.selectExpr("state", "next_state", "so_far * share"))
+            .groupBy("state", "next_state")
+            .agg(F.sum("share").alias("share"))
+        )
+    return (
+        moves.select("state", (state == goal).cast("double").alias("chance"))
+        .union(walks.where(arrived).select("state", "share"))
+        .groupBy("state")
+        .agg(F.max("chance").alias("chance"))
+    )

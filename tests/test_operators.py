@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_div
-from playmart.operators import graphs, sequences
+from playmart.operators import baskets, graphs, sequences
 from playmart.operators.aggregates import value_counts, with_group_total
 from playmart.operators.baskets import frequent_itemsets
 from playmart.operators.communities import louvain
@@ -166,12 +166,12 @@ def test_one_edit_join_finds_each_pair_once(spark):
 def test_frequent_itemsets_equal_a_full_count(spark, min_support, tile_items):
     rng = random.Random(2)
     sizes = [12, 10, 9, 7, 5, 5, 4, 2, 1] + [3] * 70
-    baskets = [sorted(rng.sample(range(12), size)) for size in sizes]
-    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = [sorted(rng.sample(range(12), size)) for size in sizes]
+    rows = [(number, item) for number, basket in enumerate(contents) for item in basket]
     memberships = small_table(spark, rows, "basket int, item int")
     levels = frequent_itemsets(memberships, ["basket"], "item", min_support, 4, tile_items)
     for size, level in enumerate(levels, 1):
-        counts = Counter(c for basket in baskets for c in itertools.combinations(basket, size))
+        counts = Counter(c for basket in contents for c in itertools.combinations(basket, size))
         assert_same_rows(level.collect(), [(*c, n) for c, n in counts.items() if n >= min_support])
 
 
@@ -186,6 +186,21 @@ def test_huge_baskets_are_counted_but_never_expanded(spark):
     assert pairs.collect() == [(7, 8, 3)]
 
 
+def test_any_number_of_disjoint_long_baskets_expands_no_pair(spark, monkeypatch):
+    grow, expanded = baskets._grow, []
+
+    def counted(*arguments):
+        expanded.append((grown := grow(*arguments)).count())
+        return grown
+
+    monkeypatch.setattr(baskets, "_grow", counted)
+    items = spark.range(500 * 200)
+    homes = ("id div 200", "-1 - id", "1000 + id")
+    memberships = union_all(items.selectExpr(f"{home} AS basket", "id") for home in homes)
+    singles, pairs = frequent_itemsets(memberships, ["basket"], "id", 3, 2)
+    assert (singles.count(), pairs.count(), expanded) == (100_000, 0, [0])
+
+
 def test_components_of_long_chains_and_hubs(spark):
     nodes = random.Random(4).sample(range(400), 400)
     chain, star, ring = nodes[:250], nodes[250:390], nodes[390:]
@@ -217,8 +232,22 @@ def test_louvain_finds_cliques_joined_by_single_links(spark):
     assert sorted(members for _, members in groups) == [*map(list, cliques), [40, 41]]
 
 
-@pytest.mark.parametrize("direct_solve_moves", [100, 0])
-def test_reaching_chances_by_both_methods(spark, direct_solve_moves):
+@pytest.mark.parametrize("states, ending", [(5, 1e-4), (70, 0.1)])
+def test_reaching_chances_equal_the_solution_of_their_equations(spark, states, ending):
+    shares = np.random.default_rng(states).random((states, states + 2))
+    shares[:, states:] *= ending * states
+    shares /= shares.sum(axis=1, keepdims=True)
+    names = [*map(str, range(states)), "goal", "trap"]
+    moves = [(names[a], names[b], float(share)) for (a, b), share in np.ndenumerate(shares)]
+    moves += [("trap", "trap", 0.5), ("trap", None, 0.5)]
+    chain = small_table(spark, moves, "state string, next_state string, share double")
+    found = dict(reaching_chances(chain, "goal").collect())
+    solved = np.linalg.solve(np.eye(states) - shares[:, :states], shares[:, states])
+    assert [found[name] for name in names[:states]] == pytest.approx(solved, rel=1e-9)
+    assert found["trap"] == 0
+
+
+def test_reaching_chances_of_a_chain_solved_by_hand(spark):
     moves = [
         ("a", "b", 0.1),
         ("a", None, 0.9),
@@ -231,7 +260,7 @@ def test_reaching_chances_by_both_methods(spark, direct_solve_moves):
     chain = small_table(spark, moves, "state string, next_state string, share double")
     from_b = 0.5 / (1 - 0.001)
     assert_same_rows(
-        reaching_chances(chain, "goal", direct_solve_moves).collect(),
+        reaching_chances(chain, "goal").collect(),
         [("a", 0.1 * from_b), ("b", from_b), ("goal", 1.0), ("lost", 0.0)],
     )
 
