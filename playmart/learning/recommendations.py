@@ -7,9 +7,9 @@ popular. A song's ``score`` is the resulting chance of being picked.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.aggregates import with_group_total
@@ -20,8 +20,8 @@ from playmart.session import materialize, materialize_with_totals, spread
 
 # Candidates for how many of a listener's own plays the crowd's taste is worth.
 CROWD_WEIGHTS = (1, 3, 10, 30, 100, 300)
-# Plays moved from each of a listener's artists to the crowd's taste, as one play may be chance.
-DISCOUNT = 0.75
+# Candidates for the plays moved from each of their artists to the crowd, as one may be chance.
+DISCOUNTS = (0.0, 0.2, 0.4, 0.6, 0.8)
 _RANKS_PER_ROW = 1024
 
 
@@ -47,7 +47,7 @@ def recommend_songs(history: DataFrame, k: int = 10) -> DataFrame:
     candidates = lookup(own_artists, songs, ["artist_id", "artist_rank"]).unionByName(
         lookup(everyone, songs, ["rank"])
     )
-    artist_chance = _artist_chance(_best_crowd_weight(tastes))
+    artist_chance = _artist_chance(*_best_blend(tastes))
     # A song that came by both routes keeps the score that knows the listener's own plays.
     scored = (
         lookup(candidates, heard, ["user_id", "song_id"], "left_anti")
@@ -89,10 +89,10 @@ def _tastes(heard: DataFrame) -> DataFrame:
     return materialize(lookup(per_artist, per_user, ["user_id"]))
 
 
-def _artist_chance(crowd_weight: int) -> Column:
+def _artist_chance(crowd_weight: int, discount: float) -> Column:
     """The chance that the user picks the artist next."""
-    own = F.greatest(F.col("plays") - DISCOUNT, F.lit(0.0))
-    borrowed = (crowd_weight + DISCOUNT * F.col("artists")) * F.col("artist_share")
+    own = F.greatest(F.col("plays") - discount, F.lit(0.0))
+    borrowed = (crowd_weight + discount * F.col("artists")) * F.col("artist_share")
     return (own + borrowed) / (F.col("user_plays") + crowd_weight)
 
 
@@ -104,8 +104,9 @@ def _down_to(rows: DataFrame, k: int, rank: str) -> DataFrame:
     return spread(parts, *parts.columns).withColumn(rank, F.explode(ranks)).drop("_first")
 
 
-def _best_crowd_weight(tastes: DataFrame, weights: Sequence[int] = CROWD_WEIGHTS) -> int:
-    """The weight under which each play is best predicted from the listener's other plays."""
+def _best_blend(tastes: DataFrame) -> tuple[int, float]:
+    """The crowd weight and discount that best predict each play from the listener's others."""
+    blends = list(product(CROWD_WEIGHTS, DISCOUNTS))
     one_left_out = tastes.withColumns(
         {
             "cases": F.col("plays"),
@@ -115,6 +116,6 @@ def _best_crowd_weight(tastes: DataFrame, weights: Sequence[int] = CROWD_WEIGHTS
         }
     )
     likelihoods = one_left_out.agg(
-        *(F.sum(F.col("cases") * F.log(_artist_chance(weight))) for weight in weights)
+        *(F.sum(F.col("cases") * F.log(_artist_chance(*blend))) for blend in blends)
     ).first()
-    return max(zip(weights, likelihoods), key=lambda trial: trial[1] or 0.0)[0]
+    return max(zip(blends, likelihoods), key=lambda trial: trial[1] or 0.0)[0]

@@ -12,7 +12,6 @@ from playmart.functions.events import is_listener, is_play
 from playmart.session import materialize
 
 HOURS = 24
-_SETTLED_SHIFT = 1e-3
 
 
 def hourly_profiles(events: DataFrame) -> DataFrame:
@@ -33,22 +32,22 @@ def hourly_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def listener_segments(events: DataFrame, segments: int = 4, max_iterations: int = 10) -> DataFrame:
+def listener_segments(events: DataFrame, segments: int = 4, min_gain: float = 1e-4) -> DataFrame:
     """Cluster the :func:`hourly_profiles` with k-means; add ``segment`` and squared ``distance``.
 
     The clusters start as equal parts of the day, by peak hour, which Spark's ``KMeans`` cannot be
     told to do. That start makes the result repeatable, never worse than the plain grouping, and
-    numbered from night to evening.
+    numbered from night to evening. It is refined until a step lowers the sum of the distances by
+    no more than the share ``min_gain``.
     """
     profiles = materialize(hourly_profiles(events))
     segment = truncating_div(F.col("peak_hour") * segments, HOURS).cast("int")
-    centres = _centres(profiles, segment)
-    for _ in range(max_iterations if centres else 0):
+    centres, cost = _clusters(profiles, segment)
+    while centres:
         choices = [F.struct(_distance_to(centre), F.lit(n)) for n, centre in centres.items()]
-        segment = F.array_min(F.array(*choices))["col2"]
-        before, centres = centres, _centres(profiles, segment)
-        shift = max(abs(a - b) for n in centres for a, b in zip(centres[n], before[n]))
-        if shift < _SETTLED_SHIFT:
+        segment, before = F.array_min(F.array(*choices))["col2"], cost
+        centres, cost = _clusters(profiles, segment)
+        if before - cost <= min_gain * before:
             break
     own = [F.when(F.col("segment") == n, _distance_to(centre)) for n, centre in centres.items()]
     return (
@@ -58,9 +57,14 @@ def listener_segments(events: DataFrame, segments: int = 4, max_iterations: int
     )
 
 
-def _centres(profiles: DataFrame, segment: Column) -> dict[int, list[float]]:
+def _clusters(profiles: DataFrame, segment: Column) -> tuple[dict[int, list[float]], float]:
+    """The mean profile of each segment, and the sum of all squared distances to them."""
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
-    return dict(profiles.withColumn("segment", segment).groupBy("segment").agg(mean).collect())
+    squares = F.sum(_distance_to([0.0] * HOURS))
+    segments = profiles.withColumn("segment", segment).groupBy("segment")
+    found = segments.agg(mean, squares, F.count("*")).collect()
+    cost = sum(total - size * np.dot(centre, centre) for _, centre, total, size in found)
+    return {number: centre for number, centre, *_ in found}, max(cost, 0.0)
 
 
 def _distance_to(centre: list[float]) -> Column:

@@ -7,6 +7,8 @@ then each community becomes one node, and the smaller graph is treated the same
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +19,29 @@ from playmart.session import materialize, materialize_with_totals
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 90
-_SETTLED_SHARE = 0.03
+# A sweep can go wrong or hold back just the nodes that matter, so one without gain is forgiven.
+_IDLE_SWEEPS = 2
 
 
-def louvain(links: DataFrame, levels: int = 3, sweeps: int = 8) -> DataFrame:
+def louvain(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """The ``community`` of each ``node``, named by one of the nodes.
 
     ``links`` has each undirected link once: ``source``, ``target`` and a positive ``weight``.
+    Sweeps and levels go on for as long as they raise the modularity by ``min_gain``. There is no
+    other limit on their number.
     """
     graph = materialize(both_directions(links))
-    labels, moved = _move_nodes(graph, sweeps)
+    labels, gain = _move_nodes(graph, min_gain)
     membership = labels
-    for _ in range(levels - 1):
-        if not moved:
-            break
-        graph = materialize(_coarsen(graph, labels))
-        labels, moved = _move_nodes(graph, sweeps)
+    while gain >= min_gain:
+        graph = materialize(_coarsen(graph, labels), as_table=True)
+        labels, gain = _move_nodes(graph, min_gain)
         membership = _relabel(membership, labels, "community")
     return membership
 
 
-def _move_nodes(graph: DataFrame, sweeps: int) -> tuple[DataFrame, bool]:
-    """Start with a community per node and let nodes move until almost none wants to."""
+def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
+    """From a community per node, the best division that moves reach, and the modularity gained."""
     graph = graph.withColumnRenamed("source", "node")
     nodes, totals = materialize_with_totals(
         graph.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")),
@@ -46,25 +49,31 @@ def _move_nodes(graph: DataFrame, sweeps: int) -> tuple[DataFrame, bool]:
         weight=F.sum("degree"),
     )
     links = materialize(lookup(graph.where("node != target"), nodes, ["node"]))
-    nodes, moved = nodes.withColumn("community", F.col("node")), False
-    for sweep in range(sweeps):
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+    nodes, scores, idle = nodes.withColumn("community", F.col("node")), [], 0
+    while True:
+        may_move = F.pmod(F.xxhash64("node", F.lit(len(scores))), F.lit(100)) < _MOVING_PERCENT
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("current"))
-        nodes, counts = materialize_with_totals(
+        moved, found = materialize_with_totals(
             _best_communities(links, nodes, totals["weight"]).withColumn("community", chosen),
             as_table=True,
-            all=F.count("*"),
+            modularity=F.sum("modularity"),
             restless=F.count_if(F.col("best") != F.col("current")),
         )
-        nodes = nodes.drop("best", "current")
-        moved |= counts["restless"] > 0
-        if counts["restless"] <= _SETTLED_SHARE * counts["all"]:
-            break
-    return nodes.select("node", "community"), moved
+        score, record = found["modularity"] or 0.0, max(scores, default=-math.inf)
+        scores.append(score)
+        if score > record:
+            labels = moved.selectExpr("node", "current AS community")
+        idle = 0 if score >= record + min_gain else idle + 1
+        if idle == _IDLE_SWEEPS or not found["restless"]:
+            return labels, max(scores) - scores[0]
+        nodes = moved.select("node", "degree", "community")
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's ``current`` community, and the ``best`` for modularity if it alone moved."""
+    """Each node's ``current`` community, and the ``best`` for modularity if it alone moved.
+
+    ``modularity`` is its part in that of the current division, but for links to itself.
+    """
     members = with_group_total(nodes, ["community"], "degree", "volume")
     offers = lookup(links, members.selectExpr("node AS target", "community", "volume"), ["target"])
     staying = members.selectExpr("*", "0 AS weight", "community AS current")
@@ -88,6 +97,7 @@ def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -
         .groupBy("node", "degree")
         .agg(
             F.max_by("community", is_current).alias("current"),
+            (F.max(F.when(is_current, gain)) / F.lit(total_weight)).alias("modularity"),
             F.max_by("community", F.struct(gain, is_current, "community")).alias("best"),
         )
     )

@@ -64,6 +64,7 @@ def test_who_is_scored_and_what_counts_as_the_outcome(spark):
     "model, columns",
     [
         (propensity.predict_churn, ["user_id", "score"]),
+        (propensity.predict_upgrade, ["user_id", "score"]),
         (forecast.forecast_location_plays, ["location", "day", "forecast"]),
     ],
 )
@@ -77,6 +78,15 @@ def test_rows_from_the_cutoff_on_change_no_prediction(spark, data_root, model, c
     pd.testing.assert_frame_equal(whole, cut, rtol=1e-8)
 
 
+def test_plays_from_the_cutoff_on_change_no_recommendation(spark, data_root, tmp_path):
+    data = Dataset(spark, str(data_root / "sf0.001"))
+    earlier = data.events.where(F.col("ts") < midnight_ms(queries.RECOMMENDATION_CUTOFF))
+    earlier.write.parquet(str(tmp_path / "staging_events.parquet"))
+    data.catalogue.write.parquet(str(tmp_path / "staging_songs.parquet"))
+    folders = (data.folder, str(tmp_path))
+    assert_same_rows(*(queries.recommend_songs(spark, folder).collect() for folder in folders))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     week = queries.forecast_location_plays(spark, sample_dir).toPandas()
     assert (week.groupby("location").size() == 7).all() and (week.forecast >= 0).all()
@@ -158,7 +168,7 @@ def test_recommendations_hit_more_later_plays_than_the_most_popular_songs(spark,
 
 
 def test_recommendations_equal_scoring_every_song(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "_best_crowd_weight", lambda tastes: 3)
+    monkeypatch.setattr(recommendations, "_best_blend", lambda tastes: (3, 0.75))
     monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 4)
     rng = random.Random(8)
     heard = {str(u): {int(40 * rng.random() ** 2) for _ in range(2 + u)} for u in range(25)}
