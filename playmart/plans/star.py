@@ -62,8 +62,16 @@ def fact_rows(matches: DataFrame) -> Checked:
 
 
 def songplay(events: DataFrame, catalogue: DataFrame) -> Checked:
-    """The play fact: one row per play and catalogue row that it matches exactly."""
-    return fact_rows(match_plays(logged_plays(events), catalogue))
+    """The play fact: one row per play and catalogue row that it matches exactly.
+
+    Plays are divided before they are matched, so the join for the rejects sees only the few that
+    lack a time or a user.
+    """
+    plays, complete = logged_plays(events), present("start_time", "user_id")
+    return Checked(
+        fact_rows(match_plays(plays.where(complete), catalogue)).rows,
+        fact_rows(match_plays(plays.where(~complete), catalogue)).rejects,
+    )
 
 
 def state_age() -> Column:
