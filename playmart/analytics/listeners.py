@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import date_of_day, date_of_week, epoch_day, epoch_week
 from playmart.functions.columns import present, sum_where
-from playmart.functions.events import PLAY_PAGE, SUBSCRIBE_PAGE, is_listener, is_play
+from playmart.functions.events import (
+    CLOSE_ACCOUNT_PAGE,
+    PLAY_PAGE,
+    SUBSCRIBE_PAGE,
+    is_listener,
+    is_play,
+)
 from playmart.operators.aggregates import value_counts
 from playmart.operators.joins import lookup, union_labelled
 from playmart.operators.ranking import count_by, top_k_per_group
@@ -18,6 +24,12 @@ from playmart.session import materialize, materialize_with_totals, small_table
 FUNNEL_PAGES = (PLAY_PAGE, "Advert", "Upgrade", SUBSCRIBE_PAGE)
 ACTIVITY_SPANS_DAYS = (1, 7, 28)
 _WAIT_SLICE_MS = 1_000_000
+_SUBSCRIBER_FLOWS = {
+    "first_seen": ("unknown", "paying"),
+    "upgraded": ("free", "paying"),
+    "downgraded": ("paying", "free"),
+    "closed": ("paying", "closed"),
+}
 
 
 def taste_profiles(songplay: DataFrame) -> DataFrame:
@@ -96,6 +108,45 @@ def active_listeners(events: DataFrame) -> DataFrame:
     return fill_gaps(daily, "day").withColumn("day", date_of_day("day"))
 
 
+def subscriber_balance(events: DataFrame) -> DataFrame:
+    """For every UTC day the paying listeners at its start and end, and the flows between.
+
+    At a day's end a listener is closed once they have closed their account; else paying or free
+    by their latest level, the smallest at equal times; else unknown. Events are first reduced to
+    one row per listener and day, so even the busiest account has few.
+    """
+    newest_level = F.when(present("level"), F.struct(F.bitwise_not("ts"), "level"))
+    days = (
+        events.where(is_listener() & present("ts"))
+        .groupBy("userid", epoch_day("ts").alias("day"))
+        .agg(
+            F.min(newest_level)["level"].alias("level"),
+            F.bool_or(F.col("page") == CLOSE_ACCOUNT_PAGE).alias("closes"),
+        )
+    )
+    so_far = Window.partitionBy("userid").orderBy("day")
+    level = F.last("level", ignorenulls=True).over(so_far)
+    state = (
+        F.when(F.bool_or("closes").over(so_far), "closed")
+        .when(level.isNull(), "unknown")
+        .when(level == "paid", "paying")
+        .otherwise("free")
+    )
+    moves = days.withColumn("after", state).withColumn(
+        "before", F.lag("after", 1, "unknown").over(so_far)
+    )
+    flows = moves.groupBy("day").agg(
+        *(
+            F.count_if((F.col("before") == before) & (F.col("after") == after)).alias(name)
+            for name, (before, after) in _SUBSCRIBER_FLOWS.items()
+        )
+    )
+    change = F.expr("first_seen + upgraded - downgraded - closed")
+    closing = F.sum(change).over(Window.orderBy("day"))
+    balance = fill_gaps(flows, "day").withColumns({"opening": closing - change, "closing": closing})
+    return balance.select(date_of_day("day").alias("day"), "opening", *_SUBSCRIBER_FLOWS, "closing")
+
+
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For each week of sign-ups, how many of its listeners play a song in each week from then."""
     # A listener has one row per week with plays, and perhaps one for all their other events.

@@ -92,6 +92,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.cohort_retention(Dataset(spark, data_dir).events)
 
 
+def subscriber_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paying subscribers of each day: who came, upgraded, downgraded or left."""
+    return listeners.subscriber_balance(Dataset(spark, data_dir).events)
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free listeners on their way from a first play, by an advert, to a subscription."""
     return listeners.upgrade_funnel(Dataset(spark, data_dir).events)

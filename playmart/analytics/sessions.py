@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day, epoch_hour
 from playmart.functions.columns import present, sum_where
-from playmart.functions.events import SUBSCRIBE_PAGE, is_listener, is_play, seconds_played
+from playmart.functions.events import (
+    SUBSCRIBE_PAGE,
+    fingerprint,
+    is_listener,
+    is_play,
+    seconds_played,
+)
 from playmart.functions.text import non_empty
 from playmart.operators.aggregates import with_group_total
 from playmart.operators.joins import lookup
@@ -36,7 +42,8 @@ def session_summary(events: DataFrame) -> DataFrame:
     """When each session ran, how much it played, and its first and last page, ignoring resends."""
     place = F.struct("ts", F.isnull("iteminsession"), "iteminsession", F.isnull("page"), "page")
     return (
-        session_events(events)
+        session_events(events.withColumn("fingerprint", fingerprint()))
+        .select("user_id", "session_id", "ts", "iteminsession", "page", "length", "fingerprint")
         .distinct()
         .groupBy("user_id", "session_id")
         .agg(

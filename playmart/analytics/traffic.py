@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, SECOND_MS, epoch_hour, utc_date
 from playmart.functions.columns import present
-from playmart.functions.events import is_error, is_play
+from playmart.functions.events import fingerprint, is_error, is_play
 from playmart.functions.text import non_empty, platform_of
 from playmart.operators.sequences import RunningSum, fill_gaps, sliced_window
 from playmart.session import materialize
@@ -19,7 +19,8 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     Every play adds one at its start and takes one away at its end. The running sum is cut into
     hours, each of which has at most 3.6 million distinct milliseconds however heavy the traffic.
     """
-    plays = events.where(is_play() & present("ts") & (F.col("length") >= 1)).distinct()
+    plays = events.where(is_play() & present("ts") & (F.col("length") >= 1))
+    plays = plays.select("ts", "length", fingerprint().alias("fingerprint")).distinct()
     # A length too great to add gives a null end: the play outlasts the log.
     end = F.try_add("ts", F.try_multiply(F.col("length").try_cast("bigint"), F.lit(SECOND_MS)))
     moments = materialize(

@@ -31,10 +31,8 @@ def seconds_played() -> Column:
 
 
 def fingerprint() -> Column:
-    """32 bytes that two events share exactly if they agree in every column, nulls included."""
-    # Adding zero turns -0.0 into 0.0, which compares equal but is spelled differently.
-    values = [
-        (F.col(name) + 0.0).alias(name) if kind in ("float", "double") else F.col(name)
-        for name, kind in STAGING_EVENTS.columns.items()
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """A 128-bit hash that two events share if they agree in every column, nulls included."""
+    # The hash passes over nulls, so it is told where they are. It takes -0.0 for 0.0.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in STAGING_EVENTS.columns)
+    halves = (f"lpad(hex(xxhash64({half}, {values})), 16, '0')" for half in (1, 2))
+    return F.expr(f"unhex(concat({', '.join(halves)}))")
