@@ -1,47 +1,145 @@
-"""Applying one delivery to every incrementally kept table of a store."""
+"""One set of tables that batch builds, merged deliveries and streams all keep current."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playmart.functions.calendar import epoch_day
+from playmart.functions.events import fingerprint
 from playmart.maintenance import dimensions
 from playmart.maintenance.facts import PlayFact
+from playmart.maintenance.staged import Staged
 from playmart.maintenance.totals import refresh_daily_totals
 from playmart.operators.joins import lookup
-from playmart.schemas import STAGING_SONGS
+from playmart.schemas import USERS, Table
 from playmart.session import run_together
-from playmart.sources.store import SnapshotTable, Store
+from playmart.sources.journal import Journal
+from playmart.sources.store import KeyedTable, LoadedTable, SnapshotTable, Store
 
 _RECORDING = ("song_id", "title", "artist_name", "duration")
 
 
-def apply_delivery(store: Store, delivery_no: int, events: DataFrame, songs: DataFrame) -> None:
-    """Bring the star schema and the daily totals up to date with new events and catalogue rows.
+class LiveWarehouse:
+    """The seven warehouse tables in a store, where each change takes effect whole and once.
 
-    Delivery ``n`` is two loads. Load ``2n`` takes in the songs and matches the plays that were
-    waiting for them; load ``2n + 1`` takes in the events. After a stop, apply the same delivery
-    again. A recording that is delivered again replaces its earlier rows, so it does not multiply
-    later plays, while a corrected one can still be matched by its former spelling.
+    Rows enter through the staging tables, and :meth:`build` carries those that are new into the
+    star. Stored plays keep their ids. Steps are named by the caller: after a stop, run the same
+    step again before any other. Reports, samples and exports read it like any other warehouse.
     """
-    songs_load, events_load = 2 * delivery_no, 2 * delivery_no + 1
-    fact, catalogue = PlayFact(store), SnapshotTable(store, STAGING_SONGS)
-    usable = songs.dropna(subset=["song_id", "artist_id"])
-    kept = lookup(catalogue.read(), usable.select(*_RECORDING).distinct(), _RECORDING, "left_anti")
-    run_together(
-        store.spark,
-        [
-            lambda: catalogue.replace(songs_load, kept.drop("load_no").unionByName(usable)),
-            lambda: fact.backfill(songs_load, songs),
-            lambda: dimensions.merge_songs(store, songs_load, songs),
-            lambda: dimensions.merge_artists(store, songs_load, songs),
-        ],
-    )
-    run_together(
-        store.spark,
-        [
-            lambda: fact.append_new(events_load, events, catalogue.read()),
-            lambda: dimensions.merge_users(store, events_load, events),
-            lambda: dimensions.extend_time(store, events_load, events),
-            lambda: refresh_daily_totals(store, events_load, events),
-        ],
-    )
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.spark = store.spark
+        self.events = Staged.events(store)
+        self.songs = Staged.songs(store)
+        self.fact = PlayFact(store)
+
+    def read(self, table: Table) -> DataFrame:
+        """The stored rows of one of the seven tables or their quarantines, as declared."""
+        kind = KeyedTable if table == USERS else LoadedTable
+        return kind(self.store, table).read().select(*table.columns)
+
+    def stage(self, step: str, events: DataFrame, songs: DataFrame) -> None:
+        """Append typed rows to the staging tables, unchanged."""
+        load_no = self.store.load_number(step)
+        run_together(
+            self.spark,
+            [
+                partial(self.events.append_typed, load_no, events),
+                partial(self.songs.append_typed, load_no, songs),
+            ],
+        )
+
+    def build(self) -> None:
+        """Bring the star and the daily totals up to date, reading only newly staged rows.
+
+        New songs are matched to the plays that have none yet, and new plays to all songs.
+        """
+        sources = [(self.songs, self._build_from_songs), (self.events, self._build_from_events)]
+        # A build that was stopped is finished on its own rows before any newer ones are looked at.
+        for staged, build in sources:
+            self._catch_up(staged, self._journal(staged, "begun").last().number, build)
+        for staged, build in sources:
+            self._catch_up(staged, staged.rows.last_load(), build)
+
+    def merge_events(self, step: str, events: DataFrame) -> None:
+        """Stage and build those ``events`` that equal no staged one. Their own repeats stay."""
+        self.events.append_typed(self.store.load_number(step), self._not_yet_staged(events))
+        self.build()
+
+    def merge_songs(self, step: str, songs: DataFrame) -> None:
+        """Take in additions and corrections to the catalogue, and match the plays that waited.
+
+        A recording that is delivered again replaces its earlier rows, so it does not multiply
+        later plays, while a corrected one can still be matched by its former spelling.
+        """
+        self.build()
+        load_no, done = self.store.load_number(step), self._journal(self.songs, "done")
+        if done.last().number < load_no:
+            done.write(load_no)
+        catalogue = SnapshotTable(self.store, self.songs.rows.table)
+        usable = songs.dropna(subset=["song_id", "artist_id"])
+        delivered = usable.select(*_RECORDING).distinct()
+        kept = lookup(catalogue.read(), delivered, _RECORDING, "left_anti")
+        merged = kept.unionByName(usable, allowMissingColumns=True)
+        run_together(
+            self.spark,
+            [
+                partial(catalogue.replace, load_no, merged),
+                partial(self.fact.backfill, load_no, songs),
+                partial(dimensions.merge_songs, self.store, load_no, songs),
+                partial(dimensions.merge_artists, self.store, load_no, songs),
+            ],
+        )
+
+    def _catch_up(self, staged: Staged, last: int, build: Callable[[int, DataFrame], None]) -> None:
+        """Build from the staged loads up to ``last`` that no build has taken yet."""
+        begun, done = self._journal(staged, "begun"), self._journal(staged, "done")
+        if (first := done.last().number + 1) > last:
+            return
+        if not begun.has(last):
+            begun.write(last)
+        load_no = self.store.load_number(f"build-{staged.table.name}-{last}")
+        build(load_no, staged.table.conform(staged.rows.read_load(first, last)))
+        done.write(last)
+
+    def _build_from_songs(self, load_no: int, songs: DataFrame) -> None:
+        jobs = [partial(dimensions.add_versions, self.store, load_no, songs)]
+        if self.fact.rows.loads():
+            jobs.append(partial(self.fact.backfill, load_no, songs))
+        run_together(self.spark, jobs)
+
+    def _build_from_events(self, load_no: int, events: DataFrame) -> None:
+        others = (
+            dimensions.merge_users,
+            dimensions.extend_time,
+            dimensions.quarantine_keyless,
+            refresh_daily_totals,
+        )
+        jobs = [partial(job, self.store, load_no, events) for job in others]
+        built_songs = self.songs.rows.read_load(0, self._journal(self.songs, "done").last().number)
+        jobs.append(partial(self.fact.append, load_no, events, built_songs))
+        run_together(self.spark, jobs)
+
+    def _not_yet_staged(self, events: DataFrame) -> DataFrame:
+        """A resent event has the time of the original, so only the batch's days are compared."""
+        ts, day = F.col("ts"), epoch_day("ts")
+        first, last, days = events.agg(F.min(ts), F.max(ts), F.collect_set(day)).first()
+        near = ts.isNull() | (ts.between(first, last) & day.isin(days))
+        staged = self.events.rows.read().where(near).select(fingerprint().alias("fingerprint"))
+        entries = events.withColumn("fingerprint", fingerprint())
+        return lookup(entries, staged, ["fingerprint"], "left_anti")
+
+    def _journal(self, staged: Staged, state: str) -> Journal:
+        return Journal(self.spark, f"{self.store.folder}/_builds/{staged.table.name}/{state}")
+
+
+def apply_delivery(store: Store, delivery_no: int, events: DataFrame, songs: DataFrame) -> None:
+    """Merge a delivery's songs and then its events. After a stop, apply the same one again."""
+    warehouse = LiveWarehouse(store)
+    warehouse.merge_songs(f"delivery-{delivery_no}-songs", songs)
+    warehouse.merge_events(f"delivery-{delivery_no}-events", events)

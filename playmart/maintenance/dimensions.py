@@ -1,22 +1,25 @@
 """Merging a delivery into stored dimensions, without going back to earlier deliveries.
 
-Each function applies one numbered load and returns the table as it is afterwards. ``outcome``
+Each function applies one numbered load; a merge returns the table as it is afterwards. ``outcome``
 says what the latest load did to a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import present
 from playmart.functions.text import non_empty
 from playmart.operators.aggregates import value_counts
+from playmart.operators.constraints import Checked
 from playmart.operators.joins import lookup, union_labelled
 from playmart.plans import star
-from playmart.schemas import ARTISTS, SONGS, TIME, USERS, quarantine_of
+from playmart.schemas import ARTISTS, SONGS, TIME, USERS, Table, quarantine_of
 from playmart.session import run_together
-from playmart.sources.store import AppendTable, SnapshotTable, Store
+from playmart.sources.store import AppendTable, KeyedTable, SnapshotTable, Store
 
 MERGED_USERS = USERS.with_columns(last_ts="bigint", outcome="string")
 MERGED_SONGS = SONGS.with_columns(outcome="string")
@@ -24,24 +27,55 @@ MERGED_ARTISTS = ARTISTS.with_columns(outcome="string")
 
 
 def merge_users(store: Store, load_no: int, events: DataFrame) -> DataFrame:
-    """Keep each user's newest state. It is stored with its time, so a late row cannot undo it."""
-    table = SnapshotTable(store, MERGED_USERS)
-    state = ["user_id", *star.USER_DETAILS, "last_ts"]
-    states = union_labelled(
-        "origin",
-        {
-            "stored": table.read().select(*state),
-            "delivered": star.user_states(events.where(present("userid"))),
-        },
-    )
-    details = F.struct(*star.USER_DETAILS)
+    """Keep each user's newest state. It is stored with its time, so a late row cannot undo it.
+
+    Only the users of ``events`` are compared, and only those whose state is newer are written.
+    """
+    table = KeyedTable(store, MERGED_USERS)
+    delivered = star.user_states(events.where(present("userid")))
+    stored = table.read(delivered).select(*delivered.columns)
+    states = union_labelled("origin", {"stored": stored, "delivered": delivered})
+    state = F.struct(F.struct(*star.USER_DETAILS).alias("details"), "last_ts")
     merged = states.groupBy("user_id").agg(
-        F.min_by(F.struct(details.alias("details"), "last_ts"), star.state_age()).alias("newest"),
-        F.max(F.when(F.col("origin") == "stored", details)).alias("before"),
+        F.min_by(state, star.state_age()).alias("newest"),
+        F.max(F.when(F.col("origin") == "stored", state)).alias("before"),
     )
-    outcome = _outcome(F.col("before"), F.col("newest.details"))
-    table.replace(load_no, merged.select("user_id", "newest.details.*", "newest.last_ts", outcome))
-    return table.read()
+    outcome = _outcome(F.col("before.details"), F.col("newest.details"))
+    changed = merged.where(~F.equal_null("newest", "before"))
+    table.upsert(load_no, changed.select("user_id", "newest.details.*", "newest.last_ts", outcome))
+    return stored_users(store)
+
+
+def stored_users(store: Store) -> DataFrame:
+    """The users that :func:`merge_users` has stored."""
+    table = KeyedTable(store, MERGED_USERS)
+    outcome = F.when(F.col("load_no") == table.last_load(), F.col("outcome"))
+    return table.read().withColumn("outcome", outcome.otherwise("unchanged"))
+
+
+def add_versions(store: Store, load_no: int, catalogue: DataFrame) -> None:
+    """Add every version of a song or an artist that is not stored yet, and replace none."""
+
+    def add(table: Table, columns: Sequence[str], derived: Checked) -> None:
+        stored = AppendTable(store, table)
+        new = lookup(derived.rows, stored.read(), columns, "left_anti", nulls_match=True)
+        stored.append(load_no, new.withColumn("outcome", F.lit("inserted")))
+        AppendTable(store, quarantine_of(table)).append(load_no, derived.rejects)
+
+    run_together(
+        store.spark,
+        [
+            lambda: add(MERGED_SONGS, list(SONGS.columns), star.songs(catalogue)),
+            lambda: add(MERGED_ARTISTS, list(ARTISTS.columns), star.artists(catalogue)),
+        ],
+    )
+
+
+def quarantine_keyless(store: Store, load_no: int, events: DataFrame) -> None:
+    """Set aside what the user and time dimensions reject: the rows whose key would be null."""
+    for table, derive, key in ((USERS, star.users, "userid"), (TIME, star.time, "ts")):
+        rejects = derive(events.where(~present(key))).rejects
+        AppendTable(store, quarantine_of(table)).append(load_no, rejects)
 
 
 def merge_songs(store: Store, load_no: int, catalogue: DataFrame) -> DataFrame:
@@ -68,7 +102,7 @@ def merge_artists(store: Store, load_no: int, catalogue: DataFrame) -> DataFrame
     """Keep one row per artist. A delivered detail wins, but a missing one erases nothing."""
     table = SnapshotTable(store, MERGED_ARTISTS)
     details = [name for name in ARTISTS.columns if name != ARTISTS.key]
-    stored = table.read().select("artist_id", F.struct(*details).alias("before"))
+    stored = table.read().groupBy("artist_id").agg(F.max(F.struct(*details)).alias("before"))
     merged = stored.join(usual_artist_details(catalogue), "artist_id", "full").withColumns(
         {name: F.coalesce(name, f"before.{name}") for name in details}
     )

@@ -10,7 +10,8 @@ from playmart.maintenance.ledger import EventLedger, as_entries
 from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.plans import star
 from playmart.schemas import SONGPLAY, Table, quarantine_of
-from playmart.session import cached, run_together
+from playmart.session import run_together
+from playmart.sources.files import temporary_table
 from playmart.sources.store import AppendTable, SnapshotTable, Store, days_in
 
 UNMATCHED_PLAYS = Table(
@@ -43,7 +44,7 @@ class PlayFact:
 
     def append(self, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
         """Match every play among ``events`` to the catalogue, and add the pairs."""
-        with cached(star.match_plays(star.logged_plays(events), catalogue)) as matches:
+        with temporary_table(star.match_plays(star.logged_plays(events), catalogue)) as matches:
             rows, rejects = star.fact_rows(matches)
             run_together(
                 self.spark,
@@ -56,35 +57,34 @@ class PlayFact:
 
     def append_new(self, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
         """Like :meth:`append`, but skip the events that this method was given in earlier loads."""
-        entries = as_entries(events.where(is_play()))
-        days = days_in(entries)
-        unseen = self._delivered.unseen_before(load_no, days, entries)
-        run_together(
-            self.spark,
-            [
-                lambda: self.append(load_no, unseen, catalogue),
-                lambda: self._delivered.admit(load_no, days, entries),
-            ],
-        )
+        with temporary_table(as_entries(events.where(is_play()))) as entries:
+            days = days_in(entries)
+            unseen = self._delivered.unseen_before(load_no, days, entries)
+            run_together(
+                self.spark,
+                [
+                    lambda: self.append(load_no, unseen, catalogue),
+                    lambda: self._delivered.admit(load_no, days, entries),
+                ],
+            )
 
     def backfill(self, load_no: int, new_catalogue: DataFrame) -> None:
         """Add the waiting plays that a catalogue delivery matches, without reading old events."""
         if self._left_by_backfill.is_finished(load_no):
             return
-        with cached(star.match_plays(self.waiting(), new_catalogue)) as matches:
+        with temporary_table(star.match_plays(self.waiting(), new_catalogue)) as matches:
             self._append_with_ids(load_no, star.fact_rows(matches).rows)
             self._left_by_backfill.replace(load_no, _waiting(matches))
 
     def waiting(self) -> DataFrame:
         """The plays that the last backfill left over, and those that found no song since."""
-        last_backfill = max((load.number for load in self._left_by_backfill.loads()), default=-1)
-        unmatched = self._unmatched.read()
-        since = unmatched.where(unmatched.load_no > last_backfill)
+        last_backfill = self._left_by_backfill.last_load()
+        since = self._unmatched.read_load(last_backfill + 1, self._unmatched.last_load())
         return self._left_by_backfill.read().unionByName(since).drop("load_no")
 
     def _append_with_ids(self, load_no: int, rows: DataFrame) -> None:
-        # Ids rise from load to load, so the newest load with any rows holds the greatest.
-        newest_first = (self.rows.read_load(load.number) for load in reversed(self.rows.loads()))
+        # Ids rise from load to load, so the newest folder with any rows holds the greatest.
+        newest_first = (self.rows.read_folders([load]) for load in reversed(self.rows.loads()))
         unused = (next_surrogate_key(load, SONGPLAY.key) for load in newest_first)
         first = next(filter(None, unused), 0)
         self.rows.append(load_no, with_surrogate_key(rows, SONGPLAY.key, first))

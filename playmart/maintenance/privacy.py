@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE, is_listener
+from playmart.maintenance.history import LEVEL_HISTORY
+from playmart.maintenance.staged import Staged
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import count_by
 from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS, Table, quarantine_of
 from playmart.session import materialize, run_together, small_table
+from playmart.sources.store import LoadedTable, Store
 from playmart.sources.warehouse import Warehouse
 
 # A quarantined record need not be valid JSON, so its user id is found by pattern.
 _USER_ID = r'"(?:userId|user_id)"\s*:\s*"?([^",}]*)'
+_REPORT = "table_name string, rows_before bigint, rows_after bigint, accounts bigint"
 
 
 def purge_closed_accounts(warehouse: Warehouse) -> DataFrame:
@@ -23,46 +28,70 @@ def purge_closed_accounts(warehouse: Warehouse) -> DataFrame:
 
     Returns ``table_name``, ``rows_before``, ``rows_after`` and the number of ``accounts`` found
     in the table. The events go last because they say who left: after a stop, run the purge again.
-    Quarantined events and plays go too, as far as a user id can still be read in them.
+    The level history goes too, and quarantined rows as far as a user id can be read in them.
     """
-    spark = warehouse.spark
-    quarantines = [quarantine_of(STAGING_EVENTS), quarantine_of(SONGPLAY)]
-    for table in (SONGPLAY, USERS, STAGING_EVENTS, *quarantines):
+    others = [SONGPLAY, USERS, LEVEL_HISTORY, *map(quarantine_of, (STAGING_EVENTS, SONGPLAY))]
+    for table in (STAGING_EVENTS, *others):
         warehouse.finish_rewrite(table)
-    closed = materialize(
-        warehouse.read(STAGING_EVENTS)
-        .where(is_listener() & (F.col("page") == CLOSE_ACCOUNT_PAGE))
-        .select(F.col("userid").alias("closed_id"))
-        .distinct()
-    )
-    songplay, users, *_ = run_together(
-        spark,
-        [partial(_purge, warehouse, closed, table, "user_id") for table in (SONGPLAY, USERS)]
-        + [partial(_purge_quarantine, warehouse, closed, table) for table in quarantines],
-    )
-    return small_table(
-        spark,
-        [_purge(warehouse, closed, STAGING_EVENTS, "userid"), songplay, users],
-        "table_name string, rows_before bigint, rows_after bigint, accounts bigint",
-    )
+    closed = _closed_accounts(warehouse.read(STAGING_EVENTS))
+
+    def purge(table: Table) -> tuple:
+        read, rewrite = partial(warehouse.read, table), partial(warehouse.rewrite, table)
+        return table.name, *_purge(closed, read, rewrite)
+
+    songplay, users, *_ = run_together(warehouse.spark, [partial(purge, t) for t in others])
+    return small_table(warehouse.spark, [purge(STAGING_EVENTS), songplay, users], _REPORT)
+
+
+def purge_store(store: Store, events: DataFrame | None = None) -> DataFrame:
+    """Like :func:`purge_closed_accounts`, for every table of a store that names users.
+
+    ``events`` say who left; by default they are the store's staged ones. Replaced files that this
+    run wrote are removed at once. Those of earlier runs are no longer read, but still hold the
+    rows until their table's ``obsolete_folders()`` are removed.
+    """
+    staged = Staged.events(store).rows
+    closed = _closed_accounts(staged.read() if events is None else events)
+
+    def purge(table: LoadedTable) -> tuple:
+        counts = _purge(closed, table.read, table.rewrite)
+        store.remove_replaced(table.table.name)
+        return table.table.name, *counts
+
+    others = [
+        partial(purge, table)
+        for table in store.tables()
+        if table.folder != staged.folder and _user_of(table.table.columns) is not None
+    ]
+    purged = run_together(store.spark, others)
+    return small_table(store.spark, [purge(staged), *purged], _REPORT)
+
+
+def _closed_accounts(events: DataFrame) -> DataFrame:
+    closings = events.where(is_listener() & (F.col("page") == CLOSE_ACCOUNT_PAGE))
+    return materialize(closings.select(F.col("userid").alias("closed_id")).distinct())
 
 
-def _purge_quarantine(warehouse: Warehouse, closed: DataFrame, table: Table) -> None:
-    records = warehouse.read(table).withColumn("closed_id", F.regexp_extract("record", _USER_ID, 1))
-    if not lookup(records, closed, ["closed_id"], "left_semi").isEmpty():
-        warehouse.rewrite(table, lookup(records, closed, ["closed_id"], "left_anti"))
+def _user_of(columns: Collection[str]) -> Column | None:
+    """Whose row it is, in a table with these columns."""
+    for name in ("user_id", "userid"):
+        if name in columns:
+            return F.col(name)
+    return F.regexp_extract("record", _USER_ID, 1) if "record" in columns else None
 
 
 def _purge(
-    warehouse: Warehouse, closed: DataFrame, table: Table, user: str
-) -> tuple[str, int, int, int]:
-    stored = warehouse.read(table)
+    closed: DataFrame, read: Callable[[], DataFrame], rewrite: Callable[[DataFrame], None]
+) -> tuple[int, int, int]:
+    stored = read()
+    stored = stored.withColumn("_user", _user_of(stored.columns))
     rows_before, accounts = (
-        count_by(stored, [user], "n")
-        .join(closed, F.col(user) == F.col("closed_id"), "left")
+        count_by(stored, ["_user"], "n")
+        .join(closed, F.col("_user") == F.col("closed_id"), "left")
         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("closed_id"))
         .first()
     )
-    if accounts:
-        warehouse.rewrite(table, lookup(stored, closed.toDF(user), [user], "left_anti"))
-    return table.name, rows_before, warehouse.read(table).count(), accounts
+    if not accounts:
+        return rows_before, rows_before, 0
+    rewrite(lookup(stored, closed.toDF("_user"), ["_user"], "left_anti"))
+    return rows_before, read().count(), accounts

@@ -6,22 +6,36 @@ delivery as load 2, and return what is then stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.text import non_empty
 from playmart.maintenance import dimensions, exports, history, privacy, totals
+from playmart.maintenance.copies import remove_copied_plays
 from playmart.maintenance.deliveries import apply_delivery
 from playmart.maintenance.facts import PlayFact
-from playmart.operators.keys import with_surrogate_key
+from playmart.maintenance.staged import PLACE, Staged
+from playmart.operators.joins import union_labelled
+from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.plans.build import StarBuild
 from playmart.plans.inputs import play_fact
 from playmart.plans.reports import top_users
 from playmart.schemas import SONGPLAY, STAGING_EVENTS, USERS
 from playmart.session import run_together, scratch_folder
 from playmart.sources.datasets import Dataset
-from playmart.sources.store import DailyTable, SnapshotTable, Store
+from playmart.sources.json_records import JsonColumn
+from playmart.sources.store import DailyTable, Store
 from playmart.sources.warehouse import Warehouse
 
+NEWLY_LOGGED = (
+    JsonColumn("trial_group", "string", "$.trial.group"),
+    JsonColumn("first_tag", "string", "$.tags[0]"),
+    JsonColumn("offline", "boolean", "$.offline"),
+)
+
 
 def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact after adding the next batch, less the events that were delivered before."""
@@ -81,8 +95,55 @@ def incremental_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     apply_delivery(store, 0, data.events, data.catalogue)
     apply_delivery(store, 1, data.new_events, data.new_catalogue)
-    users = SnapshotTable(store, dimensions.MERGED_USERS).read()
-    return top_users(PlayFact(store).rows.read(), users)
+    return top_users(PlayFact(store).rows.read(), dimensions.stored_users(store))
+
+
+def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of two appending runs without its copies: each play's run, and how many went."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    StarBuild(warehouse, data.events, data.catalogue).run([SONGPLAY])
+    second_run_from = next_surrogate_key(warehouse.read(SONGPLAY), SONGPLAY.key)
+    both = data.events.union(data.new_events), data.catalogue.union(data.new_catalogue)
+    StarBuild(warehouse, *both).run([SONGPLAY])
+
+    removed = remove_copied_plays(warehouse)
+    run_no = F.when(F.col(SONGPLAY.key) < second_run_from, 1).otherwise(2)
+    plays = warehouse.read(SONGPLAY).withColumn("run_no", run_no)
+    return plays.join(removed, SONGPLAY.key, "left").fillna(0, ["removed"])
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw records, replay the repairs handed in, and say what became of each record."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+
+    def outcomes(source: str, staged: Staged, records: DataFrame, *shown: str) -> DataFrame:
+        staged.load(1, records)
+        staged.replay(2, data.repairs.where(F.col("source") == source))
+        outcome = "if(repair_id IS NULL, 'loaded', 'repaired')"
+        stored = staged.rows.read().selectExpr(*PLACE, outcome, "repair_id", *shown)
+        stored = stored.toDF(*PLACE, "outcome", "repair_id", "artist", "title", "seconds", "ts")
+        waiting = staged.quarantine.read().select(*PLACE, F.lit("quarantined").alias("outcome"))
+        return stored.unionByName(waiting, allowMissingColumns=True)
+
+    of_events = Staged.events(store), data.log_lines, "artist", "song", "length", "ts"
+    of_songs = Staged.songs(store), data.song_files, "artist_name", "title", "duration", "NULL"
+    events, songs = run_together(
+        spark, [partial(outcomes, "events", *of_events), partial(outcomes, "songs", *of_songs)]
+    )
+    return union_labelled("source", {"events": events, "songs": songs})
+
+
+def evolve_event_schema(
+    spark: SparkSession, data_dir: str, added: Sequence[JsonColumn] = NEWLY_LOGGED
+) -> DataFrame:
+    """Add columns to the stored events, go on loading, and count old and new rows by them."""
+    data, staged = Dataset(spark, data_dir), Staged.events(Store.scratch(spark))
+    staged.append_typed(1, data.events)
+    staged.load(2, data.log_lines, added)
+    groups = staged.rows.read().groupBy("load_no", "page", *(column.name for column in added))
+    return groups.agg(
+        F.count("*").alias("events"), F.count_distinct(non_empty("userid")).alias("listeners")
+    )
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,13 @@ class StarBuild:
             "step_no int, table_name string, status string, bad_rows bigint, row_count bigint",
         )
 
+    def insert_if_clean(self, table: Table) -> int:
+        """Append to ``table`` unless input rows break its constraints, and return how many do."""
+        bad_rows = self._inputs_at_fault(table).count()
+        if not bad_rows:
+            self.warehouse.append(table, self.derive(table).rows)
+        return bad_rows
+
     def resume(self, tables: Sequence[Table] = STAR_TABLES) -> None:
         """Build, in order, those ``tables`` that the build log does not list as finished.
 
@@ -127,11 +134,9 @@ class StarBuild:
     def _insert_strictly(self, table: Table) -> tuple[str, str, int | None, int]:
         status, bad_rows = "failed", None
         try:
-            bad_rows = self._inputs_at_fault(table).count()
-            if bad_rows:
+            if bad_rows := self.insert_if_clean(table):
                 log.warning("%s was not filled: %d input rows are at fault", table.name, bad_rows)
             else:
-                self.warehouse.append(table, self.derive(table).rows)
                 status = "done"
         except (PySparkException, Py4JJavaError):
             log.exception("%s was not filled", table.name)

@@ -7,22 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.constraints import count_violations, width_rules
 from playmart.operators.joins import union_labelled
 from playmart.operators.sampling import random_rows
-from playmart.schemas import WAREHOUSE_TABLES, Table
+from playmart.schemas import WAREHOUSE_TABLES, Table, quarantine_of
 from playmart.session import small_table
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Tables, Warehouse
 
 SAMPLE_SIZE = 10
 
 
-def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+def row_counts(warehouse: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
     size = F.count("*").alias("row_count")
     return union_labelled("table_name", {t.name: warehouse.read(t).agg(size) for t in tables})
 
 
-def key_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+def stored_and_quarantined(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
+    """``table_name``, ``rows_stored`` and ``rows_quarantined`` of each table."""
+
+    def sizes(table: Table) -> DataFrame:
+        quarantined = warehouse.read(quarantine_of(table)).agg(F.count("*")).scalar()
+        stored = warehouse.read(table).agg(F.count("*").alias("rows_stored"))
+        return stored.withColumn("rows_quarantined", quarantined)
+
+    return union_labelled("table_name", {table.name: sizes(table) for table in tables})
+
+
+def width_report(warehouse: Tables, table: Table, offered: DataFrame) -> DataFrame:
+    """Per text column, the ``offered`` rows that are ``too_wide`` and the stored ``max_bytes``."""
+    too_wide = count_violations(offered, width_rules(table))
+    widest = [F.max(F.octet_length(name)).alias(name) for name in table.widths]
+    stored = warehouse.read(table).agg(*widest).unpivot([], None, "column_name", "max_bytes")
+    columns = too_wide.join(stored, "column_name").withColumn("table_name", F.lit(table.name))
+    sizes = stored_and_quarantined(warehouse, [table])
+    return columns.select(
+        "table_name",
+        "column_name",
+        F.col("violations").alias("too_wide"),
+        "max_bytes",
+        *(sizes.select(name).scalar().alias(name) for name in ("rows_stored", "rows_quarantined")),
+    )
+
+
+def key_counts(warehouse: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """:func:`row_counts` with ``key_count``, the distinct keys; null for a table without one."""
 
     def counts(table: Table) -> DataFrame:
@@ -45,7 +73,7 @@ def describe(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -
 
 
 def sample_tables(
-    warehouse: Warehouse,
+    warehouse: Tables,
     tables: Sequence[Table] = WAREHOUSE_TABLES,
     size: int = SAMPLE_SIZE,
     seed: int | None = None,

@@ -5,15 +5,20 @@ Jobs that store tables get a new scratch warehouse, and their result is read bac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.constraints import Checked
-from playmart.operators.joins import union_labelled
+from playmart.operators.joins import union_all, union_labelled
 from playmart.plans import build, etl, inspection, reports, staging, star
 from playmart.plans.build import StarBuild
 from playmart.plans.inputs import bucketed_scratch_warehouse, play_fact, raw_folders
 from playmart.schemas import (
     ARTISTS,
+    EVENT_PATHS,
     SONGPLAY,
     SONGS,
     STAGING_EVENTS,
@@ -25,12 +30,17 @@ from playmart.schemas import (
     Table,
     quarantine_of,
 )
-from playmart.session import materialize
+from playmart.session import materialize, run_together
 from playmart.sources.archives import restore_files
 from playmart.sources.datasets import Dataset
 from playmart.sources.files import temporary_folder
+from playmart.sources.raw_files import RawFiles, read_lines, read_whole_files
 from playmart.sources.warehouse import Warehouse
 
+# One file, part of a name and everything; a folder, a wrongly cased name and everything.
+LOG_PREFIXES = ("logs/2021/02/2021-02-08-c0000.json", "logs/2021/02/2021-02-1", "")
+SONG_PREFIXES = ("catalog/A/", "Catalog", "")
+
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the raw files: table sizes, top users and top locations."""
@@ -38,6 +48,14 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         return etl.run_etl(Warehouse.scratch(spark), logs, songs)
 
 
+def etl_keep_going(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job strictly on top of a staged delivery, and give every step's status."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    staging.stage_typed(warehouse, data.new_events, data.new_catalogue)
+    with raw_folders(spark, data_dir) as (logs, songs):
+        return etl.run_etl_strictly(warehouse, logs, songs)
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds staged rows, and list the columns of its empty tables."""
     warehouse = _staged_warehouse(spark, data_dir)
@@ -77,6 +95,43 @@ def load_staging_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         return staging.load_staging_strictly(Warehouse.scratch(spark), logs, songs)
 
 
+def load_by_prefix(
+    spark: SparkSession,
+    data_dir: str,
+    log_prefixes: Sequence[str] = LOG_PREFIXES,
+    song_prefixes: Sequence[str] = SONG_PREFIXES,
+) -> DataFrame:
+    """Load the files under each prefix in turn; count what each file stored and quarantined."""
+    warehouse, accounts = Warehouse.scratch(spark), {}
+
+    def load(first_no: int, source: str, table: Table, read, folder, prefixes, paths) -> None:
+        for load_no, prefix in enumerate(prefixes, first_no):
+            records = read(spark, RawFiles(folder, prefix))
+            account = staging.load_and_account(warehouse, table, records, paths)
+            accounts[load_no] = account.select(F.lit(source).alias("source"), "*")
+
+    with raw_folders(spark, data_dir) as (logs, songs):
+        of_logs = ("events", STAGING_EVENTS, read_lines, logs, log_prefixes, EVENT_PATHS)
+        of_songs = ("songs", STAGING_SONGS, read_whole_files, songs, song_prefixes, None)
+        after_logs = len(log_prefixes) + 1
+        run_together(spark, [partial(load, 1, *of_logs), partial(load, after_logs, *of_songs)])
+    return union_labelled("load_no", accounts)
+
+
+def enforce_table_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two deliveries to staging tables that carry their widths; report on each column."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    for table in STAGING_TABLES:
+        warehouse.create(table, enforce_widths=True)
+    deliveries = [(data.events, data.catalogue), (data.new_events, data.new_catalogue)]
+    after = {}
+    for load_no, delivery in enumerate(deliveries, 1):
+        staging.stage_typed(warehouse, *delivery)
+        parts = map(partial(inspection.width_report, warehouse), STAGING_TABLES, delivery)
+        after[load_no] = materialize(union_all(parts))
+    return union_labelled("load_no", after)
+
+
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five star tables, and count their rows and keys."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -1,11 +1,3 @@
 WITH staging_events AS MATERIALIZED {{load_event_logs}},
 staging_songs AS MATERIALIZED {{load_song_files}}
-SELECT
-    'rows' AS section,
-    list_position(
-        ['staging_events', 'staging_songs', 'songplay', 'users', 'songs', 'artists', 'time'], table_name
-    )::INTEGER AS position,
-    table_name AS name, NULL AS last_name, row_count AS cnt
-FROM {{warehouse_counts}}
-UNION ALL
-SELECT * FROM {{run_reports}}
+FROM {{warehouse_summary}}

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.constraints import Checked
 from playmart.operators.joins import lookup, union_labelled
+from playmart.plans.build import insert
 from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS, Table, quarantine_of
-from playmart.session import cached, materialize, run_together
+from playmart.session import materialize, run_together
+from playmart.sources.files import temporary_table
 from playmart.sources.json_records import bad_records, is_bad, is_good, parse_records
-from playmart.sources.raw_files import read_lines, read_whole_files
+from playmart.sources.raw_files import Location, read_lines, read_whole_files
 from playmart.sources.warehouse import Warehouse
 
 
@@ -19,35 +22,47 @@ def load_records(
     warehouse: Warehouse, table: Table, raw: DataFrame, paths: Sequence[str] | None = None
 ) -> None:
     """Parse raw records once; append the good ones to ``table`` and quarantine the bad ones."""
-    with cached(parse_records(raw, table, paths)) as parsed:
-        warehouse.append(quarantine_of(table), bad_records(parsed))
-        warehouse.append(table, parsed.where(is_good()))
+    with temporary_table(parse_records(raw, table, paths)) as parsed:
+        insert(warehouse, table, Checked(parsed.where(is_good()), bad_records(parsed)))
+
+
+def load_and_account(
+    warehouse: Warehouse, table: Table, raw: DataFrame, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`load_records`, with ``rows_stored`` and ``quarantined`` per non-blank file."""
+    with temporary_table(parse_records(raw, table, paths)) as parsed:
+        insert(warehouse, table, Checked(parsed.where(is_good()), bad_records(parsed)))
+        per_file = parsed.where(is_good() | is_bad()).groupBy("file_path")
+        stored, quarantined = F.count_if(is_good()), F.count_if(is_bad())
+        return materialize(
+            per_file.agg(stored.alias("rows_stored"), quarantined.alias("quarantined"))
+        )
 
 
 def load_event_logs(
     warehouse: Warehouse,
-    folder: str,
+    logs: Location,
     paths: Sequence[str] = EVENT_PATHS,
     table: Table = STAGING_EVENTS,
 ) -> None:
-    """Load all JSON-lines files below ``folder``. The n-th key path fills the n-th column."""
-    load_records(warehouse, table, read_lines(warehouse.spark, folder), paths)
+    """Load the JSON-lines files of a folder, pattern or prefix. Key paths fill columns in order."""
+    load_records(warehouse, table, read_lines(warehouse.spark, logs), paths)
 
 
-def load_song_files(warehouse: Warehouse, folder: str, table: Table = STAGING_SONGS) -> None:
-    """Load all one-record JSON files below ``folder``, matching keys to column names."""
-    load_records(warehouse, table, read_whole_files(warehouse.spark, folder))
+def load_song_files(warehouse: Warehouse, songs: Location, table: Table = STAGING_SONGS) -> None:
+    """Load the one-record JSON files of a folder, pattern or prefix, matching keys to columns."""
+    load_records(warehouse, table, read_whole_files(warehouse.spark, songs))
 
 
 def load_staging(
-    warehouse: Warehouse, logs_folder: str, songs_folder: str, paths: Sequence[str] = EVENT_PATHS
+    warehouse: Warehouse, logs: Location, songs: Location, paths: Sequence[str] = EVENT_PATHS
 ) -> None:
     """Load both staging tables, setting bad records aside."""
     run_together(
         warehouse.spark,
         [
-            lambda: load_event_logs(warehouse, logs_folder, paths),
-            lambda: load_song_files(warehouse, songs_folder),
+            lambda: load_event_logs(warehouse, logs, paths),
+            lambda: load_song_files(warehouse, songs),
         ],
     )
 
@@ -76,7 +91,7 @@ def load_whole_or_not_at_all(
     there are. The bad records go to the quarantine. Returns one row per load: ``prefix``,
     ``records``, ``bad_records``, ``status`` and ``rows_stored``.
     """
-    with cached(parse_records(raw.withColumn("prefix", prefix), table, paths)) as parsed:
+    with temporary_table(parse_records(raw.withColumn("prefix", prefix), table, paths)) as parsed:
         loads = materialize(
             parsed.groupBy("prefix").agg(
                 F.count_if(is_good() | is_bad()).alias("records"),
@@ -96,7 +111,7 @@ def load_whole_or_not_at_all(
 
 
 def load_staging_strictly(
-    warehouse: Warehouse, logs_folder: str, songs_folder: str, paths: Sequence[str] = EVENT_PATHS
+    warehouse: Warehouse, logs: Location, songs: Location, paths: Sequence[str] = EVENT_PATHS
 ) -> DataFrame:
     """Stage logs, then songs, with no error tolerance, and report on each load by ``source``.
 
@@ -106,10 +121,10 @@ def load_staging_strictly(
     own_file, own_folder = F.col("file_path"), F.regexp_extract("file_path", r"(?s)^(.*)/", 1)
     reports = {
         "events": load_whole_or_not_at_all(
-            warehouse, STAGING_EVENTS, read_lines(spark, logs_folder), own_file, paths
+            warehouse, STAGING_EVENTS, read_lines(spark, logs), own_file, paths
         ),
         "songs": load_whole_or_not_at_all(
-            warehouse, STAGING_SONGS, read_whole_files(spark, songs_folder), own_folder
+            warehouse, STAGING_SONGS, read_whole_files(spark, songs), own_folder
         ),
     }
     return union_labelled("source", reports)

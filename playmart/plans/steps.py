@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from playmart.functions import calendar
 from playmart.functions.columns import present
 from playmart.functions.events import is_play
-from playmart.functions.text import parse_year
-from playmart.operators.constraints import check, enforce, width_rules, year_rule
+from playmart.functions.text import parse_as, parse_year
+from playmart.operators.constraints import year_rule
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import count_by
+from playmart.operators.ranking import count_by, most_frequent
 from playmart.operators.sampling import random_rows
 from playmart.operators.sequences import RunningSum, global_window
 from playmart.plans import inspection, reports, staging, star
+from playmart.plans.build import StarBuild
 from playmart.plans.inputs import bucketed_scratch_warehouse, play_fact
 from playmart.schemas import (
     ARTISTS,
@@ -25,6 +26,7 @@ from playmart.schemas import (
     SONGPLAY,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     WAREHOUSE_TABLES,
 )
 from playmart.session import small_table
@@ -46,10 +48,12 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untyped text under three camel-case keys of every well-formed log line."""
-    paths = {"first_name": "$['firstName']", "session": "$['sessionId']", "user_id": "$.userId"}
+    """The unchecked value under each key path of every well-formed log line."""
+    paths = dict(zip(STAGING_EVENTS.columns, EVENT_PATHS))
     values = with_values(Dataset(spark, data_dir).log_lines, paths)
-    return values.where("is_object").select("file_path", "line_no", *paths)
+    # The parser does not keep the spelling of a fraction, so these two are given as numbers.
+    numbers = {name: parse_as(name, "double") for name in ("length", "registration")}
+    return values.where("is_object").select("file_path", "line_no", *paths).withColumns(numbers)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +95,13 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue rows that fit the declared widths, stored with those widths enforced."""
-    warehouse, rules = Warehouse.scratch(spark), width_rules(STAGING_SONGS)
-    fitting = check(Dataset(spark, data_dir).catalogue, rules).rows
-    warehouse.append(STAGING_SONGS, enforce(fitting, rules))
-    return warehouse.read(STAGING_SONGS)
+    """Write staging under its widths and the fact under its required columns; count both parts."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    for table in STAGING_TABLES:
+        warehouse.create(table, enforce_widths=True)
+    staging.stage_typed(warehouse, data.events, data.catalogue)
+    StarBuild.from_staging(warehouse).run([SONGPLAY])
+    return inspection.stored_and_quarantined(warehouse, [*STAGING_TABLES, SONGPLAY])
 
 
 def bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +119,10 @@ def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broadcast_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per credited name, through an artist lookup that is broadcast while it is small."""
-    names = star.artists(Dataset(spark, data_dir).catalogue).rows.select("artist_id", "name")
-    named = lookup(play_fact(spark, data_dir), names.distinct(), ["artist_id"])
+    """Plays per artist and usual name, through a lookup that is broadcast while it is small."""
+    credits = star.credited_artists(Dataset(spark, data_dir).catalogue)
+    names = most_frequent(credits, ["artist_id"], ["name"])
+    named = lookup(play_fact(spark, data_dir), names, ["artist_id"])
     return count_by(named, ["artist_id", "name"], "plays")
 
 

@@ -11,77 +11,71 @@ import operator
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_to
 from playmart.session import spread
 from playmart.sources import files
-from playmart.sources.raw_files import PART_SUFFIX
+from playmart.sources.listing import RESTORED_MARKER, UNFINISHED_SUFFIX, arrow_uri
+from playmart.sources.names import stored_name
 
 LINES_PER_PART = 100_000
 
-# A path that would leave the target folder, or that would not be read back as it is.
-_UNSAFE_PATH = rf"(^|/)([._/]|\z)|\Q{PART_SUFFIX}\E"
-_WRITE_BUFFER_BYTES = 1 << 16
-
 
 def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write records (``file_path``, ``line_no``, ``record``) as files below a new ``folder``.
 
-    Missing line numbers become blank lines. A long file is written in parts by several tasks, which
-    the readers of :mod:`~playmart.sources.raw_files` put together again. Each part is streamed into
-    a hidden draft and then renamed, so a task that runs twice does no harm.
+    Any path stays inside the folder and is read back as it was spelled, and a long file is written
+    in parts by several tasks; see :mod:`~playmart.sources.names`. Missing line numbers become blank
+    lines. Each part is streamed into a draft and renamed, so a task that runs twice does no harm.
     """
     spark = records.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    # Arrow knows the store that Hadoop calls s3a as s3.
-    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    uri = arrow_uri(spark, folder)
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Scalar]]:
+        """Each file of a batch, with its lines there joined into one text."""
+        runs = pc.run_end_encode(batch["name"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        return zip(runs.values.to_pylist(), pc.binary_join(lines, ""))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        written = 0
-        for path, lines in itertools.groupby(rows, operator.itemgetter(0)):
-            parent = posixpath.dirname(f"{root}/{path}")
-            draft = f"{parent}/.{uuid.uuid4().hex}"
+        texts, written = itertools.chain.from_iterable(map(stretches, batches)), 0
+        for name, own in itertools.groupby(texts, operator.itemgetter(0)):
+            parent = posixpath.dirname(f"{root}/{name}")
+            draft = f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
             system.create_dir(parent)
-            with system.open_output_stream(draft, buffer_size=_WRITE_BUFFER_BYTES) as out:
-                reached = 1
-                for _, line_no, text in lines:
-                    out.write(("\n" * (line_no - reached) + text).encode())
-                    reached = line_no
-                if not text:
-                    out.write(b"\n")
-            system.move(draft, f"{root}/{path}")
+            with system.open_output_stream(draft) as out:
+                out.writelines(text.as_buffer() for _, text in own)
+            system.move(draft, f"{root}/{name}")
             written += 1
         yield pa.record_batch({"files": pa.array([written], pa.int64())})
 
-    (count,) = (
-        spread(_in_parts(records, lines_per_part), "file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .mapInArrow(write, "files bigint")
-        .agg(F.sum("files"))
-        .first()
-    )
-    files.write_text(spark, f"{folder}/_RESTORED", f"{count or 0} files\n")
+    parts = _in_parts(records, lines_per_part)
+    (count,) = parts.mapInArrow(write, "files bigint").agg(F.sum("files")).first()
+    files.write_text(spark, f"{folder}/{RESTORED_MARKER}", f"{count or 0} files\n")
     return folder
 
 
 def _in_parts(records: DataFrame, lines_per_part: int) -> DataFrame:
-    """The records under the path of their part and their line number within it."""
-    file_path, line_no = F.col("file_path"), F.col("line_no")
-    unsafe = file_path.rlike(_UNSAFE_PATH) | (line_no < 1)
-    refusal = F.raise_error(F.concat(F.lit("cannot restore a record of "), file_path))
+    """The ``name`` of each record's part and its ``text`` with line breaks, in writing order."""
+    path, line_no = F.col("file_path"), F.col("line_no")
+    refusal = F.raise_error(F.concat(F.lit("cannot restore a line before the first of "), path))
     after_line = floor_to(line_no - 1, lines_per_part)
-    suffix = F.when(after_line > 0, F.concat(F.lit(PART_SUFFIX), after_line)).otherwise("")
-    return records.select(
-        F.when(unsafe, refusal).otherwise(F.concat(file_path, suffix)).alias("file_path"),
-        (line_no - after_line).alias("line_no"),
+    placed = records.select(
+        F.when(line_no < 1, refusal).otherwise(stored_name(path, after_line)).alias("name"),
+        (line_no - after_line).cast("int").alias("line_no"),
         "record",
     )
+    in_order = Window.partitionBy("name").orderBy("line_no")
+    breaks = F.repeat(F.lit("\n"), line_no - F.lag(line_no, 1, 1).over(in_order))
+    is_blank_end = F.lead(line_no).over(in_order).isNull() & (F.col("record") == "")
+    text = F.concat(breaks, F.when(is_blank_end, "\n").otherwise(F.col("record")))
+    return spread(placed, "name").select("name", text.alias("text"))

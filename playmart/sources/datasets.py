@@ -52,5 +52,11 @@ class Dataset:
             F.col("raw_text").alias("record"),
         )
 
+    @property
+    def repairs(self) -> DataFrame:
+        """Texts offered in place of raw records: ``repair_id``, ``source`` and a raw record."""
+        ddl = "repair_id bigint, source string, file_path string, line_no bigint, raw_text string"
+        return self._read("repaired_records", ddl).withColumnRenamed("raw_text", "record")
+
     def _read(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(f"{self.folder}/{name}.parquet")

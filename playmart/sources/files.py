@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import scratch_folder
 
@@ -17,11 +18,15 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, hadoop_path = _resolve(spark, f"{literal_folder}/{pattern}")
+    system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
     return system.globStatus(hadoop_path) or ()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, hadoop_path = _resolve(spark, path)
@@ -33,6 +38,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = _resolve(spark, path)
+    return system.isDirectory(hadoop_path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths below ``folder`` that match a glob ``pattern``, sorted."""
     return [found.getPath().toString() for found in _glob(spark, folder, pattern)]
@@ -44,10 +54,16 @@ def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
-def count(spark: SparkSession, folder: str) -> int:
-    """The number of files below a folder, at any depth."""
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
+def size(spark: SparkSession, folder: str) -> Size:
+    """What lies below a folder, at any depth, apart from the markers at its top."""
     system, hadoop_path = _resolve(spark, folder)
-    return system.getContentSummary(hadoop_path).getFileCount()
+    summary = system.getContentSummary(hadoop_path)
+    return Size(summary.getFileCount() - len(_glob(spark, folder, "_*")), summary.getLength())
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -96,3 +112,11 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         remove(spark, folder)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once into a :func:`temporary_folder`, not onto the executors' disks."""
+    with temporary_folder(rows.sparkSession) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,28 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _KEY_PATH = re.compile(r"\$(?:\['([^']+)'\]|\.(\w+))(.*)")
+# The JSON values that may fill a column of each type, as a pattern of their variant type.
+_JSON_TYPES = {
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "bigint": "BIGINT",
+    "double": "BIGINT|DECIMAL|DOUBLE",
+}
+
+
+class JsonColumn(NamedTuple):
+    """An optional column, filled from a key path such as ``$.trial.group`` or ``$.tags[0]``."""
+
+    name: str
+    kind: str
+    path: str
+
+    @property
+    def value(self) -> Column:
+        """The value in a ``record``; null if it is missing or of another JSON type."""
+        found = F.try_variant_get(F.try_parse_json("record"), self.path, "variant")
+        fits = F.schema_of_variant(found).rlike(f"^({_JSON_TYPES[self.kind]})")
+        return F.when(fits, found.try_cast(self.kind))
 
 
 def with_values(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -1,48 +1,121 @@
-"""Folders of raw files, read as records: ``file_path`` below the folder and ``record`` text.
+"""Raw files, read as records: ``file_path`` below their folder and ``record`` text.
 
-As everywhere in Spark, files of zero bytes and names starting with ``_`` or ``.`` are skipped.
-
-A long log may be stored in parts. ``<name>.after-line-<n>`` then counts as the file ``<name>`` from
-line n + 1 on.
+Every file counts, however it is named, but for the markers and checksums of other tools.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.sequences import RunningSum, sliced_window
-from playmart.session import materialize
-from playmart.sources import files
+from playmart.session import materialize, small_table
+from playmart.sources import files, listing, names
 
-PART_SUFFIX = ".after-line-"
+LINES = "file_path string, piece struct<after_line: bigint, byte: bigint>, record string"
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# The paths that Spark's readers pass over or cannot open.
+_HIDDEN = r"(\A|/)[._]|:"
+_WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per line of every file below ``folder``.
+@dataclass(frozen=True)
+class RawFiles:
+    """The files whose path below ``folder`` starts with ``prefix`` and matches ``pattern``.
 
-    A large file is read in pieces by several tasks, and ``piece`` says where one starts.
+    The prefix is plain text and may end inside a name. The pattern is a regular expression.
     """
-    return _as_lines(spark.read.options(**_LINE_OPTIONS).text(folder), folder)
+
+    folder: str
+    prefix: str = ""
+    pattern: str = ""
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: Location) -> RawFiles:
+        """The files of a folder, one file, those that ``*`` and ``?`` match, or else a prefix."""
+        if isinstance(location, RawFiles):
+            return location
+        if files.is_folder(spark, location):
+            return cls(location)
+        is_file = files.exists(spark, location)
+        literal, *rest = [location] if is_file else re.split(r"([*?])", location)
+        folder, slash, prefix = literal.rpartition("/")
+        pattern = "".join(_WILDCARDS.get(part) or re.escape(part) for part in [prefix, *rest])
+        return cls(folder + slash or ".", prefix, rf"\A{pattern}(/|\z)" if is_file or rest else "")
+
+    @property
+    def start(self) -> str:
+        """The plainly named folders that the prefix begins with; nothing outside them is listed."""
+        return re.match(r"([A-Za-z0-9][\w=-]{0,49}/)*", self.prefix)[0]
+
+    def select(self, stored: DataFrame) -> DataFrame:
+        """The rows whose ``stored_path`` is one of these files, with its ``file_path``."""
+        restored = files.exists(stored.sparkSession, f"{self.folder}/{listing.RESTORED_MARKER}")
+        path = names.original_path(F.col("stored_path"), restored)
+        if self.prefix or self.pattern:
+            stored = stored.where(path.startswith(self.prefix) & path.rlike(self.pattern))
+        return stored.withColumn("file_path", path)
+
+    def listed(self, spark: SparkSession) -> DataFrame:
+        """The ``stored_path`` and ``size`` of each file, found by the executors."""
+        return self.select(listing.list_files(spark, self.folder, self.start)).drop("file_path")
+
+
+Location = str | RawFiles
+
+
+def require(spark: SparkSession, location: Location) -> None:
+    """Raise ``FileNotFoundError`` unless ``location`` is a folder or names at least one file."""
+    source = RawFiles.at(spark, location)
+    is_part = source.prefix or source.pattern
+    if not files.is_folder(spark, source.folder) or is_part and source.listed(spark).isEmpty():
+        raise FileNotFoundError(location)
+
+
+def read_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """One record per line of every file. An empty file has one blank line.
+
+    A large file is read in pieces by several tasks, and ``piece`` says where one starts. The few
+    files that Spark does not read itself are each read by one task.
+    """
+    source = RawFiles.at(spark, location)
+    if not files.is_folder(spark, start := f"{source.folder}/{source.start}"):
+        return small_table(spark, [], LINES)
+    lines = _visible_lines(spark.read.options(**_LINE_OPTIONS).text(files.literal(start)), source)
+    missed = source.listed(spark).where(is_hidden() | (F.col("size") == 0))
+    return lines if missed.isEmpty() else lines.union(read_listed_lines(missed, source))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that arrive below ``folder``."""
+    """The lines of the files that arrive below ``folder``, but for those that :func:`is_hidden`."""
     reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _as_lines(reader.schema("value string").text(folder), folder)
+    return _visible_lines(reader.schema("value string").text(folder), RawFiles(folder))
+
 
+def is_hidden() -> Column:
+    """True for a ``stored_path`` that Spark's own readers leave out."""
+    return F.col("stored_path").rlike(_HIDDEN)
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per file below ``folder``, however many lines it has.
 
-    A task opens only a few dozen files, however tiny. The records are regrouped by size and
-    checkpointed, so that no file is opened twice and a table loaded from them has few files.
+def read_listed_lines(listed: DataFrame, source: RawFiles) -> DataFrame:
+    """Like :func:`read_lines`, for some of the files that ``source`` has listed."""
+    lines = listing.read_listed_lines(listed, source.folder)
+    return _as_lines(lines.withColumn("byte", F.lit(0).cast("bigint")), source)
+
+
+def read_whole_files(spark: SparkSession, location: Location) -> DataFrame:
+    """One record per file, however many lines it has.
+
+    The executors list and read the files, so there may be any number. The records are regrouped by
+    size, so that a table loaded from them has few files.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    record = F.col("content").cast("string").alias("record")
-    return materialize(found.select(_path_below(spark, folder), record).hint("rebalance"))
+    source = RawFiles.at(spark, location)
+    contents = listing.read_contents(source.listed(spark), source.folder)
+    return source.select(contents).select("file_path", "record").hint("rebalance")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -59,25 +132,14 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _as_lines(text: DataFrame, folder: str) -> DataFrame:
-    stored = text.select(
-        _path_below(text.sparkSession, folder),
-        F.col("_metadata.file_block_start").alias("byte"),
-        F.col("value").alias("record"),
-    )
-    path = F.col("file_path")
-    part_start = F.substring_index(path, PART_SUFFIX, -1).cast("bigint")
-    after_line = F.when(path.contains(PART_SUFFIX), part_start).otherwise(0)
-    return stored.select(
-        F.substring_index(path, PART_SUFFIX, 1).alias("file_path"),
-        F.struct(after_line.alias("after_line"), "byte").alias("piece"),
-        "record",
-    )
+def _visible_lines(text: DataFrame, source: RawFiles) -> DataFrame:
+    """Filters on the path alone decide which files Spark opens."""
+    folder = files.qualified(text.sparkSession, source.folder).rstrip("/") + "/"
+    path = F.substr(names.unquote(F.col("_metadata.file_path")), F.lit(len(folder) + 1))
+    lines = text.select(path, "_metadata.file_block_start", "value")
+    return _as_lines(lines.toDF("stored_path", "byte", "record").where(~is_hidden()), source)
 
 
-def _path_below(spark: SparkSession, folder: str) -> Column:
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(prefix) + 1)).alias("file_path")
+def _as_lines(lines: DataFrame, source: RawFiles) -> DataFrame:
+    piece = F.struct(names.lines_before(F.col("stored_path")).alias("after_line"), "byte")
+    return source.select(lines).select("file_path", piece.alias("piece"), "record")

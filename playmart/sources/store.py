@@ -1,29 +1,39 @@
 """Parquet tables that change in numbered loads, each of which happens whole and only once.
 
 A load writes its rows into a new folder, ``<table>/load_no=<n>/attempt=<id>``, and then a small
-manifest, ``<table>/_loads/<n>.json``, of the folders that make up the table from then on. Readers
-follow the newest manifest, and writing a load that has one does nothing. So a job may stop anywhere
-and simply be run again with the same load number. Loads must come in ascending order, from one
-writer at a time.
+manifest under ``<table>/_loads`` of the folders that make up the table from then on. Readers follow
+the newest manifest, and writing a load that has one does nothing. So a job may stop anywhere and
+simply be run again with the same load number. Loads must come in ascending order, from one writer
+at a time. Compacting or purging a table revises its last manifest and takes no number.
 """
 
 from __future__ import annotations
 
-import json
 import logging
+import math
 import uuid
 from collections import defaultdict, deque
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
+from playmart.operators.ranking import first_per_group
 from playmart.schemas import Table
 from playmart.session import scratch_folder, small_table
 from playmart.sources import files
+from playmart.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
+FILE_BYTES = 256 << 20
+MAX_UNFOLDED_LOADS = 16
+
 
 class Store:
     """The folder that holds such tables.
@@ -46,18 +56,49 @@ class Store:
         """A new, empty store in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
+    def tables(self) -> list[LoadedTable]:
+        """Every table that has had a load, as its manifest describes it."""
+        kinds = {kind.__name__: kind for kind in LoadedTable.__subclasses__()}
+        found = []
+        for manifest in (journal.last().content for journal in self._journals()):
+            if manifest:
+                table = Table(manifest["name"], manifest["columns"], manifest["key"])
+                found.append(kinds[manifest["kind"]](self, table))
+        return found
+
+    def load_number(self, step: str) -> int:
+        """The number for the step of this name: above all earlier ones, and the same on a retry."""
+        note = f"{self.folder}/_steps/step-{quote(step, safe='')}"
+        if not files.exists(self.spark, note):
+            issued = Journal(self.spark, f"{self.folder}/_issued")
+            number = 1 + max(journal.last().number for journal in [issued, *self._journals()])
+            issued.write(number)
+            files.write_text(self.spark, note, str(number))
+        return int(files.read_text(self.spark, note))
+
     def tidy_up(self, table: str, written: str, live: Collection[str]) -> None:
         """Note the folder that a load has just ``written``, and remove own ones that are due."""
         own = self._in_use[table] | {written}
         self._in_use[table] = own.intersection(live)
         self._replaced[table].append(own.difference(live))
-        if len(self._replaced[table]) > self.grace_loads:
+        self.remove_replaced(table, self.grace_loads)
+
+    def remove_replaced(self, table: str, grace_loads: int = 0) -> None:
+        """Remove the folders that this object wrote and that ``table`` no longer uses."""
+        while len(self._replaced[table]) > grace_loads:
             for folder in self._replaced[table].popleft():
                 files.remove(self.spark, folder)
 
+    def _journals(self) -> list[Journal]:
+        folders = files.find(self.spark, self.folder, "*/_loads")
+        return [Journal(self.spark, folder) for folder in folders]
+
 
 class Load(NamedTuple):
-    """A manifest entry. In a table by day, ``days`` are those for which the load's rows count."""
+    """A manifest entry: a folder with the rows of load ``number``, or of all loads up to it.
+
+    In a table by day, ``days`` are those for which its rows count.
+    """
 
     number: int
     attempt: str
@@ -65,26 +106,61 @@ class Load(NamedTuple):
 
 
 class LoadedTable:
-    """What all kinds of table share. Rows are read with the ``load_no`` that wrote them."""
+    """What all kinds of table share. Rows are read with the ``load_no`` that brought them."""
 
     def __init__(self, store: Store, table: Table):
         self.store = store
         self.spark = store.spark
         self.table = table
         self.folder = f"{store.folder}/{table.name}"
+        self._manifests = Journal(self.spark, f"{self.folder}/_loads")
 
     def is_finished(self, load_no: int) -> bool:
-        return files.exists(self.spark, self._manifest(load_no))
+        return self._manifests.has(load_no)
+
+    def last_load(self) -> int:
+        """The number of the newest load; -1 before the first."""
+        return self._manifests.last().number
 
     def loads(self) -> list[Load]:
-        """The loads that make up the table, oldest first."""
-        newest = files.find_last(self.spark, self.folder, "_loads/*.json")
-        entries = json.loads(files.read_text(self.spark, newest)) if newest else []
-        return [Load(**entry) for entry in entries]
+        """The folders that make up the table, oldest first."""
+        return [Load(*entry) for entry in self._manifests.last().content.get("loads", ())]
 
-    def read_load(self, load_no: int) -> DataFrame:
-        """The rows that one of those loads wrote."""
-        return self._read([load for load in self.loads() if load.number == load_no])
+    def read(self) -> DataFrame:
+        return self.read_folders(self.loads())
+
+    def read_load(self, first: int, last: int | None = None) -> DataFrame:
+        """The rows that one load wrote, or the loads from ``first`` to ``last``."""
+        rows = self.read_folders([load for load in self.loads() if load.number >= first])
+        return rows.where(F.col("load_no").between(first, first if last is None else last))
+
+    def read_folders(self, loads: Sequence[Load], condition: str = "true") -> DataFrame:
+        """The rows of some folders. In ``condition``, ``load_no`` is the number of the folder."""
+        table = self._with_added_columns()
+        if not loads:
+            return small_table(self.spark, [], table.with_columns(load_no="int").ddl)
+        reader = self.spark.read.schema(table.with_columns(moved_from="int", load_no="int").ddl)
+        rows = reader.option("basePath", self.folder).parquet(*map(self._folder_of, loads))
+        names = (f"`{name}`" for name in table.columns)
+        return rows.where(condition).selectExpr(*names, "coalesce(moved_from, load_no) AS load_no")
+
+    def add_columns(self, **columns: str) -> None:
+        """Add columns to the stored table, null in all its rows, without rewriting any."""
+        manifest, known = self._manifests.last(), self._with_added_columns().columns
+        if any(known.get(name, kind) != kind for name, kind in columns.items()):
+            raise ValueError(f"a column of {self.table.name} cannot change its type")
+        self.table = self.table.with_columns(**columns)
+        if manifest.content and not columns.keys() <= manifest.content["columns"].keys():
+            self._publish(manifest.number, self.loads(), manifest.revision + 1)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all folders with one that holds ``rows``, which keep their ``load_no``."""
+        if loads := self.loads():
+            self._merge(loads, rows)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite many small files into few of about ``file_bytes``, changing no row."""
+        self._compact(self.loads(), self.read(), file_bytes)
 
     def obsolete_folders(self) -> list[str]:
         """Unfinished attempts and replaced loads, which may be removed while no job is running."""
@@ -98,32 +174,56 @@ class LoadedTable:
         if self.is_finished(load_no):
             log.info("%s already has load %d", self.table.name, load_no)
             return
-        newest = max((load.number for load in self.loads()), default=-1)
-        if load_no <= newest:
+        if load_no <= (newest := self.last_load()):
             raise ValueError(f"{self.table.name} is at load {newest}, past load {load_no}")
+        table = self._with_added_columns()
+        absent = table.columns.keys() - self.table.columns.keys() - set(rows.columns)
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         new = Load(load_no, f"a{uuid.uuid4().hex}", sorted(days))
-        self._writer(self.table.conform(rows)).parquet(self._folder_of(new))
-        live = [*kept, new]
-        manifest = json.dumps([load._asdict() for load in live])
-        files.write_text(self.spark, self._manifest(load_no), manifest)
+        self._write(table.conform(rows), new, kept, load_no, revision=0)
+
+    def _compact(self, loads: Sequence[Load], rows: DataFrame, file_bytes: int) -> None:
+        sizes = [self._size(load) for load in loads]
+        needed = max(math.ceil(sum(size.bytes for size in sizes) / file_bytes), 1)
+        if sum(size.files for size in sizes) >= 2 * needed:
+            self._merge(loads, rows.repartition(needed))
+
+    def _merge(self, loads: Sequence[Load], rows: DataFrame) -> None:
+        """Put one folder with ``rows`` in the place of some consecutive ones."""
+        manifest, days = self._manifests.last(), {day for load in loads for day in load.days}
+        new = Load(loads[-1].number, f"a{uuid.uuid4().hex}", sorted(days))
+        kept = [load for load in self.loads() if not loads[0].number <= load.number <= new.number]
+        table = self._with_added_columns().with_columns(moved_from="int")
+        moved = table.conform(rows.withColumnRenamed("load_no", "moved_from"))
+        self._write(moved, new, kept, manifest.number, manifest.revision + 1)
+
+    def _write(
+        self, rows: DataFrame, new: Load, kept: Sequence[Load], load_no: int, revision: int
+    ) -> None:
+        self._writer(rows).parquet(self._folder_of(new))
+        live = sorted([*kept, new])
+        self._publish(load_no, live, revision)
         self.store.tidy_up(self.table.name, self._folder_of(new), set(map(self._folder_of, live)))
 
+    def _size(self, load: Load) -> files.Size:
+        return files.size(self.spark, self._folder_of(load))
+
+    def _publish(self, load_no: int, live: Sequence[Load], revision: int) -> None:
+        table = self._with_added_columns()
+        (kind,) = (kind for kind in LoadedTable.__subclasses__() if isinstance(self, kind))
+        declared = {"name": table.name, "columns": table.columns, "key": table.key}
+        self._manifests.write(load_no, {"kind": kind.__name__, **declared, "loads": live}, revision)
+
+    def _with_added_columns(self) -> Table:
+        stored = self._manifests.last().content.get("columns", {})
+        return replace(self.table, columns={**stored, **self.table.columns})
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _read(self, loads: Sequence[Load]) -> DataFrame:
-        stored = self.table.with_columns(load_no="int")
-        if not loads:
-            return small_table(self.spark, [], stored.ddl)
-        reader = self.spark.read.schema(stored.ddl).option("basePath", self.folder)
-        return reader.parquet(*map(self._folder_of, loads)).selectExpr(*stored.columns)
-
     def _folder_of(self, load: Load) -> str:
         return f"{self.folder}/load_no={load.number}/attempt={load.attempt}"
 
-    def _manifest(self, load_no: int) -> str:
-        return f"{self.folder}/_loads/{load_no:010}.json"
-
 
 class AppendTable(LoadedTable):
     """Each load adds rows."""
@@ -131,8 +231,16 @@ class AppendTable(LoadedTable):
     def append(self, load_no: int, rows: DataFrame) -> None:
         self._commit(load_no, rows, kept=self.loads())
 
-    def read(self) -> DataFrame:
-        return self._read(self.loads())
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge each run of folders with small files. Those with large ones are not rewritten."""
+
+        def has_small_files(load: Load) -> bool:
+            size = self._size(load)
+            return 2 * size.bytes < size.files * file_bytes
+
+        for small, run in groupby(self.loads(), has_small_files):
+            if small and (loads := list(run)):
+                self._compact(loads, self.read_folders(loads), file_bytes)
 
 
 class SnapshotTable(LoadedTable):
@@ -141,8 +249,22 @@ class SnapshotTable(LoadedTable):
     def replace(self, load_no: int, rows: DataFrame) -> None:
         self._commit(load_no, rows, kept=[])
 
-    def read(self) -> DataFrame:
-        return self._read(self.loads())
+
+class KeyedTable(LoadedTable):
+    """Has one row per key. A load writes only the rows that change, and readers take the newest."""
+
+    def upsert(self, load_no: int, rows: DataFrame) -> None:
+        """Store one row for each of some keys. Now and then all loads are folded into one."""
+        self._commit(load_no, rows, kept=self.loads())
+        if len(self.loads()) > MAX_UNFOLDED_LOADS:
+            self.rewrite(self.read())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of each of the ``keys``, or of all keys."""
+        versions, key = super().read(), [self.table.key]
+        if keys is not None:
+            versions = lookup(versions, keys.select(*key), key, "left_semi")
+        return first_per_group(versions, key, [F.desc("load_no")])
 
 
 class DailyTable(LoadedTable):
@@ -150,7 +272,7 @@ class DailyTable(LoadedTable):
 
     A reader opens only the loads that have its days. Within a load the files are clustered by day,
     and their statistics let it skip the others. ``folder_per_day`` gives each day a folder and a
-    file of its own instead, which suits a small table.
+    file of its own instead, which suits a small table; a table that has such folders keeps them.
     """
 
     def __init__(self, store: Store, table: Table, folder_per_day: bool = False):
@@ -167,18 +289,20 @@ class DailyTable(LoadedTable):
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days."""
-        loads = self.loads() if days is None else self._loads_on(days)
-        if not any(load.days for load in loads):
-            return self._read([])
+        loads = self._loads_on(self.days() if days is None else days)
         wanted = ", ".join({str(day) for load in loads for day in load.days})
         live = ", ".join(f"'{load.number}/{day}'" for load in loads for day in load.days)
         is_live = f"concat(load_no, '/', epoch_day) IN ({live})"
-        return self._read(loads).where(f"epoch_day IN ({wanted}) AND {is_live}")
+        return self.read_folders(loads, f"epoch_day IN ({wanted}) AND {is_live}")
 
     def days(self) -> set[int]:
         """Every day that was ever written."""
         return {day for load in self.loads() for day in load.days}
 
+    def _merge(self, loads: Sequence[Load], rows: DataFrame) -> None:
+        self.folder_per_day |= bool(files.find_last(self.spark, self.folder, "*/*/epoch_day=*"))
+        super()._merge(loads, rows)
+
     def _loads_on(self, days: Collection[int]) -> list[Load]:
         cut = (load._replace(days=[d for d in load.days if d in days]) for load in self.loads())
         return [load for load in cut if load.days]

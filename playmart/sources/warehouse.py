@@ -6,16 +6,29 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import replace
+from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import enforce, required_rules
+from playmart.operators.constraints import Rule, check, enforce, required_rules, width_rule
 from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.schemas import Table, quarantine_of
 from playmart.session import scratch_folder, small_table
 from playmart.sources import files
+from playmart.sources.journal import Journal
+
+# The partition column that parts the rows with a placing value from those without one.
+PLACED = "is_placed"
+
+
+class Tables(Protocol):
+    """What reports, samples and exports need of a warehouse."""
+
+    spark: SparkSession
+
+    def read(self, table: Table) -> DataFrame: ...
 
 
 class Warehouse:
@@ -29,7 +42,8 @@ class Warehouse:
         location: Its folder; by default the one that the catalog chooses.
         buckets: Store tables in their declared layout, with this many buckets. It costs a shuffle
             per write and saves one in every later join on the placing column. The number is
-            chosen before the first table is created and remembered from then on.
+            chosen before the first table is created and remembered from then on. Rows whose
+            placing column is null would swamp one bucket, so they lie in a partition of their own.
     """
 
     def __init__(
@@ -62,27 +76,40 @@ class Warehouse:
     def folder_of(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
-    def create(self, table: Table) -> None:
-        """Make sure that the catalog knows the table. Rows that are already stored stay."""
+    def create(self, table: Table, *, enforce_widths: bool = False) -> None:
+        """Make sure that the catalog knows the table. Rows that are already stored stay.
+
+        ``enforce_widths`` stores the declared widths with the table. Until it is dropped, they
+        hold for every :meth:`append`, in any session and whatever the writer declares.
+        """
+        if enforce_widths:
+            self._store_widths(table, dict(table.widths))
         if self.spark.catalog.tableExists(self.name_of(table)):
             return
         clauses = [f"CREATE TABLE {self.name_of(table)} ({table.ddl}) USING parquet"]
+        if self._keeps_nulls_apart(table):
+            clauses.append("OPTIONS (partitionOverwriteMode 'static')")
+            clauses.append(f"PARTITIONED BY ({PLACED} boolean)")
         if self._is_bucketed(table):
             order = f"SORTED BY (`{table.sorted_by}`)" if table.sorted_by else ""
             placing = f"CLUSTERED BY (`{table.placed_by}`)"
             clauses.append(f"{placing} {order} INTO {self.buckets} BUCKETS")
-        if self._has_folder(table):
+        if found := self._has_folder(table):
             clauses.append(_location_clause(self.folder_of(table)))
         self.spark.sql(" ".join(clauses))
+        if found and self._keeps_nulls_apart(table):
+            self.spark.catalog.recoverPartitions(self.name_of(table))
 
-    def drop(self, table: Table) -> None:
-        """Drop the table with its rows, if it exists."""
+    def drop(self, table: Table, *, keep_widths: bool = False) -> None:
+        """Drop the table with its rows and stored widths, if it exists."""
         statement = f"DROP TABLE IF EXISTS {self.name_of(table)}"
         self.spark.sql(statement)
         if self._has_folder(table):
             # A table found by its folder is external, and dropping it would keep the rows.
             self._insert(table, small_table(self.spark, [], table.ddl), overwrite=True)
             self.spark.sql(statement)
+        if not keep_widths:
+            self._store_widths(table, {})
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Drop the tables and their quarantines, and create the tables again, empty."""
@@ -96,26 +123,40 @@ class Warehouse:
         """The stored rows, divided among tasks by size."""
         rows = self.read_by_bucket(table)
         if self._is_bucketed(table):
-            return self.spark.read.schema(rows.schema).parquet(self.folder_of(table))
+            return self.spark.read.schema(rows.schema).parquet(self.folder_of(table)).drop(PLACED)
         return rows
 
     def read_by_bucket(self, table: Table) -> DataFrame:
         """The stored rows, ready to be joined or grouped by their placing column with no shuffle.
 
-        One task then reads a whole bucket, so prefer :meth:`read` if a key may be hot.
+        Rows that have no value there are left out. One task reads a whole bucket, so prefer
+        :meth:`read` if a key may be hot.
         """
         self._refuse_during_rewrite(table)
         self.create(table)
-        return self.spark.table(self.name_of(table))
+        rows = self.spark.table(self.name_of(table))
+        return rows.where(PLACED).drop(PLACED) if self._keeps_nulls_apart(table) else rows
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, *, strict: bool = False) -> None:
         """Add rows, matching columns by name.
 
-        If computing them fails, or one has a null in a required column, nothing is added.
+        If computing them fails, or one has a null in a required column, nothing is added. A
+        row that exceeds the widths stored with the table goes to its quarantine, or with
+        ``strict`` fails the append likewise.
         """
         self._refuse_during_rewrite(table)
+        if rules := self.width_rules(table):
+            if strict:
+                rows = enforce(rows, rules)
+            else:
+                rows, rejects = check(rows, rules)
+                self.append(quarantine_of(table), rejects)
         self._insert(table, rows, overwrite=False)
 
+    def width_rules(self, table: Table) -> list[Rule]:
+        """The rules for the widths that are stored with the table, if any."""
+        return [width_rule(*limit) for limit in self._widths(table).last().content.items()]
+
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table with ``rows``, which may be derived from it.
 
@@ -134,9 +175,9 @@ class Warehouse:
         if not files.exists(self.spark, self._ready_marker(draft)):
             return
         self.create(draft)
-        self.drop(table)
+        self.drop(table, keep_widths=True)
         managed = self.spark.catalog.getTable(self.name_of(draft)).tableType == "MANAGED"
-        if managed and not self._has_folder(table):
+        if managed and not self._has_folder(table) and not self._keeps_nulls_apart(table):
             self.spark.sql(f"ALTER TABLE {self.name_of(draft)} RENAME TO {self.name_of(table)}")
         else:
             self._insert(table, self.read(draft), overwrite=False)
@@ -154,7 +195,18 @@ class Warehouse:
         if table.key_is_generated and table.key not in rows.columns:
             first = next_surrogate_key(self.read(table), table.key)
             rows = with_surrogate_key(rows, table.key, first)
-        table.conform(rows).write.insertInto(self.name_of(table), overwrite)
+        rows = table.conform(rows)
+        if self._keeps_nulls_apart(table):
+            rows = rows.withColumn(PLACED, F.isnotnull(table.placed_by))
+        rows.write.insertInto(self.name_of(table), overwrite)
+
+    def _widths(self, table: Table) -> Journal:
+        return Journal(self.spark, f"{self.location}/_widths/{table.name}")
+
+    def _store_widths(self, table: Table, widths: dict[str, int]) -> None:
+        journal = self._widths(table)
+        if (stored := journal.last()).content != widths:
+            journal.write(stored.number + 1, widths)
 
     def _refuse_during_rewrite(self, table: Table) -> None:
         if files.exists(self.spark, self._ready_marker(_draft_of(table))):
@@ -163,6 +215,9 @@ class Warehouse:
     def _is_bucketed(self, table: Table) -> bool:
         return bool(self.buckets and table.placed_by)
 
+    def _keeps_nulls_apart(self, table: Table) -> bool:
+        return self._is_bucketed(table) and table.placed_by not in table.required
+
     def _has_folder(self, table: Table) -> bool:
         return files.exists(self.spark, self.folder_of(table))
 

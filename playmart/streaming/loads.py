@@ -1,4 +1,4 @@
-"""Feeding the staging table and the play fact from streams."""
+"""Feeding the staging table, the play fact or the whole star from streams."""
 
 from __future__ import annotations
 
@@ -6,28 +6,84 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from playmart.maintenance.deliveries import LiveWarehouse
 from playmart.maintenance.facts import PlayFact
-from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, Table, quarantine_of
-from playmart.session import cached
-from playmart.sources.json_records import bad_records, is_good, parse_records
-from playmart.sources.raw_files import with_line_numbers
+from playmart.maintenance.staged import Staged
+from playmart.schemas import EVENT_PATHS, Table
+from playmart.session import small_table
+from playmart.sources.json_records import JsonColumn
+from playmart.sources.raw_files import (
+    LINES,
+    RawFiles,
+    is_hidden,
+    read_listed_lines,
+    stream_lines,
+    with_line_numbers,
+)
 from playmart.sources.store import AppendTable, Store
+from playmart.streaming import runner
 
-STREAMED_EVENTS = Table(
-    STAGING_EVENTS.name, {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns}
-)
-BAD_LINES = quarantine_of(STAGING_EVENTS).with_columns(line_no="bigint")
+HIDDEN_LOG_FILES = Table("hidden_log_files", {"stored_path": "string"})
 
 
 def stage_log_lines(
-    store: Store, load_no: int, lines: DataFrame, paths: Sequence[str] = EVENT_PATHS
+    store: Store,
+    load_no: int,
+    lines: DataFrame,
+    paths: Sequence[str] = EVENT_PATHS,
+    added: Sequence[JsonColumn] = (),
 ) -> None:
     """Append the good lines of a batch of files, and quarantine the bad, each with its place."""
-    with cached(with_line_numbers(parse_records(lines, STAGING_EVENTS, paths))) as parsed:
-        AppendTable(store, BAD_LINES).append(load_no, bad_records(parsed))
-        AppendTable(store, STREAMED_EVENTS).append(load_no, parsed.where(is_good()))
+    staged = Staged.events(store, paths)
+    staged.store_parsed(load_no, with_line_numbers(staged.parse(lines, added)), added)
+
+
+def build_from_log_lines(store: Store, load_no: int, lines: DataFrame) -> None:
+    """Stage a batch of files and carry its rows into the star."""
+    stage_log_lines(store, load_no, lines)
+    LiveWarehouse(store).build()
+
+
+def follow_inbox(
+    store: Store, inbox: str, job: runner.Job, files_per_batch: int, interval: str | None = None
+) -> None:
+    """Give ``job`` the lines of every file that arrives in ``inbox`` once, however it is named.
+
+    Without an ``interval`` this ends when the files that have arrived are done.
+    """
+
+    def with_all_files(store: Store, load_no: int, lines: DataFrame) -> None:
+        job(store, load_no, _with_hidden_files(store, load_no, lines, inbox))
+
+    stream = stream_lines(store.spark, inbox, files_per_batch)
+    runner.start("logs", stream, store, with_all_files, interval=interval).awaitTermination()
+    if not _new_hidden_files(store, inbox).isEmpty():
+        load_no = store.load_number(f"hidden-logs-{Staged.events(store).rows.last_load()}")
+        with_all_files(store, load_no, small_table(store.spark, [], LINES))
 
 
 def append_plays(store: Store, load_no: int, events: DataFrame, catalogue: DataFrame) -> None:
     """Match a batch to the catalogue and append it to the play fact under new ids."""
     PlayFact(store).append(load_no, events, catalogue)
+
+
+def _with_hidden_files(store: Store, load_no: int, lines: DataFrame, inbox: str) -> DataFrame:
+    """A batch's ``lines``, and those of the files in ``inbox`` that Spark's file stream omits.
+
+    Such a file goes with the first batch that finds it. It is noted under that load beforehand, so
+    that a retry reads the same files.
+    """
+    staged, noted = Staged.events(store), AppendTable(store, HIDDEN_LOG_FILES)
+    begun = any(table.is_finished(load_no) for table in (staged.rows, staged.quarantine))
+    if not begun and not (new := _new_hidden_files(store, inbox)).isEmpty():
+        noted.append(load_no, new)
+    if not noted.is_finished(load_no):
+        return lines
+    return lines.union(read_listed_lines(noted.read_load(load_no), RawFiles(inbox)))
+
+
+def _new_hidden_files(store: Store, inbox: str) -> DataFrame:
+    staged, noted = Staged.events(store).rows, AppendTable(store, HIDDEN_LOG_FILES)
+    loaded = noted.read_folders([load for load in noted.loads() if staged.is_finished(load.number)])
+    hidden = RawFiles(inbox).listed(store.spark).where(is_hidden())
+    return hidden.join(loaded, "stored_path", "left_anti")

@@ -5,66 +5,105 @@ The log is replayed in several batches into a scratch store, and the final table
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.maintenance.dimensions import MERGED_USERS, merge_users
+from playmart.maintenance.deliveries import LiveWarehouse
+from playmart.maintenance.dimensions import stored_users
 from playmart.maintenance.facts import PlayFact
+from playmart.maintenance.privacy import purge_store
+from playmart.maintenance.staged import PLACE, Staged
+from playmart.operators.joins import union_labelled
+from playmart.plans.etl import summary
+from playmart.schemas import STAGING_EVENTS
+from playmart.session import materialize
 from playmart.sources.datasets import Dataset
-from playmart.sources.store import AppendTable, DailyTable, SnapshotTable, Store
-from playmart.streaming import counts, loads, reactions, runner, visits
+from playmart.sources.store import DailyTable, Store
+from playmart.streaming import counts, jobs, loads, reactions, runner, visits
+
+SMALL_LOADS = 12
 
 
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event staging table, loaded file by file as the JSON logs arrive."""
-    with runner.replay_log_files(Dataset(spark, data_dir).log_lines) as lines:
-        store = _drain(lines, loads.stage_log_lines)
-    return AppendTable(store, loads.STREAMED_EVENTS).read().drop("load_no")
+    store = Store.scratch(spark)
+    _replay_logs(store, data_dir, loads.stage_log_lines)
+    return Staged.events(store).rows.read().select(*PLACE, *STAGING_EVENTS.columns)
 
 
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact, fed by matching streamed events to the stored catalogue."""
-    job = partial(loads.append_plays, catalogue=Dataset(spark, data_dir).catalogue)
-    return PlayFact(_replay(spark, data_dir, job)).rows.read().drop("load_no")
+    store = _replay(spark, data_dir, "songplay", catalogue=Dataset(spark, data_dir).catalogue)
+    return PlayFact(store).rows.read().drop("load_no")
+
+
+def compact_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A play fact streamed in many small loads and then compacted, with its file counts."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    with runner.trickle_events(data.events, SMALL_LOADS) as events:
+        jobs.start("songplay", events, store, catalogue=data.catalogue).awaitTermination()
+    fact = PlayFact(store).rows
+    before = len(fact.read().inputFiles())
+    fact.compact()
+    store.remove_replaced(fact.table.name)
+    plays = fact.read().drop("load_no")
+    file_counts = {"files_before": before, "files_after": len(plays.inputFiles())}
+    return plays.withColumns({name: F.lit(n).cast("bigint") for name, n in file_counts.items()})
+
+
+def run_live_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and reports of one warehouse after a build, a merge, streamed logs and a purge."""
+    data, warehouse = Dataset(spark, data_dir), LiveWarehouse(Store.scratch(spark))
+    warehouse.stage("history", data.events, data.catalogue)
+    phases = [
+        warehouse.build,
+        lambda: warehouse.merge_events("next-batch", data.new_events),
+        lambda: _replay_logs(warehouse.store, data_dir, loads.build_from_log_lines),
+        lambda: purge_store(warehouse.store),
+    ]
+    summaries = {}
+    for phase_no, phase in enumerate(phases, 1):
+        phase()
+        summaries[phase_no] = materialize(summary(warehouse))
+    return union_labelled("phase_no", summaries)
 
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, kept current from events that arrive out of order."""
-    store = _replay(spark, data_dir, merge_users)
-    return SnapshotTable(store, MERGED_USERS).read().drop("outcome", "load_no")
+    return stored_users(_replay(spark, data_dir, "users")).drop("outcome", "load_no")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, plays and errors per hour and level, with resent records counted once."""
-    store = _replay(spark, data_dir, counts.count_hourly_traffic)
+    store = _replay(spark, data_dir, "traffic")
     return DailyTable(store, counts.HOURLY_TRAFFIC).read().drop("epoch_day", "load_no")
 
 
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten tracks of every 24-hour period that starts at a multiple of six hours."""
-    store = _replay(spark, data_dir, counts.chart_trending_tracks)
+    store = _replay(spark, data_dir, "trending")
     return DailyTable(store, counts.TRENDING_TRACKS).read().drop("epoch_day", "load_no")
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's visits, which end after more than 30 minutes of silence."""
-    store = _replay(spark, data_dir, visits.track_visits)
+    store = _replay(spark, data_dir, "visits")
     return DailyTable(store, visits.VISITS).read().drop("epoch_day", "load_no")
 
 
 def stream_play_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every like, dislike and playlist addition with the play that it reacts to."""
-    store = _replay(spark, data_dir, reactions.link_reactions)
+    store = _replay(spark, data_dir, "reactions")
     return DailyTable(store, reactions.PLAY_REACTIONS).read().drop("epoch_day", "load_no")
 
 
-def _replay(spark: SparkSession, data_dir: str, job: runner.Job) -> Store:
+def _replay(spark: SparkSession, data_dir: str, job: str, **arguments) -> Store:
+    store = Store.scratch(spark)
     with runner.replay_events(Dataset(spark, data_dir).events) as events:
-        return _drain(events, job)
+        jobs.start(job, events, store, **arguments).awaitTermination()
+    return store
 
 
-def _drain(stream: DataFrame, job: runner.Job) -> Store:
-    store = Store.scratch(stream.sparkSession)
-    runner.start("replay", stream, store, job).awaitTermination()
-    return store
+def _replay_logs(store: Store, data_dir: str, job: runner.Job) -> None:
+    with runner.replay_log_files(Dataset(store.spark, data_dir).log_lines) as lines:
+        runner.start("logs", lines, store, job).awaitTermination()

@@ -1,7 +1,7 @@
 """Running a job on each micro-batch of a stream, with every row taking effect exactly once.
 
-A job is a function ``(store, load_no, batch)``. Spark's checkpoint gives a batch the same number
-and rows when it is retried, and the store ignores a load that it has finished.
+A job is a function ``(store, load_no, batch)``. When a batch is retried, Spark's checkpoint gives
+it the same rows and the store the same load number, and a finished load is ignored.
 
 Jobs keep their state in the store, by event day, rather than in Spark's state store. The log puts
 no bound on lateness, so a watermark would lose rows, and state without one would grow on the
@@ -29,25 +29,21 @@ REPLAY_BATCHES = 3
 
 
 def start(
-    name: str,
-    stream: DataFrame,
-    store: Store,
-    job: Job,
-    *,
-    interval: str | None = None,
-    first_load: int = 0,
+    name: str, stream: DataFrame, store: Store, job: Job, *, interval: str | None = None
 ) -> StreamingQuery:
     """Start ``job`` on ``stream``, or continue where the query of this ``name`` stopped.
 
     Args:
         interval: How often to look for new input, such as ``"1 minute"``. Without it the query
             works off what has arrived and ends.
-        first_load: The load number of the first batch. Set it above the loads that batch jobs
-            have already made to the same tables, and keep it the same across restarts.
     """
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        job(store, store.load_number(f"stream-{name}-{batch_no}"), batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, no: job(store, first_load + no, batch))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
@@ -64,13 +60,18 @@ def stream_events(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 def replay_events(events: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """A stored log as a stream of about ``batches`` batches, read from a temporary copy."""
     spark = events.sparkSession
-    least_files = batches * spark.sparkContext.defaultParallelism
-    rows_per_file = math.ceil(events.count() / least_files)
-    with files.temporary_folder(spark) as folder:
-        events.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    with _copied(events, batches * spark.sparkContext.defaultParallelism) as folder:
         yield stream_events(spark, folder, _files_per_batch(spark, folder, batches))
 
 
+@contextmanager
+def trickle_events(events: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Like :func:`replay_events`, in at least ``batches`` batches if there are that many rows."""
+    spark = events.sparkSession
+    with _copied(events, batches, math.floor) as folder:
+        yield stream_events(spark, folder, _files_per_batch(spark, folder, batches, math.floor))
+
+
 @contextmanager
 def replay_log_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """Archived log lines as a stream of their restored files, in about ``batches`` batches."""
@@ -80,6 +81,13 @@ def replay_log_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> Iterato
         yield stream_lines(spark, folder, _files_per_batch(spark, folder, batches))
 
 
-def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    without_marker = files.count(spark, folder) - 1
-    return max(math.ceil(without_marker / batches), 1)
+@contextmanager
+def _copied(events: DataFrame, file_count: int, rounded=math.ceil) -> Iterator[str]:
+    rows_per_file = max(rounded(events.count() / file_count), 1)
+    with files.temporary_folder(events.sparkSession) as folder:
+        events.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        yield folder
+
+
+def _files_per_batch(spark: SparkSession, folder: str, batches: int, rounded=math.ceil) -> int:
+    return max(rounded(files.size(spark, folder).files / batches), 1)

@@ -41,12 +41,16 @@ def track_visits(store: Store, load_no: int, events: DataFrame) -> None:
         F.when(is_play(), 1).otherwise(0).alias("plays"),
     )
     pieces, seen = materialize_with_totals(
-        _pooled(moments, floor_div("start_time", SILENCE_MS)), days=F.collect_set("epoch_day")
+        _pooled(moments, floor_div("start_time", SILENCE_MS)),
+        days=F.collect_set("epoch_day"),
+        latest=F.max("end_time"),
     )
     table, days = DailyTable(store, VISITS), set(seen["days"])
     other_days = {day for day in table.days() - days if days and day >= min(days) - 1}
     if other_days:
-        days |= days_in(_near(table.read(other_days), pieces))
+        # File statistics let this filter skip the days after a late event.
+        in_reach = table.read(other_days).where(F.col("start_time") <= seen["latest"] + SILENCE_MS)
+        days |= days_in(_near(in_reach, pieces))
     table.replace(load_no, days, _joined_up(pieces.unionByName(VISITS.conform(table.read(days)))))
 
 

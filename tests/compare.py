@@ -9,7 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("staging_events", "staging_songs", "new_events", "new_songs", "event_lines", "song_files")
+TABLES = (
+    "staging_events",
+    "staging_songs",
+    "new_events",
+    "new_songs",
+    "event_lines",
+    "song_files",
+    "repaired_records",
+)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 

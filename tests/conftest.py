@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--all-datasets",
         action="store_true",
-        help="compare every query with its SQL on sample data and empty tables as well",
+        help="compare every query with its SQL on sample data as well",
     )
 
 

@@ -28,6 +28,13 @@ _DATASET_COLUMNS = {
     "new_songs": STAGING_SONGS.columns,
     "event_lines": {"file_path": "string", "line_no": "bigint", "raw_line": "string"},
     "song_files": {"file_path": "string", "raw_text": "string"},
+    "repaired_records": {
+        "repair_id": "bigint",
+        "source": "string",
+        "file_path": "string",
+        "line_no": "bigint",
+        "raw_text": "string",
+    },
 }
 
 
@@ -123,6 +130,13 @@ ODD_BUT_GOOD_RECORDS = [
     '{"artist": null, "ts": -9223372036854775808, "tags": []}',
     json.dumps({"artist": "é" * 512, "userAgent": "u" * 2000, "title": 'q"\\\n\U0001f319'}),
 ]
+NEW_KEY_RECORDS = [
+    '{"trial": {"group": "\\u00e9", "page": "nested"}, "tags": ["a", "b"], "offline": true}',
+    '{"trial": {"group": 1}, "tags": [["a"]], "offline": "true", "userId": "5"}',
+    '{"trial": "{\\"group\\": \\"a\\"}", "tags": "a", "offline": false, "Offline": true}',
+    '{"trial": [{"group": "a"}], "tags": {"0": "a"}, "offline": 1}',
+    '{"trial": {"Group": "a"}, "tags": [null, "a"], "offline": null}',
+]
 
 
 def awkward_events(rng: random.Random, count: int, days: list[int]) -> list[dict]:
@@ -184,10 +198,21 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "logs/broken.json": odd_records,
         "logs/resent.json": [log_line(events[0])] * 2,
         "blank.json": [""],
+        "logs/_retry.json": [log_line(events[1]), "{"],
+        "/.logs//2021-02-08T10:00.gz": [log_line(events[2])],
+        "logs/2021/02/2021-02-08-c0000.json": [log_line(events[3]), "cut"],
+        "logs/2021/02/2021-02-08-c0000.json.1": [log_line(events[4])],
+        "logs/2021/02/2021-02-17.json": NEW_KEY_RECORDS,
     }
     song_files = {f"songs/{n % 5}/{n}.json": json.dumps(s, indent=1) for n, s in enumerate(songs)}
     song_files |= {f"odd/{n // 2}/{n}.json": text for n, text in enumerate(odd_records)}
-    song_files["top.json"] = json.dumps(song())
+    for path in ("top.json", "catalog/A/_1.json", "catalog/A", "catalog/a/.2", "../x:y"):
+        song_files[path] = json.dumps(song())
+    places = [("events", "logs/broken.json", n) for n in range(1, 2 * len(odd_records))]
+    places += [("songs", path, 1) for path in song_files]
+    texts = ["", "{", '{"ts": 1.5, "num_songs": 1.5}', *map(log_line, events[:3])]
+    texts += map(json.dumps, songs[:3])
+    repairs = [(2**33 + n, *rng.choice(places), rng.choice(texts)) for n in range(200)]
     return {
         "staging_events": events,
         "staging_songs": songs,
@@ -199,4 +224,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for n, line in enumerate(lines)
         ],
         "song_files": [{"file_path": path, "raw_text": text} for path, text in song_files.items()],
+        "repaired_records": [
+            dict(zip(_DATASET_COLUMNS["repaired_records"], row)) for row in repairs + repairs[::3]
+        ],
     }

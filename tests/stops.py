@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from unittest import mock
 
 
@@ -29,4 +30,4 @@ def stopping_at(
 
 def marking(table: str, load_no: int) -> Callable[..., bool]:
     """Accepts the call of ``files.write_text`` that would mark this load of a table finished."""
-    return lambda spark, path, *rest: path.endswith(f"/{table}/_loads/{load_no:010}.json")
+    return lambda spark, path, *rest: fnmatch(path, f"*/{table}/_loads/*/{load_no:010}.json")

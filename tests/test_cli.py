@@ -9,9 +9,9 @@ import pytest
 
 from playmart.cli import main
 from playmart.maintenance.facts import PlayFact
+from playmart.maintenance.staged import Staged
 from playmart.schemas import EVENT_PATHS
-from playmart.sources.store import AppendTable, Store
-from playmart.streaming.loads import BAD_LINES, STREAMED_EVENTS
+from playmart.sources.store import Store
 from tests.rows import event, log_line, song, write_dataset, write_files
 
 
@@ -65,11 +65,50 @@ def test_streaming_log_files(spark, raw, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     for _ in range(2):
         assert main(["stream", "logs", "--inbox", raw[1], "--store", store.folder]) == 0
-    assert AppendTable(store, STREAMED_EVENTS).read().count() == 3
-    bad = AppendTable(store, BAD_LINES).read().select("file_path", "line_no", "record")
+    assert Staged.events(store).rows.read().count() == 3
+    bad = Staged.events(store).quarantine.read().select("file_path", "line_no", "record")
     assert bad.collect() == [("2021/bad.json", 2, '{"cut')]
 
 
+def test_a_strict_run_goes_on_after_failed_steps(command, raw, tmp_path, caplog):
+    status, steps = command("run", "--strict", "--logs", f"{raw[1]}/*/good.json", *raw[2:])
+    assert status == 0 and "top_users 1: Ada Lee, 2 plays" in caplog.text
+    status, steps = command("run", "--strict", *raw[:3], str(tmp_path / "typo"))
+    assert status == 1 and sorted(steps)[:3] == [
+        (1, "load", "staging_events", "failed", 1, 2),
+        (2, "load", "staging_songs", "failed", None, 1),
+        (3, "insert", "songplay", "done", 0, 4),
+    ]
+
+
+def test_streamed_logs_are_built_reported_repaired_and_purged(spark, command, raw, tmp_path):
+    store = ["--store", str(tmp_path / "store")]
+    follow = ["--inbox", str(tmp_path / "inbox"), *store]
+    assert ("staging_events", 3, 1) in command("load", *raw, *store)[1]
+    lines = {name: log_line(event(userid="2", firstname="Bo")) for name in ("a.json", "_b.json")}
+    write_files(tmp_path / "inbox", lines)
+    assert main(["stream", "logs", *follow]) == 0
+    assert ("songplay", 5, 0) in command("build", *store)[1]
+    assert ("top_users", 2, "Bo", "Lee", 2) in command("report", *store)[1]
+
+    closing = log_line(event(userid="2", page="CloseAccount"))
+    write_files(tmp_path / "inbox", {"23:59.json": closing})
+    assert main(["stream", "star", *follow]) == 0
+    write_files(tmp_path / "inbox", {".late": log_line(event(ts=4))})
+    assert main(["stream", "star", *follow]) == 0
+    repair = {"source": "events", "file_path": "2021/bad.json", "line_no": 2, "raw_text": "{}"}
+    write_dataset(tmp_path, repaired_records=[repair | {"repair_id": 1}])
+    assert main(["replay", f"--repairs={tmp_path}/repaired_records.parquet", *store]) == 0
+    assert ("staging_events", 8, 5, 1) in command("purge", *store)[1]
+    assert main(["compact", *store]) == 0
+
+    for table in Store(spark, store[1]).tables():
+        assert all("2" not in row for row in table.read().collect()), table.table.name
+    assert command("sql", "SELECT count(*) AS n FROM songplay", *store)[1] == [(4,)]
+    assert command("export", str(tmp_path / "export"), *store)[1][0][2] == 4
+    assert len({row[0] for row in command("sample", *store)[1]}) == 7
+
+
 def test_merging_and_querying_a_dataset(spark, tmp_path, capsys):
     data = write_dataset(tmp_path, staging_events=[event()], staging_songs=[song()])
     delivery = [f"--events={data}/staging_events.parquet", f"--songs={data}/staging_songs.parquet"]

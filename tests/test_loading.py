@@ -6,14 +6,20 @@ import gzip
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 
 from playmart.plans import staging
 from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS, Table, quarantine_of
 from playmart.session import small_table
 from playmart.sources.archives import restore_files
 from playmart.sources.json_records import parse_records
-from playmart.sources.raw_files import read_lines, with_line_numbers
+from playmart.sources.listing import list_files
+from playmart.sources.raw_files import (
+    RawFiles,
+    read_lines,
+    read_whole_files,
+    require,
+    with_line_numbers,
+)
 from tests.compare import assert_same_rows
 from tests.rows import BROKEN_RECORDS, event, events_of, log_line, song, write_files
 
@@ -129,11 +135,12 @@ def test_lines_are_numbered_when_a_file_is_read_in_many_pieces(spark, configure,
 
 
 def test_restored_files_keep_their_line_numbers(spark, tmp_path):
-    archive = small_table(spark, [("x/a", 4, "d"), ("x/a", 2, "b"), ("é %", 1, "z\n")], ARCHIVE)
+    lines = [("x/a.json", 4, "d"), ("x/a.json", 2, "b"), ("é +.json", 1, "z\n")]
+    archive = small_table(spark, lines, ARCHIVE)
     folder = tmp_path / "new folder"
     restore_files(archive, str(folder))
-    assert (folder / "x/a").read_text() == "\nb\n\nd"
-    assert (folder / "é %").read_text() == "z\n"
+    assert (folder / "x/a.json").read_text() == "\nb\n\nd"
+    assert (folder / "é +.json").read_text() == "z\n"
     with pytest.raises(FileExistsError):
         restore_files(archive, str(folder))
 
@@ -146,8 +153,60 @@ def test_a_long_file_is_restored_in_parts_and_read_back_as_one(spark, tmp_path):
     assert_same_rows(numbered.select("file_path", "line_no", "record").collect(), lines)
 
 
-@pytest.mark.parametrize("path", ["../outside", "/absolute", "a/_hidden", ""])
-def test_a_path_that_leaves_the_folder_or_hides_is_refused(spark, tmp_path, path):
-    with pytest.raises(PySparkException, match="cannot restore"):
-        restore_files(small_table(spark, [(path, 1, "{}")], ARCHIVE), str(tmp_path / "out"))
-    assert not list(tmp_path.iterdir())
+def test_any_path_is_restored_inside_the_folder_and_read_back_as_spelled(spark, tmp_path):
+    paths = ["../outside", "/absolute", "a/_hidden", "", "a", "a/", "a//b", ".", "./a", "a/..", "_"]
+    paths += ["10:00.json", "b.json", "b.json/c", "c.gz", "_SUCCESS", "d._COPYING_", "e\n\x00"]
+    paths += ["%", "%2F", "%-", "%/", "f.after-line-7", "[*]?{\\", "é" * 300, "%." * 150 + "/g"]
+    records = [(path, f"record {n}") for n, path in enumerate(paths)]
+    archive = small_table(spark, [(path, 1, text) for path, text in records], ARCHIVE)
+    folder = restore_files(archive, str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert_same_rows(read_lines(spark, folder).drop("piece").collect(), records)
+    assert_same_rows(read_whole_files(spark, folder).collect(), records)
+    chosen = read_lines(spark, RawFiles(folder, "a/")).select("file_path").collect()
+    assert sorted(chosen) == [("a/",), ("a/..",), ("a//b",), ("a/_hidden",)]
+
+
+def test_hidden_files_are_loaded_and_only_markers_are_not(warehouse, tmp_path):
+    named = ["ok.json", "_retry.json", ".late/a.json", "10:00.json", "_k=v/b.json"]
+    texts = dict.fromkeys(named, "{}") | {"_bad": "{", "empty": ""}
+    markers = dict.fromkeys(["_SUCCESS", ".gone.crc", "_temporary/0/x", "y._COPYING_"], "no data")
+    folder = write_files(tmp_path, texts | markers)
+    staging.load_staging(warehouse, folder, folder)
+    for table in (STAGING_EVENTS, STAGING_SONGS):
+        assert warehouse.read(table).count() == len(named)
+        assert warehouse.read(quarantine_of(table)).select("file_path").collect() == [("_bad",)]
+
+    report = staging.load_staging_strictly(warehouse, folder, folder).where("source = 'events'")
+    stored = dict(report.select("prefix", "rows_stored").collect())
+    assert stored == dict.fromkeys(named, 1) | {"_bad": 0, "empty": 0}
+
+
+@pytest.mark.parametrize(
+    "location, expected",
+    [
+        ("a", ["1.json", "1.json.bak", "_2.json"]),
+        ("a/1.json", ["1.json"]),
+        ("a/1", ["1.json", "1.json.bak"]),
+        ("a*/*.json", ["a/1.json", "a/_2.json", "ab/3.json"]),
+        ("a?", ["ab/3.json"]),
+        ("A", []),
+        ("missing/x", []),
+    ],
+)
+def test_a_location_is_a_folder_file_pattern_or_prefix(spark, tmp_path, location, expected):
+    # Opening the last file would fail, as it is not compressed.
+    paths = ["a/1.json", "a/1.json.bak", "a/_2.json", "ab/3.json", "other.gz"]
+    write_files(tmp_path, dict.fromkeys(paths, "plain text"))
+    for read in (read_lines, read_whole_files):
+        found = read(spark, f"{tmp_path}/{location}").collect()
+        assert sorted(row.file_path for row in found) == expected
+    if not expected:
+        with pytest.raises(FileNotFoundError):
+            require(spark, f"{tmp_path}/{location}")
+
+
+def test_a_deep_tree_is_listed_in_several_steps(spark, tmp_path):
+    texts = {f"{a}/{b}/{b}.json": "x" * a for a in range(4) for b in range(3)} | {"top": ""}
+    listed = list_files(spark, write_files(tmp_path, texts), listings=2)
+    assert sorted(listed.collect()) == sorted((path, len(text)) for path, text in texts.items())

@@ -10,8 +10,10 @@ import pytest
 
 from playmart.functions.calendar import DAY_MS
 from playmart.maintenance import dimensions, exports
+from playmart.maintenance.copies import remove_copied_plays
 from playmart.maintenance.deliveries import apply_delivery
 from playmart.maintenance.facts import PlayFact
+from playmart.maintenance.history import LEVEL_HISTORY, rebuild_level_history
 from playmart.maintenance.privacy import purge_closed_accounts
 from playmart.maintenance.totals import DAILY_TOTALS, refresh_daily_totals
 from playmart.plans import staging
@@ -70,7 +72,7 @@ def test_a_late_event_does_not_overwrite_a_newer_state(spark, store):
     batch = events_of(spark, event(ts=4), event(userid="2", ts=None, level=None), event(userid="3"))
     with stopping_at(files, "write_text"), pytest.raises(Stop):
         dimensions.merge_users(store, 2, batch)
-    assert SnapshotTable(store, dimensions.MERGED_USERS).read().count() == 2
+    assert dimensions.stored_users(store).count() == 2
 
     states = [("1", "paid", 5), ("2", None, None), ("3", "free", 1000)]
     first_time, again = ["unchanged", "updated", "inserted"], ["unchanged"] * 3
@@ -127,8 +129,8 @@ def test_a_delivery_updates_the_whole_star_once(spark, store):
     with stopping_at(files, "write_text", marking("songplay", 3)), pytest.raises(Stop):
         apply_delivery(store, 1, events, songs)
     apply_delivery(store, 1, events, songs)
-    assert plays_in(PlayFact(store)) == [(1, 1), (2, 2), (3, 3)]
-    assert SnapshotTable(store, dimensions.MERGED_USERS).read().first().level == "paid"
+    assert plays_in(PlayFact(store)) == [(1, 2), (2, 3), (3, 5)]
+    assert dimensions.stored_users(store).first().level == "paid"
     assert SnapshotTable(store, dimensions.MERGED_SONGS).read().count() == 2
 
 
@@ -137,6 +139,7 @@ def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
     closings = [event(userid=user, ts=5, page="CloseAccount") for user in ("1", "3", "", None)]
     staging.stage_typed(warehouse, events_of(spark, *plays, *closings), catalogue_of(spark, song()))
     StarBuild.from_staging(warehouse).run([SONGPLAY, USERS])
+    rebuild_level_history(warehouse, warehouse.read(STAGING_EVENTS))
     others = warehouse.read(SONGPLAY).where("user_id != '1'").collect()
 
     with stopping_at(Warehouse, "rewrite", lambda _, t, rows: t == USERS), pytest.raises(Stop):
@@ -148,6 +151,7 @@ def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
     ]
     assert_same_rows(warehouse.read(SONGPLAY).collect(), others)
     assert {row.userid for row in warehouse.read(STAGING_EVENTS).collect()} == {"2", "", None}
+    assert {row.user_id for row in warehouse.read(LEVEL_HISTORY).collect()} == {"2"}
     quarantined = warehouse.read(quarantine_of(SONGPLAY)).collect()
     left = Counter(json.loads(row.record)["user_id"] for row in quarantined)
     assert left == {"": 1, "2": 1, None: 3}
@@ -155,6 +159,23 @@ def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
     assert all(row.rows_before == row.rows_after for row in again)
 
 
+def test_copies_go_once_and_the_oldest_id_stays(spark, warehouse):
+    plays = events_of(spark, event(ts=1), event(ts=1, method="PUT"), event(ts=2, location=None))
+    build = StarBuild(warehouse, plays, catalogue_of(spark, song()))
+    build.run([SONGPLAY])
+    first_run = sorted(warehouse.read(SONGPLAY).collect(), reverse=True)
+    oldest = {row.start_time: row for row in first_run}
+    build.run([SONGPLAY])
+    with stopping_at(files, "write_text"), pytest.raises(Stop):
+        remove_copied_plays(warehouse)
+    assert warehouse.read(SONGPLAY).count() == 6
+
+    removed = dict(remove_copied_plays(warehouse).collect())
+    assert removed == {oldest[1].songplay_id: 3, oldest[2].songplay_id: 1}
+    assert remove_copied_plays(warehouse).isEmpty()
+    assert_same_rows(warehouse.read(SONGPLAY).collect(), oldest.values())
+
+
 def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     january = {"start_time": 0, "user_id": "1"}
     february = {"start_time": 31 * DAY_MS, "user_id": ""}

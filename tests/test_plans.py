@@ -18,6 +18,8 @@ from playmart.registry import all_queries
 from playmart.schemas import SONGPLAY, USERS
 from playmart.sources.datasets import Dataset
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming import jobs, runner
+from tests.compare import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,6 +47,23 @@ def test_the_fact_is_an_inner_join_of_filtered_scans(data):
     assert "EqualTo(page,NextSong)" in plan and "IsNotNull(song_id)" in plan
 
 
+def test_the_rejects_of_the_fact_match_only_incomplete_plays(data, configure):
+    configure(NO_BROADCAST)
+    rejects = star.songplay(data.events, data.catalogue).rejects
+    assert re.search(r"PushedFilters.*Or\(IsNull\(ts\),IsNull\(userid\)\)", plan_of(rejects))
+    all_matches = star.match_plays(star.logged_plays(data.events), data.catalogue)
+    assert_same_rows(rejects.collect(), star.fact_rows(all_matches).rejects.collect())
+
+
+def test_a_stream_reads_only_what_its_job_needs(data, store):
+    with runner.replay_events(data.events, batches=1) as events:
+        stream = jobs.start("trending", events, store)
+        stream.awaitTermination()
+    plan = plan_of(stream)
+    assert "ReadSchema: struct<artist:string,page:string,song:string,ts:bigint>" in plan
+    assert "EqualTo(page,NextSong)" in plan
+
+
 def test_the_catalogue_is_broadcast_only_while_it_is_small(data, configure):
     assert "BroadcastHashJoin" in plan_of(query(data, "top_locations"))
     configure(NO_BROADCAST)

@@ -1,7 +1,7 @@
 """Every query equals its plain SQL definition.
 
-All are compared on awkward rows, and the core jobs on sample data too. ``--all-datasets`` compares
-all of them on both, and on empty tables.
+All are compared on awkward rows and on empty tables, and the core jobs on sample data too.
+``--all-datasets`` compares all of them on sample data.
 """
 
 from __future__ import annotations
@@ -23,20 +23,25 @@ WITH_SURROGATE_KEY = {
     "stream_songplay": "play_fact",
     "append_new_plays": "plays_of_both_loads",
     "backfill_late_songs": "backfilled_plays",
+    "compact_plays": "play_fact",
+    "dedupe_plays": "distinct_plays_of_both_runs",
 }
 
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
         core_jobs = [name for name, query in QUERIES.items() if query.__module__ == core.__name__]
-        names = {"awkward": QUERIES, "sample": core_jobs}
+        names = {"awkward": QUERIES, "empty": QUERIES, "sample": core_jobs}
         if metafunc.config.getoption("all_datasets", default=False):
-            names |= {"sample": QUERIES, "empty": QUERIES}
+            names["sample"] = QUERIES
         metafunc.parametrize("dataset, name", [(d, name) for d in names for name in names[d]])
 
 
 def check_query(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
+    if name == "compact_plays":
+        assert result.where("files_before < 12 OR files_after != 1").isEmpty()
+        result = result.drop("files_before", "files_after")
     if name in WITH_SURROGATE_KEY:
         ids = [row.songplay_id for row in result.select("songplay_id").collect()]
         assert len(set(ids)) == len(ids) and all(number >= 0 for number in ids)

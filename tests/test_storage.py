@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,12 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import enforce, width_rules
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.schemas import SONGPLAY, STAGING_EVENTS, STAGING_SONGS, Table, quarantine_of
 from playmart.session import checkpoint_root, scratch_folder, small_table
 from playmart.sources import files
+from playmart.sources.journal import Journal
 from playmart.sources.store import AppendTable, DailyTable, SnapshotTable, Store
 from playmart.sources.warehouse import Warehouse
-from tests.rows import catalogue_of, event, events_of, song
+from tests.compare import assert_same_rows
+from tests.rows import catalogue_of, event, events_of, fact_of, song
 from tests.stops import Stop, stopping_at
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -89,7 +92,7 @@ def test_bucketed_files_place_both_tables_alike_and_are_sorted(spark, tmp_path):
 
     buckets = defaultdict(set)
     for table in (STAGING_EVENTS, STAGING_SONGS):
-        for path in Path(tmp_path, table.name).glob("*.parquet"):
+        for path in Path(tmp_path, table.name).rglob("*.parquet"):
             columns = pq.read_table(path).to_pydict()
             assert columns.get("page", []) == sorted(columns.get("page", []))
             for title in columns[table.placed_by]:
@@ -97,6 +100,68 @@ def test_bucketed_files_place_both_tables_alike_and_are_sorted(spark, tmp_path):
     assert len(buckets) == 9 and all(len(found) == 1 for found in buckets.values())
 
 
+def test_events_without_a_song_lie_apart_from_the_buckets(spark):
+    warehouse = Warehouse.scratch(spark, buckets=4)
+    events = events_of(spark, *(event(song=None if n % 2 else str(n), ts=n) for n in range(40)))
+    warehouse.append(STAGING_EVENTS, events)
+    for path in Path(warehouse.folder_of(STAGING_EVENTS).removeprefix("file:")).rglob("*.parquet"):
+        songs = pq.read_table(path)["song"]
+        assert songs.null_count in (0, len(songs))
+    for found in (warehouse, reopened(warehouse)):
+        found.rewrite(STAGING_EVENTS, found.read(STAGING_EVENTS))
+        assert_same_rows(found.read(STAGING_EVENTS).collect(), events.collect())
+        assert spark.table(found.name_of(STAGING_EVENTS)).count() == 40
+        assert found.read_by_bucket(STAGING_EVENTS).count() == 20
+
+
+def test_stored_widths_bind_every_writer_until_the_table_is_dropped(spark, warehouse):
+    undeclared = replace(STAGING_SONGS, widths={})
+    delivery = catalogue_of(spark, song(title="é" * 512), song(title="é" * 512 + " "))
+    warehouse.create(STAGING_SONGS, enforce_widths=True)
+    warehouse.rewrite(STAGING_SONGS, catalogue_of(spark))
+    later = reopened(warehouse)
+    with pytest.raises(PySparkException, match="width.*title"):
+        later.append(undeclared, delivery.repartition(2), strict=True)
+    assert later.read(undeclared).isEmpty()
+    later.append(undeclared, delivery)
+    assert later.read(undeclared).select("title").collect() == [("é" * 512,)]
+    assert later.read(quarantine_of(undeclared)).first()[1:3] == ("width", "title")
+    later.reset([undeclared])
+    later.append(STAGING_SONGS, delivery)
+    assert later.read(STAGING_SONGS).count() == 2
+
+
+def test_a_null_in_a_required_column_fails_the_append(spark, warehouse):
+    play = {"start_time": 1, "user_id": "1", "song_id": "SO1", "artist_id": "AR1"}
+    with pytest.raises(PySparkException, match="required.*user_id"):
+        warehouse.append(SONGPLAY, fact_of(spark, [play, play | {"user_id": None}]))
+    assert warehouse.read(SONGPLAY).isEmpty()
+
+
+def test_compaction_leaves_large_files_where_they_are(spark, store):
+    table = AppendTable(store, NUMBERS)
+    for load_no, count in enumerate([1, 2, 20_000, 3, 0]):
+        table.append(load_no, spark.range(count, numPartitions=1))
+    before, large = table.read().collect(), table.loads()[2]
+    table.compact(file_bytes=20_000)
+    assert [load.number for load in table.loads()] == [1, 2, 4] and large in table.loads()
+    assert sorted(table.read().collect()) == sorted(before)
+    assert table.read_load(0).collect() == [(0, 0)]
+
+
+def test_a_journal_finds_its_last_note_across_subfolders(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number, revision in [(999, 0), (999, 1), (1000, 0), (1000, 1), (20_000, 0)]:
+        journal.write(number, {"seen": revision}, revision)
+        assert journal.last() == (number, revision, {"seen": revision})
+
+
+def test_a_step_keeps_its_load_number_and_a_new_one_comes_after_all_loads(spark, store):
+    assert [store.load_number(step) for step in ("a/b", "c", "a/b")] == [0, 1, 0]
+    AppendTable(store, NUMBERS).append(7, spark.range(1))
+    assert store.load_number("d") == 8
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     table = Table("hot", {"key": "int", "id": "bigint"}, placed_by="key")

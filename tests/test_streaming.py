@@ -32,7 +32,7 @@ def test_a_restart_neither_loses_nor_doubles_rows(
 ):
     start, batches = runner.start, []
 
-    def start_twice(name, stream, store, job):
+    def start_twice(name, stream, store, job, interval=None):
         def noted(store, load_no, batch):
             batches.append(load_no)
             job(store, load_no, batch)
