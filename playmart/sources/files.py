@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -68,7 +69,7 @@ def size(spark: SparkSession, folder: str) -> Size:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears whole or not at all."""
-    system, draft = _resolve(spark, f"{path}.draft")
+    system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))

@@ -45,5 +45,6 @@ def lines_before(name: Column) -> Column:
 
 
 def unquote(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    """Undo percent-escapes. Text that is not properly escaped stays as it is."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

@@ -14,6 +14,7 @@ import math
 import uuid
 from collections import defaultdict, deque
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from itertools import groupby
 from typing import NamedTuple
@@ -72,7 +73,9 @@ class Store:
         if not files.exists(self.spark, note):
             issued = Journal(self.spark, f"{self.folder}/_issued")
             number = 1 + max(journal.last().number for journal in [issued, *self._journals()])
-            issued.write(number)
+            # Jobs that run at once write different tables, so they may share a number.
+            with suppress(FileExistsError):
+                issued.write(number)
             files.write_text(self.spark, note, str(number))
         return int(files.read_text(self.spark, note))
 
