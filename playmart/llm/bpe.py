@@ -42,7 +42,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     definition = read_definition(tokenizer)
 
     def prepare():
-        encoder = _encoder(definition)
+        encoder = encoder_for(definition)
         return lambda value: (encoder.encode(value),)
 
     return with_computed(docs, text_of(text), "token_ids binary", prepare)
@@ -68,7 +68,7 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
     definition = read_definition(tokenizer)
 
     def prepare():
-        encoder, decoder = _encoder(definition), _decoder(definition)
+        encoder, decoder = encoder_for(definition), _decoder(definition)
         return lambda value: (ids := encoder.encode(value), decoder.decode(ids))
 
     return with_computed(docs, text_of(text), "token_ids binary, decoded string", prepare)
@@ -187,7 +187,8 @@ class Decoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def encoder_for(definition: str) -> Encoder:
+    """The encoder of this Python process, whose caches outlast a task."""
     return Encoder(Vocabulary(definition))
 
 

@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.bpe import encoder_for
 from playmart.llm.execution import map_partition, text_of, unused_name, workspace
 from playmart.llm.ordering import numbered
 from playmart.llm.vocabulary import Vocabulary, is_latin, read_definition, token_bytes
@@ -172,7 +173,7 @@ def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple]:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """The ids of the ``tokenizers`` library, from the faster tiktoken where the two must agree."""
+    """The ids that :mod:`~playmart.llm.bpe` gives, from the faster tiktoken where both agree."""
     vocabulary = Vocabulary(definition)
     merged = [vocabulary.ids[left + right] for left, right in vocabulary.merges]
     ids_are_ranks = merged == sorted(merged) and not (vocabulary.normalizes or vocabulary.word_end)
@@ -187,6 +188,6 @@ def _encoder(definition: str) -> Callable[[str], np.ndarray]:
     def encode(text: str) -> np.ndarray:
         if fast and len(text) <= _LONGEST_FAST_TEXT and is_latin(text):
             return fast.encode_to_numpy(text, allowed_special="all")
-        return np.array(vocabulary.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.frombuffer(encoder_for(definition).encode(text), "<u4")
 
     return encode

@@ -57,9 +57,9 @@ class Vocabulary:
         settings = json.loads(definition)
         model = settings["model"]
         self.pattern = _split_pattern(settings)
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
         self.ids: dict[str, int] = model["vocab"]
         self.merges = [pair.split() if isinstance(pair, str) else pair for pair in model["merges"]]
         self.word_end: str = model.get("end_of_word_suffix") or ""
@@ -77,8 +77,8 @@ class Vocabulary:
             found = self._find_words(text.lower() if self.normalizes else text)
             return [word.encode() for word in found]
         if self.normalizes:
-            text = self.library.normalizer.normalize_str(text)
-        return [token_bytes(word) for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+            text = self._library.normalizer.normalize_str(text)
+        return [token_bytes(word) for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def _split_pattern(settings: dict) -> str:
