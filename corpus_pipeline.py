@@ -8,7 +8,8 @@ ids is stated by each operator.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from playmart.llm.execution import workspace
 from playmart.llm.minhash import without_near_duplicates
 from playmart.llm.repeats import without_repeats
 from playmart.llm.resampling import select_like_labelled
-from playmart.session import materialize
+from playmart.session import build_session, materialize
 
 # About 35 words: well below a passage of fifty, well above a stock sentence or a licence line.
 REPEAT_BYTES = 200
@@ -75,6 +76,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir), as_table=True)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus: ``spark-submit corpus_pipeline.py IN OUT``."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    packing.assemble(run(spark, args.corpus)).write.parquet(args.output)
+
+
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``choose`` keeps, safe from the columns that it adds."""
     return choose(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
