@@ -52,7 +52,11 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert {n for n in distinct if cut[n] != distinct[n]} == {704, 705}
     for row in cut.values():
         assert passage[:40] not in row.text and row.n_chars == len(row.text)
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(cut)
+
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    sequences = spark.read.parquet(f"{folder}/sequences").collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(cut)
+    assert all(len(row.token_ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in sequences)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
