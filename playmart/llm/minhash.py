@@ -97,13 +97,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         linkable = F.when(F.col("doc_id").isNotNull(), F.col("digest"))
         sketches = keep(sketches.withColumn("digest", linkable))
         firsts = sketches.dropna(subset="digest").groupBy("digest")
-        firsts = keep(firsts.agg(F.min("doc_id").alias("node")))
-        distinct = sketches.withColumnRenamed("doc_id", "node").select("node", "buckets")
-        distinct = lookup(distinct, firsts.select("node"), ["node"], "left_semi")
-        members = distinct.select("node", F.explode("buckets").alias("bucket"))
+        firsts = firsts.agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
+        firsts = keep(firsts)
+        members = firsts.select("node", F.explode("buckets").alias("bucket"))
         components = _components(members, texts.toDF("node", "text"), similarity, keep)
 
-        placed = _with_component(lookup(sketches, firsts, ["digest"], "left"), components)
+        placed = lookup(sketches, firsts.drop("buckets"), ["digest"], "left")
+        placed = _with_component(placed, components)
         component = F.coalesce("component", "doc_id")
         groups = placed.select(
             "doc_id",
@@ -134,7 +134,7 @@ def _components(
         return (similarity.shingles(text).view(np.int64),)
 
     ends = stars.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    compared = lookup(texts, ends, ["node"], "left_semi")
+    compared = lookup(texts, ends.hint("shuffle_hash"), ["node"], "left_semi")
     sets = with_computed(compared, F.col("text"), "shingles array<long>", lambda: full_set)
     sets = keep(sets.drop("text"))
     linked = connected_components(_confirmed(stars, sets, similarity.percent))
@@ -159,8 +159,11 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose ``source`` and ``target`` have similar enough full sets."""
-    joined = lookup(pairs, sets.toDF("source", "left"), ["source"])
+    """The ``pairs`` whose ``source`` and ``target`` have similar enough full sets.
+
+    Pairs grow with the corpus and are never broadcast; hashing them saves sorting the sets.
+    """
+    joined = lookup(pairs.hint("shuffle_hash"), sets.toDF("source", "left"), ["source"])
     joined = lookup(joined, sets.toDF("target", "right"), ["target"])
     shared = F.size(F.array_intersect("left", "right"))
     return joined.where(_enough(shared, F.size("left"), F.size("right"), percent))
