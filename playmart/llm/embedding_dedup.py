@@ -7,15 +7,16 @@ also probes the buckets that it missed most narrowly, so few tables are needed.
 any bucket are compared exactly.
 
 Equal vectors go through as one. A large bucket is cut into tiles of bounded size for many tasks,
-and a tile returns a count and one edge per vector, never its pairs.
+and a tile returns a count and one edge per vector, never its pairs. Counting every link still takes
+work in proportion to the square of a group of near, but not equal, vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, product
+from itertools import chain, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -137,24 +138,9 @@ def _links(
         f"node {node_type}, buckets array<long>",
         partial(_hash_batches, family=family),
     )
-    hashed = keep(hashed)
-    members = hashed.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    shared = shared.select("bucket", F.ceil(F.col("count") / block_vectors).alias("blocks"))
-    seats = lookup(members, shared, ["bucket"]).select(
-        "node",
-        "bucket",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"),
-    )
-    tiles = lookup(seats, distinct.join(hashed, "node"), ["node"]).withColumns(
-        {
-            "dimensions": F.size("embedding"),
-            "low": F.least("block", "facing"),
-            "high": F.greatest("block", "facing"),
-        }
-    )
-    tiles = tiles.select(*_TILE, "node", "block", "copies", "buckets", "embedding")
+    seats = _seats(keep(hashed), block_vectors, keep)
+    tiles = lookup(seats, distinct, ["node"]).withColumn("dimensions", F.size("embedding"))
+    tiles = tiles.select(*_TILE, "node", "block", "copies", "earlier", "embedding")
     return map_partition(
         tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node"),
         f"node {node_type}, root {node_type}, links long",
@@ -162,6 +148,41 @@ def _links(
     )
 
 
+def _seats(hashed: DataFrame, block_vectors: int, keep: Keep) -> DataFrame:
+    """The tiles in which each node is compared: a ``bucket`` and its blocks ``low`` and ``high``.
+
+    A pair belongs to the largest bucket that it shares, so each node brings its ``earlier`` ones.
+    Most members of a bucket have the same largest one and have met there. They get blocks of their
+    own that do not face each other, and a bucket with no other members has no tile at all.
+    """
+    members = hashed.select("node", F.explode("buckets").alias("bucket"))
+    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
+    members = keep(shared.groupBy("node").agg(by_size.alias("buckets")))
+    members = members.select("*", F.posexplode("buckets").alias("turn", "bucket")).selectExpr(
+        "node", "bucket", "buckets[0] AS home", "slice(buckets, 1, turn) AS earlier"
+    )
+    guests = F.when(F.col("home") != F.col("bucket"), F.struct("count", "home"))
+    parties = members.groupBy("bucket", "home").count().groupBy("bucket")
+    parties = parties.agg(F.sum("count").alias("size"), F.max(guests).alias("party"))
+    acquainted = F.coalesce("party.count", F.lit(0))
+    layouts = parties.select(
+        "bucket",
+        F.col("party.home").alias("party"),
+        F.ceil((F.col("size") - acquainted) / block_vectors).alias("open"),
+        F.ceil(acquainted / block_vectors).alias("closed"),
+    )
+    seats = lookup(members, layouts.where("open > 0"), ["bucket"]).selectExpr(
+        "node",
+        "bucket",
+        "earlier",
+        "if(home = party, open + pmod(hash(node), closed), pmod(hash(node), open)) AS block",
+        "explode(sequence(0, if(home = party, open, open + closed) - 1)) AS facing",
+    )
+    ends = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    return seats.withColumns(ends).drop("facing")
+
+
 def _hash_batches(
     batches: Iterator[pa.RecordBatch], family: CrossPolytopes
 ) -> Iterator[pa.RecordBatch]:
@@ -186,15 +207,15 @@ def _unit(vectors) -> np.ndarray:
 
 def _compare_tiles(rows: Iterator[tuple], min_cosine: float) -> Iterator[tuple]:
     """A tile is one block of a bucket, compared with itself, or two, compared with each other."""
-    for (bucket, *_), tile in groupby(rows, key=itemgetter(*range(len(_TILE)))):
-        nodes, blocks, copies, buckets, vectors = list(zip(*tile))[len(_TILE) :]
+    for (*_, low, high), tile in groupby(rows, key=itemgetter(*range(len(_TILE)))):
+        nodes, blocks, copies, earlier, vectors = list(zip(*tile))[len(_TILE) :]
         units, blocks = _unit(vectors), np.array(blocks)
         linked = np.triu(units @ units.T >= min_cosine, 1)
         if not linked.any():
             continue
         linked = linked | linked.T
-        counted = linked & ~_meet_before(np.array(buckets), bucket)
-        if blocks.min() < blocks.max():
+        counted = linked & ~_have_met(earlier)
+        if low < high:
             counted &= blocks[:, None] != blocks
         links = counted @ np.array(copies)
         if links.any():
@@ -203,12 +224,12 @@ def _compare_tiles(rows: Iterator[tuple], min_cosine: float) -> Iterator[tuple]:
                 yield nodes[member], nodes[roots[member]], links[member]
 
 
-def _meet_before(buckets: np.ndarray, bucket: int) -> np.ndarray:
-    """Which pairs of rows share a smaller bucket. A link is counted in the smallest only."""
-    smaller = buckets < bucket
-    members, _ = np.nonzero(smaller)
-    _, column, holders = np.unique(buckets[smaller], return_inverse=True, return_counts=True)
-    holds = np.zeros((len(buckets), len(holders)), bool)
+def _have_met(earlier: Sequence[list[int]]) -> np.ndarray:
+    """Which pairs of members share one of their earlier buckets, where their link was counted."""
+    members = np.repeat(np.arange(len(earlier)), list(map(len, earlier)))
+    buckets = np.fromiter(chain.from_iterable(earlier), np.int64)
+    _, column, holders = np.unique(buckets, return_inverse=True, return_counts=True)
+    holds = np.zeros((len(earlier), len(holders)), bool)
     holds[members, column] = True
     holds = holds[:, holders > 1].astype(np.float32)
     return holds @ holds.T > 0

@@ -47,7 +47,7 @@ def test_pairs_at_the_threshold_meet_and_probing_helps(dimensions):
     assert recall(CrossPolytopes(tables=1)) > 1.5 * recall(CrossPolytopes(tables=1, probes=1))
 
 
-@pytest.mark.parametrize("block_vectors", [512, 16])
+@pytest.mark.parametrize("block_vectors", [512, 16, 3])
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, block_vectors):
     rng = np.random.default_rng(3)
     lone = unit(rng.normal(size=(60, 48)))
