@@ -21,6 +21,7 @@ MAX_LANGUAGES = 500
 # Texts are compressed in blocks, or a long one would soon serve as its own dictionary.
 _BLOCK_BYTES = 2048
 _LEVEL = 6
+_SHARES = 64
 # Zstandard stores a tiny block as it is unless something in it surely compresses.
 _PRIMER = bytes(64)
 _LETTER = regex.compile(r"\p{L}")
@@ -44,27 +45,16 @@ def train_dictionaries(
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    slots = labelled.groupBy("lang", F.pmod("draw", F.lit(docs_per_language)))
     with workspace(docs.sparkSession) as keep:
-        draws = keep(labelled.select("lang", "draw"))
-        sizes = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]
-        if len(languages) > MAX_LANGUAGES:
+        chosen = slots.agg(F.min("draw").alias("draw"), F.count("*").alias("docs"))
+        chosen = keep(chosen.select("lang", "draw", "docs"))
+        sizes = chosen.groupBy("lang").agg(F.sum("docs").alias("docs"))
+        largest = sizes.orderBy(F.desc("docs"), "lang").take(MAX_LANGUAGES + 1)
+        if len(languages := [row.lang for row in largest]) > MAX_LANGUAGES:
             raise ValueError(f"{lang} has more than {MAX_LANGUAGES} values")
-        chosen = _first_per_language(draws.distinct(), docs_per_language, F.col("draw"))
         sample = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
-        words = with_computed(sample, F.col("text"), "words array<binary>", lambda: _distinct_words)
-        usage = words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word")
-        common = _first_per_language(
-            usage.count().where(F.octet_length("word") <= dictionary_bytes // 8),
-            dictionary_bytes // 2,
-            F.desc("count"),
-            F.xxhash64("word"),
-        )
-        filled = F.sum(F.octet_length("word") + 1).over(Window.partitionBy("lang").orderBy("rank"))
-        fitting = common.withColumn("filled", filled).where(F.col("filled") < dictionary_bytes)
-        # The most common words come last, where references to them are cheapest.
-        ordered = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
-        found = dict(fitting.groupBy("lang").agg(ordered).collect())
+        found = dict(_common_words(sample, dictionary_bytes).collect())
     return {name: b" %b " % b" ".join(found.get(name, ())) for name in languages}
 
 
@@ -89,13 +79,18 @@ def identify(
     return scored.withColumn("rejected", undetermined | (F.col("score") < min_margin))
 
 
-def _first_per_language(rows: DataFrame, count: int, *order) -> DataFrame:
-    """The first rows of each language with their ``rank``, chosen in two steps to spread it."""
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(256))
-    for group in (["lang", share], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
-    return rows
+def _common_words(sample: DataFrame, dictionary_bytes: int) -> DataFrame:
+    """Per language the words that fill a dictionary; the commonest last, where they cost least.
+
+    Words are dealt into shares that each fill an equal part, so no task ranks a whole language.
+    """
+    words = with_computed(sample, F.col("text"), "words array<binary>", lambda: _distinct_words)
+    usage = words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    size, room, lot = F.octet_length("word") + 1, dictionary_bytes // _SHARES, F.xxhash64("word")
+    share = Window.partitionBy("lang", F.pmod(lot, F.lit(_SHARES))).orderBy(F.desc("count"), lot)
+    ranked = usage.where(size < room).withColumn("filled", F.sum(size).over(share))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    return ranked.where(F.col("filled") < room).groupBy("lang").agg(ordered)
 
 
 def _words(text: str) -> list[bytes]:
