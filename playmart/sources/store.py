@@ -293,9 +293,10 @@ class DailyTable(LoadedTable):
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days."""
         loads = self._loads_on(self.days() if days is None else days)
-        wanted = ", ".join({str(day) for load in loads for day in load.days})
-        live = ", ".join(f"'{load.number}/{day}'" for load in loads for day in load.days)
-        is_live = f"concat(load_no, '/', epoch_day) IN ({live})"
+        # A day's rows count from the load that last replaced it.
+        since = {day: load.number for load in reversed(loads) for day in load.days}
+        wanted, firsts = (", ".join(f"{n}L" for n in part) for part in (since, since.values()))
+        is_live = f"load_no >= map_from_arrays(array({wanted}), array({firsts}))[epoch_day]"
         return self.read_folders(loads, f"epoch_day IN ({wanted}) AND {is_live}")
 
     def days(self) -> set[int]:
