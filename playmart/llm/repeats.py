@@ -25,7 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.execution import (
@@ -75,7 +75,7 @@ def remove_repeats(
     texts = keyed.select(key, bytes_of("text"), F.lit(1)).toDF("id", "text", "copies")
     with workspace(docs.sparkSession) as keep:
         starts = _repeated_starts(texts, min_bytes, min_bytes * 3 // 4, max_bucket_runs, keep)
-        ranges = starts.groupBy("id").agg(F.sort_array(F.collect_set(F.array("first", "count"))))
+        ranges = starts.groupBy("id").agg(F.sort_array(F.collect_list(F.array("first", "count"))))
         ranges = materialize(ranges.toDF(key, found), as_table=True)
     joined = lookup(keyed, ranges, [key], "left")
     source = F.struct(bytes_of("text").alias("text"), F.col(found).alias("starts"))
@@ -122,7 +122,20 @@ def _repeated_starts(
         found = found.union(_repeated_starts(crowded, length, narrower, max_runs, keep))
     found = found.toDF("digest", "offset", "count")
     placed = lookup(runs.select("id", "first", "digest"), found, ["digest"])
-    return placed.selectExpr("id", "first + offset AS first", "count")
+    return _joined_up(placed.selectExpr("id", "first + offset AS first", "count"))
+
+
+def _joined_up(ranges: DataFrame) -> DataFrame:
+    """Unite the ranges of a text that touch, so that each of its copies gets only a few."""
+    end, in_order = F.col("first") + F.col("count"), Window.partitionBy("id").orderBy("first")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("first") > reached)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy("id", "gaps")
+        .agg(F.min("first").alias("first"), (F.max(end) - F.min("first")).alias("count"))
+        .drop("gaps")
+    )
 
 
 def _passages(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
