@@ -19,7 +19,7 @@ from playmart.sources.store import LoadedTable, Store
 from playmart.sources.warehouse import Warehouse
 
 # A quarantined record need not be valid JSON, so its user id is found by pattern.
-_USER_ID = r'"(?:userId|user_id)"\s*:\s*"?([^",}]*)'
+_USER_ID = r'"(?:userId|userid|user_id)"\s*:\s*"?([^",}]*)'
 _REPORT = "table_name string, rows_before bigint, rows_after bigint, accounts bigint"
 
 

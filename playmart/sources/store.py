@@ -203,7 +203,10 @@ class LoadedTable:
     def _write(
         self, rows: DataFrame, new: Load, kept: Sequence[Load], load_no: int, revision: int
     ) -> None:
+        before = self._manifests.last()
         self._writer(rows).parquet(self._folder_of(new))
+        if self._manifests.last() != before:
+            raise RuntimeError(f"another job has changed {self.table.name}; run this one again")
         live = sorted([*kept, new])
         self._publish(load_no, live, revision)
         self.store.tidy_up(self.table.name, self._folder_of(new), set(map(self._folder_of, live)))

@@ -83,7 +83,8 @@ def _with_hidden_files(store: Store, load_no: int, lines: DataFrame, inbox: str)
 
 
 def _new_hidden_files(store: Store, inbox: str) -> DataFrame:
-    staged, noted = Staged.events(store).rows, AppendTable(store, HIDDEN_LOG_FILES)
-    loaded = noted.read_folders([load for load in noted.loads() if staged.is_finished(load.number)])
+    staged, noted = Staged.events(store).rows, AppendTable(store, HIDDEN_LOG_FILES).read()
+    numbers = (load_no for (load_no,) in noted.select("load_no").distinct().collect())
+    loaded = noted.where(noted.load_no.isin(*filter(staged.is_finished, numbers)))
     hidden = RawFiles(inbox).listed(store.spark).where(is_hidden())
     return hidden.join(loaded, "stored_path", "left_anti")

@@ -159,6 +159,15 @@ def test_a_purge_survives_a_stop_and_keeps_everyone_else(spark, warehouse):
     assert all(row.rows_before == row.rows_after for row in again)
 
 
+def test_a_purge_reaches_rows_that_were_quarantined_for_their_width(spark, warehouse):
+    warehouse.create(STAGING_EVENTS, enforce_widths=True)
+    too_wide = [event(userid=user, auth="w" * 2000) for user in ("1", "2")]
+    warehouse.append(STAGING_EVENTS, events_of(spark, *too_wide, event(page="CloseAccount")))
+    purge_closed_accounts(warehouse)
+    left = warehouse.read(quarantine_of(STAGING_EVENTS)).collect()
+    assert [json.loads(row.record)["userid"] for row in left] == ["2"]
+
+
 def test_copies_go_once_and_the_oldest_id_stays(spark, warehouse):
     plays = events_of(spark, event(ts=1), event(ts=1, method="PUT"), event(ts=2, location=None))
     build = StarBuild(warehouse, plays, catalogue_of(spark, song()))

@@ -149,6 +149,20 @@ def test_compaction_leaves_large_files_where_they_are(spark, store):
     assert table.read_load(0).collect() == [(0, 0)]
 
 
+def test_a_rewrite_that_is_overtaken_by_a_load_fails(spark, store, monkeypatch):
+    table, other = AppendTable(store, NUMBERS), AppendTable(store, NUMBERS)
+    table.append(1, spark.range(2))
+
+    def slow_writer(rows):
+        other.append(2, spark.range(2, 3))
+        return rows.write
+
+    monkeypatch.setattr(table, "_writer", slow_writer)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(table.read().where("id > 0"))
+    assert ids(table.read()) == [0, 1, 2]
+
+
 def test_a_journal_finds_its_last_note_across_subfolders(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number, revision in [(999, 0), (999, 1), (1000, 0), (1000, 1), (20_000, 0)]:
