@@ -77,7 +77,7 @@ def remove_repeats(
         starts = _repeated_starts(texts, min_bytes, min_bytes * 3 // 4, max_bucket_runs, keep)
         ranges = starts.groupBy("id").agg(F.sort_array(F.collect_list(F.array("first", "count"))))
         ranges = materialize(ranges.toDF(key, found), as_table=True)
-    joined = lookup(keyed, ranges, [key], "left")
+    joined = lookup(keyed, ranges.hint("shuffle_hash"), [key], "left")
     source = F.struct(bytes_of("text").alias("text"), F.col(found).alias("starts"))
     cut = partial(_cut_out, length=min_bytes)
     return with_computed(joined, source, _RESULT, lambda: cut).drop(key, found)
@@ -154,7 +154,9 @@ def _passages(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 yield *details, text[first : first + count + length - 1]
 
     ddl = "bucket long, crowded boolean, id binary, copies int, text binary"
-    return map_partition(lookup(texts, requests, ["id"]).select("text", "requests"), ddl, cut)
+    # Requests grow with the corpus and are never broadcast; hashing them saves sorting the texts.
+    requested = lookup(texts, requests.hint("shuffle_hash"), ["id"])
+    return map_partition(requested.select("text", "requests"), ddl, cut)
 
 
 def _cut_runs(texts: Iterator[tuple], length: int, choices: int) -> Iterator[tuple]:
