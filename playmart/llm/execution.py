@@ -20,6 +20,7 @@ from playmart.sources import files
 Keep = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # How many rows exist as Python objects at a time.
 _ROWS_AT_ONCE = 256
 
@@ -85,7 +86,7 @@ def with_computed(
             for part in _slices(values):
                 yield pa.array(map(compute, part.to_pylist()), kind)
 
-    _share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return with_fields(rows, F.arrow_udf(apply, schema)(source), schema.names)
 
 
@@ -95,7 +96,7 @@ def map_batches(
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
 ) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition."""
-    _share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(step, ddl)
 
 
@@ -123,8 +124,12 @@ def _slices(batch):
     return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _share_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from a checkout, where it is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from a checkout, and keep their batches small.
+
+    A batch is held several times over outside the JVM's heap. A size set by the user stays.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
