@@ -1,4 +1,4 @@
-"""Licence texts and one-line notices that are recognised by default, by SPDX identifier."""
+"""Licence texts, notices and digests that are recognised by default, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ THIS SOFTWARE."""
 _ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear
 in all copies"""
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+_APACHE_HEADER = """{grant} under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -71,6 +71,10 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
+_FOUNDATION_GRANT = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to you"""
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version 3 of the License,
 or (at your option) any later version.
@@ -92,12 +96,36 @@ TEXTS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "ISC": _ISC.format(condition=_ISC_CONDITION),
     "0BSD": _ISC.format(condition=""),
-    "Apache-2.0": _APACHE_HEADER,
+    "Apache-2.0": _APACHE_HEADER.format(grant="Licensed"),
     "GPL-3.0-or-later": _GNU_HEADER.format(name="GNU General Public License"),
     "AGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Affero General Public License"),
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# Long public licences, as the digests that licenses.digest_of gives for their published texts.
+# Where there are two, the second is of the terms without the appendix on how to apply them.
+DIGESTS = (
+    ("Apache-2.0", "df2346bd3735595183703f10976f82223e0a8e39a526c91bef3592d39457d498"),
+    ("Apache-2.0", "24520c0adac3030c1508080f5d54aa4b950a5b86baa6e0b45e8ac588c9020a49"),
+    ("Artistic-1.0-Perl", "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49"),
+    ("CC0-1.0", "32b126e0e1a904a5e9fa4183176ffb43ee3fb9bfbdf06a6a31e3d391c94e984f"),
+    ("GFDL-1.2-only", "8093ea2b9a492aa52798995fc2f0ba715fded132bdb3189edf0a01004057ad71"),
+    ("GFDL-1.3-only", "71eb7cb3629c10e789e367bd870bd1f4b91692bec66c884c54e6f4917e871611"),
+    ("GPL-1.0-only", "850ba94def6aa23a7e4242441cdcf7175d31f3dfa3bd7b8017ec4583e8ad12f0"),
+    ("GPL-1.0-only", "b0670b7f6946c85b3b70dca1aa5584002e3940ff3df708f07152ee3c674efad2"),
+    ("GPL-2.0-only", "c33eeb2c68aac1028748346f3be43771d863edbf8f4305e8f8c7c76d7e4ad7d6"),
+    ("GPL-2.0-only", "bd6fe699aba54af00211328202a46bcd64d091de072919194ff7215db0e1935a"),
+    ("GPL-3.0-only", "1919d4849e6008bf389bdb55633737c05c2f3c68ed4b9d2f5a1b9b4745cdbd3f"),
+    ("GPL-3.0-only", "fe37a7ddff1e1b85ef10919a3a4bbaa88eb6f6b574e3757140f92a3edaa8e628"),
+    ("LGPL-2.0-only", "885a9901aea6c9467dcd75e1c5a58e1acd4b1db1a7014066bca324327e3510d9"),
+    ("LGPL-2.0-only", "391a1c21b45812119f35229a938fd294df86c19a5819e4946b03d84cd62e03fc"),
+    ("LGPL-2.1-only", "481d31ba711397372bc018837413cdcefe552bc10b66140bcbf4373b6ded0f9b"),
+    ("LGPL-2.1-only", "29399b1b7600dab97483ef661ed9e394094f2e80e6084574ed84480b90b1d501"),
+    ("LGPL-3.0-only", "6a1e21cb1f0adda77c68071a8eeadb804a92ffdcaa150c17f976711652333fa0"),
+    ("MPL-1.1", "5f1ccb4053f2814fb5a0eddf290553696fc36409972c358b1ed96669b3c03bcf"),
+    ("MPL-2.0", "83b881818f64a5a604eac40dee859b955028dd48eb637becace2c63739abca5a"),
+)
+
 # What licences are called in prose, besides their identifiers.
 _NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],
@@ -136,6 +164,7 @@ def known_wordings() -> Iterator[tuple[str, str]]:
         name = f"Creative Commons {terms} {version}"
         names[f"CC-{code}-{version}"] = [name, f"{name} License", f"{name} International License"]
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
+    yield "Apache-2.0", _APACHE_HEADER.format(grant=_FOUNDATION_GRANT)
     for identifier, text in TEXTS.items():
         yield identifier, text
         for article, name in product(("", "The"), names[identifier]):

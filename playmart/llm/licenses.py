@@ -3,7 +3,8 @@
 Two copies of a licence differ in case, punctuation, wrapping, comment marks, list markers,
 copyright lines and a few spellings. With these taken out they are equal, so a hash join of digests
 identifies them. Only entire texts match: a whole document, or a whole paragraph or line of one. A
-licence with one word changed, or a sentence that merely mentions it, is not that licence.
+licence of several paragraphs, such as the header of a source file, also matches where all of them
+follow each other. One with a word changed, or a sentence that merely mentions it, does not match.
 
 Only DataFrame functions are used, and only digests are shuffled.
 """
@@ -11,13 +12,13 @@ Only DataFrame functions are used, and only digests are shuffled.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import computed_once
 from playmart.llm.execution import text_of
-from playmart.llm.license_texts import ALL_RIGHTS_RESERVED, known_wordings
+from playmart.llm.license_texts import ALL_RIGHTS_RESERVED, DIGESTS, known_wordings
 from playmart.operators.joins import lookup
 from playmart.session import materialize
 
@@ -38,6 +39,7 @@ _EQUIVALENTS = {
     "programme": "program",
     "whilst": "while",
     "https": "http",
+    " end of terms and conditions": "",
 }
 # A line that claims copyright, and a reservation of rights right below it. A wrapped sentence that
 # happens to begin with the word is none, as it has no sign, year or placeholder next.
@@ -45,8 +47,11 @@ _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright:?\h*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*+\d{4}).*"
     r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved\W*?$)?"
 )
-_LIST_MARKER = r"(?m)^[^\p{L}\p{N}\n]*+(?:\d{1,2}[.)]|[a-z]\))\h"
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+# Wrapping moves markers within lines, so they are taken out wherever a word follows them.
+_LIST_MARKER = r"(?<![^\s(])(?:(?=\d)(?<!version )\d\d?[.)]|[a-z]\))(?=\s[^\p{L}\p{N}]*+.)"
+# The place in the BSD licence where each holder puts their own name.
+_NAMED_HOLDER = r"(neither the name of) .{1,80}? (nor the names of)"
+_BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
 
 
 def canonical(text: Column) -> Column:
@@ -56,19 +61,29 @@ def canonical(text: Column) -> Column:
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for variant, standard in _EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return text
+    return F.regexp_replace(text, _NAMED_HOLDER, "$1 $2")
+
+
+def digest_of(text: Column) -> Column:
+    """The digest by which a licence is known: the SHA-256 of its canonical form, in hex."""
+    return F.sha2(canonical(text), 256)
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """The ``license_id`` and ``text`` of common licences and their usual notices."""
-    wordings = F.from_json(F.lit(json.dumps(list(known_wordings()))), "array<array<string>>")
-    pairs = spark.range(1, numPartitions=1).select(F.explode(wordings).alias("pair"))
-    return pairs.selectExpr("pair[0] AS license_id", "pair[1] AS text")
+    return _literal_pairs(spark, known_wordings()).toDF("license_id", "text")
 
 
-def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    catalogue: DataFrame | None = None,
+    digests: Iterable[tuple[str, str]] = DIGESTS,
+) -> DataFrame:
     """For each row of ``doc_id`` and ``text``, the licences of ``catalogue`` that it holds.
 
+    ``digests`` pairs the ids of further licences with their :func:`digest_of`. As their paragraphs
+    are not known, these are found only as one whole document, paragraph or line.
+
     ``licenses`` lists them in order of their ids. ``license_id`` is the one found in the widest
     ``scope`` (document, paragraph or line), and of several the first; a bare reservation of rights
     yields to any licence. Without a match, as for a null or empty text, the list is empty and the
@@ -76,17 +91,20 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ignored, and so are catalogue rows without an id or a word.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = _with_digest(catalogue.select("license_id", "text").dropna(), "text")
-    known = materialize(known.select("digest", "license_id").distinct(), as_table=True)
+    known = materialize(_known_parts(catalogue, digests), as_table=True)
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
     key = ["doc_id", "text_hash"]
     rows = docs.select("doc_id", F.xxhash64("text"), text_of("text")).toDF(*key, "text")
     units = rows.select(*key, F.posexplode(_units(F.col("text"))).alias("scope", "texts"))
-    units = units.select(*key, "scope", F.explode("texts").alias("unit"))
+    units = units.select(*key, "scope", F.posexplode(_digests("texts")).alias("place", "digest"))
+    # The parts of a wording that follow each other all imply the same place for its start.
+    start = (F.col("place") - F.col("part")).alias("start")
+    runs = units.join(known, "digest").groupBy(*key, "scope", "license_id", "wording", start)
+    runs = runs.agg((F.size(F.collect_set("part")) == F.max("parts")).alias("entire"))
     choice = F.struct(F.col("license_id") == ALL_RIGHTS_RESERVED, "scope", "license_id")
-    matches = _with_digest(units, "unit").join(known, "digest").groupBy(*key)
+    matches = runs.where("entire").groupBy(*key)
     matches = matches.agg(
         F.min(choice).alias("best"), F.sort_array(F.collect_set("license_id")).alias("licenses")
     )
@@ -98,15 +116,38 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _known_parts(catalogue: DataFrame, digests: Iterable[tuple[str, str]]) -> DataFrame:
+    """The ``digest`` of each ``part`` of each ``wording``: a text as a whole, or in paragraphs."""
+    divisions = F.array(F.array("text"), F.split("text", _BLANK_LINES))
+    spelled = catalogue.select("license_id", F.explode(divisions).alias("texts")).dropna()
+    spelled = spelled.select("license_id", _digests("texts").alias("digests"))
+    given = _literal_pairs(catalogue.sparkSession, digests).toDF("license_id", "hex")
+    wordings = spelled.union(given.select("license_id", F.array(F.unhex("hex")))).distinct()
+    return wordings.select(
+        "license_id",
+        F.xxhash64("digests").alias("wording"),
+        F.size("digests").alias("parts"),
+        F.posexplode("digests").alias("part", "digest"),
+    )
+
+
+def _literal_pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(list(pairs))), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
+    return rows.selectExpr("pair[0]", "pair[1]")
+
+
 def _units(text: Column) -> Column:
-    """The texts of each scope, less those that a wider scope has already."""
-    whole, paragraphs = F.array(text), F.split(text, _BLANK_LINE)
-    lines = F.split(text, "\n")
-    return F.array(whole, F.array_except(paragraphs, whole), F.array_except(lines, paragraphs))
+    """The texts of each scope, or null for one that divides no further than the scope before."""
+    paragraphs, lines = F.split(text, _BLANK_LINES), F.split(text, "\n")
+    return F.array(
+        F.array(text),
+        F.when(F.size(paragraphs) > 1, paragraphs),
+        F.when(F.size(lines) > F.size(paragraphs), lines),
+    )
 
 
-def _with_digest(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` has a word, with its ``digest`` in its place."""
-    worded = rows.withColumn("words", computed_once(canonical(F.col(text)))).where("words != ''")
-    digest = computed_once(F.unhex(F.sha2("words", 256)))
-    return worded.withColumn("digest", digest).drop(text, "words")
+def _digests(texts: str) -> Column:
+    """The binary digests of those in an array of ``texts`` that have a word, in order."""
+    worded = F.array_remove(F.transform(texts, canonical), "")
+    return F.transform(worded, lambda words: F.unhex(F.sha2(words, 256)))

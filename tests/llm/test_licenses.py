@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import random
 import textwrap
+from pathlib import Path
 
+import pyspark
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries
 from playmart.llm.corpus import Corpus
 from playmart.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS
-from playmart.llm.licenses import canonical, default_catalogue, scan_licenses
+from playmart.llm.licenses import canonical, default_catalogue, digest_of, scan_licenses
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table
 
 # The copyright holders below are made up.
@@ -26,6 +29,8 @@ def test_every_licence_is_found_in_any_formatting(spark):
         str.upper,
         commented,
         lambda text: HOLDER + text,
+        lambda text: " ".join(text.split()),
+        lambda text: text.replace("name of the copyright holder", "name of Example, Inc."),
         lambda text: f"# © Example\n{text}".replace("icense", "icence").replace("1. ", "(a) "),
         lambda text: text.replace(" and ", " & ").replace('"', "“").replace("HOLDER", "OWNER"),
     )
@@ -53,6 +58,61 @@ def test_only_entire_texts_match(spark):
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_other_text(spark):
+    def one_line_each(text: str) -> str:
+        return "\n".join(" ".join(part.split()) for part in text.split("\n\n") if part)
+
+    headers = [f"/*\n{commented(HOLDER + text)}\n */\npackage kalo;" for text in TEXTS.values()]
+    unwrapped = [f"kalo\n{one_line_each(text)}\nmiru" for text in TEXTS.values()]
+    found = by_id(scan_licenses(documents(spark, headers + unwrapped)))
+    wanted = [(name, scope) for scope in ("paragraph", "line") for name in TEXTS]
+    assert [row[1:3] for row in found] == wanted
+    assert all(set(row.licenses) <= {row.license_id, ALL_RIGHTS_RESERVED} for row in found)
+
+
+def test_paragraphs_count_only_complete_and_in_order_even_in_repeated_rows(spark):
+    grant, condition, warranty = TEXTS["MIT"].split("\n\n")
+    orders = [
+        [grant, warranty],
+        [grant, warranty, condition],
+        [grant, "Not for kalo.", condition, warranty],
+        [grant, grant, warranty],
+        [grant, grant, condition, "", "Copyright 2020 Example", warranty],
+    ]
+    rows = [(n, "\n\n".join(["miru", *order])) for n, order in enumerate(orders)]
+    found = by_id(scan_licenses(table(spark, rows * 3)))
+    assert [row.license_id for row in found] == [None] * 12 + ["MIT"] * 3
+
+
+def test_the_header_of_a_published_source_file(spark):
+    source = Path(pyspark.__file__).read_text(encoding="utf-8")
+    assert scan_licenses(documents(spark, [source])).first()[1:3] == ("Apache-2.0", "paragraph")
+
+
+def test_long_licences_are_known_by_their_digests(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("this system has no copies of the common licences")
+
+    def rewrapped(text: str) -> str:
+        """Only a copyright claim has to stay on its one line."""
+        parts = text.split("\n\n")
+        return "\n\n".join(part if "Copyright " in part else commented(part) for part in parts)
+
+    forms = (str, rewrapped, lambda text: text.partition("END OF TERMS AND CONDITIONS")[0])
+    texts = [form((folder / name).read_text(encoding="utf-8")) for name in names for form in forms]
+    found = [row[1:3] for row in by_id(scan_licenses(documents(spark, texts)))]
+    assert found == [(identifier, "document") for identifier in names.values() for _ in forms]
+
+
+def test_digests_of_ones_own_and_a_million_blank_lines(spark):
+    digest = spark.range(1).select(digest_of(F.lit("Use it,\n\nkindly."))).first()[0]
+    docs = documents(spark, ["use it" + "\n" * 1_000_000 + "KINDLY", "use it"])
+    found = by_id(scan_licenses(docs, digests=[("Own", digest)]))
+    assert [row.license_id for row in found] == ["Own", None]
+
+
 def test_no_known_wording_names_two_licences(spark):
     known = default_catalogue(spark).groupBy(canonical(F.col("text")))
     assert known.agg(F.count_distinct("license_id").alias("n")).where("n > 1").collect() == []
