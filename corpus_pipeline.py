@@ -9,6 +9,7 @@ ids is stated by each operator.
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from playmart.llm.minhash import without_near_duplicates
 from playmart.llm.repeats import without_repeats
 from playmart.llm.resampling import select_like_labelled
 from playmart.session import build_session, materialize
+from playmart.sources import files
+from playmart.sources.journal import Journal
 
 # About 35 words: well below a passage of fifty, well above a stock sentence or a licence line.
 REPEAT_BYTES = 200
@@ -76,14 +79,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir), as_table=True)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but leave each stage's result in ``folder`` and return them all by name.
+
+    After a stop, call it again: finished stages are read, not computed. A folder serves one
+    unchanging corpus, and raises ``ValueError`` if it was begun for another path or other stages.
+    Nothing in it is ever removed, not even the files of a stage that was stopped.
+    """
+    finished, corpus = Journal(spark, f"{folder}/_finished"), files.qualified(spark, sf_dir)
+    job = {"corpus": corpus, "stages": [name for name, _ in STAGES]}
+    noted = finished.last().content or {"job": job, "tables": []}
+    if noted["job"] != job:
+        raise ValueError(f"{folder} holds the stages of another job: {noted['job']}")
+    docs, tables, results = Corpus(spark, sf_dir).documents, list(noted["tables"]), {}
+    for number, (name, stage) in enumerate(STAGES):
+        if number == len(tables):
+            tables.append(f"{name}/{uuid.uuid4().hex}")
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{tables[number]}")
+            finished.write(number, {"job": job, "tables": tables})
+        results[name] = docs = spark.read.parquet(f"{folder}/{tables[number]}")
+    return results
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Write the training sequences of a corpus: ``spark-submit corpus_pipeline.py IN OUT``."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--stages", help="keep each stage in this folder, to go on after a stop")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    packing.assemble(run(spark, args.corpus)).write.parquet(args.output)
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    if args.stages:
+        *_, pieces = run_resumably(spark, args.corpus, args.stages).values()
+    else:
+        pieces = run(spark, args.corpus)
+    packing.assemble(pieces).write.parquet(args.output)
 
 
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

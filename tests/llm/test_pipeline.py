@@ -72,6 +72,34 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, s
         assert result.dtypes == docs.dtypes and all(row[5:] == clashing for row in found)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus = write_corpus(spark, tmp_path, [(n, "kalo", "aa", "web", 4) for n in range(4)], [])
+    folder, calls = str(tmp_path / "stages"), []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id < 3" if len(calls) > 2 else "isnull(raise_error('stopped'))")
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = [corpus, f"{corpus}/sequences", "--stages", folder]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert sorted(spark.read.parquet(f"{corpus}/sequences").first().doc_ids) == [1, 2]
+    results = corpus_pipeline.run_resumably(spark, corpus, folder)
+    assert [rows.count() for rows in results.values()] == [3, 2, 2]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another job"):
+        corpus_pipeline.run_resumably(spark, f"{corpus}/other", folder)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
