@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE, is_listener
+from playmart.maintenance.blocklist import Blocklist, user_of
 from playmart.maintenance.history import LEVEL_HISTORY
 from playmart.maintenance.staged import Staged
 from playmart.operators.joins import lookup
@@ -18,8 +19,6 @@ from playmart.session import materialize, run_together, small_table
 from playmart.sources.store import LoadedTable, Store
 from playmart.sources.warehouse import Warehouse
 
-# A quarantined record need not be valid JSON, so its user id is found by pattern.
-_USER_ID = r'"(?:userId|userid|user_id)"\s*:\s*"?([^",}]*)'
 _REPORT = "table_name string, rows_before bigint, rows_after bigint, accounts bigint"
 
 
@@ -48,10 +47,12 @@ def purge_store(store: Store, events: DataFrame | None = None) -> DataFrame:
 
     ``events`` say who left; by default they are the store's staged ones. Replaced files that this
     run wrote are removed at once. Those of earlier runs are no longer read, but still hold the
-    rows until their table's ``obsolete_folders()`` are removed.
+    rows until their table's ``obsolete_folders()`` are removed. The accounts join the store's
+    :class:`Blocklist` first, so that no later delivery or repair brings them back.
     """
     staged = Staged.events(store).rows
     closed = _closed_accounts(staged.read() if events is None else events)
+    Blocklist(store).add(closed)
 
     def purge(table: LoadedTable) -> tuple:
         counts = _purge(closed, table.read, table.rewrite)
@@ -61,7 +62,7 @@ def purge_store(store: Store, events: DataFrame | None = None) -> DataFrame:
     others = [
         partial(purge, table)
         for table in store.tables()
-        if table.folder != staged.folder and _user_of(table.table.columns) is not None
+        if table.folder != staged.folder and user_of(table.table.columns) is not None
     ]
     purged = run_together(store.spark, others)
     return small_table(store.spark, [purge(staged), *purged], _REPORT)
@@ -72,19 +73,11 @@ def _closed_accounts(events: DataFrame) -> DataFrame:
     return materialize(closings.select(F.col("userid").alias("closed_id")).distinct())
 
 
-def _user_of(columns: Collection[str]) -> Column | None:
-    """Whose row it is, in a table with these columns."""
-    for name in ("user_id", "userid"):
-        if name in columns:
-            return F.col(name)
-    return F.regexp_extract("record", _USER_ID, 1) if "record" in columns else None
-
-
 def _purge(
     closed: DataFrame, read: Callable[[], DataFrame], rewrite: Callable[[DataFrame], None]
 ) -> tuple[int, int, int]:
     stored = read()
-    stored = stored.withColumn("_user", _user_of(stored.columns))
+    stored = stored.withColumn("_user", user_of(stored.columns))
     rows_before, accounts = (
         count_by(stored, ["_user"], "n")
         .join(closed, F.col("_user") == F.col("closed_id"), "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import non_empty
 from playmart.maintenance import dimensions, exports, history, privacy, totals
 from playmart.maintenance.copies import remove_copied_plays
-from playmart.maintenance.deliveries import apply_delivery
+from playmart.maintenance.deliveries import LiveWarehouse, apply_delivery
 from playmart.maintenance.facts import PlayFact
 from playmart.maintenance.staged import PLACE, Staged
 from playmart.operators.joins import union_labelled
@@ -164,6 +164,19 @@ def purge_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.purge_closed_accounts(warehouse)
 
 
+def block_purged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user id's stored events and plays when, after a purge, all events are sent again."""
+    data, live = Dataset(spark, data_dir), LiveWarehouse(Store.scratch(spark))
+    live.stage("history", data.events, data.catalogue)
+    privacy.purge_store(live.store)
+    live.merge_events("resent", data.events.union(data.new_events))
+    events = live.read(STAGING_EVENTS).selectExpr("userid AS user_id", "false AS is_play")
+    stored = events.union(live.read(SONGPLAY).selectExpr("user_id", "true"))
+    return stored.groupBy("user_id").agg(
+        F.count_if(~F.col("is_play")).alias("events"), F.count_if("is_play").alias("plays")
+    )
+
+
 def export_plays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the play fact as one folder per month, and return the manifest."""
     songplay = with_surrogate_key(play_fact(spark, data_dir), SONGPLAY.key)

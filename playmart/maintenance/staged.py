@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import present
+from playmart.maintenance.blocklist import Blocklist, user_of
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import first_per_group
 from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS, Table, quarantine_of
@@ -22,7 +23,10 @@ PLACE = ("file_path", "line_no")
 
 @dataclass(frozen=True)
 class Staged:
-    """A staging table and its quarantine. The n-th of the key ``paths`` fills the n-th column."""
+    """A staging table and its quarantine. The n-th of the key ``paths`` fills the n-th column.
+
+    Neither takes the records of an account that was purged from the store.
+    """
 
     store: Store
     table: Table
@@ -49,7 +53,7 @@ class Staged:
     def append_typed(self, load_no: int, rows: DataFrame) -> None:
         """Append rows that already have the table's columns, unchanged and without a place."""
         unknown = dict.fromkeys([*PLACE, "repair_id"], F.lit(None))
-        self.rows.append(load_no, rows.withColumns(unknown))
+        self.rows.append(load_no, self._admitted(rows).withColumns(unknown))
 
     def load(self, load_no: int, records: DataFrame, added: Sequence[JsonColumn] = ()) -> None:
         """Append the good ``records`` (``file_path``, ``line_no``, ``record``); quarantine the bad.
@@ -70,11 +74,12 @@ class Staged:
         rows.add_columns(**{column.name: column.kind for column in added})
         with temporary_table(parsed) as stored:
             good = stored.where(is_good()).withColumn("repair_id", F.lit(None))
+            bad = self.quarantine.table.conform(bad_records(stored))
             run_together(
                 self.store.spark,
                 [
-                    lambda: self.quarantine.append(load_no, bad_records(stored)),
-                    lambda: rows.append(load_no, good),
+                    lambda: self.quarantine.append(load_no, self._admitted(bad)),
+                    lambda: rows.append(load_no, self._admitted(good)),
                 ],
             )
 
@@ -88,9 +93,12 @@ class Staged:
         waiting = self._unrepaired().select(*PLACE)
         parsed = self.parse(lookup(offers, waiting, PLACE, "left_semi"))
         latest = first_per_group(parsed.where(is_good()), PLACE, [F.desc("repair_id")])
-        self.rows.append(load_no, latest)
+        self.rows.append(load_no, self._admitted(latest))
         self.quarantine.rewrite(self._unrepaired().hint("rebalance"))
 
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        return rows if user_of(self.table.columns) is None else Blocklist(self.store).admitted(rows)
+
     def _unrepaired(self) -> DataFrame:
         repaired = self.rows.read().where(present("repair_id")).select(*PLACE)
         return lookup(self.quarantine.read(), repaired, PLACE, "left_anti")

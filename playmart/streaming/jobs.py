@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.columns import present
 from playmart.functions.events import PLAY_PAGE, is_listener, is_play
+from playmart.maintenance.blocklist import Blocklist
 from playmart.maintenance.dimensions import merge_users
 from playmart.plans.star import MATCH_KEY
 from playmart.sources.store import Store
@@ -53,7 +54,13 @@ EVENT_JOBS = {
 def start(
     name: str, events: DataFrame, store: Store, *, interval: str | None = None, **arguments
 ) -> StreamingQuery:
-    """Start one of the ``EVENT_JOBS``. That for ``songplay`` takes a ``catalogue``."""
+    """Start one of the ``EVENT_JOBS``. That for ``songplay`` takes a ``catalogue``.
+
+    A job that reads user ids is not given the events of accounts that were purged from the store.
+    """
     job = EVENT_JOBS[name]
-    apply = partial(job.apply, **arguments)
+
+    def apply(store: Store, load_no: int, batch: DataFrame) -> None:
+        job.apply(store, load_no, Blocklist(store).admitted(batch), **arguments)
+
     return runner.start(name, job.narrow(events), store, apply, interval=interval)

@@ -18,7 +18,7 @@ from playmart.sources import files
 from playmart.sources import store as storage
 from playmart.sources.json_records import JsonColumn
 from playmart.sources.store import KeyedTable
-from playmart.streaming import reactions, visits
+from playmart.streaming import jobs, reactions, runner, visits
 from tests.compare import assert_same_rows
 from tests.rows import catalogue_of, event, events_of, song
 from tests.stops import Stop, marking, stopping_at
@@ -78,6 +78,30 @@ def test_no_file_holds_a_closed_account_after_a_purge(spark, tmp_path):
     assert not any(row.accounts for row in purge_store(store).collect())
 
 
+def test_a_purged_account_comes_back_by_no_route(spark, tmp_path):
+    store = storage.Store(spark, str(tmp_path))
+    live = LiveWarehouse(store)
+    live.events.append_typed(1, events_of(spark, event(userid="leaver", page="CloseAccount")))
+    live.events.load(2, records_of(spark, "broken", "broken too"))
+    for _ in range(2):
+        purge_store(store)
+
+    lines = [json.dumps({"userId": user}) for user in ("leaver", "stayer")]
+    live.events.replay(3, records_of(spark, *lines).selectExpr("*", "line_no AS repair_id"))
+    live.events.load(4, records_of(spark, *lines, *(line[:-1] for line in lines)))
+    resent = events_of(spark, *(event(userid=user) for user in ("leaver", "stayer", "", None)))
+    live.events.append_typed(5, resent)
+    with runner.replay_events(resent, batches=1) as stream:
+        jobs.start("users", stream, store).awaitTermination()
+
+    staged = live.events.rows.read().select("load_no", "userid").collect()
+    assert_same_rows(staged, [(3, "stayer"), (4, "stayer"), (5, "stayer"), (5, ""), (5, None)])
+    assert live.events.quarantine.read_load(4).select("line_no").collect() == [(4,)]
+    assert_same_rows(live.read(USERS).select("user_id").collect(), [("stayer",), ("",)])
+    for path in tmp_path.rglob("*.parquet"):
+        assert "leaver" not in str(pq.ParquetFile(path).read().to_pydict())
+
+
 def test_compaction_changes_no_row_and_the_loads_go_on(spark, store):
     fact, catalogue = PlayFact(store), catalogue_of(spark, song())
     batches = [events_of(spark, *(event(ts=ts) for ts in own)) for own in ([1, 1], [2], [])]
