@@ -48,20 +48,22 @@ _COPYRIGHT_LINE = (
     r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved\W*?$)?"
 )
 # Wrapping moves markers within lines, so they are taken out wherever a word follows them.
-_LIST_MARKER = r"(?<![^\s(])(?:(?=\d)(?<!version )\d\d?[.)]|[a-z]\))(?=\s[^\p{L}\p{N}]*+.)"
+_LIST_MARKER = r"[\s(](?:[a-z]\)|\d(?<!version \d)\d?[.)])(?=\s[^\p{L}\p{N}]*+.)"
 # The place in the BSD licence where each holder puts their own name.
-_NAMED_HOLDER = r"(neither the name of) .{1,80}? (nor the names of)"
+_NAMED_HOLDER = r"neither the name of .{1,80}? nor the names of"
+# What lies between words, unless it is a single space already: most gaps are, and need no work.
+_GAP = r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]++|(?<! ))"
 _BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
 
 
 def canonical(text: Column) -> Column:
     """The words of a licence text that matter, in lower case and separated by single spaces."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""))
     text = F.replace(F.regexp_replace(text, _LIST_MARKER, ""), F.lit("&"), F.lit(" and "))
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.trim(F.regexp_replace(text, _GAP, " "))
     for variant, standard in _EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.regexp_replace(text, _NAMED_HOLDER, "$1 $2")
+    return F.regexp_replace(text, _NAMED_HOLDER, "neither the name of nor the names of")
 
 
 def digest_of(text: Column) -> Column:
@@ -97,8 +99,8 @@ def scan_licenses(
 
     key = ["doc_id", "text_hash"]
     rows = docs.select("doc_id", F.xxhash64("text"), text_of("text")).toDF(*key, "text")
-    units = rows.select(*key, F.posexplode(_units(F.col("text"))).alias("scope", "texts"))
-    units = units.select(*key, "scope", F.posexplode(_digests("texts")).alias("place", "digest"))
+    placed = F.posexplode(_digests("texts")).alias("place", "digest")
+    units = _by_scope(rows).select(*key, "scope", placed)
     # The parts of a wording that follow each other all imply the same place for its start.
     start = (F.col("place") - F.col("part")).alias("start")
     runs = units.join(known, "digest").groupBy(*key, "scope", "license_id", "wording", start)
@@ -137,14 +139,15 @@ def _literal_pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> Dat
     return rows.selectExpr("pair[0]", "pair[1]")
 
 
-def _units(text: Column) -> Column:
-    """The texts of each scope, or null for one that divides no further than the scope before."""
-    paragraphs, lines = F.split(text, _BLANK_LINES), F.split(text, "\n")
-    return F.array(
-        F.array(text),
-        F.when(F.size(paragraphs) > 1, paragraphs),
-        F.when(F.size(lines) > F.size(paragraphs), lines),
+def _by_scope(rows: DataFrame) -> DataFrame:
+    """Add each ``scope`` with its ``texts``: null if it divides no further than the one before."""
+    divisions = {"paragraphs": F.split("text", _BLANK_LINES), "lines": F.split("text", "\n")}
+    scopes = F.array(
+        F.array("text"),
+        F.when(F.size("paragraphs") > 1, F.col("paragraphs")),
+        F.when(F.size("lines") > F.size("paragraphs"), F.col("lines")),
     )
+    return rows.withColumns(divisions).select("*", F.posexplode(scopes).alias("scope", "texts"))
 
 
 def _digests(texts: str) -> Column:
