@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, tiled_join
 from playmart.operators.ranking import count_by
-from playmart.session import materialize, materialize_with_totals
+from playmart.session import materialize, materialize_with_totals, spread
 
 # The similarity that two unrelated sets are taken to have through popular items alone.
 BACKGROUND_SIMILARITY = 0.05
 _BANDS_PER_PASS = 8
 _OWNERS_PER_TILE = 256
+_ITEMS_IN_ONE_TASK = 100_000
+_PARITY_WORDS = 4
 
 
 def banding(sets: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -48,16 +50,18 @@ def similar_sets(
     """
     members = materialize(memberships.select(F.col(owner).alias("id"), *item).distinct())
     content = [F.bit_xor(F.xxhash64(F.lit(seed), *item)).alias(f"sum_{seed}") for seed in (1, 2)]
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), *content)
-    sets = materialize(sets.where(F.col("size") >= min_size))
+    hashed = members.withColumn("_hash", F.xxhash64(*item))
+    sets = hashed.groupBy("id").agg(F.count("*").alias("size"), *content, _parity())
+    sets = materialize(sets.where(F.col("size") >= min_size), as_table=True)
     same_set = ["size", "sum_1", "sum_2"]
     distinct_sets, totals = materialize_with_totals(
         sets.groupBy(*same_set).agg(F.min("id").alias("id"), F.count("*").alias("owners")),
+        as_table=True,
         sets=F.count("*"),
     )
 
-    searched = lookup(members, distinct_sets.select("id", "size"), ["id"])
-    candidates = _candidates(searched, item, threshold, *banding(totals["sets"], threshold, recall))
+    buckets = _buckets(hashed, distinct_sets, *banding(totals["sets"], threshold, recall))
+    candidates = materialize(_candidates(buckets, sets, threshold), as_table=True)
     twins = distinct_sets.where(F.col("owners") > 1).select("id", "id", "size", F.lit(1.0))
     pairs = _verified(candidates, members, item).where(F.col("similarity") >= threshold)
     owners = lookup(sets.withColumnRenamed("id", "owner"), distinct_sets, same_set)
@@ -68,36 +72,70 @@ def _tiles() -> Column:
     return F.ceil(F.col("owners") / _OWNERS_PER_TILE).alias("tiles")
 
 
-def _candidates(
-    members: DataFrame, item: Sequence[str], threshold: float, hashes: int, bands: int
-) -> DataFrame:
-    """The distinct pairs that agree on a whole band and whose sizes allow the threshold."""
-    passes = list(range(math.ceil(bands / _BANDS_PER_PASS)))
-    hashed = members.select("id", "size", F.xxhash64(*item).alias("hash")).withColumn(
-        "pass_no", F.explode(F.lit(passes))
-    )
+def _parity() -> Column:
+    """A few words in which each item of a set has flipped one bit."""
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(_PARITY_WORDS))
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    words = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
+    return F.array(*words).alias("parity")
+
+
+def _buckets(hashed: DataFrame, sets: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """Each ``band`` of each of the ``sets``, with the set's ``id``.
+
+    A signature outweighs most sets, and every task that holds some of a set sends a whole one. So
+    the items of a set are brought together first, unless they are too many for one task.
+    """
+    passes = F.lit(list(range(math.ceil(bands / _BANDS_PER_PASS))))
     minima = [
-        F.min(F.xxhash64("hash", "pass_no", F.lit(n))) for n in range(_BANDS_PER_PASS * hashes)
+        F.min(F.xxhash64("_hash", "pass_no", F.lit(n))) for n in range(_BANDS_PER_PASS * hashes)
     ]
     band_keys = [F.xxhash64(*minima[n : n + hashes]) for n in range(0, len(minima), hashes)]
-    signatures = hashed.groupBy("id", "size", "pass_no").agg(F.array(*band_keys).alias("bands"))
-    buckets = materialize(signatures).select(F.explode("bands").alias("band"), "id", "size")
+
+    def items_of(chosen: Column) -> DataFrame:
+        return lookup(hashed.select("id", "_hash"), sets.where(chosen), ["id"], "left_semi")
+
+    def signed(items: DataFrame) -> DataFrame:
+        by_pass = items.withColumn("pass_no", F.explode(passes)).groupBy("id", "pass_no")
+        return by_pass.agg(F.array(*band_keys).alias("bands"))
+
+    fits = F.col("size") <= _ITEMS_IN_ONE_TASK
+    signatures = signed(spread(materialize(items_of(fits)), "id")).union(signed(items_of(~fits)))
+    return materialize(signatures).select(F.explode("bands").alias("band"), "id")
+
+
+def _candidates(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that agree on a whole band and may still reach the threshold.
+
+    Two sets differ in at least as many items as their parities differ in bits. That rules out most
+    pairs that met by chance, whose number grows with the square of the collection, and no true one.
+    """
     shared_bands = count_by(buckets, ["band"], "owners").where(F.col("owners") > 1)
     buckets = lookup(buckets, shared_bands.select("band", _tiles()), ["band"])
+    buckets = lookup(buckets, sets.select("id", "size", "parity"), ["id"])
     buckets = materialize(buckets, as_table=True)
-    small = buckets.toDF("band", "small", "small_size", "tiles")
-    large = buckets.toDF("band", "large", "large_size", "tiles")
+    small = buckets.toDF("band", "small", "tiles", "small_size", "small_parity")
+    large = buckets.toDF("band", "large", "tiles", "large_size", "large_parity")
+    apart = sum(
+        F.bit_count(F.col("small_parity")[n].bitwiseXOR(F.col("large_parity")[n]))
+        for n in range(_PARITY_WORDS)
+    )
+    sizes = F.col("small_size") + F.col("large_size")
     return (
         tiled_join(small, large, ["band"], "large")
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.col("small_size") / F.col("large_size") >= threshold)
-        .drop("band", "tiles")
+        .where((sizes - apart) / (sizes + apart) >= threshold)
+        .select("small", "small_size", "large", "large_size")
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, members: DataFrame, item: Sequence[str]) -> DataFrame:
     """Look each item of the smaller set up in the larger one."""
+    paired = candidates.select(F.explode(F.array("small", "large")).alias("id")).distinct()
+    members = lookup(members, materialize(paired, as_table=True), ["id"], "left_semi")
+    members = materialize(members, as_table=True)
     wanted = lookup(members.withColumnRenamed("id", "small"), candidates, ["small"])
     found = lookup(wanted, members.withColumnRenamed("id", "large"), ["large", *item], "left_semi")
     either = F.col("small_size") + F.col("large_size") - F.col("shared")
