@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day
@@ -39,6 +39,10 @@ class EventLedger(DailyTable):
         earlier = self.read(days).where(F.col("load_no") < load_no).select("fingerprint")
         return lookup(entries, earlier, ["fingerprint"], "left_anti")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Too many rows to shuffle again by day: readers skip pages within each sorted file."""
+        return rows.sortWithinPartitions("epoch_day").write
+
 
 def as_entries(events: DataFrame) -> DataFrame:
     """Add ``fingerprint`` and ``epoch_day`` to events. Those without a time get day 0."""

@@ -13,7 +13,7 @@ from playmart.functions.columns import present
 from playmart.functions.events import is_play
 from playmart.functions.text import parse_year
 from playmart.operators.constraints import Checked, check, required_rules, year_rule
-from playmart.operators.joins import lookup
+from playmart.operators.joins import hashed_if_large, lookup
 from playmart.operators.ranking import first_per_group
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, TIME, USERS
 
@@ -52,7 +52,7 @@ def match_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     Lengths are compared as 32-bit floats. Nothing is deduplicated: a song that the catalogue
     lists twice gives two rows per play.
     """
-    return lookup(plays, matchable_songs(catalogue), MATCH_KEY, "left")
+    return lookup(plays, hashed_if_large(matchable_songs(catalogue)), MATCH_KEY, "left")
 
 
 def fact_rows(matches: DataFrame) -> Checked:
