@@ -189,7 +189,8 @@ class LoadedTable:
         sizes = [self._size(load) for load in loads]
         needed = max(math.ceil(sum(size.bytes for size in sizes) / file_bytes), 1)
         if sum(size.files for size in sizes) >= 2 * needed:
-            self._merge(loads, rows.repartition(needed))
+            # Shuffled rows take several times the bytes of their files, so files are joined as read.
+            self._merge(loads, rows.coalesce(needed))
 
     def _merge(self, loads: Sequence[Load], rows: DataFrame) -> None:
         """Put one folder with ``rows`` in the place of some consecutive ones."""
