@@ -69,8 +69,9 @@ def purge_store(store: Store, events: DataFrame | None = None) -> DataFrame:
 
 
 def _closed_accounts(events: DataFrame) -> DataFrame:
+    """Stored as a table of measured size, so that a short list costs no shuffle of the log."""
     closings = events.where(is_listener() & (F.col("page") == CLOSE_ACCOUNT_PAGE))
-    return materialize(closings.select(F.col("userid").alias("closed_id")).distinct())
+    return materialize(closings.selectExpr("userid AS closed_id").distinct(), as_table=True)
 
 
 def _purge(
