@@ -18,7 +18,7 @@ from playmart.maintenance.copies import remove_copied_plays
 from playmart.maintenance.deliveries import LiveWarehouse, apply_delivery
 from playmart.maintenance.facts import PlayFact
 from playmart.maintenance.staged import PLACE, Staged
-from playmart.operators.joins import union_labelled
+from playmart.operators.joins import hashed_if_large, union_labelled
 from playmart.operators.keys import next_surrogate_key, with_surrogate_key
 from playmart.plans.build import StarBuild
 from playmart.plans.inputs import play_fact
@@ -109,7 +109,7 @@ def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = remove_copied_plays(warehouse)
     run_no = F.when(F.col(SONGPLAY.key) < second_run_from, 1).otherwise(2)
     plays = warehouse.read(SONGPLAY).withColumn("run_no", run_no)
-    return plays.join(removed, SONGPLAY.key, "left").fillna(0, ["removed"])
+    return plays.join(hashed_if_large(removed), SONGPLAY.key, "left").fillna(0, ["removed"])
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
