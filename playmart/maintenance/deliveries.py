@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import epoch_day
-from playmart.functions.events import fingerprint
 from playmart.maintenance import dimensions
+from playmart.maintenance.blocklist import Blocklist
 from playmart.maintenance.facts import PlayFact
+from playmart.maintenance.ledger import as_entries
 from playmart.maintenance.staged import Staged
 from playmart.maintenance.totals import refresh_daily_totals
 from playmart.operators.joins import lookup
 from playmart.schemas import USERS, Table
 from playmart.session import run_together
 from playmart.sources.journal import Journal
-from playmart.sources.store import KeyedTable, LoadedTable, SnapshotTable, Store
+from playmart.sources.store import KeyedTable, LoadedTable, SnapshotTable, Store, days_in
 
 _RECORDING = ("song_id", "title", "artist_name", "duration")
 
@@ -68,7 +68,8 @@ class LiveWarehouse:
 
     def merge_events(self, step: str, events: DataFrame) -> None:
         """Stage and build those ``events`` that equal no staged one. Their own repeats stay."""
-        self.events.append_typed(self.store.load_number(step), self._not_yet_staged(events))
+        new = self._not_yet_staged(Blocklist(self.store).admitted(events))
+        self.events.append_typed(self.store.load_number(step), new)
         self.build()
 
     def merge_songs(self, step: str, songs: DataFrame) -> None:
@@ -126,13 +127,20 @@ class LiveWarehouse:
         run_together(self.spark, jobs)
 
     def _not_yet_staged(self, events: DataFrame) -> DataFrame:
-        """A resent event has the time of the original, so only the batch's days are compared."""
-        ts, day = F.col("ts"), epoch_day("ts")
-        first, last, days = events.agg(F.min(ts), F.max(ts), F.collect_set(day)).first()
-        near = ts.isNull() | (ts.between(first, last) & day.isin(days))
-        staged = self.events.rows.read().where(near).select(fingerprint().alias("fingerprint"))
-        entries = events.withColumn("fingerprint", fingerprint())
-        return lookup(entries, staged, ["fingerprint"], "left_anti")
+        """A resent event has the time of the original, so only the batch's days are compared.
+
+        Fingerprints alone tell which days bring anything new, and only those days' rows are moved.
+        """
+
+        def unseen(entries: DataFrame, days: Collection[int]) -> DataFrame:
+            wanted = F.col("epoch_day").isin(*days)
+            known = staged.where(wanted).select("fingerprint")
+            return lookup(entries.where(wanted), known, ["fingerprint"], "left_anti")
+
+        ts, entries = F.col("ts"), as_entries(events)
+        first, last, days = entries.agg(F.min(ts), F.max(ts), F.collect_set("epoch_day")).first()
+        staged = as_entries(self.events.rows.read().where(ts.isNull() | ts.between(first, last)))
+        return unseen(entries, days_in(unseen(entries.select("fingerprint", "epoch_day"), days)))
 
     def _journal(self, staged: Staged, state: str) -> Journal:
         return Journal(self.spark, f"{self.store.folder}/_builds/{staged.table.name}/{state}")
