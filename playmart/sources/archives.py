@@ -48,10 +48,11 @@ def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_P
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         texts, written = itertools.chain.from_iterable(map(stretches, batches)), 0
+        current = None
         for name, own in itertools.groupby(texts, operator.itemgetter(0)):
-            parent = posixpath.dirname(f"{root}/{name}")
-            draft = f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
-            system.create_dir(parent)
+            if (parent := posixpath.dirname(f"{root}/{name}")) != current:
+                current, draft = parent, f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+                system.create_dir(parent)
             with system.open_output_stream(draft) as out:
                 out.writelines(text.as_buffer() for _, text in own)
             system.move(draft, f"{root}/{name}")
@@ -78,4 +79,4 @@ def _in_parts(records: DataFrame, lines_per_part: int) -> DataFrame:
     breaks = F.repeat(F.lit("\n"), line_no - F.lag(line_no, 1, 1).over(in_order))
     is_blank_end = F.lead(line_no).over(in_order).isNull() & (F.col("record") == "")
     text = F.concat(breaks, F.when(is_blank_end, "\n").otherwise(F.col("record")))
-    return spread(placed, "name").select("name", text.alias("text"))
+    return spread(placed, "name", in_ranges=True).select("name", text.alias("text"))

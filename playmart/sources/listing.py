@@ -116,5 +116,6 @@ def _read(listed: DataFrame, folder: str, records_of) -> DataFrame:
         if paths:
             yield pa.record_batch({"stored_path": paths, "record": records})
 
-    found = spread(listed, "stored_path").mapInArrow(read, "stored_path string, record binary")
+    by_folder = spread(listed, "stored_path", in_ranges=True).sortWithinPartitions("stored_path")
+    found = by_folder.mapInArrow(read, "stored_path string, record binary")
     return found.withColumn("record", F.col("record").cast("string"))
