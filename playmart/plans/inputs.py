@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import star
 from playmart.session import run_together
-from playmart.sources.archives import restore_files
+from playmart.sources.archives import restore_files, temporary_tree
 from playmart.sources.datasets import Dataset
-from playmart.sources.files import temporary_folder
 from playmart.sources.warehouse import Warehouse
 
 
@@ -26,7 +25,7 @@ def play_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
     """The archived log files and song files, restored into two temporary folders."""
     data = Dataset(spark, data_dir)
-    with temporary_folder(spark) as logs, temporary_folder(spark) as songs:
+    with temporary_tree(spark) as logs, temporary_tree(spark) as songs:
         yield run_together(
             spark,
             [

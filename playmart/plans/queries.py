@@ -31,7 +31,7 @@ from playmart.schemas import (
     quarantine_of,
 )
 from playmart.session import materialize, run_together
-from playmart.sources.archives import restore_files
+from playmart.sources.archives import restore_files, temporary_tree
 from playmart.sources.datasets import Dataset
 from playmart.sources.files import temporary_folder
 from playmart.sources.raw_files import RawFiles, read_lines, read_whole_files
@@ -75,7 +75,7 @@ def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song staging table, loaded from a tree of JSON files with bad files set aside."""
     warehouse = Warehouse.scratch(spark)
-    with temporary_folder(spark) as folder:
+    with temporary_tree(spark) as folder:
         restore_files(Dataset(spark, data_dir).song_files, folder)
         staging.load_song_files(warehouse, folder)
     return warehouse.read(STAGING_SONGS)

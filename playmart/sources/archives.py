@@ -11,21 +11,61 @@ import operator
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_to
-from playmart.session import spread
+from playmart.session import small_table, spread
 from playmart.sources import files
 from playmart.sources.listing import RESTORED_MARKER, UNFINISHED_SUFFIX, arrow_uri
 from playmart.sources.names import stored_name
 
 LINES_PER_PART = 100_000
 
+_FILES_REMOVED_IN_TURN = 20_000
+_LEVELS_SHARED_OUT = 3
+
+
+@contextmanager
+def temporary_tree(spark: SparkSession) -> Iterator[str]:
+    """A new path for :func:`restore_files`, removed with its content on leaving.
+
+    One thread takes minutes to remove millions of files, so the executors empty a large tree.
+    """
+
+    def empty(batches: Iterator[pa.RecordBatch], wholly: bool) -> Iterator[pa.RecordBatch]:
+        """Remove the files of some folders, and remove or hand back their subfolders."""
+        system, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            below = []
+            with suppress(FileNotFoundError):
+                if wholly:
+                    system.delete_dir_contents(root + path)
+                for entry in system.get_file_info(FileSelector(root + path)):
+                    if entry.type == FileType.Directory:
+                        below.append(f"{path}/{entry.base_name}")
+                    else:
+                        system.delete_file(entry.path)
+            yield pa.record_batch({"path": pa.array(below, pa.string())})
+
+    with files.temporary_folder(spark) as folder:
+        uri, marker = arrow_uri(spark, folder), f"{folder}/{RESTORED_MARKER}"
+        yield folder
+        count = int(files.read_text(spark, marker).split()[0]) if files.exists(spark, marker) else 0
+        if count > _FILES_REMOVED_IN_TURN:
+            folders = small_table(spark, [("",)], "path string")
+            for level in range(_LEVELS_SHARED_OUT + 1):
+                step = partial(empty, wholly=level == _LEVELS_SHARED_OUT)
+                shared_out = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+                folders = shared_out.mapInArrow(step, "path string")
+            folders.count()
+
 
 def restore_files(records: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write records (``file_path``, ``line_no``, ``record``) as files below a new ``folder``.
