@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.learning.neighbours import heard_close_together
+from playmart.learning.neighbours import heard_close_together, stored_plays
 from playmart.operators.communities import louvain
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import count_by
@@ -18,6 +18,7 @@ def artist_communities(songplay: DataFrame) -> DataFrame:
     Returns ``artist_id``, its ``plays``, ``community_id`` (the id of the community's most played
     artist) and ``community_size``. An artist who is never heard near another stays alone.
     """
+    songplay = stored_plays(songplay, "artist_id")
     communities = louvain(heard_close_together(songplay, "artist_id"))
     members = materialize(
         count_by(songplay, ["artist_id"], "plays")

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.aggregates import with_group_total
 from playmart.operators.graphs import both_directions
 from playmart.operators.joins import lookup
-from playmart.session import materialize, materialize_with_totals
+from playmart.session import cached, materialize, materialize_with_totals, spread
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 90
@@ -48,13 +48,21 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
         as_table=True,
         weight=F.sum("degree"),
     )
-    links = materialize(lookup(graph.where("node != target"), nodes, ["node"]))
+    # The links stay where they are from sweep to sweep, and the labels come to them.
+    links = spread(graph.where("node != target"), "target").sortWithinPartitions("node")
+    with cached(links):
+        return _sweep(links, nodes, totals["weight"], min_gain)
+
+
+def _sweep(
+    links: DataFrame, nodes: DataFrame, total_weight: float, min_gain: float
+) -> tuple[DataFrame, float]:
     nodes, scores, idle = nodes.withColumn("community", F.col("node")), [], 0
     while True:
         may_move = F.pmod(F.xxhash64("node", F.lit(len(scores))), F.lit(100)) < _MOVING_PERCENT
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("current"))
         moved, found = materialize_with_totals(
-            _best_communities(links, nodes, totals["weight"]).withColumn("community", chosen),
+            _best_communities(links, nodes, total_weight).withColumn("community", chosen),
             as_table=True,
             modularity=F.sum("modularity"),
             restless=F.count_if(F.col("best") != F.col("current")),
@@ -72,13 +80,16 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
 def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
     """Each node's ``current`` community, and the ``best`` for modularity if it alone moved.
 
-    ``modularity`` is its part in that of the current division, but for links to itself.
+    ``modularity`` is its part in that of the current division, but for links to itself. A node's
+    offers, one per neighbour, are shuffled once and then weighed in place.
     """
     members = with_group_total(nodes, ["community"], "degree", "volume")
-    offers = lookup(links, members.selectExpr("node AS target", "community", "volume"), ["target"])
+    labels = members.selectExpr("node AS target", "community", "volume")
+    offers = links.join(labels.hint("shuffle_hash"), "target")
     staying = members.selectExpr("*", "0 AS weight", "community AS current")
     ties = (
         offers.unionByName(staying, allowMissingColumns=True)
+        .repartition("node")
         .groupBy("node", "community")
         .agg(
             F.sum("weight").alias("weight"),
@@ -86,6 +97,7 @@ def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -
             F.max("volume").alias("volume"),
             (F.count("current") > 0).alias("is_current"),
         )
+        .withColumn("degree", F.max("degree").over(Window.partitionBy("node")))
     )
     degree, is_current = F.col("degree"), F.col("is_current")
     volume_of_others = F.col("volume") - F.when(is_current, degree).otherwise(0.0)
