@@ -12,7 +12,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.aggregates import with_group_total
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_k_per_group
 from playmart.operators.sequences import RunningSum, global_window
@@ -23,6 +22,8 @@ CROWD_WEIGHTS = (1, 3, 10, 30, 100, 300)
 # Candidates for the plays moved from each of their artists to the crowd, as one may be chance.
 DISCOUNTS = (0.0, 0.2, 0.4, 0.6, 0.8)
 _RANKS_PER_ROW = 1024
+# Above every score, so that the grouping of candidates finds the heard ones without a join.
+_ALREADY_HEARD = float("inf")
 
 
 def recommend_songs(history: DataFrame, k: int = 10) -> DataFrame:
@@ -42,17 +43,23 @@ def recommend_songs(history: DataFrame, k: int = 10) -> DataFrame:
     tastes = _tastes(heard)
     users = tastes.groupBy("user_id", "user_plays", "artists").agg(F.sum("songs").alias("songs"))
 
-    own_artists = _down_to(tastes.drop("artist_share"), k, "artist_rank")
-    everyone = _down_to(users.withColumn("plays", F.lit(0)), k, "rank")
+    # So many ranks must hold k unheard songs, unless the ranking ends first.
+    depth = F.col("songs") + k
+    within_artist = F.least(depth, "artist_songs")
+    own_artists = _down_to(tastes.drop("artist_share"), within_artist, "artist_rank")
+    everyone = _down_to(users.withColumn("plays", F.lit(0)), depth, "rank")
+    own_artists = own_artists.drop("artist_songs")
     candidates = lookup(own_artists, songs, ["artist_id", "artist_rank"]).unionByName(
         lookup(everyone, songs, ["rank"])
     )
-    artist_chance = _artist_chance(*_best_blend(tastes))
+    score = _artist_chance(*_best_blend(tastes)) * F.col("share") / F.col("artist_share")
     # A song that came by both routes keeps the score that knows the listener's own plays.
     scored = (
-        lookup(candidates, heard, ["user_id", "song_id"], "left_anti")
+        candidates.select("user_id", "song_id", score.alias("score"))
+        .union(heard.select("user_id", "song_id", F.lit(_ALREADY_HEARD)))
         .groupBy("user_id", "song_id")
-        .agg(F.max(artist_chance * F.col("share") / F.col("artist_share")).alias("score"))
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") != _ALREADY_HEARD)
     )
     best = top_k_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
     return best.select("user_id", "position", "song_id", "score")
@@ -67,8 +74,11 @@ def _ranked_songs(heard: DataFrame) -> DataFrame:
     order, place = [-F.col("n"), "song_id"], RunningSum(1)
     within_artist = global_window(songs, ["artist_id"], order, artist_rank=place)
     overall = global_window(songs, [], order, rank=place).select("song_id", "rank")
+    artists = songs.groupBy("artist_id").agg(
+        F.sum("n").alias("artist_n"), F.count("*").alias("artist_songs")
+    )
     return materialize(
-        with_group_total(within_artist, ["artist_id"], "n", "artist_n")
+        lookup(within_artist, artists, ["artist_id"], nulls_match=True)
         .join(overall, "song_id")
         .withColumn("share", F.col("n") / F.lit(totals["n"]))
         .withColumn("artist_share", F.col("artist_n") / F.lit(totals["n"]))
@@ -82,6 +92,7 @@ def _tastes(heard: DataFrame) -> DataFrame:
         F.sum("plays").alias("plays"),
         F.count("*").alias("songs"),
         F.max("artist_share").alias("artist_share"),
+        F.max("artist_songs").alias("artist_songs"),
     )
     per_user = per_artist.groupBy("user_id").agg(
         F.sum("plays").alias("user_plays"), F.count("*").alias("artists")
@@ -96,9 +107,9 @@ def _artist_chance(crowd_weight: int, discount: float) -> Column:
     return (own + borrowed) / (F.col("user_plays") + crowd_weight)
 
 
-def _down_to(rows: DataFrame, k: int, rank: str) -> DataFrame:
-    """Repeat each row for the ranks that must hold ``k`` unheard songs: ``songs`` + ``k``."""
-    depth, first = F.col("songs") + k, F.col("_first")
+def _down_to(rows: DataFrame, depth: Column, rank: str) -> DataFrame:
+    """Repeat each row for every ``rank`` from 1 to ``depth``."""
+    first = F.col("_first")
     parts = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
     return spread(parts, *parts.columns).withColumn(rank, F.explode(ranks)).drop("_first")
