@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, HOUR_MS, epoch_day
 from playmart.functions.columns import floor_to, present
 from playmart.functions.events import is_error, is_play
 from playmart.maintenance.ledger import EventLedger, as_entries
-from playmart.operators.ranking import top_k_per_group
+from playmart.operators.joins import lookup
+from playmart.operators.ranking import count_by, top_k_per_group
 from playmart.schemas import Table
+from playmart.sources.files import temporary_table
 from playmart.sources.store import DailyTable, Store, days_in
 
 CHART_SIZE = 10
@@ -72,18 +74,47 @@ def chart_trending_tracks(store: Store, load_no: int, events: DataFrame) -> None
 
     chart_days = days | {day - 1 for day in days}
     covered_days = chart_days | {day + 1 for day in days}
+    steps, order = counts.read(covered_days), [F.desc("plays"), "artist", "song"]
+    with temporary_table(_contenders(steps, chart_days)) as tracks:
+        periods = (
+            _in_periods(lookup(steps, tracks, tracks.columns, "left_semi"), chart_days)
+            .groupBy("epoch_day", "period_start", "artist", "song")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        charts = top_k_per_group(periods, ["period_start"], order, CHART_SIZE)
+        DailyTable(store, TRENDING_TRACKS).replace(load_no, chart_days, charts)
+
+
+def _in_periods(steps: DataFrame, days: Collection[int]) -> DataFrame:
+    """Each row once for every period that holds its step and starts on one of the ``days``."""
     starts = [F.col("step_start") - earlier for earlier in range(0, DAY_MS, CHART_STEP_MS)]
-    periods = (
-        counts.read(covered_days)
-        .withColumn("period_start", F.explode(F.array(*starts)))
+    return (
+        steps.withColumn("period_start", F.explode(F.array(*starts)))
         .withColumn("epoch_day", epoch_day("period_start"))
-        .where(F.col("epoch_day").isin(chart_days))
-        .groupBy("epoch_day", "period_start", "artist", "song")
-        .agg(F.sum("plays").alias("plays"))
+        .where(F.col("epoch_day").isin(*days))
+    )
+
+
+def _contenders(counts: DataFrame, days: Collection[int]) -> DataFrame:
+    """The tracks that may reach a chart that starts on one of the ``days``.
+
+    A chart's last place has at least the plays of the last place in any one of its steps. A track
+    with that many has a quarter of them in some step, which the long tail has not.
+    """
+    downwards = Window.partitionBy("step_start").orderBy(F.desc("plays"))
+    full_charts = (
+        count_by(counts, ["step_start", "plays"], "tracks")
+        .withColumn("reached", F.sum("tracks").over(downwards))
+        .where(F.col("reached") >= CHART_SIZE)
+    )
+    bars = _in_periods(full_charts, days).groupBy("period_start").agg(F.max("plays").alias("bar"))
+    return (
+        _in_periods(counts, days)
+        .join(F.broadcast(bars), "period_start", "left")
+        .where(F.col("plays") * (DAY_MS // CHART_STEP_MS) >= F.coalesce("bar", F.lit(0)))
+        .select("artist", "song")
+        .distinct()
     )
-    order = [F.desc("plays"), "artist", "song"]
-    charts = top_k_per_group(periods, ["period_start"], order, CHART_SIZE)
-    DailyTable(store, TRENDING_TRACKS).replace(load_no, chart_days, charts)
 
 
 def _add_up(
