@@ -30,7 +30,7 @@ from playmart.schemas import (
 )
 from playmart.session import run_together, small_table
 from playmart.sources import raw_files
-from playmart.sources.raw_files import Location
+from playmart.sources.raw_files import Location, WholeFiles
 from playmart.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ _STEP = "step_no int, action string, target string, status string"
 def run_etl(
     warehouse: Warehouse,
     logs: Location,
-    songs: Location,
+    songs: WholeFiles,
     *,
     paths: Sequence[str] = EVENT_PATHS,
     append: bool = False,
@@ -72,7 +72,7 @@ def run_etl(
 def run_etl_strictly(
     warehouse: Warehouse,
     logs: Location,
-    songs: Location,
+    songs: WholeFiles,
     *,
     paths: Sequence[str] = EVENT_PATHS,
     show: Show = print,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import star
 from playmart.session import run_together
-from playmart.sources.archives import restore_files, temporary_tree
+from playmart.sources.archives import ArchivedFolder, restore_files, temporary_tree
 from playmart.sources.datasets import Dataset
 from playmart.sources.warehouse import Warehouse
 
@@ -22,8 +22,16 @@ def play_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def raw_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
-    """The archived log files and song files, restored into two temporary folders."""
+def raw_folders(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, ArchivedFolder]]:
+    """The archived log files in a temporary folder, and the song files, restored when read."""
+    data = Dataset(spark, data_dir)
+    with temporary_tree(spark) as logs:
+        yield restore_files(data.log_lines, logs), ArchivedFolder(data.song_files)
+
+
+@contextmanager
+def whole_raw_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
+    """Like :func:`raw_folders`, with all files there at once, for several loads to choose from."""
     data = Dataset(spark, data_dir)
     with temporary_tree(spark) as logs, temporary_tree(spark) as songs:
         yield run_together(

@@ -15,7 +15,12 @@ from playmart.operators.constraints import Checked
 from playmart.operators.joins import union_all, union_labelled
 from playmart.plans import build, etl, inspection, reports, staging, star
 from playmart.plans.build import StarBuild
-from playmart.plans.inputs import bucketed_scratch_warehouse, play_fact, raw_folders
+from playmart.plans.inputs import (
+    bucketed_scratch_warehouse,
+    play_fact,
+    raw_folders,
+    whole_raw_folders,
+)
 from playmart.schemas import (
     ARTISTS,
     EVENT_PATHS,
@@ -31,7 +36,7 @@ from playmart.schemas import (
     quarantine_of,
 )
 from playmart.session import materialize, run_together
-from playmart.sources.archives import restore_files, temporary_tree
+from playmart.sources.archives import ArchivedFolder, restore_files
 from playmart.sources.datasets import Dataset
 from playmart.sources.files import temporary_folder
 from playmart.sources.raw_files import RawFiles, read_lines, read_whole_files
@@ -75,9 +80,7 @@ def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song staging table, loaded from a tree of JSON files with bad files set aside."""
     warehouse = Warehouse.scratch(spark)
-    with temporary_tree(spark) as folder:
-        restore_files(Dataset(spark, data_dir).song_files, folder)
-        staging.load_song_files(warehouse, folder)
+    staging.load_song_files(warehouse, ArchivedFolder(Dataset(spark, data_dir).song_files))
     return warehouse.read(STAGING_SONGS)
 
 
@@ -110,7 +113,7 @@ def load_by_prefix(
             account = staging.load_and_account(warehouse, table, records, paths)
             accounts[load_no] = account.select(F.lit(source).alias("source"), "*")
 
-    with raw_folders(spark, data_dir) as (logs, songs):
+    with whole_raw_folders(spark, data_dir) as (logs, songs):
         of_logs = ("events", STAGING_EVENTS, read_lines, logs, log_prefixes, EVENT_PATHS)
         of_songs = ("songs", STAGING_SONGS, read_whole_files, songs, song_prefixes, None)
         after_logs = len(log_prefixes) + 1

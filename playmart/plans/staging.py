@@ -14,7 +14,7 @@ from playmart.schemas import EVENT_PATHS, STAGING_EVENTS, STAGING_SONGS, Table,
 from playmart.session import materialize, run_together
 from playmart.sources.files import temporary_table
 from playmart.sources.json_records import bad_records, is_bad, is_good, parse_records
-from playmart.sources.raw_files import Location, read_lines, read_whole_files
+from playmart.sources.raw_files import Location, WholeFiles, read_lines, read_whole_files
 from playmart.sources.warehouse import Warehouse
 
 
@@ -49,13 +49,13 @@ def load_event_logs(
     load_records(warehouse, table, read_lines(warehouse.spark, logs), paths)
 
 
-def load_song_files(warehouse: Warehouse, songs: Location, table: Table = STAGING_SONGS) -> None:
+def load_song_files(warehouse: Warehouse, songs: WholeFiles, table: Table = STAGING_SONGS) -> None:
     """Load the one-record JSON files of a folder, pattern or prefix, matching keys to columns."""
     load_records(warehouse, table, read_whole_files(warehouse.spark, songs))
 
 
 def load_staging(
-    warehouse: Warehouse, logs: Location, songs: Location, paths: Sequence[str] = EVENT_PATHS
+    warehouse: Warehouse, logs: Location, songs: WholeFiles, paths: Sequence[str] = EVENT_PATHS
 ) -> None:
     """Load both staging tables, setting bad records aside."""
     run_together(
@@ -111,7 +111,7 @@ def load_whole_or_not_at_all(
 
 
 def load_staging_strictly(
-    warehouse: Warehouse, logs: Location, songs: Location, paths: Sequence[str] = EVENT_PATHS
+    warehouse: Warehouse, logs: Location, songs: WholeFiles, paths: Sequence[str] = EVENT_PATHS
 ) -> DataFrame:
     """Stage logs, then songs, with no error tolerance, and report on each load by ``source``.
 

@@ -7,11 +7,13 @@ by exactly the route it first took.
 from __future__ import annotations
 
 import itertools
+import math
 import operator
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -21,17 +23,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_to
-from playmart.session import small_table, spread
+from playmart.operators.joins import union_all
+from playmart.session import materialize, run_together, small_table, spread
 from playmart.sources import files
 from playmart.sources.listing import RESTORED_MARKER, UNFINISHED_SUFFIX, arrow_uri
 from playmart.sources.names import stored_name
 
 LINES_PER_PART = 100_000
+FILES_PER_PORTION = 100_000
+# The short jobs of one portion leave cores idle, which a second one can use.
+PORTIONS_AT_ONCE = 2
 
 _FILES_REMOVED_IN_TURN = 20_000
 _LEVELS_SHARED_OUT = 3
 
 
+@dataclass(frozen=True)
+class ArchivedFolder:
+    """A folder of small files, kept as ``records`` and restored a portion at a time to be read.
+
+    Each file takes an inode and a whole block, and is slow to remove once it has been flushed to
+    disk. Portions bound the files that exist at once, and most are gone before they are flushed.
+    """
+
+    records: DataFrame
+
+    def read(self, reader: Callable[[str], DataFrame]) -> DataFrame:
+        """All that ``reader`` finds in the folders of the portions. Each file is in exactly one."""
+
+        def read_portion(records: DataFrame) -> DataFrame:
+            with temporary_tree(spark) as folder:
+                return materialize(reader(restore_files(records, folder)), as_table=True)
+
+        def read_in_turn(kept: DataFrame, first: int) -> list[DataFrame]:
+            numbers = range(first, portions, PORTIONS_AT_ONCE)
+            return [read_portion(kept.where(F.col("portion") == number)) for number in numbers]
+
+        spark = self.records.sparkSession
+        portions = math.ceil(self.records.count() / FILES_PER_PORTION)
+        if portions <= 1:
+            return read_portion(self.records)
+        in_ranges = self.records.repartitionByRange(portions, "file_path")
+        with files.temporary_table(in_ranges.withColumn("portion", F.spark_partition_id())) as kept:
+            turns = [partial(read_in_turn, kept, first) for first in range(PORTIONS_AT_ONCE)]
+            return union_all(itertools.chain.from_iterable(run_together(spark, turns)))
+
+
 @contextmanager
 def temporary_tree(spark: SparkSession) -> Iterator[str]:
     """A new path for :func:`restore_files`, removed with its content on leaving.

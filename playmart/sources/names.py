@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 _PART_SUFFIX = ".after-line-"
 _PART = rf"{re.escape(_PART_SUFFIX)}(\d{{1,19}})\z"
 _LONG_PATH_BYTES = 200
+# The short paths that escaping leaves as they are. Invalid UTF-8 is matched as U+FFFD.
+_SAFE_PATH = r"\A(?:(?!_)[^%:\x00\x{FFFD}/.]++/)*+(?![._])[^%:\x00\x{FFFD}/]++\z"
 
 
 def stored_name(path: Column, after_line: Column) -> Column:
-    """Where the part of the file ``path`` that follows line ``after_line`` is stored."""
-    name = F.regexp_replace(path, "%", "%25")
-    name = F.regexp_replace(F.regexp_replace(name, ":", "%3A"), r"\x00", "%00")
-    folded = F.regexp_replace(name, "([^/]{50})(?=[^/])", "$1%/")
-    name = F.when(F.octet_length(name) > _LONG_PATH_BYTES, folded).otherwise(name)
-    name = F.regexp_replace(name, r"(?<=\A|/)(?=/|\z)", "%-")
-    name = F.regexp_replace(name, r"(?<=\A|/)_", "%5F")
-    name = F.regexp_replace(name, r"(?<=\A|/)\.|\.(?=[^/]*/)", "%2E")
-    is_plain = (after_line == 0) & name.endswith(".json")
-    return F.when(is_plain, name).otherwise(F.concat(name, F.lit(_PART_SUFFIX), after_line))
+    """Where the part of the file ``path`` that follows line ``after_line`` is stored.
+
+    Escaping a path takes about as long as parsing a record, so it is done only where it is needed.
+    """
+
+    def as_part(name: Column) -> Column:
+        is_plain = (after_line == 0) & name.endswith(".json")
+        return F.when(is_plain, name).otherwise(F.concat(name, F.lit(_PART_SUFFIX), after_line))
+
+    is_safe = (F.octet_length(path) <= _LONG_PATH_BYTES) & path.rlike(_SAFE_PATH)
+    return F.when(is_safe, as_part(path)).otherwise(as_part(_escaped(path)))
 
 
 def original_path(name: Column, escaped: bool) -> Column:
@@ -48,3 +51,13 @@ def unquote(text: Column) -> Column:
     """Undo percent-escapes. Text that is not properly escaped stays as it is."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
+
+
+def _escaped(path: Column) -> Column:
+    name = F.regexp_replace(path, "%", "%25")
+    name = F.regexp_replace(F.regexp_replace(name, ":", "%3A"), r"\x00", "%00")
+    folded = F.regexp_replace(name, "([^/]{50})(?=[^/])", "$1%/")
+    name = F.when(F.octet_length(name) > _LONG_PATH_BYTES, folded).otherwise(name)
+    name = F.regexp_replace(name, r"(?<=\A|/)(?=/|\z)", "%-")
+    name = F.regexp_replace(name, r"(?<=\A|/)_", "%5F")
+    return F.regexp_replace(name, r"(?<=\A|/)\.|\.(?=[^/]*/)", "%2E")

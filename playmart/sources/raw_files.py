@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.sequences import RunningSum, sliced_window
 from playmart.session import materialize, small_table
 from playmart.sources import files, listing, names
+from playmart.sources.archives import ArchivedFolder
 
 LINES = "file_path string, piece struct<after_line: bigint, byte: bigint>, record string"
 
@@ -66,10 +67,13 @@ class RawFiles:
 
 
 Location = str | RawFiles
+WholeFiles = Location | ArchivedFolder
 
 
-def require(spark: SparkSession, location: Location) -> None:
+def require(spark: SparkSession, location: WholeFiles) -> None:
     """Raise ``FileNotFoundError`` unless ``location`` is a folder or names at least one file."""
+    if isinstance(location, ArchivedFolder):
+        return
     source = RawFiles.at(spark, location)
     is_part = source.prefix or source.pattern
     if not files.is_folder(spark, source.folder) or is_part and source.listed(spark).isEmpty():
@@ -107,15 +111,20 @@ def read_listed_lines(listed: DataFrame, source: RawFiles) -> DataFrame:
     return _as_lines(lines.withColumn("byte", F.lit(0).cast("bigint")), source)
 
 
-def read_whole_files(spark: SparkSession, location: Location) -> DataFrame:
+def read_whole_files(spark: SparkSession, location: WholeFiles) -> DataFrame:
     """One record per file, however many lines it has.
 
     The executors list and read the files, so there may be any number. The records are regrouped by
     size, so that a table loaded from them has few files.
     """
-    source = RawFiles.at(spark, location)
-    contents = listing.read_contents(source.listed(spark), source.folder)
-    return source.select(contents).select("file_path", "record").hint("rebalance")
+
+    def read(place: Location) -> DataFrame:
+        source = RawFiles.at(spark, place)
+        contents = listing.read_contents(source.listed(spark), source.folder)
+        return source.select(contents).select("file_path", "record")
+
+    records = location.read(read) if isinstance(location, ArchivedFolder) else read(location)
+    return records.hint("rebalance")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
