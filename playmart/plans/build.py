@@ -117,7 +117,7 @@ class StarBuild:
     def derive(self, table: Table) -> Checked:
         """The rows and rejects of one star table."""
         derivations = {
-            SONGPLAY.name: partial(star.songplay, self.events, self.catalogue),
+            SONGPLAY.name: partial(star.songplay, self.events, self.catalogue, to_store=True),
             USERS.name: partial(star.users, self.events),
             SONGS.name: partial(star.songs, self.catalogue),
             ARTISTS.name: partial(star.artists, self.catalogue),

@@ -5,15 +5,18 @@ Each function returns the rows of one table together with the rows that its cons
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_parts
-from playmart.functions.columns import present
+from playmart.functions.columns import computed_once, present
 from playmart.functions.events import is_play
 from playmart.functions.text import parse_year
+from playmart.operators.coding import Codebook, digest_of
 from playmart.operators.constraints import Checked, check, required_rules, year_rule
-from playmart.operators.joins import hashed_if_large, lookup
+from playmart.operators.joins import hashed_if_large, is_large, lookup
 from playmart.operators.ranking import first_per_group
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, TIME, USERS
 
@@ -46,13 +49,28 @@ def logged_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def match_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_plays(
+    plays: DataFrame, catalogue: DataFrame, codebook: Codebook | None = None
+) -> DataFrame:
     """Give :func:`logged_plays` the ids of every catalogue row with their match key, or null ids.
 
     Lengths are compared as 32-bit floats. Nothing is deduplicated: a song that the catalogue
     lists twice gives two rows per play.
+
+    With a ``codebook`` the plays are shuffled in short form: its texts as numbers, and artist and
+    title as one 128-bit digest. The result then lacks those two columns.
     """
-    return lookup(plays, hashed_if_large(matchable_songs(catalogue)), MATCH_KEY, "left")
+
+    def digested(rows: DataFrame) -> DataFrame:
+        names = ("artist", "song")
+        return rows.withColumn("_track", computed_once(digest_of(*names))).drop(*names)
+
+    listed = matchable_songs(catalogue)
+    if codebook is None:
+        return lookup(plays, hashed_if_large(listed), MATCH_KEY, "left")
+    short = codebook.encode(digested(plays))
+    matches = lookup(short, hashed_if_large(digested(listed)), ["_track", "length"], "left")
+    return codebook.decode(matches).drop("_track")
 
 
 def fact_rows(matches: DataFrame) -> Checked:
@@ -61,16 +79,22 @@ def fact_rows(matches: DataFrame) -> Checked:
     return check(matches.where(present("song_id")).select(*columns), required_rules(SONGPLAY))
 
 
-def songplay(events: DataFrame, catalogue: DataFrame) -> Checked:
+def songplay(events: DataFrame, catalogue: DataFrame, *, to_store: bool = False) -> Checked:
     """The play fact: one row per play and catalogue row that it matches exactly.
 
     Plays are divided before they are matched, so the join for the rejects sees only the few that
     lack a time or a user.
+
+    ``to_store`` says that all columns will be read. If the catalogue is too large to broadcast,
+    the frequent locations and user agents are then counted at once, to be shuffled as numbers.
     """
     plays, complete = logged_plays(events), present("start_time", "user_id")
+    match = partial(match_plays, catalogue=catalogue)
+    if to_store and is_large(catalogue):
+        match = partial(match, codebook=Codebook.of(plays, ("location", "user_agent")))
     return Checked(
-        fact_rows(match_plays(plays.where(complete), catalogue)).rows,
-        fact_rows(match_plays(plays.where(~complete), catalogue)).rejects,
+        fact_rows(match(plays.where(complete))).rows,
+        fact_rows(match(plays.where(~complete))).rejects,
     )
 
 
