Drop repeated scans in run_live_warehouse

Symptom: Builds, merges, purges and summaries of a live warehouse read the same large tables again for results they already had.
Evidence: Spark's event log on 2.4 million events shows separate full scans for the user and time rejects, staged events hashed twice per merge, every purged table read back and the fact scanned three times per summary.
Fix: Reuse those results: keep user states and fingerprints in temporary tables, take the single time reject from the first play without a time, and get purge and fact sizes from counts that are made anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3431 -> 2153 s, shuffle 6.27 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 12.48 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11043 -> 7692 s, shuffle 39.53 -> 39.16 GB, spill 1.99 -> 2.16 GB, read 86.39 -> 78.19 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 2081 -> 2012 s, shuffle 6.21 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 12.28 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from playmart.maintenance.ledger import as_entries
 from playmart.maintenance.staged import Staged
 from playmart.maintenance.totals import refresh_daily_totals
 from playmart.operators.joins import lookup
+from playmart.plans import star
 from playmart.schemas import USERS, Table
 from playmart.session import run_together
+from playmart.sources.files import temporary_table
 from playmart.sources.journal import Journal
 from playmart.sources.store import KeyedTable, LoadedTable, SnapshotTable, Store, days_in
 
@@ -68,8 +71,8 @@ class LiveWarehouse:
 
     def merge_events(self, step: str, events: DataFrame) -> None:
         """Stage and build those ``events`` that equal no staged one. Their own repeats stay."""
-        new = self._not_yet_staged(Blocklist(self.store).admitted(events))
-        self.events.append_typed(self.store.load_number(step), new)
+        with self._not_yet_staged(Blocklist(self.store).admitted(events)) as new:
+            self.events.append_typed(self.store.load_number(step), new)
         self.build()
 
     def merge_songs(self, step: str, songs: DataFrame) -> None:
@@ -115,32 +118,32 @@ class LiveWarehouse:
         run_together(self.spark, jobs)
 
     def _build_from_events(self, load_no: int, events: DataFrame) -> None:
-        others = (
-            dimensions.merge_users,
-            dimensions.extend_time,
-            dimensions.quarantine_keyless,
-            refresh_daily_totals,
-        )
+        others = (_merge_users_and_quarantine, dimensions.extend_time, refresh_daily_totals)
         jobs = [partial(job, self.store, load_no, events) for job in others]
         built_songs = self.songs.rows.read_load(0, self._journal(self.songs, "done").last().number)
         jobs.append(partial(self.fact.append, load_no, events, built_songs))
         run_together(self.spark, jobs)
 
-    def _not_yet_staged(self, events: DataFrame) -> DataFrame:
+    @contextmanager
+    def _not_yet_staged(self, events: DataFrame) -> Iterator[DataFrame]:
         """A resent event has the time of the original, so only the batch's days are compared.
 
         Fingerprints alone tell which days bring anything new, and only those days' rows are moved.
+        The staged events are read and hashed once for both comparisons.
         """
 
         def unseen(entries: DataFrame, days: Collection[int]) -> DataFrame:
             wanted = F.col("epoch_day").isin(*days)
-            known = staged.where(wanted).select("fingerprint")
+            known = fingerprints.where(wanted).select("fingerprint")
             return lookup(entries.where(wanted), known, ["fingerprint"], "left_anti")
 
         ts, entries = F.col("ts"), as_entries(events)
         first, last, days = entries.agg(F.min(ts), F.max(ts), F.collect_set("epoch_day")).first()
         staged = as_entries(self.events.rows.read().where(ts.isNull() | ts.between(first, last)))
-        return unseen(entries, days_in(unseen(entries.select("fingerprint", "epoch_day"), days)))
+        on_days = staged.where(F.col("epoch_day").isin(*days))
+        with temporary_table(on_days.select("fingerprint", "epoch_day")) as fingerprints:
+            new_days = days_in(unseen(entries.select("fingerprint", "epoch_day"), days))
+            yield unseen(entries, new_days)
 
     def _journal(self, staged: Staged, state: str) -> Journal:
         return Journal(self.spark, f"{self.store.folder}/_builds/{staged.table.name}/{state}")
@@ -151,3 +154,10 @@ def apply_delivery(store: Store, delivery_no: int, events: DataFrame, songs: Dat
     warehouse = LiveWarehouse(store)
     warehouse.merge_songs(f"delivery-{delivery_no}-songs", songs)
     warehouse.merge_events(f"delivery-{delivery_no}-events", events)
+
+
+def _merge_users_and_quarantine(store: Store, load_no: int, events: DataFrame) -> None:
+    """The events are grouped by user once, for the merge as well as for its rejects."""
+    with temporary_table(star.newest_user_states(events)) as newest:
+        jobs = (dimensions.merge_users, dimensions.quarantine_keyless)
+        run_together(store.spark, [partial(job, store, load_no, events, newest) for job in jobs])

@@ -26,13 +26,16 @@ MERGED_SONGS = SONGS.with_columns(outcome="string")
 MERGED_ARTISTS = ARTISTS.with_columns(outcome="string")
 
 
-def merge_users(store: Store, load_no: int, events: DataFrame) -> DataFrame:
+def merge_users(
+    store: Store, load_no: int, events: DataFrame, newest: DataFrame | None = None
+) -> DataFrame:
     """Keep each user's newest state. It is stored with its time, so a late row cannot undo it.
 
     Only the users of ``events`` are compared, and only those whose state is newer are written.
+    The events are not read if their ``newest`` states are given, as in :func:`star.users`.
     """
     table = KeyedTable(store, MERGED_USERS)
-    delivered = star.user_states(events.where(present("userid")))
+    delivered = (star.user_states(events) if newest is None else newest).where(present("user_id"))
     stored = table.read(delivered).select(*delivered.columns)
     states = union_labelled("origin", {"stored": stored, "delivered": delivered})
     state = F.struct(F.struct(*star.USER_DETAILS).alias("details"), "last_ts")
@@ -71,11 +74,15 @@ def add_versions(store: Store, load_no: int, catalogue: DataFrame) -> None:
     )
 
 
-def quarantine_keyless(store: Store, load_no: int, events: DataFrame) -> None:
-    """Set aside what the user and time dimensions reject: the rows whose key would be null."""
-    for table, derive, key in ((USERS, star.users, "userid"), (TIME, star.time, "ts")):
-        rejects = derive(events.where(~present(key))).rejects
-        AppendTable(store, quarantine_of(table)).append(load_no, rejects)
+def quarantine_keyless(
+    store: Store, load_no: int, events: DataFrame, newest: DataFrame | None = None
+) -> None:
+    """Set aside what the user and time dimensions reject: the rows whose key would be null.
+
+    ``newest`` is as in :func:`merge_users`.
+    """
+    for table, derived in ((USERS, star.users(events, newest)), (TIME, star.time(events))):
+        AppendTable(store, quarantine_of(table)).append(load_no, derived.rejects)
 
 
 def merge_songs(store: Store, load_no: int, catalogue: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import sum_where
 from playmart.functions.events import CLOSE_ACCOUNT_PAGE, is_listener
 from playmart.maintenance.blocklist import Blocklist, user_of
 from playmart.maintenance.history import LEVEL_HISTORY
@@ -35,8 +36,10 @@ def purge_closed_accounts(warehouse: Warehouse) -> DataFrame:
     closed = _closed_accounts(warehouse.read(STAGING_EVENTS))
 
     def purge(table: Table) -> tuple:
-        read, rewrite = partial(warehouse.read, table), partial(warehouse.rewrite, table)
-        return table.name, *_purge(closed, read, rewrite)
+        rewrite = partial(warehouse.rewrite, table)
+        rows_before, _, accounts = _purge(closed, warehouse.read(table), rewrite)
+        rows_after = warehouse.read(table).count() if accounts else rows_before
+        return table.name, rows_before, rows_after, accounts
 
     songplay, users, *_ = run_together(warehouse.spark, [partial(purge, t) for t in others])
     return small_table(warehouse.spark, [purge(STAGING_EVENTS), songplay, users], _REPORT)
@@ -48,14 +51,15 @@ def purge_store(store: Store, events: DataFrame | None = None) -> DataFrame:
     ``events`` say who left; by default they are the store's staged ones. Replaced files that this
     run wrote are removed at once. Those of earlier runs are no longer read, but still hold the
     rows until their table's ``obsolete_folders()`` are removed. The accounts join the store's
-    :class:`Blocklist` first, so that no later delivery or repair brings them back.
+    :class:`Blocklist` first, so that no later delivery or repair brings them back. Both sizes of a
+    table come from the pass that looks for the accounts in it; it is not read back afterwards.
     """
     staged = Staged.events(store).rows
     closed = _closed_accounts(staged.read() if events is None else events)
     Blocklist(store).add(closed)
 
     def purge(table: LoadedTable) -> tuple:
-        counts = _purge(closed, table.read, table.rewrite)
+        counts = _purge(closed, table.read(), table.rewrite)
         store.remove_replaced(table.table.name)
         return table.table.name, *counts
 
@@ -75,17 +79,20 @@ def _closed_accounts(events: DataFrame) -> DataFrame:
 
 
 def _purge(
-    closed: DataFrame, read: Callable[[], DataFrame], rewrite: Callable[[DataFrame], None]
+    closed: DataFrame, stored: DataFrame, rewrite: Callable[[DataFrame], None]
 ) -> tuple[int, int, int]:
-    stored = read()
+    """Returns the numbers of rows stored, of rows kept and of accounts found."""
     stored = stored.withColumn("_user", user_of(stored.columns))
-    rows_before, accounts = (
+    rows_before, rows_kept, accounts = (
         count_by(stored, ["_user"], "n")
         .join(closed, F.col("_user") == F.col("closed_id"), "left")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("closed_id"))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)),
+            sum_where(F.isnull("closed_id"), "n"),
+            F.count("closed_id"),
+        )
         .first()
     )
-    if not accounts:
-        return rows_before, rows_before, 0
-    rewrite(lookup(stored, closed.toDF("_user"), ["_user"], "left_anti"))
-    return rows_before, read().count(), accounts
+    if accounts:
+        rewrite(lookup(stored, closed.toDF("_user"), ["_user"], "left_anti"))
+    return rows_before, rows_kept, accounts

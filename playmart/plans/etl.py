@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_labelled
+from playmart.operators.ranking import count_by
 from playmart.plans import inspection, reports, staging
 from playmart.plans.build import StarBuild, reset_warehouse
 from playmart.schemas import (
@@ -138,10 +139,16 @@ def run_reports(warehouse: Tables, k: int = reports.REPORT_SIZE) -> DataFrame:
 
 
 def summary(warehouse: Tables) -> DataFrame:
-    """A section ``rows`` with the size of each table, followed by :func:`run_reports`."""
+    """A section ``rows`` with the size of each table, followed by :func:`run_reports`.
+
+    The size of the fact is the sum of the plays per location, which its report counts anyway.
+    """
+    per_location = count_by(warehouse.read(SONGPLAY), ["location"], "cnt")
+    plays = per_location.agg(F.lit(SONGPLAY.name), F.coalesce(F.sum("cnt"), F.lit(0)))
+    others = inspection.row_counts(warehouse, [t for t in WAREHOUSE_TABLES if t != SONGPLAY])
     names = F.lit([table.name for table in WAREHOUSE_TABLES])
     position = F.array_position(names, F.col("table_name")).cast("int")
-    sizes = inspection.row_counts(warehouse).select(
+    sizes = others.union(plays).select(
         F.lit("rows"), position, "table_name", F.lit(None), "row_count"
     )
     return sizes.toDF("section", *_SECTION_COLUMNS).unionByName(run_reports(warehouse))

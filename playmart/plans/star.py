@@ -121,9 +121,13 @@ def newest_user_states(events: DataFrame) -> DataFrame:
     return first_per_group(user_states(events), ["user_id"], [state_age()])
 
 
-def users(events: DataFrame) -> Checked:
-    """Each user as of their newest event on any page. The empty id of visitors is a user too."""
-    return check(newest_user_states(events).drop("last_ts"), required_rules(USERS))
+def users(events: DataFrame, newest: DataFrame | None = None) -> Checked:
+    """Each user as of their newest event on any page. The empty id of visitors is a user too.
+
+    Rows and rejects each scan the events, unless given their stored :func:`newest_user_states`.
+    """
+    states = newest_user_states(events) if newest is None else newest
+    return check(states.drop("last_ts"), required_rules(USERS))
 
 
 def songs(catalogue: DataFrame) -> Checked:
@@ -151,6 +155,11 @@ def play_times(events: DataFrame) -> DataFrame:
 
 
 def time(events: DataFrame) -> Checked:
-    """The calendar parts of every moment at which a song was played."""
-    good, rejects = check(play_times(events), required_rules(TIME))
+    """The calendar parts of every moment at which a song was played.
+
+    All plays without a time make one and the same reject, so the first of them settles it.
+    """
+    untimed = logged_plays(events).select("start_time").where(~present("start_time"))
+    good = check(play_times(events), required_rules(TIME)).rows
+    rejects = check(untimed.limit(1), required_rules(TIME)).rejects
     return Checked(good.withColumns(calendar_parts("start_time")), rejects)
