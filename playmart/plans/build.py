@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from playmart.functions.columns import present
+from playmart.operators.coding import Codebook
 from playmart.operators.constraints import Checked
-from playmart.operators.joins import lookup
+from playmart.operators.joins import is_large, lookup
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -29,6 +30,7 @@ from playmart.schemas import (
     quarantine_of,
 )
 from playmart.session import run_together, small_table
+from playmart.sources.files import temporary_table
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,16 +63,28 @@ class StarBuild:
 
     Each table depends only on staging, so the tables can be written at the same time. Nothing is
     merged with stored rows: building twice stores every row twice, with new fact ids.
+
+    ``earlier`` is a build that has run on most of these events. Its :attr:`codebook` is taken over.
     """
 
     warehouse: Warehouse
     events: DataFrame
     catalogue: DataFrame
+    earlier: StarBuild | None = None
 
     @classmethod
-    def from_staging(cls, warehouse: Warehouse) -> StarBuild:
+    def from_staging(cls, warehouse: Warehouse, earlier: StarBuild | None = None) -> StarBuild:
         """Build from everything in the warehouse's own staging tables."""
-        return cls(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+        events, catalogue = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+        return cls(warehouse, events, catalogue, earlier)
+
+    @cached_property
+    def codebook(self) -> Codebook | None:
+        """The texts that the plays carry as numbers; None if the catalogue can be broadcast."""
+        if not is_large(self.catalogue):
+            return None
+        known = self.earlier.codebook if self.earlier else None
+        return known if known and known.texts else star.play_codebook(self.events)
 
     def run(self, tables: Sequence[Table] = STAR_TABLES) -> None:
         """Append to ``tables``, setting aside the rows that break a constraint."""
@@ -117,7 +131,9 @@ class StarBuild:
     def derive(self, table: Table) -> Checked:
         """The rows and rejects of one star table."""
         derivations = {
-            SONGPLAY.name: partial(star.songplay, self.events, self.catalogue, to_store=True),
+            SONGPLAY.name: lambda: star.songplay(
+                self.events, self.catalogue, to_store=True, codebook=self.codebook
+            ),
             USERS.name: partial(star.users, self.events),
             SONGS.name: partial(star.songs, self.catalogue),
             ARTISTS.name: partial(star.artists, self.catalogue),
@@ -126,7 +142,12 @@ class StarBuild:
         return derivations[table.name]()
 
     def _insert(self, table: Table) -> None:
-        insert(self.warehouse, table, self.derive(table))
+        if table == USERS:
+            # One row per user is kept, so that rows and rejects do not each scan the events.
+            with temporary_table(star.newest_user_states(self.events)) as newest:
+                insert(self.warehouse, table, star.users(self.events, newest))
+        else:
+            insert(self.warehouse, table, self.derive(table))
 
     def _record(self, journal: Table, *entry: object) -> None:
         self.warehouse.append(journal, small_table(self.warehouse.spark, [entry], journal.ddl))

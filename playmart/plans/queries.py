@@ -152,10 +152,11 @@ def rerun_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and build two deliveries with no reset between them; count after each run."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     deliveries = [(data.events, data.catalogue), (data.new_events, data.new_catalogue)]
-    counts = {}
+    counts, star_build = {}, None
     for run_no, delivery in enumerate(deliveries, 1):
         staging.stage_typed(warehouse, *delivery)
-        StarBuild.from_staging(warehouse).run()
+        star_build = StarBuild.from_staging(warehouse, earlier=star_build)
+        star_build.run()
         counts[run_no] = materialize(inspection.key_counts(warehouse))
     return union_labelled("run_no", counts)
 

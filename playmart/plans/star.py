@@ -79,7 +79,18 @@ def fact_rows(matches: DataFrame) -> Checked:
     return check(matches.where(present("song_id")).select(*columns), required_rules(SONGPLAY))
 
 
-def songplay(events: DataFrame, catalogue: DataFrame, *, to_store: bool = False) -> Checked:
+def play_codebook(events: DataFrame) -> Codebook:
+    """Numbers for the locations and user agents with the most plays, which are counted at once."""
+    return Codebook.of(logged_plays(events), ("location", "user_agent"))
+
+
+def songplay(
+    events: DataFrame,
+    catalogue: DataFrame,
+    *,
+    to_store: bool = False,
+    codebook: Codebook | None = None,
+) -> Checked:
     """The play fact: one row per play and catalogue row that it matches exactly.
 
     Plays are divided before they are matched, so the join for the rejects sees only the few that
@@ -87,11 +98,12 @@ def songplay(events: DataFrame, catalogue: DataFrame, *, to_store: bool = False)
 
     ``to_store`` says that all columns will be read. If the catalogue is too large to broadcast,
     the frequent locations and user agents are then counted at once, to be shuffled as numbers.
+    A given ``codebook`` saves that count; the rows are the same whatever texts it lists.
     """
     plays, complete = logged_plays(events), present("start_time", "user_id")
     match = partial(match_plays, catalogue=catalogue)
     if to_store and is_large(catalogue):
-        match = partial(match, codebook=Codebook.of(plays, ("location", "user_agent")))
+        match = partial(match, codebook=codebook or play_codebook(events))
     return Checked(
         fact_rows(match(plays.where(complete))).rows,
         fact_rows(match(plays.where(~complete))).rejects,
