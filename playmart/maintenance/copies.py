@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import SONGPLAY
-from playmart.session import materialize
+from playmart.session import materialize_with_totals
 from playmart.sources.files import temporary_table
 from playmart.sources.warehouse import Warehouse
 
@@ -24,7 +24,8 @@ def remove_copied_plays(warehouse: Warehouse) -> DataFrame:
         F.min(key).alias(key), (F.count("*") - 1).alias("removed")
     )
     with temporary_table(plays) as kept:
-        report = materialize(kept.where("removed > 0").select(key, "removed"), as_table=True)
-        if not report.isEmpty():
+        copied = kept.where("removed > 0").select(key, "removed")
+        report, totals = materialize_with_totals(copied, as_table=True, plays=F.count("*"))
+        if totals["plays"]:
             warehouse.rewrite(SONGPLAY, kept)
     return report

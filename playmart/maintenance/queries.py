@@ -101,10 +101,11 @@ def incremental_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of two appending runs without its copies: each play's run, and how many went."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    StarBuild(warehouse, data.events, data.catalogue).run([SONGPLAY])
+    first_run = StarBuild(warehouse, data.events, data.catalogue)
+    first_run.run([SONGPLAY])
     second_run_from = next_surrogate_key(warehouse.read(SONGPLAY), SONGPLAY.key)
     both = data.events.union(data.new_events), data.catalogue.union(data.new_catalogue)
-    StarBuild(warehouse, *both).run([SONGPLAY])
+    StarBuild(warehouse, *both, earlier=first_run).run([SONGPLAY], first_id=second_run_from)
 
     removed = remove_copied_plays(warehouse)
     run_no = F.when(F.col(SONGPLAY.key) < second_run_from, 1).otherwise(2)

@@ -46,12 +46,12 @@ def reset_warehouse(warehouse: Warehouse) -> None:
     warehouse.reset(WAREHOUSE_TABLES)
 
 
-def insert(warehouse: Warehouse, table: Table, checked: Checked) -> None:
-    """Append the good rows to ``table`` and the rejected ones to its quarantine."""
+def insert(warehouse: Warehouse, table: Table, checked: Checked, **options) -> None:
+    """Append the good rows to ``table``, with ``options``, and the rejects to its quarantine."""
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.append(table, checked.rows),
+            lambda: warehouse.append(table, checked.rows, **options),
             lambda: warehouse.append(quarantine_of(table), checked.rejects),
         ],
     )
@@ -86,9 +86,13 @@ class StarBuild:
         known = self.earlier.codebook if self.earlier else None
         return known if known and known.texts else star.play_codebook(self.events)
 
-    def run(self, tables: Sequence[Table] = STAR_TABLES) -> None:
-        """Append to ``tables``, setting aside the rows that break a constraint."""
-        run_together(self.warehouse.spark, [partial(self._insert, table) for table in tables])
+    def run(self, tables: Sequence[Table] = STAR_TABLES, *, first_id: int | None = None) -> None:
+        """Append to ``tables``, setting aside the rows that break a constraint.
+
+        ``first_id`` is the fact's next free id, if it is known; see :meth:`Warehouse.append`.
+        """
+        inserts = [partial(self._insert, table, first_id=first_id) for table in tables]
+        run_together(self.warehouse.spark, inserts)
 
     def run_strictly(self) -> DataFrame:
         """Append to each table only if no input row breaks its constraints.
@@ -141,13 +145,13 @@ class StarBuild:
         }
         return derivations[table.name]()
 
-    def _insert(self, table: Table) -> None:
+    def _insert(self, table: Table, **options) -> None:
         if table == USERS:
             # One row per user is kept, so that rows and rejects do not each scan the events.
             with temporary_table(star.newest_user_states(self.events)) as newest:
                 insert(self.warehouse, table, star.users(self.events, newest))
         else:
-            insert(self.warehouse, table, self.derive(table))
+            insert(self.warehouse, table, self.derive(table), **options)
 
     def _record(self, journal: Table, *entry: object) -> None:
         self.warehouse.append(journal, small_table(self.warehouse.spark, [entry], journal.ddl))

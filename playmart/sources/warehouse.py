@@ -137,12 +137,17 @@ class Warehouse:
         rows = self.spark.table(self.name_of(table))
         return rows.where(PLACED).drop(PLACED) if self._keeps_nulls_apart(table) else rows
 
-    def append(self, table: Table, rows: DataFrame, *, strict: bool = False) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, *, strict: bool = False, first_id: int | None = None
+    ) -> None:
         """Add rows, matching columns by name.
 
         If computing them fails, or one has a null in a required column, nothing is added. A
         row that exceeds the widths stored with the table goes to its quarantine, or with
         ``strict`` fails the append likewise.
+
+        Generated keys start above the stored ones. A caller that has just looked up the table's
+        :func:`next_surrogate_key` can give it as ``first_id`` and save that scan.
         """
         self._refuse_during_rewrite(table)
         if rules := self.width_rules(table):
@@ -151,7 +156,7 @@ class Warehouse:
             else:
                 rows, rejects = check(rows, rules)
                 self.append(quarantine_of(table), rejects)
-        self._insert(table, rows, overwrite=False)
+        self._insert(table, rows, overwrite=False, first_id=first_id)
 
     def width_rules(self, table: Table) -> list[Rule]:
         """The rules for the widths that are stored with the table, if any."""
@@ -184,7 +189,9 @@ class Warehouse:
             files.move(self.spark, self._ready_marker(draft), f"{self.folder_of(draft)}/_APPLIED")
             self.drop(draft)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(
+        self, table: Table, rows: DataFrame, overwrite: bool, first_id: int | None = None
+    ) -> None:
         self.create(table)
         if table.required:
             rows = enforce(rows, required_rules(table))
@@ -193,8 +200,9 @@ class Warehouse:
             bucket = F.pmod(F.hash(table.placed_by), F.lit(self.buckets))
             rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         if table.key_is_generated and table.key not in rows.columns:
-            first = next_surrogate_key(self.read(table), table.key)
-            rows = with_surrogate_key(rows, table.key, first)
+            if first_id is None:
+                first_id = next_surrogate_key(self.read(table), table.key)
+            rows = with_surrogate_key(rows, table.key, first_id)
         rows = table.conform(rows)
         if self._keeps_nulls_apart(table):
             rows = rows.withColumn(PLACED, F.isnotnull(table.placed_by))

@@ -1,10 +1,45 @@
 from __future__ import annotations
 
+import pytest
+
+from playmart.maintenance import queries
+from playmart.maintenance.copies import remove_copied_plays
 from playmart.maintenance.queries import dedupe_plays
+from playmart.operators.coding import Codebook
+from playmart.plans.build import StarBuild
+from playmart.registry import sql_of
+from playmart.schemas import SONGPLAY
+from playmart.sources import warehouse as storage
+from tests.compare import assert_matches_sql
+from tests.rows import catalogue_of, event, events_of, song
 from tests.test_plans import NO_BROADCAST, plan_of
+from tests.volume.spies import watch
 
 
 def test_kept_plays_get_their_counts_without_being_sorted(spark, awkward_dir, configure):
     configure(NO_BROADCAST)
     plan = plan_of(dedupe_plays(spark, awkward_dir))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_texts_are_counted_and_stored_ids_searched_once(spark, awkward_dir, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    counts = watch(monkeypatch, Codebook, "of", lambda *_: True)
+    searches = [
+        watch(monkeypatch, module, "next_surrogate_key", lambda stored, _: not stored.isEmpty())
+        for module in (queries, storage)
+    ]
+    plays = dedupe_plays(spark, awkward_dir)
+    assert_matches_sql(plays.drop(SONGPLAY.key), awkward_dir, sql_of("distinct_plays_of_both_runs"))
+    assert plays.select(SONGPLAY.key).distinct().count() == plays.count()
+    assert (len(counts), sum(map(sum, searches))) == (1, 1)
+
+
+@pytest.mark.parametrize("copies, removed", [(0, []), (1, []), (3, [2])])
+def test_only_a_fact_with_copies_is_rewritten(spark, warehouse, monkeypatch, copies, removed):
+    events = events_of(spark, *[event(level=None, location=None)] * copies)
+    StarBuild(warehouse, events, catalogue_of(spark, song())).run([SONGPLAY])
+    rewrites = watch(monkeypatch, warehouse, "rewrite", lambda *_: True)
+    assert [row.removed for row in remove_copied_plays(warehouse).collect()] == removed
+    assert len(rewrites) == len(removed)
+    assert warehouse.read(SONGPLAY).count() == min(copies, 1)
